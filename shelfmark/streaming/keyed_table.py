@@ -1,0 +1,68 @@
+"""A Parquet table that a stream upserts into by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shelfmark.operators.grouping import last_per_key
+from shelfmark.sources import files
+from shelfmark.sources.sinks import write_parquet
+
+BATCHES_PER_SNAPSHOT = 16
+
+_BATCH = "_batch"
+
+
+class KeyedTable:
+    """Stores only each batch's changed rows, and picks a key's newest row when it is read.
+
+    Rewriting the table for every batch would cost its whole size each time. Instead, every
+    ``batches_per_snapshot``-th batch folds the changes into a snapshot, and later batches reuse the
+    folders of the folded ones. Snapshots alternate between two folders, so a batch never overwrites
+    what it reads, and replaying it after a stop writes the same folder again.
+
+    The newest row is the one that sorts last by ``order_by``, by default the latest batch's.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order_by: Sequence[str] = (_BATCH,),
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = StructType([*schema.fields, StructField(_BATCH, LongType())])
+        self._keys = keys
+        self._order_by = order_by
+        self._cycle = batches_per_snapshot
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows. Batches must come in order from 0, as ``foreachBatch`` gives them."""
+        rows = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        if batch_id > 0 and batch_id % self._cycle == 0:
+            rows = last_per_key(self._versions(batch_id - 1).unionByName(rows), self._keys, self._order_by)
+        write_parquet(rows, self._folder(batch_id))
+        # Two markers take turns, so that a stop while one is being written leaves the other.
+        files.write_document(self._spark, f"{self._path}/last_batch_{batch_id % 2}.json", batch_id)
+
+    def read(self) -> DataFrame:
+        """Return the current row of every key."""
+        markers = [files.read_document(self._spark, f"{self._path}/last_batch_{turn}.json") for turn in (0, 1)]
+        batches = [batch_id for batch_id in markers if batch_id is not None]
+        versions = self._versions(max(batches)) if batches else self._spark.createDataFrame([], self._schema).limit(0)
+        return last_per_key(versions, self._keys, self._order_by).drop(_BATCH)
+
+    def _versions(self, last_batch: int) -> DataFrame:
+        """Return the latest snapshot and all changes since, up to ``last_batch``."""
+        batches = range(last_batch - last_batch % self._cycle, last_batch + 1)
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
+
+    def _folder(self, batch_id: int) -> str:
+        cycle, step = divmod(batch_id, self._cycle)
+        return f"{self._path}/changes_{step}" if step else f"{self._path}/snapshot_{cycle % 2}"
