@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.features import calendar, customers, demand, inventory, prices, products, reach, tables
+from shelfmark.features.builders import customer_table, product_table, sku_weeks, stock_table
 from shelfmark.features.store import FeatureStore
 from shelfmark.ingest.holidays import HOME_REGION
 from shelfmark.ingest.landing import BANK_HOLIDAYS
-from shelfmark.rules.queries import crm_profile
 from shelfmark.sources.inputs import read_sales, read_standard
 from shelfmark.sources.sinks import write_parquet
 from shelfmark.sources.tables import read_table
@@ -63,7 +63,7 @@ def monthly_demand_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the SKUs that sell too rarely for a regular forecast to suit them."""
-    return demand.sparsity(demand.weekly_totals(read_sales(spark, data_dir)))
+    return demand.sparsity(sku_weeks(spark, data_dir))
 
 
 def weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every SKU week the inputs from which the demand model learns."""
-    return demand.lagged_features(demand.gap_free_history(demand.weekly_totals(read_sales(spark, data_dir))))
+    return demand.lagged_features(demand.gap_free_history(sku_weeks(spark, data_dir)))
 
 
 def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort SKUs by how much they matter and how predictable they are."""
-    return inventory.abc_xyz(demand.weekly_totals(read_sales(spark, data_dir)))
+    return inventory.abc_xyz(sku_weeks(spark, data_dir))
 
 
 def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,27 +113,8 @@ def customer_feature_store(spark: SparkSession, data_dir: str, output_dir: str |
     return _saved(spark, tables.CUSTOMER_FEATURES, customer_table(spark, data_dir), output_dir)
 
 
-def stock_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the stock features of a data folder, with the extra columns that risk scoring uses."""
-    stocked = read_standard(spark, data_dir, "sku_inventory")
-    return inventory.stock_features(stocked, read_sales(spark, data_dir), abc_xyz_classes(spark, data_dir))
-
-
-def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the product feature table of a data folder without saving it."""
-    sales = read_sales(spark, data_dir)
-    weeks = materialize(demand.weekly_totals(sales))
-    stock = inventory.stock_features(read_standard(spark, data_dir, "sku_inventory"), sales, inventory.abc_xyz(weeks))
-    return tables.product_table(sales, weeks, stock, read_standard(spark, data_dir, "sku_costs"))
-
-
-def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the customer feature table of a data folder without saving it."""
-    return tables.customer_table(read_sales(spark, data_dir), crm_profile(spark, data_dir))
-
-
 def _net_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    weeks = demand.observed_weeks(demand.weekly_totals(read_sales(spark, data_dir)))
+    weeks = demand.observed_weeks(sku_weeks(spark, data_dir))
     return weeks.select("stock_code", "week_start", "quantity")
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.features import customers, demand
-from shelfmark.features.queries import customer_table, stock_table
+from shelfmark.features import customers
+from shelfmark.features.builders import customer_table, sku_weeks
 from shelfmark.functions.numbers import denoise
 from shelfmark.models import churn, churn_data, forecast, inventory_risk, scaling, segments, trends
+from shelfmark.models.builders import churn_examples, detected_trends, risk_examples
 from shelfmark.sources.inputs import read_sales, read_standard
 from shelfmark.sources.workspace import materialize, output_folder
 
@@ -14,18 +15,19 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = forecast.HORIZON
 ) -> DataFrame:
     """Train and store every SKU's demand model, and return its coming weeks unrounded."""
-    saved = forecast.save(fitted_demand(spark, data_dir, horizon), output_folder(spark, output_dir), horizon)
+    saved = forecast.save(forecast.fit(sku_weeks(spark, data_dir), horizon), output_folder(spark, output_dir), horizon)
     return forecast.forecasts(saved.fitted).drop("horizon_week")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell how far each SKU's forecast can be trusted, from four weeks that its model did not see."""
-    return forecast.backtest(forecast.save(fitted_demand(spark, data_dir), output_folder(spark, output_dir)).fitted)
+    saved = forecast.save(forecast.fit(sku_weeks(spark, data_dir)), output_folder(spark, output_dir))
+    return forecast.backtest(saved.fitted)
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON) -> DataFrame:
     """Forecast every SKU by the seasonal rule alone, as the yardstick for the trained models."""
-    fitted = forecast.fit(demand.weekly_totals(read_sales(spark, data_dir)), horizon, min_training_weeks=None)
+    fitted = forecast.fit(sku_weeks(spark, data_dir), horizon, min_training_weeks=None)
     return forecast.forecasts(fitted).select("stock_code", "forecast_date", "horizon_week", "forecast_units")
 
 
@@ -62,24 +64,24 @@ def churn_labels_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store the churn model, and tell how likely each recent buyer is to be lost."""
-    labelled = _churn_examples(spark, data_dir)
+    labelled = churn_examples(spark, data_dir)
     return churn.save(churn.fit(labelled), labelled, output_folder(spark, output_dir)).read()
 
 
 def churn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how well the churn model does on customers that it was not trained on."""
-    labelled = _churn_examples(spark, data_dir)
+    labelled = churn_examples(spark, data_dir)
     return churn.evaluation(churn.scores(churn.fit(labelled), labelled))
 
 
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the churn model by the fifteen inputs that move its scores most."""
-    return churn.ranked_inputs(spark, churn.fit(_churn_examples(spark, data_dir)))
+    return churn.ranked_inputs(spark, churn.fit(churn_examples(spark, data_dir)))
 
 
 def inventory_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell which SKUs may run out or never sell, and how much of each to order."""
-    skus = _risk_examples(spark, data_dir)
+    skus = risk_examples(spark, data_dir)
     stored = inventory_risk.save(inventory_risk.fit(skus), skus, output_folder(spark, output_dir))
     return stored.read().select(
         "stock_code",
@@ -102,29 +104,3 @@ def sku_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def category_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell which whole categories are heating up or cooling down."""
     return trends.save(detected_trends(spark, data_dir), output_folder(spark, output_dir)).categories.read()
-
-
-def fitted_demand(spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON) -> DataFrame:
-    """Return the demand models of a data folder without storing them."""
-    return forecast.fit(demand.weekly_totals(read_sales(spark, data_dir)), horizon)
-
-
-def scored_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the stock features and risk scores of a data folder without storing them."""
-    skus = _risk_examples(spark, data_dir)
-    return inventory_risk.scores(inventory_risk.fit(skus), skus)
-
-
-def detected_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the SKU trends of a data folder without storing them."""
-    sales = read_sales(spark, data_dir)
-    return trends.by_sku(demand.weekly_totals(sales), demand.usual_labels(sales))
-
-
-def _churn_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    contacts = read_standard(spark, data_dir, "campaign_contacts")
-    return churn.examples(materialize(customer_table(spark, data_dir)), contacts)
-
-
-def _risk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory_risk.examples(stock_table(spark, data_dir), read_standard(spark, data_dir, "sku_costs"))

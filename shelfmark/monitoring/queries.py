@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import settings
 from shelfmark.features import demand, tables
-from shelfmark.features.queries import customer_table, product_table
+from shelfmark.features.builders import customer_table, product_table
 from shelfmark.features.store import CHURN
 from shelfmark.models import forecast
 from shelfmark.monitoring import drift, runs

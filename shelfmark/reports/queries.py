@@ -9,16 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import settings
-from shelfmark.features import demand, inventory
+from shelfmark.features.builders import customer_table, sku_weeks, stock_table
 from shelfmark.features.customers import rfm
 from shelfmark.features.products import recent_trading
-from shelfmark.features.queries import customer_table, stock_table
 from shelfmark.models import churn, forecast, inventory_risk, segments, trends
-from shelfmark.models.queries import detected_trends, fitted_demand, scored_stock
+from shelfmark.models.builders import detected_trends, scored_stock, segments_and_churn
 from shelfmark.operators.concurrency import run_together
 from shelfmark.operators.grouping import union_all
 from shelfmark.reports import customers, diagnostics, products, trading
-from shelfmark.sources.inputs import read_inputs, read_sales, read_standard, sales_before
+from shelfmark.sources.inputs import read_sales, sales_before
 from shelfmark.sources.sinks import write_lookup_table
 from shelfmark.sources.workspace import materialize, output_folder
 from shelfmark.warehouse.star import Star
@@ -80,24 +79,24 @@ def rfm_migration(spark: SparkSession, data_dir: str, since: date = settings.MIG
 def customer_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, for lookup by customer, how valuable and how likely to leave each is, and what to do."""
     table = materialize(customer_table(spark, data_dir))
-    rows = materialize(customers.actions(table, *_segments_and_churn(spark, data_dir, table)))
+    rows = materialize(customers.actions(table, *segments_and_churn(spark, data_dir, table)))
     return write_lookup_table(rows, f"{output_folder(spark, output_dir)}/serving/customer_actions", "customer_id").read()
 
 
 def customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the recent buyers divide over the segments and the churn risk bands."""
-    return customers.mix(*_segments_and_churn(spark, data_dir, materialize(customer_table(spark, data_dir))))
+    return customers.mix(*segments_and_churn(spark, data_dir, materialize(customer_table(spark, data_dir))))
 
 
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell a planner, per SKU, how much demand to expect, when it peaks and when it moves most."""
-    return products.outlook(forecast.forecasts(fitted_demand(spark, data_dir)))
+    return products.outlook(forecast.forecasts(_fitted_demand(spark, data_dir)))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, for lookup by SKU, its forecast, classes, risks and reorder advice."""
     risk, fitted = run_together(
-        spark, lambda: scored_stock(spark, data_dir), lambda: materialize(fitted_demand(spark, data_dir))
+        spark, lambda: scored_stock(spark, data_dir), lambda: materialize(_fitted_demand(spark, data_dir))
     )
     rows = products.scorecard(risk, forecast.forecasts(fitted), forecast.backtest(fitted))
     return write_lookup_table(rows, f"{output_folder(spark, output_dir)}/serving/product_scorecard", "stock_code").read()
@@ -134,42 +133,23 @@ def feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether forecast error is spread evenly or comes from a few SKUs."""
-    errors = materialize(forecast.backtest(fitted_demand(spark, data_dir)).select("validation_mape"))
+    errors = materialize(forecast.backtest(_fitted_demand(spark, data_dir)).select("validation_mape"))
     bins = diagnostics.histogram(errors, "validation_mape")
     return bins.selectExpr("bin_no", "bin_lower", "bin_upper", "count AS sku_count", "mean AS mean_mape")
 
 
 def model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all five models and put their headline figures side by side."""
-    inputs = read_inputs(spark, data_dir)
-
-    def of_customer_models() -> list[DataFrame]:
-        assigned, scored = _segments_and_churn(spark, data_dir, materialize(customer_table(spark, data_dir)))
-        return [segments.summary(assigned), churn.summary(scored)]
-
-    def of_risk_model(weeks: DataFrame) -> DataFrame:
-        stock = inventory.stock_features(inputs.inventory, inputs.sales, inventory.abc_xyz(weeks))
-        skus = inventory_risk.examples(stock, inputs.costs)
-        return inventory_risk.summary(inventory_risk.scores(inventory_risk.fit(skus), skus))
-
-    def of_product_models() -> list[DataFrame]:
-        weeks = materialize(demand.weekly_totals(inputs.sales))
-        return run_together(
-            spark,
-            lambda: materialize(forecast.summary(forecast.backtest(forecast.fit(weeks)))),
-            lambda: of_risk_model(weeks),
-            lambda: materialize(trends.summary(trends.by_sku(weeks, demand.usual_labels(inputs.sales)))),
-        )
-
-    of_customers, (of_demand, *of_others) = run_together(spark, of_customer_models, of_product_models)
-    return union_all([of_demand, *of_customers, *of_others])
-
-
-def _segments_and_churn(spark: SparkSession, data_dir: str, table: DataFrame) -> list[DataFrame]:
-    """Train both customer models on one feature table, and return their assignments and scores."""
+    metrics, (assigned, churn_scores), risk, sku_trends = run_together(
+        spark,
+        lambda: materialize(forecast.backtest(_fitted_demand(spark, data_dir))),
+        lambda: segments_and_churn(spark, data_dir, materialize(customer_table(spark, data_dir))),
+        lambda: scored_stock(spark, data_dir),
+        lambda: materialize(detected_trends(spark, data_dir).select("trend_label")),
+    )
+    outputs = {forecast: metrics, segments: assigned, churn: churn_scores, inventory_risk: risk, trends: sku_trends}
+    return union_all(model.summary(output) for model, output in outputs.items())
 
-    def score_churn() -> DataFrame:
-        labelled = churn.examples(table, read_standard(spark, data_dir, "campaign_contacts"))
-        return churn.scores(churn.fit(labelled), labelled)
 
-    return run_together(spark, lambda: segments.fit(table).assign(table), score_churn)
+def _fitted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit(sku_weeks(spark, data_dir))
