@@ -2,9 +2,11 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -54,6 +56,25 @@ def sales(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> D
     return standardize_sales(frame(spark, "invoice_lines", lines))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def data_files(folder: Path) -> set[str]:
+    """Name the data files under a folder. Spark gives a rewritten file a new name."""
+    names = (str(path.relative_to(folder)) for path in folder.rglob("part-*"))
+    return {name for name in names if not name.startswith("_")}
+
+
 def records(table: DataFrame) -> list[Record]:
     return table.toArrow().to_pylist()
 
