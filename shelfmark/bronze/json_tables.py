@@ -26,18 +26,15 @@ RECORD_COLUMNS = ("file_id", "record_no", "source", "layout", "region", "field_c
 
 def flat_records(files: DataFrame) -> DataFrame:
     """Return the records of (file_id, source, file_name, body) rows, as text and as leaf values."""
-    leaves = F.array(F.struct(F.lit(None).cast("string").alias("path"), F.col("record").alias("value")))
-    for _ in range(MAX_DEPTH):
-        leaves = F.flatten(F.transform(leaves, _one_level_deeper))
     return (
         split_records(detect_layout(files))
-        .withColumn("leaves", leaves)
+        .withColumn("leaves", _leaves(F.lit(None).cast("string"), F.col("record"), MAX_DEPTH))
         .withColumns(
             {
                 "field_count": F.size(object_fields("record")),
                 "record": F.col("record").cast("string"),
                 "leaf_paths": F.col("leaves.path"),
-                "leaf_values": F.col("leaves.value").try_cast("array<string>"),
+                "leaf_values": F.col("leaves.value"),
             }
         )
         .select(*RECORD_COLUMNS, "file_name", "leaf_paths", "leaf_values")
@@ -94,12 +91,13 @@ def load_json_feeds(files: DataFrame, bronze_dir: str) -> DataFrame:
     return records.select(*RECORD_COLUMNS)
 
 
-def _one_level_deeper(leaf: Column) -> Column:
-    """Replace an object by its fields, each under the joined path; keep any other value."""
-    children = F.transform(
-        F.map_entries(object_fields(leaf["value"])),
-        lambda field: F.struct(
-            F.concat_ws("_", leaf["path"], field["key"]).alias("path"), field["value"].alias("value")
-        ),
+def _leaves(path: Column, value: Column, depth: int) -> Column:
+    """List a value as (path, text) pairs, going into objects down to ``depth`` levels."""
+    itself = F.array(F.struct(path.alias("path"), value.try_cast("string").alias("value")))
+    if depth == 0:
+        return itself
+    fields = F.transform(
+        F.map_entries(object_fields(value)),
+        lambda field: _leaves(F.concat_ws("_", path, field["key"]), field["value"], depth - 1),
     )
-    return F.coalesce(children, F.array(leaf))
+    return F.coalesce(F.flatten(fields), itself)

@@ -21,7 +21,7 @@ STREAMS = {
     "weekly_sales": ("invoice_lines", sales.maintain_weekly_sales),
     "customer_activity": ("invoice_lines", sales.maintain_customer_activity),
     "stock_alerts": ("stock_snapshots", stock.maintain_stock_alerts),
-    "extract_quality": ("retail_extract", lambda rows, output_dir: extract.validate_extract(rows, output_dir).outcomes()),
+    "extract_quality": ("retail_extract", extract.maintain_extract_quality),
 }
 
 

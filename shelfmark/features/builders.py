@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.features import demand, inventory, tables
+from shelfmark.operators.concurrency import run_together
 from shelfmark.rules.queries import crm_profile
-from shelfmark.sources.inputs import read_sales, read_standard
+from shelfmark.sources.inputs import read_inventory, read_sales, read_standard
 from shelfmark.sources.workspace import materialize
 
 
@@ -16,15 +17,19 @@ def sku_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_table(spark: SparkSession, data_dir: str, weeks: DataFrame | None = None) -> DataFrame:
     """Return the stock features, from ``weeks`` if the caller has those already."""
     classes = inventory.abc_xyz(sku_weeks(spark, data_dir) if weeks is None else weeks)
-    stocked = read_standard(spark, data_dir, "sku_inventory")
-    return inventory.stock_features(stocked, read_sales(spark, data_dir), classes)
+    return inventory.stock_features(read_inventory(spark, data_dir), read_sales(spark, data_dir), classes)
 
 
 def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the product feature table."""
-    weeks = materialize(sku_weeks(spark, data_dir))
-    costs = read_standard(spark, data_dir, "sku_costs")
-    return tables.product_table(read_sales(spark, data_dir), weeks, stock_table(spark, data_dir, weeks), costs)
+    sales, costs = read_sales(spark, data_dir), read_standard(spark, data_dir, "sku_costs")
+
+    def weeks_and_stock() -> tuple[DataFrame, DataFrame]:
+        weeks = materialize(demand.weekly_totals(sales))
+        return weeks, materialize(stock_table(spark, data_dir, weeks))
+
+    traded, weekly = run_together(spark, lambda: tables.sales_features(sales, costs), weeks_and_stock)
+    return tables.product_table(traded, *weekly)
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import is_true
-from shelfmark.functions.dates import day_of, season, time_literal, whole_days_between
+from shelfmark.functions.dates import SEASON_MONTHS, day_of, season, time_literal, whole_days_between
 from shelfmark.functions.numbers import money, pence, ratio, total
 from shelfmark.operators.ordering import with_running_totals
 from shelfmark.sources.workspace import materialize
@@ -18,6 +18,7 @@ BANDS = 5
 
 # Each measure and the name of its score.
 SCORES = {"recency_days": "r_score", "frequency": "f_score", "monetary_value": "m_score"}
+RFM_MEASURES = tuple(SCORES)
 
 
 def last_trading_day(sales: DataFrame) -> date:
@@ -151,27 +152,21 @@ def _order_rhythm(lines: DataFrame, as_of: date) -> DataFrame:
 
 
 def _preferences(lines: DataFrame) -> DataFrame:
-    """Return the number of categories bought, the usual channel and the season of highest spend."""
-    facets = """
-        inline(array(struct('category' AS facet, category_l1 AS member, 0 AS weight),
-                     struct('channel' AS facet, channel AS member, lines AS weight),
-                     struct('season' AS facet, season AS member, revenue AS weight)))
-    """
-
-    def favourite(facet: str) -> Column:
-        return F.expr(f"min(struct(-weight, member)) FILTER (WHERE facet = '{facet}' AND member IS NOT NULL)").member
+    """Return the number of categories bought, the usual channel and the season of highest spend.
 
+    Each task hands on one summary per customer, whose size depends on the categories and channels
+    that exist and not on the customer's lines.
+    """
+    seasons = ", ".join(
+        f"struct(-sum(spend) FILTER (WHERE season = '{name}') AS least_first, '{name}' AS name)"
+        for name in SEASON_MONTHS
+    )
     return (
-        lines.groupBy("customer_id", "category_l1", "channel", season("invoice_date").alias("season"))
-        .agg(F.count("*").alias("lines"), total("net_revenue_gbp").alias("revenue"))
-        .repartition("customer_id")
-        .selectExpr("customer_id", facets)
-        .groupBy("customer_id", "facet", "member")
-        .agg(F.sum("weight").alias("weight"))
+        lines.withColumns({"season": season("invoice_date"), "spend": F.nvl(pence("net_revenue_gbp"), F.lit(0))})
         .groupBy("customer_id")
         .agg(
-            F.expr("count(member) FILTER (WHERE facet = 'category')").alias("category_breadth"),
-            F.coalesce(favourite("channel"), F.lit("Unknown")).alias("channel_preference"),
-            favourite("season").alias("preferred_season"),
+            F.size(F.collect_set("category_l1")).cast("bigint").alias("category_breadth"),
+            F.coalesce(F.mode("channel", deterministic=True), F.lit("Unknown")).alias("channel_preference"),
+            F.expr(f"array_min(filter(array({seasons}), s -> s.least_first IS NOT NULL)).name AS preferred_season"),
         )
     )

@@ -4,6 +4,8 @@ Lines are first reduced to SKU weeks or months. Every window below therefore hol
 row per calendar week, even for a SKU that has a third of all lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ LAGS = (1, 2, 4, 8)
 SHORT_WINDOW = 4
 LONG_WINDOW = 12
 
-_LABELS = ["category_l1", "brand"]
-
 
 def weekly_totals(sales: DataFrame) -> DataFrame:
     """Return one row per SKU and week with a line; undated lines form a row with a null week.
@@ -127,19 +127,19 @@ def sparsity(weeks: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
     )
 
 
-def usual_labels(sales: DataFrame) -> DataFrame:
+def usual_labels(sales: DataFrame, labels: Sequence[str] = ("category_l1", "brand")) -> DataFrame:
     """Return the category and brand that each SKU sold under in most of its selling weeks.
 
     Voting by week keeps one mislabelled bulk order from renaming a SKU.
     """
     counts = (
         sales.where(F.isnotnull("stock_code") & F.isnotnull("invoice_date") & (F.col("quantity") > 0))
-        .groupBy("stock_code", week_start("invoice_date").alias("week_start"), *_LABELS)
+        .groupBy("stock_code", week_start("invoice_date").alias("week_start"), *labels)
         .agg(F.count("*").alias("lines"))
         .repartition("stock_code")
     )
-    weekly_winners = most_frequent(counts, ["stock_code", "week_start"], _LABELS, weight="lines")
-    return most_frequent(weekly_winners, ["stock_code"], _LABELS)
+    weekly_winners = most_frequent(counts, ["stock_code", "week_start"], labels, weight="lines")
+    return most_frequent(weekly_winners, ["stock_code"], labels)
 
 
 def gap_free_history(weeks: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.features.demand import selling_weeks
 from shelfmark.functions.columns import first_match, is_true
 from shelfmark.functions.distributions import normal_tail
 from shelfmark.functions.numbers import Moments, money, pence, ratio, squared, total
@@ -23,23 +22,23 @@ def abc_xyz(weeks: DataFrame) -> DataFrame:
     A SKU's series has a zero for each week in which only others sold. Zeros add nothing to a sum
     or a sum of squares, so the number of weeks is enough and no SKU-by-week grid is built.
     """
-    per_sku = materialize(
+    totals = materialize(
         weeks.where(F.isnotnull("units_sold"))
         .withColumn("dated_units", F.when(F.isnotnull("week_start"), F.col("units_sold")))
-        .groupBy("stock_code")
+        .groupingSets([["stock_code"], ["week_start"]], "stock_code", "week_start")
         .agg(
             money(total("sold_gbp")).alias("revenue_gbp"),
             F.sum("dated_units").alias("units"),
             F.sum(squared("dated_units")).alias("squares"),
         )
-        .withColumn("week_count", selling_weeks(weeks).agg(F.count_distinct("week_start")).scalar())
-        .withColumn("descending", -F.col("revenue_gbp"))
     )
+    per_sku = totals.where(F.isnotnull("stock_code")).withColumn("descending", -F.col("revenue_gbp"))
+    ranked = with_running_totals(per_sku, ["descending", "stock_code"], ["revenue_gbp"])
     share = ratio(pence("running_revenue_gbp"), pence("total_revenue_gbp"))
     abc_rules = [(share <= limit, name) for name, limit in ABC_LIMITS.items()]
     weekly = Moments(F.col("week_count"), F.col("units"), F.col("squares"))
     xyz_rules = [(weekly.cv_excess(limit) < 0, name) for name, limit in XYZ_LIMITS.items()]
-    return with_running_totals(per_sku, ["descending", "stock_code"], ["revenue_gbp"]).select(
+    return ranked.withColumn("week_count", totals.agg(F.count("week_start")).scalar()).select(
         "stock_code",
         "revenue_gbp",
         share.alias("cumulative_share"),
@@ -100,7 +99,7 @@ def stock_features(inventory: DataFrame, sales: DataFrame, classes: DataFrame) -
             days_cover(stock, F.col("units"), F.col("days")).alias("days_cover"),
             stockout_probability(stock, F.col("lead_mean"), F.col("lead_std")).alias("stockout_probability"),
             F.expr("coalesce(revenue_class, abc_class, 'C') AS abc_class"),
-            F.expr("coalesce(steadiness_class, 'Z') AS xyz_class"),
+            F.expr("coalesce(steadiness_class, xyz_class, 'Z') AS xyz_class"),
             F.expr("7 * units / days AS weekly_demand"),
             "unit_price_gbp",
         )

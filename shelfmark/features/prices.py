@@ -74,12 +74,10 @@ def _elasticity(lines: DataFrame) -> DataFrame:
     pairs that straddle two slices are added from those. Copies of a line may stand in any order,
     which lets their input partition spread even a flood of them over slices.
     """
-    order = ["invoice_date", "invoice_id", "line_no", "origin"]
-    sliced = with_slice(
-        lines.select("stock_code", *order[:-1], "price", "quantity", F.spark_partition_id().alias("origin")),
-        ["stock_code", *order],
-    )
-    in_slice = Window.partitionBy("stock_code", SLICE).orderBy(*order)
+    order = ["invoice_date", "invoice_id", "line_no"]
+    narrow = lines.select("stock_code", *order, "price", "quantity", F.spark_partition_id().alias("origin"))
+    sliced = with_slice(narrow, ["stock_code", *order, "origin"])
+    in_slice = Window.partitionBy(SLICE, "stock_code").orderBy(*order)
     slices = (
         sliced.withColumns(
             {

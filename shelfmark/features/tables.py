@@ -11,25 +11,25 @@ from shelfmark.sources.workspace import materialize
 PRODUCT_FEATURES = "product_feature_store"
 CUSTOMER_FEATURES = "customer_feature_store"
 
+_PRICE_COLUMNS = ("price_band", "price_elasticity_estimate", "promo_frequency", "avg_discount_pct")
 _STOCK_COLUMNS = ("days_cover", "stockout_probability", "abc_class", "xyz_class")
 
 
-def product_table(
-    sales: DataFrame, weeks: DataFrame, stock: DataFrame | None = None, costs: DataFrame | None = None
-) -> DataFrame:
-    """Join each SKU's trading, price, sparsity and, if given, stock features.
-
-    ``weeks`` comes from ``demand.weekly_totals`` and ``stock`` from ``inventory.stock_features``.
-    """
+def sales_features(sales: DataFrame, costs: DataFrame | None = None) -> DataFrame:
+    """Compute the product features that need the individual lines: recent trading and prices."""
     trading, pricing = run_together(
         sales.sparkSession, lambda: products.recent_trading(sales, costs), lambda: prices.price_profile(sales)
     )
-    price_columns = ("price_band", "price_elasticity_estimate", "promo_frequency", "avg_discount_pct")
-    table = (
-        trading.join(pricing.select("stock_code", *price_columns), "stock_code", "left")
-        .join(demand.sparsity(weeks).select("stock_code", "is_sparse"), "stock_code", "left")
-        .fillna({"is_sparse": False})
-    )
+    return materialize(trading.join(pricing.select("stock_code", *_PRICE_COLUMNS), "stock_code", "left"))
+
+
+def product_table(traded: DataFrame, weeks: DataFrame, stock: DataFrame | None = None) -> DataFrame:
+    """Add sparsity and, if given, stock features to the result of ``sales_features``.
+
+    ``weeks`` comes from ``demand.weekly_totals`` and ``stock`` from ``inventory.stock_features``.
+    """
+    sparse = demand.sparsity(weeks).select("stock_code", "is_sparse")
+    table = traded.join(sparse, "stock_code", "left").fillna({"is_sparse": False})
     return table if stock is None else table.join(stock.select("stock_code", *_STOCK_COLUMNS), "stock_code", "left")
 
 

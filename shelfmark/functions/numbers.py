@@ -49,12 +49,12 @@ def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, places: int) -
     """Round the exact quotient of two integers or decimals to at most 5 places.
 
     Halves go away from zero, and a zero denominator gives null. Decimal division rounds by
-    itself, and rounding twice can move a result, so the quotient is cut off first.
+    itself, which can lift a quotient from just under a half onto it; multiplying back undoes that.
     """
-    shift = F.lit(Decimal(10 ** (places + 1)))
-    scaled = as_column(numerator) * shift
-    whole = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
-    return F.round(whole / shift, places)
+    scaled = as_column(numerator) * Decimal(10**places)
+    nearest = F.round(F.try_divide(scaled, denominator))
+    lifted = 2 * F.abs(scaled) < (2 * F.abs(nearest) - 1) * F.abs(denominator)
+    return (nearest - F.when(lifted, F.signum(nearest).cast("int")).otherwise(0)) * Decimal(10) ** -places
 
 
 def denoise(column: ColumnLike) -> Column:

@@ -24,7 +24,7 @@ def daily_weather(responses: DataFrame) -> DataFrame:
 
 
 def land_weather(responses: DataFrame, path: str) -> Stored:
-    """Write daily weather by place and month, touching only months that are new or refetched.
+    """Write daily weather by month and place, touching only months that are new or refetched.
 
     A log inside the folder names the response behind each landed month. It is extended after
     the months are written, so a run that stops early leaves its months to the next one.
@@ -37,12 +37,9 @@ def land_weather(responses: DataFrame, path: str) -> Stored:
         versions = landed.groupBy(*_PLACE_MONTH).agg(F.max(F.struct(*_VERSION)).alias("landed"))
         is_newer = F.isnull("landed") | (F.struct(*_VERSION) > F.col("landed"))
         months = months.join(versions, _PLACE_MONTH, "left").where(is_newer)
-    # Each month is a tiny file, so the work is spread by months and not by bytes.
-    pending = materialize(months.repartition(spark.sparkContext.defaultParallelism, *_PLACE_MONTH))
-
-    # The folders repeat the location, because a folder name cannot tell empty text from null.
-    days = _days(pending).withColumns({"place": F.col("location"), "month": month_label("weather_date")})
-    stored = write_json_lines(days, path, ["place", "month"], keep_other_partitions=True)
+    pending = materialize(months)
+    days = _days(pending).withColumns({"place": _folder_name("location"), "month": month_label("weather_date")})
+    stored = write_json_lines(days, path, ["month", "place"], keep_other_partitions=True, tiny_partitions=True)
     pending.select(*_PLACE_MONTH, *_VERSION).write.mode("append").parquet(log_path)
     return stored
 
@@ -61,6 +58,12 @@ def missing_months(responses: DataFrame, first_month: date, run_date: date) -> D
     )
 
 
+def _folder_name(location: str) -> Column:
+    """Return a readable name that any file system accepts; the hash keeps similar places apart."""
+    readable = F.substring(F.regexp_replace(location, "[^a-z0-9]+", "_"), 1, 40)
+    return F.concat_ws("-", readable, F.md5(location))
+
+
 def _months() -> Column:
     """Return the months in which a response has a real date."""
     return F.array_distinct(F.array_compact(F.transform("daily.time", lambda day: month_start(parse_date(day)))))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.features import demand
 from shelfmark.features.builders import customer_table, sku_weeks, stock_table
 from shelfmark.models import churn, inventory_risk, segments, trends
 from shelfmark.operators.concurrency import run_together
@@ -23,7 +22,7 @@ def scored_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detected_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the SKU trends."""
-    return trends.by_sku(sku_weeks(spark, data_dir), demand.usual_labels(read_sales(spark, data_dir)))
+    return trends.by_sku(read_sales(spark, data_dir), sku_weeks(spark, data_dir))
 
 
 def churn_examples(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:

@@ -1,17 +1,13 @@
 """Churn prediction: a logistic regression on purchases, CRM attributes and campaign response."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.features.store import CHURN
 from shelfmark.functions.columns import band_below, rows_literal
-from shelfmark.models import churn_data, scaling
+from shelfmark.models import churn_data, logistic, scaling
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.models.metrics import classifier_quality
 from shelfmark.operators.concurrency import run_together
@@ -37,9 +33,6 @@ TOP_BAND = "High"
 
 STRONGEST_INPUTS = 15
 
-_MAX_ITERATIONS = 1_000
-_TOLERANCE = 1e-8
-
 
 @dataclass(frozen=True)
 class ChurnModel:
@@ -49,9 +42,9 @@ class ChurnModel:
     """
 
     scales: dict[str, scaling.Scale]
+    intercept: float
     weights: dict[str, float]
     level_weights: dict[str, dict[str, float]]
-    intercept: float = 0.0
     only_class: bool | None = None
 
     @classmethod
@@ -92,31 +85,20 @@ def examples(customers: DataFrame, contacts: DataFrame | None = None) -> DataFra
 
 
 def fit(labelled: DataFrame) -> ChurnModel:
-    """Minimize the training rows' summed log loss plus half the summed squared weights."""
-    training = labelled.where("NOT is_test")
-    numeric = [*scaling.customer_inputs(labelled), *[r for r in churn_data.RESPONSE_RATES if r in labelled.columns]]
+    """Fit the customers that are not held out. Gaps take the median of all; scales are training's."""
+    numeric = [name for name in (*scaling.CUSTOMER_INPUTS, *churn_data.RESPONSE_RATES) if name in labelled.columns]
     categorical = _categorical_inputs(labelled)
-    (rows, churned), scales, levels = run_together(
+    training = labelled.where("NOT is_test").withColumns({name: _level(name) for name in categorical})
+    scales, (classes, *levels) = run_together(
         labelled.sparkSession,
-        training.agg(F.count("*"), F.count_if("churned")).first,
         lambda: scaling.fit_scales(training, scaling.fill_values(labelled, numeric)),
-        lambda: sorted(level for (level,) in training.select(F.explode(_named_levels(categorical))).distinct().collect()),
+        training.agg(*[F.sort_array(F.collect_set(name)) for name in ("churned", *categorical)]).first,
     )
-    if churned in (0, rows):
-        return ChurnModel(scales, {}, {}, only_class=churned > 0)
-
-    inputs = scaling.standardized(scales)
-    encoded = training.withColumns({**inputs, "levels": _named_levels(categorical), "label": F.expr("double(churned)")})
-    encoded = CountVectorizerModel.from_vocabulary(levels, "levels", "one_hot").transform(encoded)
-    encoded = VectorAssembler(inputCols=[*inputs, "one_hot"], outputCol="features").transform(encoded)
-    # MLlib averages the loss over the rows, so the penalty has to shrink with them.
-    regression = LogisticRegression(
-        family="binomial", regParam=1 / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(encoded.select("features", "label"))
-
-    weights = regression.coefficients.toArray().tolist()
-    level_weights, shift = _centred_by_column(levels, weights[len(numeric) :])
-    return ChurnModel(scales, dict(zip(numeric, weights)), level_weights, regression.intercept + shift)
+    if len(classes) < 2:
+        return ChurnModel(scales, 0.0, {}, {}, only_class=any(classes))
+    inputs = dict(zip(numeric, scaling.standardized(scales).values(), strict=True))
+    prepared = training.withColumns({**inputs, "label": F.col("churned")})
+    return ChurnModel(scales, *logistic.fit(prepared, numeric, dict(zip(categorical, levels, strict=True))))
 
 
 def scores(model: ChurnModel, labelled: DataFrame) -> DataFrame:
@@ -139,7 +121,11 @@ def ranked_inputs(spark: SparkSession, model: ChurnModel) -> DataFrame:
 
 def summary(scored: DataFrame) -> DataFrame:
     """Return the headline figures of the churn scores."""
-    return scored.selectExpr(f"'{CHURN}' AS model_name", "count(*) AS entity_count", "avg(int(churned)) AS positive_rate")
+    return scored.agg(
+        F.lit(CHURN).alias("model_name"),
+        F.count("*").alias("entity_count"),
+        F.expr("avg(int(churned)) AS positive_rate"),
+    )
 
 
 def save(model: ChurnModel, labelled: DataFrame, output_dir: str) -> Stored:
@@ -157,24 +143,3 @@ def _categorical_inputs(customers: DataFrame) -> list[str]:
 
 def _level(column: str) -> Column:
     return F.expr(f"coalesce({column}, 'Unknown')")
-
-
-def _named_levels(columns: Sequence[str]) -> Column:
-    return F.array(*[F.concat(F.lit(f"{column}="), _level(column)) for column in columns])
-
-
-def _centred_by_column(levels: Sequence[str], weights: Sequence[float]) -> tuple[dict[str, dict[str, float]], float]:
-    """Group level weights by column and move each column's mean weight into the intercept.
-
-    Every customer has one level of each column, so no probability changes, and the penalty is least
-    when the weights add up to 0. The optimizer is slow to find that, as the loss is flat there.
-    """
-    grouped: dict[str, dict[str, float]] = {}
-    for name, weight in zip(levels, weights, strict=True):
-        column, level = name.split("=", 1)
-        grouped.setdefault(column, {})[level] = weight
-    means = {column: math.fsum(found.values()) / len(found) for column, found in grouped.items()}
-    centred = {
-        column: {level: weight - means[column] for level, weight in found.items()} for column, found in grouped.items()
-    }
-    return centred, math.fsum(means.values())

@@ -12,7 +12,11 @@ from shelfmark.rules.crm import RECENT_DAYS
 from shelfmark.sources.workspace import materialize
 
 # Each response rate and the contact flag that it averages.
-RESPONSE_RATES = {"email_open_rate": "open_flag", "email_click_rate": "click_flag", "conversion_rate": "conversion_flag"}
+RESPONSE_RATES = {
+    "email_open_rate": "open_flag",
+    "email_click_rate": "click_flag",
+    "conversion_rate": "conversion_flag",
+}
 
 MIN_CLASS_SIZE = 10
 TEST_SHARE = 0.25
@@ -22,7 +26,8 @@ SEED = 42
 def with_response_rates(customers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add each customer's number of contacts and response rates; a rate is null if never measured."""
     rates = contacts.groupBy("customer_id").agg(
-        F.count("*").alias("contacts"), *[F.expr(f"avg(int({flag})) AS {rate}") for rate, flag in RESPONSE_RATES.items()]
+        F.count("*").alias("contacts"),
+        *[F.expr(f"avg(int({flag})) AS {rate}") for rate, flag in RESPONSE_RATES.items()],
     )
     return customers.join(rates, "customer_id", "left").fillna({"contacts": 0})
 

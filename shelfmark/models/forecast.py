@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.features.demand import LAGS, LONG_WINDOW, SHORT_WINDOW, selling_weeks
@@ -140,6 +140,11 @@ def save(fitted: DataFrame, output_dir: str, horizon: int = HORIZON) -> SavedFor
     return SavedForecast(fitted, stored_forecasts, stored_metrics)
 
 
+def load(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Reload the table of models that ``save`` stored."""
+    return ModelFolder(spark, output_dir, FORECAST).load_table("models")
+
+
 def _fit_batches(
     batches: Iterator[pa.RecordBatch], horizon: int, min_training_weeks: int | None
 ) -> Iterator[pa.RecordBatch]:

@@ -64,13 +64,17 @@ def scores(forest: IsolationForest, skus: DataFrame) -> DataFrame:
 
 def with_risk(skus: DataFrame) -> DataFrame:
     """Add both risk scores, from 0 to 100, and advice to refill to the reorder point plus a week."""
-    reorder = f"stockout_risk_score >= {REORDER_RISK} OR days_cover < {LOW_COVER_DAYS} OR reorder_quantity_suggestion > 0"
+    reorder = (
+        (F.col("stockout_risk_score") >= REORDER_RISK)
+        | (F.col("days_cover") < LOW_COVER_DAYS)
+        | (F.col("reorder_quantity_suggestion") > 0)
+    )
     return skus.selectExpr(
         "*",
         f"round({_STOCKOUT_RISK}, 2) AS stockout_risk_score",
         f"round({_DEAD_STOCK}, 2) AS dead_stock_score",
         f"greatest({_SHORTFALL}, 0) AS reorder_quantity_suggestion",
-    ).withColumn("reorder_recommended", F.expr(reorder))
+    ).withColumn("reorder_recommended", reorder)
 
 
 def summary(scored: DataFrame) -> DataFrame:

@@ -97,7 +97,9 @@ def _grow_tree(candidates: pa.Table, seed: int) -> pa.Table:
     return pa.table({"tree": pa.array([tree], pa.int32()), **parts})
 
 
-def _mean_path_length(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _mean_path_length(
+    rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     """Send all rows down each tree together, one level at a time."""
     row_no, summed = np.arange(len(rows)), np.zeros(len(rows))
     for feature, threshold, path_length in zip(features, thresholds, lengths, strict=True):

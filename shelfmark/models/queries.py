@@ -41,7 +41,7 @@ def customer_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group recent buyers into five segments that marketing can address, and store the model."""
     table = materialize(customer_table(spark, data_dir))
-    return segments.save(segments.fit(table), table, output_folder(spark, output_dir)).read().drop("segment_rank")
+    return segments.save(segments.fit(table), table, output_folder(spark, output_dir)).read()
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

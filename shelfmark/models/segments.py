@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.features.customers import RFM_MEASURES
 from shelfmark.features.store import SEGMENTATION
 from shelfmark.models import kmeans, scaling
 from shelfmark.models.artifacts import ModelFolder
@@ -20,31 +21,28 @@ SEED = 42
 
 @dataclass(frozen=True)
 class Segmentation:
-    """A fitted segmentation. ``ranking`` lists the segment ids from the most valuable down."""
+    """A fitted segmentation. Centres run from the most valuable segment down, and ids follow them."""
 
     scales: dict[str, scaling.Scale]
     centres: list[list[float]]
-    ranking: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> "Segmentation":
         """Reload the model that ``save`` stored."""
         saved = ModelFolder(spark, output_dir, SEGMENTATION).load_document("model")
         scales = {name: scaling.Scale(*scale) for name, scale in saved["scales"].items()}
-        return cls(scales, saved["centres"], saved["ranking"])
+        return cls(scales, saved["centres"])
 
     @property
     def names(self) -> list[str]:
-        """Return the segment names in the order of ``ranking``."""
-        numbered = [f"Segment {rank + 1}" for rank in range(len(SEGMENT_NAMES), len(self.ranking))]
-        return [*SEGMENT_NAMES[: len(self.ranking)], *numbered]
+        """Return the segment names in the order of the centres."""
+        numbered = [f"Segment {no + 1}" for no in range(len(SEGMENT_NAMES), len(self.centres))]
+        return [*SEGMENT_NAMES[: len(self.centres)], *numbered]
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Put each customer of a feature table in the segment with the nearest centre."""
-        rank = F.array_position(F.lit(self.ranking).cast("array<int>"), F.col("segment_id")).cast("int")
-        name = F.get(F.lit(self.names).cast("array<string>"), F.col("segment_rank") - 1)
-        ranked = _clustered(customers, self.scales, self.centres).withColumn("segment_rank", rank)
-        return ranked.withColumn("segment_name", name)
+        name = F.get(F.lit(self.names).cast("array<string>"), F.col("segment_id"))
+        return _clustered(customers, self.scales, self.centres).withColumn("segment_name", name)
 
 
 def fit(customers: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> Segmentation:
@@ -54,13 +52,14 @@ def fit(customers: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> Seg
     centres = kmeans.fit_centres(customers.withColumns(inputs), list(inputs), "customer_id", segments, seed)
     clusters = _means(_clustered(customers, scales, centres), "segment_id").collect()
     clusters.sort(key=lambda c: (-c.avg_monetary_value, -c.avg_frequency, c.avg_recency_days, c.segment_id))
-    return Segmentation(scales, centres, [cluster.segment_id for cluster in clusters])
+    return Segmentation(scales, [centres[cluster.segment_id] for cluster in clusters])
 
 
 def profiles(assignments: DataFrame) -> DataFrame:
     """Return each segment's size and its mean recency, frequency and spend."""
     everyone = assignments.agg(F.count("*").alias("total_customers"))
-    return with_totals(_means(assignments, "segment_name", "segment_rank"), everyone)
+    ranked = assignments.withColumn("segment_rank", F.col("segment_id") + 1)
+    return with_totals(_means(ranked, "segment_name", "segment_rank"), everyone)
 
 
 def summary(assignments: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def save(model: Segmentation, customers: DataFrame, output_dir: str) -> Stored:
 def _clustered(customers: DataFrame, scales: dict[str, scaling.Scale], centres: kmeans.Centres) -> DataFrame:
     inputs = scaling.standardized(scales)
     segment_id = kmeans.nearest_centre(list(inputs), centres)["cluster"].alias("segment_id")
-    return customers.withColumns(inputs).select("customer_id", "recency_days", "frequency", "monetary_value", segment_id)
+    return customers.withColumns(inputs).select("customer_id", *RFM_MEASURES, segment_id)
 
 
 def _means(assignments: DataFrame, *keys: str) -> DataFrame:

@@ -35,10 +35,10 @@ class SavedTrends:
     categories: Stored
 
 
-def by_sku(weeks: DataFrame, labels: DataFrame) -> DataFrame:
+def by_sku(sales: DataFrame, weeks: DataFrame) -> DataFrame:
     """Label each SKU from its latest slope, and from how far its recent weeks stand out.
 
-    ``weeks`` comes from ``demand.weekly_totals`` and ``labels`` from ``demand.usual_labels``.
+    ``weeks`` is ``demand.weekly_totals`` of the same sales.
     """
     latest = (
         _with_selling_history(demand.observed_weeks(weeks))
@@ -61,7 +61,7 @@ def by_sku(weeks: DataFrame, labels: DataFrame) -> DataFrame:
         (slope <= DECLINING_SLOPE, "declining"),
     ]
     return (
-        latest.join(labels.select("stock_code", "category_l1"), "stock_code", "left")
+        latest.join(demand.usual_labels(sales, ["category_l1"]), "stock_code", "left")
         .withColumn("is_spike", is_true(is_spike))
         .select(
             "stock_code",

@@ -1,5 +1,6 @@
 """Entry points of monitoring. Baselines go to ``output_dir/baselines``."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +60,7 @@ def categorical_feature_drift(
 ) -> DataFrame:
     """Test whether recent buyers are a different mix of people than they were at ``baseline_end``."""
     sales, profiles = read_sales(spark, data_dir), crm_profile(spark, data_dir)
-    baseline, current = run_together(
-        spark,
-        lambda: tables.customer_table(sales_before(sales, baseline_end), profiles),
-        lambda: tables.customer_table(sales, profiles),
-    )
+    baseline, current = _then_and_now(sales, baseline_end, lambda lines: tables.customer_table(lines, profiles))
     return drift.categorical_drift(baseline, current, CATEGORICAL_CUSTOMER_FEATURES)
 
 
@@ -77,9 +74,10 @@ def product_feature_drift(
     sales, costs = read_sales(spark, data_dir), read_standard(spark, data_dir, "sku_costs")
 
     def features(lines: DataFrame) -> DataFrame:
-        return materialize(tables.product_table(lines, demand.weekly_totals(lines), costs=costs).drop("stock_code"))
+        table = tables.product_table(tables.sales_features(lines, costs), demand.weekly_totals(lines))
+        return materialize(table.drop("stock_code"))
 
-    baseline, current = run_together(spark, lambda: features(sales_before(sales, baseline_end)), lambda: features(sales))
+    baseline, current = _then_and_now(sales, baseline_end, features)
     return drift.feature_drift(baseline, current, current.columns)
 
 
@@ -91,9 +89,7 @@ def prediction_drift(spark: SparkSession, data_dir: str, baseline_end: date = se
         forecasts = forecast.forecasts(forecast.fit(demand.weekly_totals(lines)))
         return materialize(forecasts.select(F.round("forecast_units", 6).alias("predictions")))
 
-    baseline, current = run_together(
-        spark, lambda: predictions(sales_before(sales, baseline_end)), lambda: predictions(sales)
-    )
+    baseline, current = _then_and_now(sales, baseline_end, predictions)
     return drift.numeric_drift(baseline, current, ["predictions"])
 
 
@@ -131,3 +127,8 @@ def job_health(spark: SparkSession, data_dir: str, now: datetime = settings.RUN_
 def stale_jobs(spark: SparkSession, data_dir: str, now: datetime = settings.RUN_TIME) -> DataFrame:
     """List the jobs to raise an alert for: those that have not started for 26 hours."""
     return runs.stale(job_health(spark, data_dir, now))
+
+
+def _then_and_now(sales: DataFrame, baseline_end: date, build: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """Build a table from the sales before ``baseline_end`` and from all sales, side by side."""
+    return run_together(sales.sparkSession, lambda: build(sales_before(sales, baseline_end)), lambda: build(sales))

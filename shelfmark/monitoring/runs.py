@@ -25,6 +25,7 @@ def recent_runs(runs: DataFrame, count: int = RECENT_RUNS) -> DataFrame:
     """Describe each job's latest runs, beside the longest run that the job has ever had."""
     timed = runs.withColumn("duration_seconds", seconds_between("started_at", "completed_at").cast("double"))
     longest = timed.groupBy("job_name").agg(F.max("duration_seconds").alias("longest_seconds"))
+    rows_of_all_steps = "aggregate(array_compact(rows_processed.row_count), 0L, (so_far, rows) -> so_far + rows)"
     return (
         _latest(timed, count)
         .join(longest, "job_name")
@@ -37,7 +38,7 @@ def recent_runs(runs: DataFrame, count: int = RECENT_RUNS) -> DataFrame:
             "duration_seconds",
             "coalesce(array_size(steps_completed), 0) AS steps_completed",
             "coalesce(array_size(steps_failed), 0) AS steps_failed",
-            "coalesce(aggregate(array_compact(rows_processed.row_count), 0L, (a, b) -> a + b), 0) AS rows_processed_total",
+            f"coalesce({rows_of_all_steps}, 0) AS rows_processed_total",
             "longest_seconds",
         )
     )

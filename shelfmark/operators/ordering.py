@@ -7,10 +7,12 @@ slice carries what came before.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfmark.functions.columns import is_true
+
 SLICE = "_slice"
 
 ROWS_PER_SLICE = 1_000_000
@@ -25,16 +27,15 @@ def with_slice(table: DataFrame, order_by: Sequence[str]) -> DataFrame:
     and every retried task agrees on them. They affect the balance of the work, never a result.
     The table is scanned twice to find them; pass one that is cheap to read.
     """
-    key = F.struct(*order_by)
-    keys = table.select(key.alias("key"))
-    rows = keys.count()
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(2 * partitions, rows // ROWS_PER_SLICE), MAX_SLICES)
-    sample = keys.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=1)
-    spaced = f"filter(sort_array(collect_list(key)), (k, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
-    [(count, text)] = sample.selectExpr(f"{spaced} AS b").selectExpr("size(b)", "to_json(b)").collect()
-    bounds = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
-    return table.withColumn(SLICE, _count_below(bounds, count, key))
+    sliced = table.withColumns({"_key": F.struct(*order_by), SLICE: F.lit(0)})
+    bounds = _sampled_bounds(sliced.select("_key"))
+    list_type = ArrayType(sliced.schema["_key"].dataType)
+    # A binary search with one compiled step per level, each adding one bit to the slice number.
+    for stride in (2**level for level in range(len(bounds).bit_length(), 0, -1)):
+        probes = F.from_json(F.lit(f"[{','.join(bounds[stride // 2 - 1 :: stride])}]"), list_type)
+        is_above = is_true(F.col("_key") > F.get(probes, F.col(SLICE)))
+        sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + is_above.cast("int"))
+    return sliced.drop("_key")
 
 
 def with_running_totals(
@@ -71,11 +72,11 @@ def with_running_totals(
     )
 
 
-def _count_below(bounds: Column, size: int, key: Column) -> Column:
-    """Count the sorted ``bounds`` that are below ``key``, by binary search."""
-    steps = [2**power for power in reversed(range(max(size.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(bounds, found + step - 1) < key, found + step).otherwise(found),
-    )
+def _sampled_bounds(keys: DataFrame) -> list[str]:
+    """Return ascending keys, as JSON, that cut a table into about two slices per shuffle partition."""
+    rows = keys.count()
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(2 * partitions, rows // ROWS_PER_SLICE), MAX_SLICES)
+    sample = keys.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=1)
+    spaced = f"filter(sort_array(collect_list(_key)), (key, place) -> place % {_SAMPLES_PER_SLICE} = 0)"
+    return sample.selectExpr(f"transform({spaced}, key -> to_json(key))").first()[0]

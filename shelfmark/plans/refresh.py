@@ -65,7 +65,8 @@ class _Refresh:
         with self._log:
             with self._log.step("load"):
                 self._inputs = read_inputs(self._spark, self._data_dir)
-            status, _, _ = run_together(self._spark, self._check_quality, self._refresh_products, self._refresh_customers)
+            branches = (self._check_quality, self._refresh_products, self._refresh_customers)
+            status, _, _ = run_together(self._spark, *branches)
             row_counts = dict(sorted(self._log.row_counts().items()))
             summary = {"run_id": self._log.run_id, "data_quality_status": status, "row_counts": row_counts}
             files.write_document(self._spark, f"{self._output_dir}/{self._job_name}_summary.json", summary)
@@ -81,23 +82,30 @@ class _Refresh:
         return report.overall_status
 
     def _refresh_products(self) -> None:
-        with self._log.step("weekly_totals"):
-            weeks = materialize(demand.weekly_totals(self._inputs.sales))
-        steps = [lambda: self._refresh_stock(weeks), lambda: self._detect_trends(weeks)]
+        traded, (weeks, stock) = run_together(self._spark, self._describe_sales, self._describe_stock)
+        steps = [
+            lambda: self._store_product_features(traded, weeks, stock),
+            lambda: self._score_stock(stock),
+            lambda: self._detect_trends(weeks),
+        ]
         if self._job_name == WEEKLY:
             steps.append(lambda: self._forecast_demand(weeks))
         run_together(self._spark, *steps)
 
-    def _refresh_stock(self, weeks: DataFrame) -> None:
+    def _describe_sales(self) -> DataFrame:
+        with self._log.step("sales_features"):
+            return tables.sales_features(self._inputs.sales, self._inputs.costs)
+
+    def _describe_stock(self) -> tuple[DataFrame, DataFrame]:
+        """Return the SKU weeks, which four later steps share, and the stock features."""
         with self._log.step("stock_features"):
+            weeks = materialize(demand.weekly_totals(self._inputs.sales))
             stock = inventory.stock_features(self._inputs.inventory, self._inputs.sales, inventory.abc_xyz(weeks))
-            skus = inventory_risk.examples(stock, self._inputs.costs)
-        run_together(self._spark, lambda: self._store_product_features(weeks, skus), lambda: self._score_stock(skus))
+            return weeks, inventory_risk.examples(stock, self._inputs.costs)
 
-    def _store_product_features(self, weeks: DataFrame, stock: DataFrame) -> None:
+    def _store_product_features(self, traded: DataFrame, weeks: DataFrame, stock: DataFrame) -> None:
         with self._log.step("product_features"):
-            table = tables.product_table(self._inputs.sales, weeks, stock, self._inputs.costs)
-            stored = self._store_features(tables.PRODUCT_FEATURES, table)
+            stored = self._store_features(tables.PRODUCT_FEATURES, tables.product_table(traded, weeks, stock))
         if self._job_name == WEEKLY:
             self._save_baseline(tables.PRODUCT_FEATURES, stored)
 
@@ -108,7 +116,7 @@ class _Refresh:
 
     def _detect_trends(self, weeks: DataFrame) -> None:
         with self._log.step("trends"):
-            saved = trends.save(trends.by_sku(weeks, demand.usual_labels(self._inputs.sales)), self._output_dir)
+            saved = trends.save(trends.by_sku(self._inputs.sales, weeks), self._output_dir)
             self._log.wrote("sku_trends", saved.skus.row_count)
             self._log.wrote("category_trends", saved.categories.row_count)
 

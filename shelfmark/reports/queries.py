@@ -80,7 +80,7 @@ def customer_actions(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store, for lookup by customer, how valuable and how likely to leave each is, and what to do."""
     table = materialize(customer_table(spark, data_dir))
     rows = materialize(customers.actions(table, *segments_and_churn(spark, data_dir, table)))
-    return write_lookup_table(rows, f"{output_folder(spark, output_dir)}/serving/customer_actions", "customer_id").read()
+    return _served(rows, "customer_actions", "customer_id", output_dir)
 
 
 def customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def product_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None
         spark, lambda: scored_stock(spark, data_dir), lambda: materialize(_fitted_demand(spark, data_dir))
     )
     rows = products.scorecard(risk, forecast.forecasts(fitted), forecast.backtest(fitted))
-    return write_lookup_table(rows, f"{output_folder(spark, output_dir)}/serving/product_scorecard", "stock_code").read()
+    return _served(rows, "product_scorecard", "stock_code", output_dir)
 
 
 def inventory_watchlist(spark: SparkSession, data_dir: str, size: int = products.WATCHLIST_SIZE) -> DataFrame:
@@ -153,3 +153,7 @@ def model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fit(sku_weeks(spark, data_dir))
+
+
+def _served(rows: DataFrame, name: str, key: str, output_dir: str | None) -> DataFrame:
+    return write_lookup_table(rows, f"{output_folder(rows.sparkSession, output_dir)}/serving/{name}", key).read()

@@ -234,7 +234,8 @@ def _with_leaders(cells: DataFrame, period: list[str]) -> DataFrame:
     by_revenue = Window.partitionBy(*period, "dimension").orderBy(F.isnull("member"), F.desc("revenue"), "member")
 
     def listed(condition: str) -> Column:
-        return F.expr(f"sort_array(collect_list(struct(rank, member)) FILTER (WHERE member IS NOT NULL AND {condition}))")
+        chosen = F.when(F.isnotnull("member") & F.expr(condition), F.struct("rank", "member"))
+        return F.sort_array(F.collect_list(chosen))
 
     return (
         cells.withColumnRenamed("category_l1", "category")

@@ -21,6 +21,10 @@ CATEGORY_MARGINS = {
     "sun_care": Decimal("0.50"),
 }
 
+# Margins that a caller supplies are held within this range.
+MIN_MARGIN = Decimal("0.10")
+MAX_MARGIN = Decimal("0.80")
+
 # Harmonized System heading of each category, and the import duty of each heading.
 TARIFF_CODES = {
     "skincare": "3304",
@@ -59,7 +63,8 @@ def line_revenue(
     Each amount is rounded to pence before the next one uses it, as a till does. Halves go away
     from zero, so a return cancels its sale exactly.
     """
-    rate = translate("category_l1", margins).cast("decimal(5,4)")
+    plausible = {category: min(max(margin, MIN_MARGIN), MAX_MARGIN) for category, margin in margins.items()}
+    rate = translate("category_l1", plausible).cast("decimal(5,4)")
     rates = inventory.select("stock_code", rate.alias("gross_margin_pct"))
     return (
         salted_join(lines, rates, "stock_code", spread_by="row_id")

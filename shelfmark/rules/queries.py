@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark import settings
 from shelfmark.ingest.landing import SALES_INDICES, SEARCH_TRENDS, read_clean_extract
 from shelfmark.rules import crm, market, pricing, replenishment
-from shelfmark.sources.inputs import read_standard
+from shelfmark.sources.inputs import read_inventory, read_standard
 
 
 def extract_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean export line its gross sales, discount, net revenue and estimated margin."""
-    inventory = read_standard(spark, data_dir, "sku_inventory")
-    return pricing.line_revenue(read_clean_extract(spark, data_dir), inventory)
+    return pricing.line_revenue(read_clean_extract(spark, data_dir), read_inventory(spark, data_dir))
 
 
 def landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +23,7 @@ def landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each SKU the safety stock and reorder point that a 95% service level needs."""
-    inventory = read_standard(spark, data_dir, "sku_inventory")
-    return replenishment.reorder_policy(inventory).withColumnRenamed("stock_code", "sku_id")
+    return replenishment.reorder_policy(read_inventory(spark, data_dir)).withColumnRenamed("stock_code", "sku_id")
 
 
 def crm_profile(spark: SparkSession, data_dir: str, run_date: date = settings.RUN_DATE) -> DataFrame:

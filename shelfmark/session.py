@@ -36,5 +36,7 @@ def local_session(
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
+        # Listing a local folder is faster than starting a task for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     }
     return build_session({**local, **(settings or {})})

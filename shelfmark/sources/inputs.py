@@ -1,5 +1,6 @@
 """The five inputs of the features and models, under one set of column names."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,6 +31,18 @@ _SALES_DEFAULTS = {
     "gross_margin_gbp": "CAST(NULL AS decimal(12,2))",
 }
 
+# The same for a stock master, which needs only a SKU, its stock and its lead time.
+_INVENTORY_DEFAULTS = {
+    "category_l1": "CAST(NULL AS string)",
+    "abc_class": "CAST(NULL AS string)",
+    "xyz_class": "CAST(NULL AS string)",
+    "unit_price_gbp": "CAST(NULL AS decimal(10,2))",
+    "avg_daily_demand": "CAST(NULL AS decimal(10,2))",
+    "demand_std": "CAST(NULL AS decimal(12,4))",
+    "safety_stock": "CAST(NULL AS bigint)",
+    "reorder_point": "CAST(NULL AS bigint)",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -59,14 +72,16 @@ def standardize_sales(lines: DataFrame) -> DataFrame:
     """Standardize sales lines and add the optional columns they lack.
 
     Only a SKU, a time and a quantity are required. Without invoice numbers, a customer's lines
-    of one moment form an order; without booked revenue, it is quantity times price.
+    of one moment form an order. Without booked revenue it is quantity times price, and without
+    prices 1 per line, so that spend still ranks customers.
     """
-    lines = standardize(lines)
-    present = set(lines.columns)
-    for name, default in _SALES_DEFAULTS.items():
-        if name not in present:
-            lines = lines.withColumn(name, F.expr(default))
-    return lines
+    unpriced = {} if "unit_price_gbp" in lines.columns else {"net_revenue_gbp": "CAST(1 AS decimal(18,2))"}
+    return _with_defaults(standardize(lines), _SALES_DEFAULTS | unpriced)
+
+
+def standardize_inventory(inventory: DataFrame) -> DataFrame:
+    """Standardize a stock master and add the optional columns it lacks, as nulls."""
+    return _with_defaults(standardize(inventory), _INVENTORY_DEFAULTS)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +89,16 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_sales(read_table(spark, data_dir, "invoice_lines"))
 
 
+def read_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stock master under its standard names."""
+    return standardize_inventory(read_table(spark, data_dir, "sku_inventory"))
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Read all five inputs with their declared schemas and standard names."""
     return Inputs(
         sales=read_sales(spark, data_dir),
-        inventory=read_standard(spark, data_dir, "sku_inventory"),
+        inventory=read_inventory(spark, data_dir),
         costs=read_standard(spark, data_dir, "sku_costs"),
         crm=read_standard(spark, data_dir, "crm_customers"),
         contacts=read_standard(spark, data_dir, "campaign_contacts"),
@@ -93,3 +113,11 @@ def read_standard(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def sales_before(sales: DataFrame, day: date) -> DataFrame:
     """Return the sales history as it stood at the start of ``day``."""
     return sales.where(F.col("invoice_date") < time_literal(day))
+
+
+def _with_defaults(table: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    present = set(table.columns)
+    for name, default in defaults.items():
+        if name not in present:
+            table = table.withColumn(name, F.expr(default))
+    return table

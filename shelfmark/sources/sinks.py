@@ -28,18 +28,14 @@ class Stored:
         return table.selectExpr(*map(quoted, self.schema.names))
 
 
-def write_parquet(
-    table: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
-) -> Stored:
-    """Write a Parquet table; with ``keep_other_partitions``, replace only the partitions it has."""
-    return _write(table, path, "parquet", {}, partition_by, keep_other_partitions)
+def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = (), **layout: bool) -> Stored:
+    """Write a Parquet table; ``layout`` is as for ``write_table``."""
+    return write_table(table, path, "parquet", {}, partition_by, **layout)
 
 
-def write_json_lines(
-    table: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
-) -> Stored:
-    """Write JSON lines with ISO dates and explicit nulls; arguments are as for Parquet."""
-    return _write(table, path, "json", _JSON_OPTIONS, partition_by, keep_other_partitions)
+def write_json_lines(table: DataFrame, path: str, partition_by: Sequence[str] = (), **layout: bool) -> Stored:
+    """Write JSON lines with ISO dates and explicit nulls; ``layout`` is as for ``write_table``."""
+    return write_table(table, path, "json", _JSON_OPTIONS, partition_by, **layout)
 
 
 def write_lookup_table(table: DataFrame, path: str, key: str) -> Stored:
@@ -47,16 +43,25 @@ def write_lookup_table(table: DataFrame, path: str, key: str) -> Stored:
     return write_parquet(table.repartitionByRange(key).sortWithinPartitions(key), path)
 
 
-def _write(
+def write_table(
     table: DataFrame,
     path: str,
     file_format: str,
     options: Mapping[str, str],
-    partition_by: Sequence[str],
-    keep_other_partitions: bool,
+    partition_by: Sequence[str] = (),
+    *,
+    keep_other_partitions: bool = False,
+    tiny_partitions: bool = False,
 ) -> Stored:
-    if partition_by:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    """Replace a table or, with ``keep_other_partitions``, only the partitions that have rows here.
+
+    Partitions are rebalanced by size: a small one becomes one file, and a large one is split over
+    many tasks. For ``tiny_partitions`` the cost lies in the number of files and not in their bytes,
+    so those are dealt evenly to all cores instead.
+    """
+    if tiny_partitions:
+        table = table.repartition(table.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    elif partition_by:
         table = table.hint("rebalance", *partition_by)
     written = Observation()
     (

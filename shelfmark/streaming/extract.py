@@ -44,3 +44,8 @@ def validate_extract(rows: DataFrame, output_dir: str) -> ValidatedExtract:
     catch_up(spark, writer("clean").partitionBy("invoice_year"), writer("quarantine"))
     stored = {name: spark.read.schema(stream.schema).parquet(f"{root}/{name}") for name, stream in streams.items()}
     return ValidatedExtract(**stored)
+
+
+def maintain_extract_quality(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Validate a stream of export rows, and return the outcomes of every load so far."""
+    return validate_extract(rows, output_dir).outcomes()

@@ -19,9 +19,14 @@ def positions(counts: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*_POSITION).orderBy(F.desc("snapshot_date"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stock, reorder_point = F.col("stock_on_hand"), F.col("reorder_point")
-    rules = [(stock <= 0, "stockout"), (stock < reorder_point, "reorder"), (is_overstock(stock, reorder_point), "overstock")]
+    rules = [
+        (stock <= 0, "stockout"),
+        (stock < reorder_point, "reorder"),
+        (is_overstock(stock, reorder_point), "overstock"),
+    ]
     return (
-        counts.withColumns({"age": F.row_number().over(newest_first), "out_since": F.max(stock).over(newest_first) <= 0})
+        counts.withColumn("age", F.row_number().over(newest_first))
+        .withColumn("out_since", F.max(stock).over(newest_first) <= 0)
         .withColumn("stockout_since", F.min(F.when(F.col("out_since"), F.col("snapshot_date"))).over(whole))
         .where("age = 1")
         .select(*_COUNT, stock, reorder_point, first_match(rules, "ok").alias("alert"), "stockout_since")

@@ -69,7 +69,9 @@ class _Dice(Random):
         return {name: self.maybe(values) for name, values in options.items() if self.random() > 0.03}
 
     def some(self, make: Any, most: int) -> list[Any]:
-        return [make() if self.random() > 0.05 else self.choice([None, 7, "text"]) for _ in range(self.randint(0, most))]
+        """Return a list of records, with the odd element that is none."""
+        size = self.randint(0, most)
+        return [make() if self.random() > 0.05 else self.choice([None, 7, "text"]) for _ in range(size)]
 
     def damaged(self, body: str) -> str | None:
         faults = [None, "", body[: len(body) // 2], body[:-1], body + " trailing", body + "," + body, "<html>", "7"]
@@ -265,7 +267,11 @@ def _market_feeds(dice: _Dice) -> list[Record]:
 
     def trade_file() -> str:
         rows = dice.some(trade, 4)
-        shapes = [rows, {"items": [{}], "results": "none", "data": rows}, {"z": rows, "m": {"k": None}, "a": rows, "n": None}]
+        shapes = [
+            rows,
+            {"items": [{}], "results": "none", "data": rows},
+            {"z": rows, "m": {"k": None}, "a": rows, "n": None},
+        ]
         by_line = [separator.join(map(json.dumps, rows)) for separator in ("\n", "\r\n \r\n")]
         return dice.choice([*by_line, *[json.dumps(shape, indent=dice.choice([1, 1, None])) for shape in shapes]])
 

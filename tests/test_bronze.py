@@ -27,7 +27,8 @@ def test_a_folder_is_the_union_of_its_files_with_lineage(spark, tmp_path):
     rows = records(table.orderBy("_source_file"))
     assert table.columns == ["x", "y.z", *LINEAGE_COLUMNS]
     assert [row["_source_file"] for row in rows] == ["a b+c.json", "a b+c.json", "d.json"]
-    assert [row["_row_hash"] for row in rows] == [hashlib.md5(text.encode()).hexdigest() for text in ("1|None", "1|None", "None|é")]
+    joined = ("1|None", "1|None", "None|é")
+    assert [row["_row_hash"] for row in rows] == [hashlib.md5(text.encode()).hexdigest() for text in joined]
     assert {row["_source_system"] for row in rows} == {"table"}
 
 
@@ -45,7 +46,10 @@ def test_lines_sent_twice_hash_alike_whatever_their_row_number(spark, tmp_path):
 
 
 def test_json_of_unknown_layout_gets_path_named_columns(spark, tmp_path):
-    documents = {"wrapped.json": {"data": [{"port": {"code": "x", "quay": {"no": 1}}}]}, "keyed.json": {"n": [{"v": [1]}], "k": 2}}
+    documents = {
+        "wrapped.json": {"data": [{"port": {"code": "x", "quay": {"no": 1}}}]},
+        "keyed.json": {"n": [{"v": [1]}], "k": 2},
+    }
     table = loaded(spark, tmp_path, "json", {name: json.dumps(body, indent=1) for name, body in documents.items()})
     found = table.orderBy("layout", "record_no").select("region", "v", "_key", "_value", "port_code", "port_quay_no")
     assert [tuple(row) for row in found.collect()] == [
@@ -61,7 +65,8 @@ def test_each_source_gets_its_own_table_of_bounded_width(spark, tmp_path):
     feeds = frame(spark, "market_feeds", [(no, source, "f.json", body, "2024-01-01") for no, source, body in bodies])
     json_tables.load_json_feeds(feeds, str(tmp_path))
     tables = {path.name: pq.read_table(path).to_pylist() for path in tmp_path.iterdir()}
-    assert {name: len(rows) for name, rows in tables.items()} == {"wide_records": 1, "a%2Fb_records": 1, "broken_records": 0}
+    sizes = {name: len(rows) for name, rows in tables.items()}
+    assert sizes == {"wide_records": 1, "a%2Fb_records": 1, "broken_records": 0}
     [row] = tables["wide_records"]
     assert len(row) == len(json_tables.RECORD_COLUMNS) + json_tables.MAX_FIELD_COLUMNS + len(LINEAGE_COLUMNS)
     assert json.loads(row["record"]) == wide
@@ -70,7 +75,7 @@ def test_each_source_gets_its_own_table_of_bounded_width(spark, tmp_path):
 def test_bad_sources_are_skipped_and_a_rerun_gives_the_same_counts(spark, tmp_path):
     pq.write_table(pa.table({"x": [1, 1]}), tmp_path / "good.parquet")
     # Deliberately corrupted files, made up for the test.
-    contents = {"corrupt.parquet": "not parquet", "cut.ndjson": '{"x": 1}\n{"x', "blank.ndjson": "", "junk.json": "<html>"}
+    contents = {"corrupt.parquet": "text", "cut.ndjson": '{"x": 1}\n{"x', "blank.ndjson": "", "junk.json": "<html>"}
     for name, text in contents.items():
         (tmp_path / name).write_text(text)
     entries = [
@@ -79,7 +84,8 @@ def test_bad_sources_are_skipped_and_a_rerun_gives_the_same_counts(spark, tmp_pa
     ]
     (tmp_path / "manifest").write_text(json.dumps(entries))
     for _ in range(2):
-        report = keyed(load_manifest(spark, read_manifest(spark, tmp_path / "manifest"), str(tmp_path / "bronze")), "table_name")
+        manifest = read_manifest(spark, tmp_path / "manifest")
+        report = keyed(load_manifest(spark, manifest, str(tmp_path / "bronze")), "table_name")
         outcomes = {name: (row["status"], row["row_count"]) for name, row in report.items()}
         assert outcomes == dict.fromkeys(report, ("skipped", 0)) | {"good": ("loaded", 2)}
     assert pq.read_table(tmp_path / "bronze" / "good").num_rows == 2

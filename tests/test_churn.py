@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfmark.models import churn, churn_data
+from shelfmark.models import churn, churn_data, logistic
 from shelfmark.models.builders import churn_examples
 from shelfmark.models.metrics import classifier_quality
 from shelfmark.models.queries import churn_drivers, churn_evaluation, churn_labels_split, churn_scores
@@ -58,7 +58,7 @@ def optimum(data_dir, scored):
 
 
 def test_probabilities_are_those_of_the_optimum(scored, optimum):
-    assert [row["churn_probability"] for row in scored] == pytest.approx(optimum[1], abs=0.002)
+    assert [row["churn_probability"] for row in scored] == pytest.approx(optimum[1], abs=1e-5)
     for row in scored:
         chance = row["churn_probability"]
         assert row["risk_band"] == ("High" if chance >= 0.7 else "Medium" if chance >= 0.4 else "Low")
@@ -66,9 +66,10 @@ def test_probabilities_are_those_of_the_optimum(scored, optimum):
 
 def test_strongest_inputs_are_those_of_the_optimum(spark, data_dir, optimum):
     listed = records(churn_drivers(spark, data_dir).orderBy("driver_rank"))
-    assert [row["coefficient"] for row in listed] == pytest.approx([optimum[0][row["feature"]] for row in listed], abs=0.004)
+    for row in listed:
+        assert row["coefficient"] == pytest.approx(optimum[0][row["feature"]], abs=1e-5)
     largest = sorted(map(abs, optimum[0].values()), reverse=True)[:15]
-    assert [abs(row["coefficient"]) for row in listed] == pytest.approx(largest, abs=0.004)
+    assert [abs(row["coefficient"]) for row in listed] == pytest.approx(largest, abs=1e-5)
 
 
 def test_evaluation_matches_a_count_over_all_pairs(spark, data_dir, scored):
@@ -87,7 +88,7 @@ def test_evaluation_matches_a_count_over_all_pairs(spark, data_dir, scored):
 def test_labels_match_and_a_quarter_of_each_class_is_held_out(spark, data_dir, scored):
     split = churn_labels_split(spark, data_dir)
     assert_same_rows(records(split.drop("is_test")), expected("churn_labels", data_dir))
-    assert column(split.where("is_test"), "customer_id") == sorted(row["customer_id"] for row in scored if row["is_test"])
+    assert set(column(split.where("is_test"), "customer_id")) == {r["customer_id"] for r in scored if r["is_test"]}
     held_out = Counter(row["churned"] for row in scored if row["is_test"])
     for side, size in Counter(row["churned"] for row in scored).items():
         assert abs(held_out[side] - size / 4) < 1
@@ -154,6 +155,21 @@ def test_a_single_training_class_is_predicted_for_everyone(spark, label):
     assert model.strongest_inputs() == []
 
 
+@pytest.mark.parametrize("newton_limit", [logistic.MAX_NEWTON_INPUTS, 0])
+def test_both_solvers_reach_the_optimum_with_an_outlier_and_one_class_per_partition(spark, monkeypatch, newton_limit):
+    random = np.random.default_rng(2)
+    x, level = np.append(random.normal(size=2_000), 400), random.integers(0, 3, 2_001)
+    labels = np.append(random.random(2_000) < 1 / (1 + np.exp(-x[:-1] - level[:-1])), False)
+    rows = zip(labels.tolist(), x.tolist(), map(str, level), strict=True)
+    table = frame(spark, "label boolean, x double, level string", rows).repartition(4, "label")
+
+    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", newton_limit)
+    fitted = logistic.fit(table, ["x"], {"level": list("012")})
+    wanted = brute_force.logistic_weights(np.column_stack([np.ones(len(x)), x, np.eye(3)[level]]), labels)
+    found = [fitted.intercept, fitted.weights["x"], *fitted.level_weights["level"].values()]
+    assert found == pytest.approx(wanted, abs=0.002)
+
+
 def test_tied_scores_count_half_towards_the_area(spark):
     table = frame(spark, "label boolean, chance double", [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)])
     assert tuple(classifier_quality(table, "label", "chance").first()) == (4, 0.875, 0.75)

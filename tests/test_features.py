@@ -16,7 +16,8 @@ MONDAY = datetime(2024, 1, 1)
 
 
 def weeks_of(spark, series):
-    rows = [(sku, MONDAY + timedelta(weeks=no), units) for sku in series for no, units in enumerate(series[sku]) if units]
+    weeks = [(sku, no, units) for sku in series for no, units in enumerate(series[sku]) if units]
+    rows = [(sku, MONDAY + timedelta(weeks=no), units) for sku, no, units in weeks]
     return demand.weekly_totals(sales(spark, "stock_code invoice_date quantity", rows))
 
 
@@ -71,7 +72,8 @@ def test_xyz_counts_the_weeks_in_which_only_others_sold(spark):
 
 
 def test_reorder_policy_of_a_known_case(spark):
-    stock = frame(spark, "sku_inventory", [{"sku_id": "A", "avg_daily_demand": 10, "lead_time_days": 9, "stock_on_hand": 105}])
+    sku = {"sku_id": "A", "avg_daily_demand": 10, "lead_time_days": 9, "stock_on_hand": 105}
+    stock = frame(spark, "sku_inventory", [sku])
     assert tuple(reorder_policy(standardize(stock)).first()) == ("A", 15, 105, 10.5, False, False, True)
     assert safety_factor(0.95) == pytest.approx(SAFETY_FACTOR)
 
@@ -87,14 +89,16 @@ def test_elasticity_of_a_best_seller_is_exact_across_slices(spark):
 
     price, quantity = np.repeat(price, copies), np.repeat(quantity, copies)
     usable = (price[:-1] != 0) & (quantity[:-1] != 0)
-    slope = np.polyfit(np.diff(price)[usable] / price[:-1][usable], np.diff(quantity)[usable] / quantity[:-1][usable], 1)[0]
+    slope, _ = np.polyfit(*[np.diff(values)[usable] / values[:-1][usable] for values in (price, quantity)], deg=1)
     assert column(prices.price_profile(lines), "price_elasticity_estimate") == pytest.approx([slope], rel=1e-9)
 
 
 def test_feature_tables_need_only_sku_time_and_quantity(spark):
     schema = "sku_id string, customer_id bigint, invoice_date string, quantity int"
     lines = standardize_sales(frame(spark, schema, [("A", 1, "2024-01-01", 2), ("A", 1, "2024-01-04", 4)]))
-    [product], [buyer] = records(tables.product_table(lines, demand.weekly_totals(lines))), records(tables.customer_table(lines))
+    [product] = records(tables.product_table(tables.sales_features(lines), demand.weekly_totals(lines)))
+    [buyer] = records(tables.customer_table(lines))
+    assert buyer["monetary_value"] == 2
     assert (product["total_units_sold_12m"], product["unit_margin_pct"], product["price_band"]) == (6, None, None)
     assert (buyer["avg_basket_size"], buyer["days_between_orders"], buyer["channel_preference"]) == (3, 3, "Unknown")
 
@@ -126,12 +130,16 @@ def test_buyer_reach_is_close_to_the_exact_counts(spark, request, folder):
         month = 12 * row["month_start"].year + row["month_start"].month
         year = [buyers.get((row["stock_code"], month - back), []) for back in range(12)]
         assert row["line_count"] == len(year[0])
-        assert (row["buyers"], row["buyers_12m"]) == pytest.approx((len(set(year[0])), len(set().union(*year))), rel=0.05)
+        assert row["buyers"] == pytest.approx(len(set(year[0])), rel=0.05)
+        assert row["buyers_12m"] == pytest.approx(len(set().union(*year)), rel=0.05)
 
 
 def test_sketches_stay_small_and_accurate_for_many_buyers(spark):
     lines = spark.range(600_000).selectExpr(
-        "'A' AS stock_code", "string(id % 250000) AS customer_id", "make_date(2024, int(1 + id % 3), 1) AS invoice_date", "1 AS quantity"
+        "'A' AS stock_code",
+        "string(id % 250000) AS customer_id",
+        "make_date(2024, int(1 + id % 3), 1) AS invoice_date",
+        "1 AS quantity",
     )
     sketches = reach.buyer_sketches(lines)
     assert max(map(len, column(sketches, "sketch", "month_start"))) < 10_000
@@ -143,7 +151,8 @@ def test_approximate_rfm_cuts_lie_at_the_quintiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = records(approx_rfm_scores(spark, data_dir))
     exact = ["customer_id", *customers.SCORES]
-    assert_same_rows(*[[{name: row[name] for name in exact} for row in rows] for rows in (found, expected("customer_rfm", data_dir))])
+    sides = (found, expected("customer_rfm", data_dir))
+    assert_same_rows(*[[{name: row[name] for name in exact} for row in rows] for rows in sides])
     for measure, score in customers.SCORES.items():
         values = sorted(row[measure] for row in found)
         slack = 0.005 * len(values) + 1

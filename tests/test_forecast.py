@@ -141,7 +141,8 @@ def test_steady_demand_is_forecast_flat_over_any_horizon(spark):
 
 def test_one_huge_week_breaks_neither_its_own_fit_nor_a_neighbour(spark):
     ordinary = [1 + week % 7 for week in range(40)]
-    together = forecast.fit(weekly_sales(spark, {"spike": [1] + [0] * 19 + [10**12] + [0] * 18 + [1], "plain": ordinary}))
+    spike = [1] + [0] * 19 + [10**12] + [0] * 18 + [1]
+    together = forecast.fit(weekly_sales(spark, {"spike": spike, "plain": ordinary}))
     alone = forecast.fit(weekly_sales(spark, {"plain": ordinary}))
     models = keyed(together, "stock_code")
     assert all(math.isfinite(units) and units >= 0 for units in models["spike"]["forecast"])
@@ -159,7 +160,7 @@ def test_models_rounded_tables_and_summary_are_stored(spark, tiny_dir, tmp_path)
     folder = tmp_path / "models" / "demand_forecast"
     stored = column(spark.read.parquet(str(folder / "forecasts")), "forecast_units")
     assert stored == [round(units, 2) for units in stored] == pytest.approx(returned, abs=0.0051)
-    models = records(spark.read.parquet(str(folder / "models")))
+    models = records(forecast.load(spark, str(tmp_path)))
     assert all(len(model["coefficients"]) == 9 for model in models if model["method_used"] == "ridge_recursive")
     summary = json.loads((folder / "summary.json").read_text())
     assert (summary["entity_count"], summary["horizon_weeks"]) == (len(models), 8)

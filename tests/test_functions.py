@@ -76,5 +76,6 @@ def test_chi_squared_tail_matches_published_critical_values(spark):
 
 
 def test_kolmogorov_tail_matches_published_critical_values(spark):
-    found = evaluate(spark, "x double", [(0.0,), (0.15,), (1.3580986,), (1.6276236,)], distributions.kolmogorov_tail("x"))
+    points = [(0.0,), (0.15,), (1.3580986,), (1.6276236,)]
+    found = evaluate(spark, "x double", points, distributions.kolmogorov_tail("x"))
     assert found == pytest.approx([1, 1, 0.05, 0.01], abs=1e-7)

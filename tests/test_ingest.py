@@ -15,11 +15,13 @@ from tests.support import assert_same_rows, column, data_files, expected, frame,
 
 def export(spark, *times):
     line = {"invoice_no": "1", "stock_code": "A", "description": "", "quantity": 1, "price": 1}
-    return frame(spark, "retail_extract", [line | {"row_id": no, "invoice_date": time} for no, time in enumerate(times)])
+    rows = [line | {"row_id": no, "invoice_date": time} for no, time in enumerate(times)]
+    return frame(spark, "retail_extract", rows)
 
 
 def pages(spark, *bodies):
-    return parse_bodies(frame(spark, "product_feeds", [(no, "any", body, "2024-01-01") for no, body in enumerate(bodies)]))
+    rows = [(no, "any", body, "2024-01-01") for no, body in enumerate(bodies)]
+    return parse_bodies(frame(spark, "product_feeds", rows))
 
 
 def responses(spark, *entries):
@@ -68,7 +70,7 @@ def test_only_new_and_refetched_weather_months_are_written(spark, tmp_path):
     stored = weather.land_weather(responses(spark, *old, (3, "YORK", ["2024-01-09"])), str(tmp_path))
     assert [day.isoformat() for day in column(stored.read(), "weather_date")] == ["2024-01-09", "2024-02-01"]
     after = data_files(tmp_path)
-    assert [name.rsplit("/", 1)[0] for name in before & after] == ["place=york/month=2024-02"]
+    assert [name.startswith("month=2024-02/place=york") for name in before & after] == [True]
 
     assert weather.land_weather(responses(spark, *old), str(tmp_path)).row_count == 0
     assert data_files(tmp_path) == after

@@ -51,7 +51,8 @@ def test_risks_and_advice_follow_their_formulas(skus):
         week = round(7 * Fraction(demand).limit_denominator())
         suggestion = max((sku["reorder_point"] or 0) - (sku["stock_on_hand"] or 0) + week, 0)
         assert sku["stockout_risk_score"] == pytest.approx(risk, abs=0.00501)
-        assert sku["dead_stock_score"] == pytest.approx(60 * (cover > 90) + 25 * anomaly + 15 * (demand < 1), abs=0.00501)
+        dead_stock = 60 * (cover > 90) + 25 * anomaly + 15 * (demand < 1)
+        assert sku["dead_stock_score"] == pytest.approx(dead_stock, abs=0.00501)
         assert sku["reorder_quantity_suggestion"] == suggestion
         assert sku["reorder_recommended"] == (sku["stockout_risk_score"] >= 60 or cover < 14 or suggestion > 0)
 

@@ -63,7 +63,8 @@ def test_a_baseline_is_reloaded_by_name_and_a_missing_one_is_none(spark, tmp_pat
     store = BaselineStore(spark, str(tmp_path))
     table = frame(spark, "customer_id string, flag boolean, day date", [("a", True, "2024-01-02"), ("b", None, None)])
     profile = keyed(store.save("model", table).read(), "column_name")
-    assert (profile["flag"]["mean_value"], profile["flag"]["null_count"], profile["day"]["top_value"]) == (1, 1, "2024-01-02")
+    assert (profile["flag"]["mean_value"], profile["flag"]["null_count"]) == (1, 1)
+    assert profile["day"]["top_value"] == "2024-01-02"
     assert records(store.load("model").orderBy("customer_id")) == records(table)
     assert store.load("other") is None
 

@@ -20,13 +20,15 @@ DECILES = [Fraction(step, 10) for step in range(11)]
 
 def test_running_totals_equal_a_sequential_sum(spark):
     dice = Random(1)
-    rows = [(dice.choice("aab"), dice.choice([0, 0, 0, dice.randint(1, 99)]), no, dice.randint(-5, 9)) for no in range(5_000)]
+    values = [dice.choice([0, 0, 0, dice.randint(1, 99)]) for _ in range(5_000)]
+    rows = [(dice.choice("aab"), value, no, dice.randint(-5, 9)) for no, value in enumerate(values)]
     table = frame(spark, "part string, value int, id int, amount int", rows).repartition(6)
     found = records(with_running_totals(table, ["value", "id"], ["amount"], ["part"]).orderBy("part", "value", "id"))
     for _, group in itertools.groupby(found, lambda row: row["part"]):
         members = list(group)
         sums = list(itertools.accumulate(row["amount"] for row in members))
-        assert [(row["running_amount"], row["total_amount"]) for row in members] == [(so_far, sums[-1]) for so_far in sums]
+        assert [row["running_amount"] for row in members] == sums
+        assert {row["total_amount"] for row in members} == {sums[-1]}
     assert len(found) == len(rows)
 
 
@@ -56,7 +58,7 @@ def test_an_interpolated_quantile_is_the_exact_decimal(spark):
 
 def test_a_whole_row_wins_its_key(spark):
     table = frame(spark, "key string, version int, note string", [("k", 1, "old"), ("k", 2, None), (None, 1, "x")])
-    assert {tuple(row) for row in last_per_key(table, ["key"], ["version"]).collect()} == {("k", 2, None), (None, 1, "x")}
+    assert set(last_per_key(table, ["key"], ["version"]).collect()) == {("k", 2, None), (None, 1, "x")}
     assert column(first_per_key(table, ["key"], ["version"]), "note") == ["old", "x"]
 
 

@@ -66,7 +66,7 @@ def test_checks_are_chosen_from_the_schema_and_the_callers_columns(spark):
 def test_the_report_is_stored_by_table_with_details_and_counts(spark, tiny_dir, tmp_path):
     statuses = column(quality_standard_suite(spark, tiny_dir, str(tmp_path)), "status")
     folder = tmp_path / "quality" / "standard"
-    lines = [line for path in folder.glob("results/table_name=crm_customers/part-*") for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in folder.glob("results/table_name=crm_customers/part-*")).splitlines()
     [nulls] = [result for result in map(json.loads, lines) if result["check_name"] == "nulls"]
     assert nulls["details"]["loyalty_tier"] == "absent" and nulls["message"] and nulls["checked_at"]
     counts = {status: statuses.count(status) for status in ("PASS", "WARN", "FAIL")}

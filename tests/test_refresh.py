@@ -82,5 +82,7 @@ def test_the_command_line_lists_every_job_with_its_purpose(capsys):
 
 
 def test_the_command_line_runs_a_job_for_a_run_date_and_keeps_its_result(spark, tiny_dir, tmp_path, capsys):
-    cli.main(["run", "source_freshness", "--data-dir", tiny_dir, "--output-dir", str(tmp_path), "--run-date", "2030-01-01"])
-    assert capsys.readouterr().out.count("STALE") == spark.read.parquet(str(tmp_path / "results" / "source_freshness")).count() == 7
+    folders = ["--data-dir", tiny_dir, "--output-dir", str(tmp_path)]
+    cli.main(["run", "source_freshness", *folders, "--run-date", "2030-01-01"])
+    assert capsys.readouterr().out.count("STALE") == 7
+    assert spark.read.parquet(str(tmp_path / "results" / "source_freshness")).count() == 7

@@ -70,13 +70,14 @@ def test_profiles_describe_the_same_segments_from_richest_to_poorest(spark, samp
 
 def test_the_saved_model_assigns_as_the_fitted_one(spark, sample_dir, output_dir, assigned):
     model = segments.Segmentation.load(spark, str(output_dir))
-    assert keyed(model.assign(customer_table(spark, sample_dir)).drop("segment_rank"), "customer_id") == assigned
+    assert keyed(model.assign(customer_table(spark, sample_dir)), "customer_id") == assigned
     summary = json.loads((output_dir / "models" / "customer_segmentation" / "summary.json").read_text())
     assert [profile["segment_name"] for profile in summary["profiles"]] == NAMES
 
 
 def test_few_distinct_customers_give_few_segments(spark):
-    table = frame(spark, MEASURES, [*[(f"c{no}", 9, 1, 10) for no in range(20)], ("rich", 1, 5, 900), ("gap", 9, None, 10)])
+    alike = [(f"c{no}", 9, 1, 10) for no in range(20)]
+    table = frame(spark, MEASURES, [*alike, ("rich", 1, 5, 900), ("gap", 9, None, 10)])
     found = records(segments.fit(table).assign(table))
     assert Counter(row["segment_name"] for row in found) == {"Champions": 1, "Loyal": 21}
 
@@ -100,14 +101,19 @@ def test_actions_and_mix_agree_with_both_models(spark, awkward_dir):
         wanted.append(
             {name: buyer[name] for name in ("customer_id", "r_score", "f_score", "m_score")}
             | {name: risk[name] for name in ("churn_probability", "risk_band")}
-            | {"segment_name": segment, "segment_action": by_segment[segment], "retention_action": by_band[risk["risk_band"]]}
+            | {"segment_name": segment, "segment_action": by_segment[segment]}
+            | {"retention_action": by_band[risk["risk_band"]]}
         )
     assert_same_rows(records(customer_actions(spark, awkward_dir)), wanted)
 
     counts = Counter(("segment", row["segment_name"]) for row in wanted)
     counts.update({("risk_band", band): sum(row["risk_band"] == band for row in wanted) for band in by_band})
     top = min(buyers, key=lambda buyer: (-buyer["monetary_value"], buyer["customer_id"]))
-    shared = {"total_customers": len(buyers), "top_customer_id": top["customer_id"], "top_monetary_value": top["monetary_value"]}
+    shared = {
+        "total_customers": len(buyers),
+        "top_customer_id": top["customer_id"],
+        "top_monetary_value": top["monetary_value"],
+    }
     mix = [
         {"dimension": dimension, "member": member, "customers": count, "share_pct": 100 * count / len(buyers)} | shared
         for (dimension, member), count in counts.items()

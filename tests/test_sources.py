@@ -17,7 +17,13 @@ def test_standard_names_are_given_only_where_absent(spark):
     schema = "sku_id string, category string, category_l1 string, invoice_date string, score double"
     table = standardize(frame(spark, schema, [("A", "raw", "tidy", "2024-01-02", float("nan"))]))
     assert records(table) == [
-        {"stock_code": "A", "category": "raw", "category_l1": "tidy", "invoice_date": datetime(2024, 1, 2), "score": None}
+        {
+            "stock_code": "A",
+            "category": "raw",
+            "category_l1": "tidy",
+            "invoice_date": datetime(2024, 1, 2),
+            "score": None,
+        }
     ]
 
 

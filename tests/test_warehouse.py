@@ -24,7 +24,7 @@ def export(spark, *lines):
 
 
 def moves(spark, *entries):
-    rows = [{"record_id": no, "customer_id": "c", "updated_at": day, "postcode_area": area} for no, day, area in entries]
+    rows = [{"record_id": no, "customer_id": "c", "updated_at": at, "postcode_area": area} for no, at, area in entries]
     return frame(spark, "crm_customers", rows)
 
 
@@ -48,7 +48,7 @@ def test_a_late_record_splits_a_stored_period(spark, tmp_path):
     assert column(history.read(), "valid_to") == [date(9999, 12, 31)]
     history.merge(moves(spark, (3, "2024-02-01", "L1")))
     periods = history.read().orderBy("version_no").selectExpr("geo_region", "month(valid_from)", "month(valid_to)")
-    assert [tuple(row) for row in periods.collect()] == [("Yorkshire", 1, 2), ("North West", 2, 3), ("Yorkshire", 3, 12)]
+    assert periods.collect() == [("Yorkshire", 1, 2), ("North West", 2, 3), ("Yorkshire", 3, 12)]
 
 
 def test_history_is_the_same_for_overlapping_loads_in_any_order(spark, awkward_dir, tmp_path):
