@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.bronze.lineage import LINEAGE_COLUMNS, with_lineage
 from shelfmark.functions.documents import object_fields
 from shelfmark.ingest.records import detect_layout, split_records
-from shelfmark.operators.concurrency import run_together
+from shelfmark.operators.concurrency import run_for_each, run_together
 from shelfmark.sources.sinks import write_parquet
 from shelfmark.sources.workspace import materialize
 
@@ -87,7 +87,7 @@ def load_json_feeds(files: DataFrame, bronze_dir: str) -> DataFrame:
 
     spark = files.sparkSession
     sources, paths = run_together(spark, count_skipped, lambda: field_columns(records))
-    run_together(spark, *[lambda source=source: write(*source) for source in sources])
+    run_for_each(spark, lambda counted: write(*counted), sources)
     return records.select(*RECORD_COLUMNS)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.bronze import json_tables
 from shelfmark.bronze.lineage import scanned_file_name, with_lineage
-from shelfmark.operators.concurrency import run_together
+from shelfmark.operators.concurrency import run_for_each
 from shelfmark.sources import files
 from shelfmark.sources.sinks import Stored, write_parquet
-from shelfmark.sources.tables import SPARK_ERRORS, is_source_fault, small_table
+from shelfmark.sources.tables import small_table, unless_unreadable
 from shelfmark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ def load_manifest(spark: SparkSession, manifest: Sequence[Source], bronze_dir: s
         row_count = _load_or_skip(spark, source, bronze_dir)
         return source.table_name, source.source_format, "loaded" if row_count else "skipped", row_count
 
-    report = run_together(spark, *[lambda source=source: load(source) for source in manifest])
+    report = run_for_each(spark, load, manifest)
     return small_table(spark, report, "table_name string, source_format string, status string, row_count bigint")
 
 
@@ -110,10 +110,5 @@ def _load_or_skip(spark: SparkSession, source: Source, bronze_dir: str) -> int:
     if not files.exists(spark, source.path):
         log.warning("Skipped %s: nothing has landed at %s", source.table_name, source.path)
         return 0
-    try:
-        return load_source(spark, source, bronze_dir).row_count
-    except SPARK_ERRORS as error:
-        if not is_source_fault(error):
-            raise
-        log.warning("Skipped %s: %s is empty or unreadable", source.table_name, source.path)
-        return 0
+    stored = unless_unreadable(source.table_name, lambda: load_source(spark, source, bronze_dir))
+    return 0 if stored is None else stored.row_count

@@ -1,15 +1,18 @@
-"""The command line: run a job, a refresh, a bronze manifest or a stream."""
+"""The command line: run a job, a refresh, a bronze manifest or a stream, or monitor their outputs."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime, time
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import catalog, settings
 from shelfmark.bronze.loader import load_manifest, read_manifest
+from shelfmark.monitoring import runs
+from shelfmark.monitoring.queries import drift_since_training
+from shelfmark.monitoring.run_log import read_run_logs
 from shelfmark.plans.refresh import SCHEDULES, refresh
 from shelfmark.session import build_session, local_session
 from shelfmark.sources.sinks import write_parquet
@@ -59,7 +62,16 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(read_inbox(spark, options.inbox, table_name, options.files_per_batch), **_accepted_by(job, options))
 
 
-def _accepted_by(job: object, options: argparse.Namespace) -> dict[str, object]:
+def _show_drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return drift_since_training(spark, options.output_dir).orderBy("p_value", "feature_name")
+
+
+def _show_health(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return runs.health(read_run_logs(spark, options.output_dir), now, expected_jobs=SCHEDULES["both"])
+
+
+def _accepted_by(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, object]:
     """Return those of the common options that a job has parameters for."""
     now = datetime.combine(options.run_date, time.min)
     offered = {"output_dir": options.output_dir, "run_date": options.run_date, "now": now}
@@ -99,4 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output-dir", required=True)
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(action=_run_stream)
+
+    drift = commands.add_parser("drift", parents=[common], help="test the latest features against their baselines")
+    drift.add_argument("--output-dir", required=True)
+    drift.set_defaults(action=_show_drift)
+
+    health = commands.add_parser("health", parents=[common], help="show how the refresh jobs have been running")
+    health.add_argument("--output-dir", required=True)
+    health.set_defaults(action=_show_health)
     return parser

@@ -1,5 +1,7 @@
 """The feature tables of a data folder, unsaved, for the jobs that build on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.features import demand, inventory, tables
@@ -35,3 +37,8 @@ def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the customer feature table."""
     return tables.customer_table(read_sales(spark, data_dir), crm_profile(spark, data_dir))
+
+
+def customer_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Compute some columns of the customer feature table, for a job that reads them several times."""
+    return materialize(tables.customer_table(read_sales(spark, data_dir), crm_profile(spark, data_dir), only=columns))

@@ -19,6 +19,7 @@ BANDS = 5
 # Each measure and the name of its score.
 SCORES = {"recency_days": "r_score", "frequency": "f_score", "monetary_value": "m_score"}
 RFM_MEASURES = tuple(SCORES)
+SCORE_COLUMNS = (*SCORES.values(), "rfm_score", "rfm_segment")
 
 
 def last_trading_day(sales: DataFrame) -> date:
@@ -42,6 +43,7 @@ def rfm_measures(sales: DataFrame, as_of: date | None = None, lookback_days: int
             F.count_distinct("invoice_date").alias("frequency"),
             money(total("net_revenue_gbp")).alias("monetary_value"),
         )
+        .withColumn("avg_order_value", pence("monetary_value") / (100 * F.col("frequency")))
     )
 
 
@@ -71,8 +73,7 @@ def score_rfm(measures: DataFrame) -> DataFrame:
         wins_tie = F.lit(False) if measure == "recency_days" else F.col("customer_id") > customer_id
         above[measure].append((F.col(measure) > value) | ((F.col(measure) == value) & wins_tie))
     return (
-        measures.withColumn("avg_order_value", pence("monetary_value") / (100 * F.col("frequency")))
-        .withColumns(_scores(above))
+        measures.withColumns(_scores(above))
         .withColumn("rfm_score", F.expr("100 * r_score + 10 * f_score + m_score"))
         .withColumn("rfm_segment", F.col("rfm_score").cast("string"))
     )
@@ -93,7 +94,7 @@ def behaviour(sales: DataFrame, as_of: date | None = None) -> DataFrame:
     """Describe each customer's habits over their whole history, returns included."""
     lines = sales.where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
     rhythm = _order_rhythm(lines, as_of or last_trading_day(sales))
-    return rhythm.join(_preferences(lines), "customer_id").select(
+    return rhythm.join(_preferences(lines), "customer_id", "left").select(
         "customer_id",
         "avg_basket_size",
         "category_breadth",

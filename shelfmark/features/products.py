@@ -23,9 +23,9 @@ def recent_trading(sales: DataFrame, costs: DataFrame | None = None) -> DataFram
     )
     summary = (
         _volume_and_price(lines)
-        .join(reach, "stock_code")
+        .join(reach, "stock_code", "left")
         .join(_seasonality(lines), "stock_code", "left")
-        .join(most_frequent(lines, ["stock_code"], ["category_l1", "brand"]), "stock_code")
+        .join(most_frequent(lines, ["stock_code"], ["category_l1", "brand"]), "stock_code", "left")
     )
     if costs is None:
         summary = summary.withColumn("unit_cost_gbp", F.lit(None).cast("double"))

@@ -38,7 +38,8 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score last year's buyers without sorting them, for customer bases where that is too dear."""
-    return customers.score_rfm_approximately(materialize(customers.rfm_measures(read_sales(spark, data_dir))))
+    measures = customers.rfm_measures(read_sales(spark, data_dir)).drop("avg_order_value")
+    return customers.score_rfm_approximately(materialize(measures))
 
 
 def customer_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ WITH lines AS (
 SELECT stock_code, avg(price) / 100 AS avg_unit_price,
        CASE WHEN avg(price) < 500 THEN 'Budget' WHEN avg(price) < 2000 THEN 'Mid'
             WHEN avg(price) < 5000 THEN 'Premium' ELSE 'Luxury' END AS price_band,
-       CASE WHEN count(*) >= 4 AND count(DISTINCT x) >= 2 THEN round(regr_slope(y, x), 12) END AS price_elasticity_estimate,
-       coalesce(avg(discount_pct) FILTER (is_promo), 0) AS avg_discount_pct, avg(is_promo::INT) AS promo_frequency
+       CASE WHEN count(*) >= 4 AND count(DISTINCT x) >= 2
+            THEN if(abs(regr_slope(y, x)) < 1e-9, 0, regr_slope(y, x)) END AS price_elasticity_estimate,
+       coalesce(sum(discount_pct) FILTER (is_promo) / count(discount_pct) FILTER (is_promo), 0) AS avg_discount_pct,
+       avg(is_promo::INT) AS promo_frequency
 FROM changes GROUP BY stock_code

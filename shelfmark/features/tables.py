@@ -1,5 +1,6 @@
 """The two feature tables: one row per recently traded SKU, and one per recent buyer."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,15 +34,28 @@ def product_table(traded: DataFrame, weeks: DataFrame, stock: DataFrame | None =
     return table if stock is None else table.join(stock.select("stock_code", *_STOCK_COLUMNS), "stock_code", "left")
 
 
-def customer_table(sales: DataFrame, profiles: DataFrame | None = None, as_of: date | None = None) -> DataFrame:
-    """Join each recent buyer's RFM scores, behaviour and, if given, CRM profile. Gaps stay null."""
+def customer_table(
+    sales: DataFrame, profiles: DataFrame | None = None, as_of: date | None = None, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Join each recent buyer's RFM scores, behaviour and, if given, CRM profile. Gaps stay null.
+
+    ``only`` names the columns that are needed, which lets Spark leave out the work behind the others.
+    """
     as_of = as_of or customers.last_trading_day(sales)
 
+    def narrowed(table: DataFrame) -> DataFrame:
+        return table if only is None else table.select("customer_id", *[name for name in only if name in table.columns])
+
+    def measure() -> DataFrame:
+        measures = materialize(customers.rfm_measures(sales, as_of))
+        is_scored = only is None or not set(only).isdisjoint(customers.SCORE_COLUMNS)
+        return narrowed(customers.score_rfm(measures) if is_scored else measures)
+
     def describe() -> DataFrame:
         habits = customers.behaviour(sales, as_of)
         if profiles is not None:
             habits = habits.join(profiles.drop("bought_recently"), "customer_id", "left")
-        return materialize(habits)
+        return materialize(narrowed(habits))
 
-    scores, described = run_together(sales.sparkSession, lambda: customers.rfm(sales, as_of), describe)
-    return scores.join(described, "customer_id", "left")
+    measured, described = run_together(sales.sparkSession, measure, describe)
+    return measured.join(described, "customer_id", "left")

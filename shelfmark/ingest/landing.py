@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,5 +82,5 @@ def land_all(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
         spark,
         land_weather_snapshot,
         lambda: extract.land_extract(read_table(spark, data_dir, "retail_extract"), f"{raw_dir}/retail_extract"),
-        *[lambda feed=feed: feed.land(spark, data_dir, raw_dir) for feed in FEEDS],
+        *[partial(feed.land, spark, data_dir, raw_dir) for feed in FEEDS],
     )

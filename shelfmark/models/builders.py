@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.features.builders import customer_table, sku_weeks, stock_table
+from shelfmark.features.builders import customer_columns, sku_weeks, stock_table
 from shelfmark.models import churn, inventory_risk, segments, trends
 from shelfmark.operators.concurrency import run_together
 from shelfmark.sources.inputs import read_sales, read_standard
-from shelfmark.sources.workspace import materialize
 
 
 def risk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def detected_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_examples(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
     """Return the labelled buyers, from ``customers`` if the caller has that feature table already."""
-    customers = materialize(customer_table(spark, data_dir)) if customers is None else customers
+    customers = customer_columns(spark, data_dir, churn.FEATURES) if customers is None else customers
     return churn.examples(customers, read_standard(spark, data_dir, "campaign_contacts"))
 
 

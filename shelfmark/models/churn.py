@@ -27,6 +27,9 @@ CATEGORICAL_INPUTS = (
     "preferred_category",
 )
 
+# The columns of the customer feature table that labels and inputs come from.
+FEATURES = (*scaling.CUSTOMER_INPUTS, *CATEGORICAL_INPUTS, "is_active")
+
 # The churn probability that each risk band stays under.
 BAND_LIMITS = {"Low": 0.4, "Medium": 0.7}
 TOP_BAND = "High"

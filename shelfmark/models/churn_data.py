@@ -18,6 +18,8 @@ RESPONSE_RATES = {
     "conversion_rate": "conversion_flag",
 }
 
+LABEL_INPUTS = ("is_active", "recency_days", "purchase_frequency_trend")
+
 MIN_CLASS_SIZE = 10
 TEST_SHARE = 0.25
 SEED = 42

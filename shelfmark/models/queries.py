@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.features import customers
-from shelfmark.features.builders import customer_table, sku_weeks
+from shelfmark.features.builders import customer_columns, sku_weeks
 from shelfmark.functions.numbers import denoise
 from shelfmark.models import churn, churn_data, forecast, inventory_risk, scaling, segments, trends
 from shelfmark.models.builders import churn_examples, detected_trends, risk_examples
 from shelfmark.sources.inputs import read_sales, read_standard
-from shelfmark.sources.workspace import materialize, output_folder
+from shelfmark.sources.workspace import output_folder
 
 
 def demand_forecast(
@@ -33,20 +33,20 @@ def seasonal_naive_forecast(spark: SparkSession, data_dir: str, horizon: int = f
 
 def customer_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the numeric customer features on one scale, without gaps, as the models see them."""
-    table = materialize(customer_table(spark, data_dir).select("customer_id", *scaling.CUSTOMER_INPUTS))
+    table = customer_columns(spark, data_dir, scaling.CUSTOMER_INPUTS)
     inputs = scaling.standardized(scaling.fit_scales(table, scaling.fill_values(table, scaling.CUSTOMER_INPUTS)))
     return table.select("customer_id", *[denoise(value).alias(name) for name, value in inputs.items()])
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group recent buyers into five segments that marketing can address, and store the model."""
-    table = materialize(customer_table(spark, data_dir))
+    table = customer_columns(spark, data_dir, scaling.CUSTOMER_INPUTS)
     return segments.save(segments.fit(table), table, output_folder(spark, output_dir)).read()
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the typical member of each customer segment."""
-    table = materialize(customer_table(spark, data_dir))
+    table = customer_columns(spark, data_dir, scaling.CUSTOMER_INPUTS)
     return segments.profiles(segments.fit(table).assign(table))
 
 
@@ -58,7 +58,7 @@ def campaign_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_labels_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which recent buyers count as churned, by which rule, and who is held out for testing."""
-    labelled = churn_data.with_labels(materialize(customer_table(spark, data_dir)))
+    labelled = churn_data.with_labels(customer_columns(spark, data_dir, churn_data.LABEL_INPUTS))
     return churn_data.with_hold_out(labelled.select("customer_id", "churned", "label_rule"))
 
 

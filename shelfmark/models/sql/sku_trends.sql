@@ -9,7 +9,7 @@ WITH latest AS (
 SELECT stock_code, week_start, quantity, trend_slope, relative_trend_slope, rolling_28d_units, rolling_28d_cv,
        recent_4w_avg, baseline_mean, baseline_std, category_l1,
        coalesce((recent_4w_avg - baseline_mean) / nullif(baseline_std, 0), 0) AS z_score_recent_sales,
-       CASE WHEN round(relative_trend_slope, 10) >= 0.02 AND round(z_score_recent_sales, 10) >= 1.5 THEN 'accelerating'
-            WHEN round(relative_trend_slope, 10) >= 0.01 THEN 'growing'
-            WHEN round(relative_trend_slope, 10) <= -0.01 THEN 'declining' ELSE 'stable' END AS trend_label
+       CASE WHEN relative_trend_slope >= 0.02 AND round(z_score_recent_sales, 10) >= 1.5 THEN 'accelerating'
+            WHEN relative_trend_slope >= 0.01 THEN 'growing'
+            WHEN relative_trend_slope <= -0.01 THEN 'declining' ELSE 'stable' END AS trend_label
 FROM latest LEFT JOIN selling USING (stock_code)

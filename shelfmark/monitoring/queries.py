@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shelfmark import settings
 from shelfmark.features import demand, tables
 from shelfmark.features.builders import customer_table, product_table
-from shelfmark.features.store import CHURN
+from shelfmark.features.store import CHURN, FeatureStore
 from shelfmark.models import forecast
 from shelfmark.monitoring import drift, runs
-from shelfmark.monitoring.baselines import BASELINE_MODELS, BaselineStore
-from shelfmark.operators.concurrency import run_together
+from shelfmark.monitoring.baselines import BASELINE_MODELS, KEY_COLUMNS, BaselineStore
+from shelfmark.operators.concurrency import run_for_each, run_together
 from shelfmark.operators.grouping import union_all
 from shelfmark.rules.queries import crm_profile
 from shelfmark.sources.inputs import read_sales, read_standard, sales_before
@@ -129,6 +129,19 @@ def stale_jobs(spark: SparkSession, data_dir: str, now: datetime = settings.RUN_
     return runs.stale(job_health(spark, data_dir, now))
 
 
+def drift_since_training(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Test the feature tables of the last refresh against the baselines of the last weekly one."""
+    features, baselines = FeatureStore(spark, output_dir), BaselineStore(spark, output_dir)
+
+    def tested(name: str) -> DataFrame:
+        current, baseline = features.load(name).drop(*KEY_COLUMNS), baselines.load(BASELINE_MODELS[name])
+        # Without a baseline no feature is shared, and the table has no rows in the result.
+        result = drift.feature_drift(current.select() if baseline is None else baseline, current, current.columns)
+        return result.select(F.lit(name).alias("feature_table"), "*")
+
+    return union_all(run_for_each(spark, tested, BASELINE_MODELS))
+
+
 def _then_and_now(sales: DataFrame, baseline_end: date, build: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Build a table from the sales before ``baseline_end`` and from all sales, side by side."""
     return run_together(sales.sparkSession, lambda: build(sales_before(sales, baseline_end)), lambda: build(sales))

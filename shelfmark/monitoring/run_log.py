@@ -3,9 +3,9 @@
 import logging
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from types import TracebackType
 from typing import Any, Self
@@ -18,6 +18,14 @@ from shelfmark.sources.schemas import SCHEMAS
 log = logging.getLogger(__name__)
 
 
+@dataclass
+class Step:
+    """One step of a run, and the number of rows that it processed."""
+
+    step: str
+    row_count: int | None = None
+
+
 class RunLog:
     """Records one run under ``output_dir/run_logs``; an error marks it failed and is raised again.
 
@@ -50,26 +58,17 @@ class RunLog:
             self._update(status="failed", completed_at=_utc_now(), error_message=str(error))
 
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        """Record a step as completed or failed."""
+    def step(self, name: str) -> Iterator[Step]:
+        """Record a step as failed, or as completed with the row count that it sets."""
+        step = Step(name)
         try:
-            yield
+            yield step
         except Exception:
             self._append("steps_failed", name)
             raise
-        self._append("steps_completed", name)
-
-    def wrote(self, output_name: str, row_count: int) -> None:
-        """Record how many rows a step stored for one output."""
-        log.info("Stored %d rows of %s", row_count, output_name)
-        self._append("rows_processed", {"step": output_name, "row_count": row_count})
-
-    def row_counts(self) -> dict[str, int]:
-        """Return the rows stored so far, by output."""
-        counts: Counter[str] = Counter()
-        for entry in self._record["rows_processed"]:
-            counts[entry["step"]] += entry["row_count"]
-        return dict(counts)
+        log.info("Step %s finished with %s rows", name, step.row_count)
+        self._record["steps_completed"].append(name)
+        self._append("rows_processed", asdict(step))
 
     def _append(self, field: str, entry: Any) -> None:
         self._record[field].append(entry)

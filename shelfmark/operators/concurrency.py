@@ -1,7 +1,8 @@
 """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,3 +16,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """Return the results of one action on each item, run as by ``run_together``."""
+    return run_together(spark, *[partial(action, item) for item in items])

@@ -49,6 +49,7 @@ def with_running_totals(
     """
     sliced = with_slice(table, [*partition_by, *order_by])
     keys = [*partition_by, SLICE]
+    # This window sees one row per slice of a group, so never more than MAX_SLICES.
     slices = Window.partitionBy(*partition_by).orderBy(SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

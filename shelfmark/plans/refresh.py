@@ -1,5 +1,6 @@
 """The daily and weekly refresh of features and models."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from shelfmark.features import demand, inventory, tables
 from shelfmark.features.store import FeatureStore
 from shelfmark.models import churn, forecast, inventory_risk, segments, trends
 from shelfmark.monitoring.baselines import BASELINE_MODELS, BaselineStore
-from shelfmark.monitoring.run_log import RunLog
+from shelfmark.monitoring.run_log import RunLog, Step
 from shelfmark.operators.concurrency import run_together
 from shelfmark.quality import suites
 from shelfmark.rules.crm import customer_profiles
 from shelfmark.sources import files
-from shelfmark.sources.inputs import read_inputs
+from shelfmark.sources.inputs import Inputs, read_inputs
+from shelfmark.sources.sinks import Stored
 from shelfmark.sources.tables import small_table
 from shelfmark.sources.workspace import materialize, output_folder
 
@@ -60,97 +62,125 @@ class _Refresh:
         self._job_name = job_name
         self._run_date = run_date
         self._log = RunLog(spark, output_dir, job_name)
+        self._outputs: list[tuple[str, Stored]] = []
 
     def run(self) -> DataFrame:
         with self._log:
-            with self._log.step("load"):
-                self._inputs = read_inputs(self._spark, self._data_dir)
-            branches = (self._check_quality, self._refresh_products, self._refresh_customers)
-            status, _, _ = run_together(self._spark, *branches)
-            row_counts = dict(sorted(self._log.row_counts().items()))
-            summary = {"run_id": self._log.run_id, "data_quality_status": status, "row_counts": row_counts}
-            files.write_document(self._spark, f"{self._output_dir}/{self._job_name}_summary.json", summary)
-        rows = [(name, count, status, "completed") for name, count in row_counts.items()]
+            with self._log.step("load") as step:
+                inputs = read_inputs(self._spark, self._data_dir)
+                step.row_count = inputs.sales.count()
+            quality, _, _ = run_together(
+                self._spark,
+                self._check_quality,
+                lambda: self._refresh_products(inputs),
+                lambda: self._refresh_customers(inputs),
+            )
+            row_counts = self._summarize(quality)
+        rows = [(name, count, quality, "completed") for name, count in sorted(row_counts.items())]
         schema = "output_name string, row_count bigint, data_quality_status string, run_status string"
         return small_table(self._spark, rows, schema)
 
     def _check_quality(self) -> str:
-        with self._log.step("quality"):
+        with self._log.step("quality") as step:
             results = suites.standard_suite(self._spark, self._data_dir)
             report = suites.save_report(results, self._output_dir, "standard")
-            self._log.wrote("quality_standard_suite", report.stored.row_count)
+            self._note(step, quality_standard_suite=report.stored)
         return report.overall_status
 
-    def _refresh_products(self) -> None:
-        traded, (weeks, stock) = run_together(self._spark, self._describe_sales, self._describe_stock)
+    def _refresh_products(self, inputs: Inputs) -> None:
+        traded, (weeks, stock) = run_together(
+            self._spark, lambda: self._describe_sales(inputs), lambda: self._describe_stock(inputs)
+        )
         steps = [
             lambda: self._store_product_features(traded, weeks, stock),
             lambda: self._score_stock(stock),
-            lambda: self._detect_trends(weeks),
+            lambda: self._detect_trends(inputs.sales, weeks),
         ]
         if self._job_name == WEEKLY:
             steps.append(lambda: self._forecast_demand(weeks))
         run_together(self._spark, *steps)
 
-    def _describe_sales(self) -> DataFrame:
-        with self._log.step("sales_features"):
-            return tables.sales_features(self._inputs.sales, self._inputs.costs)
-
-    def _describe_stock(self) -> tuple[DataFrame, DataFrame]:
-        """Return the SKU weeks, which four later steps share, and the stock features."""
-        with self._log.step("stock_features"):
-            weeks = materialize(demand.weekly_totals(self._inputs.sales))
-            stock = inventory.stock_features(self._inputs.inventory, self._inputs.sales, inventory.abc_xyz(weeks))
-            return weeks, inventory_risk.examples(stock, self._inputs.costs)
+    def _describe_sales(self, inputs: Inputs) -> DataFrame:
+        with self._log.step("sales_features") as step:
+            traded = tables.sales_features(inputs.sales, inputs.costs)
+            step.row_count = traded.count()
+        return traded
+
+    def _describe_stock(self, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+        """Return the SKU weeks, which the later product steps share, and the stock features."""
+        with self._log.step("stock_features") as step:
+            weeks = materialize(demand.weekly_totals(inputs.sales))
+            stock = inventory.stock_features(inputs.inventory, inputs.sales, inventory.abc_xyz(weeks))
+            stock = inventory_risk.examples(stock, inputs.costs)
+            step.row_count = stock.count()
+        return weeks, stock
 
     def _store_product_features(self, traded: DataFrame, weeks: DataFrame, stock: DataFrame) -> None:
-        with self._log.step("product_features"):
-            stored = self._store_features(tables.PRODUCT_FEATURES, tables.product_table(traded, weeks, stock))
+        with self._log.step("product_features") as step:
+            table = self._store_features(step, tables.PRODUCT_FEATURES, tables.product_table(traded, weeks, stock))
         if self._job_name == WEEKLY:
-            self._save_baseline(tables.PRODUCT_FEATURES, stored)
+            self._save_baseline(tables.PRODUCT_FEATURES, table)
 
     def _score_stock(self, skus: DataFrame) -> None:
-        with self._log.step("inventory_risk"):
+        with self._log.step("inventory_risk") as step:
             stored = inventory_risk.save(inventory_risk.fit(skus), skus, self._output_dir)
-            self._log.wrote("inventory_risk_scores", stored.row_count)
+            self._note(step, inventory_risk_scores=stored)
 
-    def _detect_trends(self, weeks: DataFrame) -> None:
-        with self._log.step("trends"):
-            saved = trends.save(trends.by_sku(self._inputs.sales, weeks), self._output_dir)
-            self._log.wrote("sku_trends", saved.skus.row_count)
-            self._log.wrote("category_trends", saved.categories.row_count)
+    def _detect_trends(self, sales: DataFrame, weeks: DataFrame) -> None:
+        with self._log.step("trends") as step:
+            saved = trends.save(trends.by_sku(sales, weeks), self._output_dir)
+            self._note(step, sku_trends=saved.skus, category_trends=saved.categories)
 
     def _forecast_demand(self, weeks: DataFrame) -> None:
-        with self._log.step("forecast"):
+        with self._log.step("forecast") as step:
             saved = forecast.save(forecast.fit(weeks), self._output_dir)
-            self._log.wrote("demand_forecast", saved.forecasts.row_count)
-            self._log.wrote("forecast_backtest", saved.metrics.row_count)
-
-    def _refresh_customers(self) -> None:
-        with self._log.step("customer_features"):
-            profiles = customer_profiles(self._inputs.crm, self._run_date)
-            table = self._store_features(tables.CUSTOMER_FEATURES, tables.customer_table(self._inputs.sales, profiles))
-        steps = [lambda: self._score_churn(table)]
+            self._note(step, demand_forecast=saved.forecasts, forecast_backtest=saved.metrics)
+
+    def _refresh_customers(self, inputs: Inputs) -> None:
+        with self._log.step("customer_features") as step:
+            table = tables.customer_table(inputs.sales, customer_profiles(inputs.crm, self._run_date))
+            table = self._store_features(step, tables.CUSTOMER_FEATURES, table)
+        steps = [lambda: self._score_churn(table, inputs.contacts)]
         if self._job_name == WEEKLY:
             steps += [lambda: self._segment(table), lambda: self._save_baseline(tables.CUSTOMER_FEATURES, table)]
         run_together(self._spark, *steps)
 
-    def _score_churn(self, customers: DataFrame) -> None:
-        with self._log.step("churn"):
-            labelled = churn.examples(customers, self._inputs.contacts)
-            self._log.wrote("churn_scores", churn.save(churn.fit(labelled), labelled, self._output_dir).row_count)
+    def _score_churn(self, customers: DataFrame, contacts: DataFrame) -> None:
+        with self._log.step("churn") as step:
+            labelled = churn.examples(customers, contacts)
+            self._note(step, churn_scores=churn.save(churn.fit(labelled), labelled, self._output_dir))
 
     def _segment(self, customers: DataFrame) -> None:
-        with self._log.step("segments"):
-            stored = segments.save(segments.fit(customers), customers, self._output_dir)
-            self._log.wrote("customer_segments", stored.row_count)
+        with self._log.step("segments") as step:
+            self._note(step, customer_segments=segments.save(segments.fit(customers), customers, self._output_dir))
 
-    def _store_features(self, name: str, table: DataFrame) -> DataFrame:
+    def _save_baseline(self, name: str, table: DataFrame) -> None:
+        with self._log.step(f"{name}_baseline") as step:
+            profile = BaselineStore(self._spark, self._output_dir).save(BASELINE_MODELS[name], table)
+            self._note(step, baseline_profile=profile)
+
+    def _summarize(self, quality: str) -> dict[str, int]:
+        """Store the run's summary, and return the rows stored per output."""
+        row_counts: Counter[str] = Counter()
+        for name, stored in self._outputs:
+            row_counts[name] += stored.row_count
+        summary = {
+            "job_name": self._job_name,
+            "run_id": self._log.run_id,
+            "run_date": self._run_date,
+            "run_status": "completed",
+            "data_quality_status": quality,
+            "row_counts": row_counts,
+        }
+        files.write_document(self._spark, f"{self._output_dir}/{self._job_name}_summary.json", summary)
+        return row_counts
+
+    def _store_features(self, step: Step, name: str, table: DataFrame) -> DataFrame:
         stored = FeatureStore(self._spark, self._output_dir).save(name, table)
-        self._log.wrote(name, stored.row_count)
+        self._note(step, **{name: stored})
         return stored.read()
 
-    def _save_baseline(self, name: str, table: DataFrame) -> None:
-        with self._log.step(f"{name}_baseline"):
-            profile = BaselineStore(self._spark, self._output_dir).save(BASELINE_MODELS[name], table)
-            self._log.wrote("baseline_profile", profile.row_count)
+    def _note(self, step: Step, **outputs: Stored) -> None:
+        """Count stored outputs towards a step and towards the run's summary."""
+        step.row_count = sum(stored.row_count for stored in outputs.values())
+        self._outputs.extend(outputs.items())

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from shelfmark import settings
 from shelfmark.ingest.extract import MAX_PRICE, MAX_QUANTITY
 from shelfmark.ingest.landing import SHOP_VARIANTS
+from shelfmark.operators.concurrency import run_for_each
 from shelfmark.operators.grouping import union_all, with_totals
 from shelfmark.quality import checks, freshness, registry, suites
 from shelfmark.rules.queries import crm_profile, landed_cost
 from shelfmark.sources.schemas import SCHEMAS
 from shelfmark.sources.sinks import write_json_lines
-from shelfmark.sources.tables import read_table, table_path
-from shelfmark.sources.workspace import output_folder
+from shelfmark.sources.tables import read_table, table_path, unless_unreadable
+from shelfmark.sources.workspace import materialize, output_folder
 
 VALUE_RULES = {
     "shop_variants": [checks.gtin_format("barcode")],
@@ -89,17 +90,19 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = setting
 
 def input_table_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the volume of each model input and whether it is large and complete enough to use."""
-    tables = suites.readable_tables(spark, data_dir, list(registry.EXPECTATIONS))
-    for source, derive in {"sku_costs": landed_cost, "crm_customers": crm_profile}.items():
-        if source in tables:
-            tables[source] = derive(spark, data_dir)
-    nothing = spark.range(0).select()
-    entries = union_all(
-        with_totals(
-            registry.validate(tables.get(source, nothing), expected),
-            registry.storage_facts(spark, table_path(data_dir, source)),
-        )
-        for source, expected in registry.EXPECTATIONS.items()
-    )
+    derived = {"sku_costs": landed_cost, "crm_customers": crm_profile}
+
+    def validated(source: str) -> DataFrame:
+        path = table_path(data_dir, source)
+        table = derived[source](spark, data_dir) if source in derived else spark.read.parquet(path)
+        return materialize(registry.validate(table, registry.EXPECTATIONS[source]))
+
+    def entry(source: str) -> DataFrame:
+        verdict = unless_unreadable(source, lambda: validated(source))
+        if verdict is None:
+            verdict = registry.validate(spark.range(0).select(), registry.EXPECTATIONS[source])
+        return with_totals(verdict, registry.storage_facts(spark, table_path(data_dir, source)))
+
+    entries = union_all(run_for_each(spark, entry, registry.EXPECTATIONS))
     stored = write_json_lines(entries, f"{output_folder(spark, output_dir)}/quality/input_registry")
     return stored.read().drop("size_bytes", "last_updated", "is_available")

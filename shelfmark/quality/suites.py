@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import translate
-from shelfmark.operators.concurrency import run_together
+from shelfmark.operators.concurrency import run_for_each
 from shelfmark.operators.grouping import union_all
 from shelfmark.quality import checks
 from shelfmark.quality.checks import FAIL, PASS, WARN, Check
 from shelfmark.sources import files
 from shelfmark.sources.sinks import Stored, write_json_lines
-from shelfmark.sources.tables import read_as_stored
+from shelfmark.sources.tables import read_as_stored, unless_unreadable
+from shelfmark.sources.workspace import materialize
 
 # The checks that every refresh starts with.
 STANDARD_CHECKS = {
@@ -55,13 +56,21 @@ class Report:
 
 def readable_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Open the named tables as they are stored, leaving out any that cannot be read."""
-    opened = run_together(spark, *[lambda name=name: read_as_stored(spark, data_dir, name) for name in names])
+    opened = run_for_each(spark, lambda name: read_as_stored(spark, data_dir, name), names)
     return {name: table for name, table in zip(names, opened, strict=True) if table is not None}
 
 
 def run_suite(spark: SparkSession, tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """Run a suite's checks on those of its tables that are given; without any, report a warning."""
-    results = [checks.run_checks(name, tables[name], chosen) for name, chosen in suite.items() if name in tables]
+    """Run a suite's checks on those of its tables that are given; without any, report a warning.
+
+    Each table is checked by itself, so a corrupt file costs only that table's results.
+    """
+
+    def check(name: str) -> DataFrame | None:
+        return unless_unreadable(name, lambda: materialize(checks.run_checks(name, tables[name], suite[name])))
+
+    outcomes = run_for_each(spark, check, [name for name in suite if name in tables])
+    results = [outcome for outcome in outcomes if outcome is not None]
     return union_all(results or [checks.run_checks("none", spark.range(0), [checks.no_data()])])
 
 

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import settings
-from shelfmark.features.builders import customer_table, sku_weeks, stock_table
-from shelfmark.features.customers import rfm
+from shelfmark.features.builders import customer_columns, sku_weeks, stock_table
+from shelfmark.features.customers import SCORES, rfm
 from shelfmark.features.products import recent_trading
 from shelfmark.models import churn, forecast, inventory_risk, segments, trends
 from shelfmark.models.builders import detected_trends, scored_stock, segments_and_churn
@@ -78,14 +78,14 @@ def rfm_migration(spark: SparkSession, data_dir: str, since: date = settings.MIG
 
 def customer_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, for lookup by customer, how valuable and how likely to leave each is, and what to do."""
-    table = materialize(customer_table(spark, data_dir))
+    table = customer_columns(spark, data_dir, [*churn.FEATURES, *SCORES.values()])
     rows = materialize(customers.actions(table, *segments_and_churn(spark, data_dir, table)))
     return _served(rows, "customer_actions", "customer_id", output_dir)
 
 
 def customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the recent buyers divide over the segments and the churn risk bands."""
-    return customers.mix(*segments_and_churn(spark, data_dir, materialize(customer_table(spark, data_dir))))
+    return customers.mix(*segments_and_churn(spark, data_dir, customer_columns(spark, data_dir, churn.FEATURES)))
 
 
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,7 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the spread and the outliers of the main customer features."""
-    table = materialize(customer_table(spark, data_dir).select(*PLOTTED_FEATURES))
-    return diagnostics.box_plots(table, PLOTTED_FEATURES)
+    return diagnostics.box_plots(customer_columns(spark, data_dir, PLOTTED_FEATURES), PLOTTED_FEATURES)
 
 
 def forecast_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +142,7 @@ def model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics, (assigned, churn_scores), risk, sku_trends = run_together(
         spark,
         lambda: materialize(forecast.backtest(_fitted_demand(spark, data_dir))),
-        lambda: segments_and_churn(spark, data_dir, materialize(customer_table(spark, data_dir))),
+        lambda: segments_and_churn(spark, data_dir, customer_columns(spark, data_dir, churn.FEATURES)),
         lambda: scored_stock(spark, data_dir),
         lambda: materialize(detected_trends(spark, data_dir).select("trend_label")),
     )

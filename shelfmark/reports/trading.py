@@ -68,7 +68,10 @@ def by_period(sales: DataFrame) -> DataFrame:
 
 
 def weekly_curve(sales: DataFrame) -> DataFrame:
-    """Return weekly revenue with its change since the first week, and mark its peak and trough."""
+    """Return weekly revenue with its change since the first week, and mark its peak and trough.
+
+    The windows have no partition, but only one row per calendar week reaches them.
+    """
 
     def first_by(column: str, *order: Column | str) -> Column:
         return F.first(column).over(Window.orderBy(*order, "week_start"))

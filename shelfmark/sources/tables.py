@@ -1,8 +1,8 @@
 """Readers for the input tables, which lie in one data folder as ``NAME.parquet``."""
 
 import logging
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +15,7 @@ from shelfmark.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
+Result = TypeVar("Result")
 
 # Spark's error conditions that blame the files being read, not the cluster or the output.
 _SOURCE_FAULTS = (
@@ -48,21 +48,25 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     if not files.exists(spark, path):
         log.warning("Table %s is missing from %s", name, data_dir)
         return None
+    return unless_unreadable(name, lambda: spark.read.parquet(path))
+
+
+def unless_unreadable(name: str, action: Callable[[], Result]) -> Result | None:
+    """Run an action that reads a source; log and return None if the source's files are at fault.
+
+    Any other failure, such as a full disk or a lost cluster, is raised.
+    """
     try:
-        return spark.read.parquet(path)
-    except SPARK_ERRORS as error:
-        if not is_source_fault(error):
+        return action()
+    except (PySparkException, Py4JJavaError) as error:
+        message = str(error)
+        fault = next((condition for condition in _SOURCE_FAULTS if condition in message), None)
+        if fault is None:
             raise
-        log.warning("Table %s in %s is unreadable", name, data_dir)
+        log.warning("Skipped %s, which is empty or unreadable: %s", name, fault)
         return None
 
 
-def is_source_fault(error: Exception) -> bool:
-    """Tell whether a Spark error was caused by missing or malformed input files."""
-    message = str(error)
-    return any(condition in message for condition in _SOURCE_FAULTS)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Return a few constant rows as a table, without starting Python workers to ship them."""
     return spark.range(0, 1, numPartitions=1).select(F.inline(rows_literal(rows, schema)))

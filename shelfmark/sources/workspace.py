@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            folder = _temporary_folder(context.master)
+            folder = _temporary_folder(spark)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
         return folder.rstrip("/")
@@ -40,8 +40,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint(eager=True)
 
 
-def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs in one local process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="shelfmark-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -1,20 +1,27 @@
 """Reading an inbox of files as a stream, and running a stream until it has caught up."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.sources.schemas import SCHEMAS
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+from shelfmark.sources.workspace import is_single_machine
 
 # State that outgrows the heap needs the disk-backed store, which then uploads only its changes.
 _DISK_BACKED_STATE = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys for a progress metric would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive under ``inbox``, with an input table's declared schema."""
@@ -25,21 +32,32 @@ def read_inbox(spark: SparkSession, inbox: str, table_name: str, files_per_batch
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams side by side over all that has arrived, and stop.
-
-    They keep their state on disk, unless the session has chosen a state store of its own.
-    """
-    defaults = {} if spark.conf.get(_STATE_STORE_SETTING, None) else _DISK_BACKED_STATE
+    """Run streams side by side over all that has arrived, and stop."""
     queries = []
     try:
-        for name, value in defaults.items():
-            spark.conf.set(name, value)
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with _stream_defaults(spark):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-        for name in defaults:
-            spark.conf.unset(name)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session has left open. A stream copies them as it starts."""
+    defaults = dict(_DISK_BACKED_STATE)
+    if is_single_machine(spark):
+        # Streams do not merge small partitions, and each one is a store that every batch commits.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -112,14 +112,15 @@ def test_error_histogram_matches_numpy(spark, data_dir, wanted_metrics):
     assert_same_rows(records(forecast_error_histogram(spark, data_dir)), wanted, tolerance=1e-8)
 
 
-def test_prediction_drift_matches_a_plain_comparison(spark, sample_dir):
-    lines = read_sales(spark, sample_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_prediction_drift_matches_a_plain_comparison(spark, request, folder):
+    lines = read_sales(spark, request.getfixturevalue(folder))
     baseline, current = (
         [round(units, 6) for units in column(forecast.forecasts(forecast.fit(weekly_totals(side))), "forecast_units")]
         for side in (sales_before(lines, date(2024, 6, 1)), lines)
     )
     distance, stability = brute_force.distance_and_stability(baseline, current)
-    [found] = records(prediction_drift(spark, sample_dir))
+    [found] = records(prediction_drift(spark, request.getfixturevalue(folder)))
     assert (found["baseline_count"], found["current_count"]) == (len(baseline), len(current))
     assert found["current_std"] == pytest.approx(statistics.stdev(current))
     assert found["ks_statistic"] == pytest.approx(distance)

@@ -42,11 +42,13 @@ def test_one_category_cannot_drift_and_an_empty_side_is_skipped(spark):
     assert compare(spark, drift.categorical_drift, "string", "ab", [None]) == []
 
 
-def test_product_drift_matches_plain_tests_of_the_two_feature_tables(spark, sample_dir):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_product_drift_matches_plain_tests_of_the_two_feature_tables(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     statement = STATEMENTS["product_feature_store"]
     earlier = "WITH invoice_lines AS (SELECT * FROM invoice_lines WHERE invoice_date < TIMESTAMP '2024-06-01')"
-    sides = [run_sql(sql, sample_dir).to_pandas() for sql in (f"{earlier} SELECT * FROM ({statement})", statement)]
-    found = keyed(product_feature_drift(spark, sample_dir), "feature_name")
+    sides = [run_sql(sql, data_dir).to_pandas() for sql in (f"{earlier} SELECT * FROM ({statement})", statement)]
+    found = keyed(product_feature_drift(spark, data_dir), "feature_name")
     assert len(found) == 19
 
     for name in ("total_units_sold_12m", "total_revenue_12m", "n_orders_12m", "peak_month", "is_seasonal"):
@@ -74,8 +76,8 @@ def test_equal_values_all_fall_in_the_first_bin(spark):
 
 
 def test_logged_runs_can_be_analysed_like_any_others(spark, tmp_path):
-    with RunLog(spark, str(tmp_path), "daily") as log, log.step("load"):
-        log.wrote("sales", 5)
+    with RunLog(spark, str(tmp_path), "daily") as log, log.step("load") as step:
+        step.row_count = 5
     with pytest.raises(ValueError), RunLog(spark, str(tmp_path), "daily") as log, log.step("train"):
         raise ValueError("no rows")
 

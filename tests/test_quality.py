@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -80,6 +81,16 @@ def test_a_folder_without_tables_is_reported_not_raised(spark, tmp_path):
     assert [(row["row_count"], row["is_valid"]) for row in registry] == [(0, False)] * 5
 
 
+def test_one_corrupt_file_costs_only_its_own_table(spark, tiny_dir, tmp_path):
+    shutil.copy(f"{tiny_dir}/sku_inventory.parquet", tmp_path)
+    (tmp_path / "invoice_lines.parquet").mkdir()
+    shutil.copy(f"{tiny_dir}/invoice_lines.parquet", tmp_path / "invoice_lines.parquet" / "a.parquet")
+    # Not a Parquet file: made up for the test.
+    (tmp_path / "invoice_lines.parquet" / "b.parquet").write_text("corrupt")
+    assert column(quality_full_suite(spark, str(tmp_path)), "table_name") == ["sku_inventory"]
+    assert column(input_table_registry(spark, str(tmp_path)).where("row_count > 0"), "table_name") == ["sku_inventory"]
+
+
 def test_the_stored_registry_has_each_sources_size(spark, tiny_dir, tmp_path):
     input_table_registry(spark, tiny_dir, str(tmp_path))
     entry = keyed(spark.read.json(str(tmp_path / "quality" / "input_registry")), "table_name")["landed_cost"]

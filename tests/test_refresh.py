@@ -7,6 +7,7 @@ import pytest
 from shelfmark import catalog, cli
 from shelfmark.models import trends
 from shelfmark.monitoring.baselines import BaselineStore
+from shelfmark.monitoring.queries import drift_since_training
 from shelfmark.monitoring.run_log import read_run_logs
 from shelfmark.plans.refresh import refresh
 from shelfmark.reports.queries import model_summaries
@@ -31,7 +32,7 @@ def output_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, tiny_dir, output_dir):
+def outputs(spark, awkward_dir, output_dir):
     """The result of both jobs, run after a daily job that failed halfway."""
 
     def fail(*_arguments):
@@ -39,12 +40,12 @@ def outputs(spark, tiny_dir, output_dir):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="disk full"):
         patch.setattr(trends, "by_category", fail)
-        refresh(spark, tiny_dir, "daily", str(output_dir))
-    return records(refresh(spark, tiny_dir, "both", str(output_dir)))
+        refresh(spark, awkward_dir, "daily", str(output_dir))
+    return records(refresh(spark, awkward_dir, "both", str(output_dir)))
 
 
-def test_reruns_replace_partial_outputs_and_double_nothing(spark, tiny_dir, output_dir, outputs):
-    assert_same_rows(outputs, expected("weekly_refresh", tiny_dir))
+def test_reruns_replace_partial_outputs_and_double_nothing(spark, awkward_dir, output_dir, outputs):
+    assert_same_rows(outputs, expected("weekly_refresh", awkward_dir))
     reported = {row["output_name"]: row["row_count"] for row in outputs}
     for name, path in STORED_OUTPUTS.items():
         assert spark.read.parquet(str(output_dir / path)).count() == reported[name]
@@ -61,8 +62,8 @@ def test_every_run_is_logged_with_its_outcome(spark, output_dir, outputs):
     ]
 
 
-def test_model_summaries_agree_with_what_the_refresh_stored(spark, tiny_dir, output_dir, outputs):
-    summaries = keyed(model_summaries(spark, tiny_dir), "model_name")
+def test_model_summaries_agree_with_what_the_refresh_stored(spark, awkward_dir, output_dir, outputs):
+    summaries = keyed(model_summaries(spark, awkward_dir), "model_name")
     assert summaries.keys() == {path.name for path in (output_dir / "models").iterdir()}
     for name, figures in summaries.items():
         stored = json.loads((output_dir / "models" / name / "summary.json").read_text())
@@ -70,6 +71,12 @@ def test_model_summaries_agree_with_what_the_refresh_stored(spark, tiny_dir, out
         assert_same_rows([figures], [{figure: stored.get(figure) for figure in figures}])
 
 
+def test_nothing_has_drifted_straight_after_the_weekly_job(spark, output_dir, outputs):
+    tested = records(drift_since_training(spark, str(output_dir)))
+    assert len(tested) == 23 + 27
+    assert {(row["drift_score"], row["drift_detected"]) for row in tested} == {(0, False)}
+
+
 def test_an_unknown_schedule_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="hourly"):
         refresh(spark, tiny_dir, "hourly")
