@@ -18,10 +18,11 @@ from shelfmark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 with a header. Spark's defaults trim spaces and escape quotes with a backslash.
+# RFC 4180 with a header. Spark's defaults trim spaces, and treat backslash and NUL as escapes.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,7 +34,8 @@ _READERS = {
     "ndjson": ("json", {"mode": "FAILFAST"}),
     "json": ("text", {"wholetext": "true"}),
     # An empty field is null anyway. A null marker that no file holds keeps "" as empty text.
-    "csv": ("csv", {**CSV_DIALECT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}),
+    # Columns are read by position, so a file whose header differs is refused.
+    "csv": ("csv", {**CSV_DIALECT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "enforceSchema": "false"}),
 }
 
 
@@ -87,8 +89,15 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def load_source(spark: SparkSession, source: Source, bronze_dir: str) -> Stored:
-    """Replace a source's bronze table with the present content of its files."""
-    return write_parquet(read_source(spark, source), f"{bronze_dir}/{source.table_name}")
+    """Replace a source's bronze table with the present content of its files.
+
+    Text files show their faults only as they are parsed. Where an earlier table exists they are
+    therefore read to the end first, so that a bad delivery leaves that table in place.
+    """
+    path, table = f"{bronze_dir}/{source.table_name}", read_source(spark, source)
+    if source.source_format in ("csv", "ndjson") and files.exists(spark, path):
+        table = materialize(table)
+    return write_parquet(table, path)
 
 
 def load_manifest(spark: SparkSession, manifest: Sequence[Source], bronze_dir: str) -> DataFrame:

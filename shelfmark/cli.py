@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import catalog, settings
@@ -38,7 +40,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or (local_session() if options.local else build_session())
-    options.action(spark, options).show(options.rows, truncate=False)
+    try:
+        options.action(spark, options).show(options.rows, truncate=False)
+    except FileNotFoundError as error:
+        sys.exit(f"shelfmark: {error}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sys.exit(f"shelfmark: nothing found at {error.getMessageParameters()['path']}")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -17,9 +17,10 @@ from shelfmark.warehouse.star import KEY_COLUMNS, Star, store_table
 def star_schema_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = settings.RUN_DATE
 ) -> DataFrame:
-    """Replace all eight tables under ``output_dir/warehouse``, and audit their rows and keys.
+    """Rebuild all four dimensions and four facts, and audit their rows and keys.
 
-    A fact starts as soon as the dimension that it looks up is stored, and reads it from there.
+    Tables go to ``output_dir/warehouse``. A fact starts as soon as the dimension that it looks up
+    is stored, and reads it from there.
     """
     star, root = Star(spark, data_dir, run_date), output_folder(spark, output_dir)
     stored: dict[str, DataFrame] = {}

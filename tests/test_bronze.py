@@ -1,6 +1,7 @@
 """Bronze loading: formats, lineage, and sources that cannot be loaded."""
 
 import hashlib
+import itertools
 import json
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from shelfmark.bronze import json_tables
 from shelfmark.bronze.lineage import LINEAGE_COLUMNS
-from shelfmark.bronze.loader import Source, load_manifest, load_source, read_manifest
+from shelfmark.bronze.loader import CSV_DIALECT, Source, load_manifest, load_source, read_manifest
 from shelfmark.bronze.queries import EXTRACT_FIELDS, load_extract_csv
 from tests.support import column, frame, keyed, records
 
@@ -38,6 +39,15 @@ def test_csv_keeps_null_apart_from_empty_text_and_takes_reader_options(spark, tm
     assert column(table, "text", "id") == [None, "", " a ", 'say "hi";\nbye']
 
 
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+    # Every short run of the characters that CSV treats specially, made up for the test.
+    texts = [None, *["".join(run) for size in range(4) for run in itertools.product('",\n\r\t \\#\0é', repeat=size)]]
+    table = frame(spark, "id int, text string", enumerate(texts))
+    table.write.options(**CSV_DIALECT).csv(str(tmp_path / "csv"), lineSep="\n")
+    source = Source("texts", "csv", str(tmp_path / "csv"), schema="id int, text string", options={"lineSep": "\n"})
+    assert column(load_source(spark, source, str(tmp_path)).read(), "text", "id") == texts
+
+
 def test_lines_sent_twice_hash_alike_whatever_their_row_number(spark, tmp_path):
     line = "9,A,Soap,2,2024-01-01,1.5,,France,0.25"
     (tmp_path / "export.csv").write_text(f"row_id,{','.join(EXTRACT_FIELDS)}\n1,{line}\n2,{line}\n")
@@ -91,6 +101,14 @@ def test_bad_sources_are_skipped_and_a_rerun_gives_the_same_counts(spark, tmp_pa
     assert pq.read_table(tmp_path / "bronze" / "good").num_rows == 2
 
 
+def test_a_csv_with_other_headers_is_refused_and_the_earlier_table_stays(spark, tmp_path):
+    loaded(spark, tmp_path, "csv", {"first.csv": "a,b\n1,x\n"})
+    (tmp_path / "landed" / "second.csv").write_text("b,a\ny,2\n")
+    report = load_manifest(spark, [Source("table", "csv", str(tmp_path / "landed"))], str(tmp_path / "bronze"))
+    assert column(report, "status") == ["skipped"]
+    assert pq.read_table(tmp_path / "bronze" / "table")["a"].to_pylist() == ["1"]
+
+
 def test_an_unknown_format_is_refused():
     with pytest.raises(ValueError, match="xlsx"):
         Source("table", "xlsx", "anywhere")
