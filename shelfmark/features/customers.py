@@ -10,6 +10,7 @@ from shelfmark.functions.columns import is_true
 from shelfmark.functions.dates import SEASON_MONTHS, day_of, season, time_literal, whole_days_between
 from shelfmark.functions.numbers import money, pence, ratio, total
 from shelfmark.operators.ordering import with_running_totals
+from shelfmark.operators.quantiles import sketched_quantiles
 from shelfmark.sources.workspace import materialize
 
 LOOKBACK_DAYS = 365
@@ -79,15 +80,14 @@ def score_rfm(measures: DataFrame) -> DataFrame:
     )
 
 
-def score_rfm_approximately(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def score_rfm_approximately(measures: DataFrame) -> DataFrame:
     """Score customers against cut points from a one-pass sketch, without any sort.
 
-    A cut is off by at most one part in ``accuracy`` of the customers. Equal values always score
-    equally, so bands may be uneven or empty.
+    Equal values always score equally, so bands may be uneven or empty.
     """
-    shares = [step / BANDS for step in range(1, BANDS)]
-    cuts = measures.agg(*[F.percentile_approx(name, shares, accuracy).alias(name) for name in SCORES]).first()
-    return measures.withColumns(_scores({name: [F.col(name) > cut for cut in cuts[name] or []] for name in SCORES}))
+    sketches = sketched_quantiles(measures, RFM_MEASURES, [step / BANDS for step in range(1, BANDS)])
+    above = {name: [F.col(name) > cut for cut in sketch.quantiles or []] for name, sketch in sketches.items()}
+    return measures.withColumns(_scores(above))
 
 
 def behaviour(sales: DataFrame, as_of: date | None = None) -> DataFrame:

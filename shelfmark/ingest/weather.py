@@ -11,6 +11,15 @@ from shelfmark.sources import files
 from shelfmark.sources.sinks import Stored, write_json_lines
 from shelfmark.sources.workspace import materialize
 
+# The provider's parallel lists, and our name for an entry of each.
+_DAILY_LISTS = {
+    "time": "day",
+    "temperature_2m_max": "temp_max_c",
+    "temperature_2m_min": "temp_min_c",
+    "precipitation_sum": "precipitation_mm",
+    "weathercode": "weather_code",
+}
+
 _PLACE_MONTH = ["location", "month_start"]
 _VERSION = ["landed_at", "response_id"]
 
@@ -78,21 +87,23 @@ def _newest_per_month(responses: DataFrame) -> DataFrame:
 
 
 def _days(months: DataFrame) -> DataFrame:
-    def reading(name: str) -> Column:
-        return F.expr(f"nanvl(get(daily.{name}, position), NULL)")
+    """Zip each chosen response's lists into the days of its month; a repeated date counts once."""
+    lists = [F.coalesce(f"daily.{field}", F.array()).alias(name) for field, name in _DAILY_LISTS.items()]
+
+    def is_wanted(entry: Column, position: Column) -> Column:
+        day = entry["day"]
+        return day.startswith(F.col("month")) & (F.array_position("daily.time", day) == position + 1)
 
     return (
-        months.select("location", "month_start", "daily", F.posexplode("daily.time").alias("position", "day"))
+        months.withColumn("month", month_label("month_start"))
+        .select("location", F.inline(F.filter(F.arrays_zip(*lists), is_wanted)))
         .withColumn("weather_date", parse_date("day"))
-        .where(month_start("weather_date") == F.col("month_start"))
-        .where("array_position(daily.time, day) = position + 1")
+        .where(F.isnotnull("weather_date"))
         .select(
             "location",
             "weather_date",
-            reading("temperature_2m_max").alias("temp_max_c"),
-            reading("temperature_2m_min").alias("temp_min_c"),
-            reading("precipitation_sum").alias("precipitation_mm"),
-            F.expr("get(daily.weathercode, position) AS weather_code"),
+            *[F.nanvl(name, F.lit(None)).alias(name) for name in ("temp_max_c", "temp_min_c", "precipitation_mm")],
+            "weather_code",
             season("weather_date").alias("season"),
         )
     )

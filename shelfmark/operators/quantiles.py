@@ -1,4 +1,4 @@
-"""Exact quantiles of whole columns.
+"""Quantiles of whole columns, estimated or exact.
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here a sketch first
 narrows each quantile to a range that is certain to hold it, and only the distinct values in that
@@ -14,13 +14,29 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import quoted, rows_literal
 
-_SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 10_000
+
+# All tasks' sketches are merged in one task, so their number is limited.
+_MAX_SKETCHING_TASKS = 2_000
 
 _SEARCH_SCHEMA = """
     column_no int, fraction_no int, low double, high double, lower_rank bigint, upper_rank bigint
 """
 
 
+def sketched_quantiles(table: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Row]:
+    """Return each column's ``size`` and its ``quantiles``, null without values, in one pass.
+
+    A quantile is a value of the column whose rank is off by at most one part in ``SKETCH_ACCURACY``.
+    """
+    listed = ", ".join(f"{share!r}D" for share in shares)
+    sketches = [
+        f"struct(count({name}) AS size, percentile_approx({name}, array({listed}), {SKETCH_ACCURACY}) AS quantiles)"
+        for name in map(quoted, columns)
+    ]
+    return dict(zip(columns, table.coalesce(_MAX_SKETCHING_TASKS).selectExpr(*sketches).first(), strict=True))
+
+
 def exact_quantiles(
     table: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction]
 ) -> dict[str, list[float]]:
@@ -30,13 +46,10 @@ def exact_quantiles(
     """
     if not columns:
         return {}
-    values = [f"CAST({quoted(name)} AS double)" for name in columns]
-    margin = 2 / _SKETCH_ACCURACY
+    margin = 2 / SKETCH_ACCURACY
     probes = [min(max(float(share) + side, 0.0), 1.0) for share in fractions for side in (-margin, margin)]
-    listed = ", ".join(f"{probe!r}D" for probe in probes)
-    [sketches] = table.selectExpr(
-        *[f"struct(count({v}), percentile_approx({v}, array({listed}), {_SKETCH_ACCURACY}))" for v in values]
-    ).collect()
+    numbers = table.selectExpr(*[f"CAST({name} AS double) AS {name}" for name in map(quoted, columns)])
+    sketches = sketched_quantiles(numbers, columns, probes).values()
 
     positions, searches = {}, []
     for column_no, (count, ends) in enumerate(sketches):
@@ -46,7 +59,7 @@ def exact_quantiles(
             searches.append((column_no, fraction_no, low, high, math.floor(position), math.ceil(position)))
 
     quantiles: dict[str, list[float]] = {}
-    for column_no, fraction_no, lower, upper in sorted(_values_at_ranks(table, values, searches)):
+    for column_no, fraction_no, lower, upper in sorted(_values_at_ranks(numbers, searches)):
         weight = positions[column_no, fraction_no] % 1
         quantiles.setdefault(columns[column_no], []).append(_interpolate(lower, upper, weight))
     return quantiles
@@ -58,7 +71,7 @@ def exact_medians(table: DataFrame, columns: Sequence[str], default: float = 0.0
     return {name: found.get(name, [default])[0] for name in columns}
 
 
-def _values_at_ranks(table: DataFrame, values: Sequence[str], searches: Sequence[tuple]) -> list[Row]:
+def _values_at_ranks(numbers: DataFrame, searches: Sequence[tuple]) -> list[Row]:
     """Return, for each search, the values at its two ranks.
 
     Everything below a search's range collapses to one count before the shuffle, as does
@@ -67,10 +80,7 @@ def _values_at_ranks(table: DataFrame, values: Sequence[str], searches: Sequence
     """
     search = ["column_no", "fraction_no"]
     counts = (
-        table.select(
-            F.expr(f"array({', '.join(values)})").alias("values"),
-            F.inline(rows_literal(searches, _SEARCH_SCHEMA)),
-        )
+        numbers.select(F.expr("array(*) AS values"), F.inline(rows_literal(searches, _SEARCH_SCHEMA)))
         .withColumn("value", F.expr("values[column_no]"))
         .groupBy(
             *search,

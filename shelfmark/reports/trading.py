@@ -143,7 +143,7 @@ def channel_mart(facts: DataFrame, customers: DataFrame, channels: DataFrame) ->
     regions = customers.select("customer_key", "geo_region")
     fee = rounded_ratio(F.col("gross_sales_gbp") * F.col("marketplace_fee_pct"), F.lit(100), 2)
     return (
-        salted_join(facts, regions, "customer_key", spread_by="order_id")
+        salted_join(facts, regions, "customer_key", spread_by="row_id")
         .fillna({"geo_region": "Unknown"})
         .groupBy(year_quarter("invoice_date").alias("year_quarter"), "channel_key", "geo_region")
         .agg(

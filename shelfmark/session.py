@@ -14,6 +14,7 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles several hundred stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,13 +4,15 @@ A line may be delivered again, or for the first time, however late. No watermark
 that, so the keys of all lines stay in the state store, spread over it by invoice and line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
+from shelfmark.functions.columns import is_true
 from shelfmark.functions.dates import week_start
 from shelfmark.functions.numbers import money, total
 from shelfmark.rules.crm import bought_recently, loyalty_tier
@@ -25,7 +27,7 @@ def maintain_weekly_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     weeks = (
         lines.dropna(subset=["stock_code", "invoice_date", "quantity"])
         .select("invoice_no", "line_no", "stock_code", "invoice_date", "quantity", "net_revenue_gbp", "ingested_at")
-        .dropDuplicates(["invoice_no", "line_no"])
+        .transform(_first_deliveries, ["invoice_no", "line_no"])
         .groupBy("stock_code", week_start("invoice_date").alias("week_start"))
         .agg(
             F.count("*").alias("line_count"),
@@ -45,23 +47,19 @@ def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date
     which has no line number, and one deduplication lets the first of each line and order through.
     Whether a customer bought recently changes without new lines, and is worked out on reading.
     """
-    is_purchase = "is_return IS NOT TRUE"
+    is_purchase = ~is_true("is_return")
+    line = F.struct("line_no", F.when(is_purchase, F.col("invoice_date")).alias("purchased_at"), "net_revenue_gbp")
+    events = F.when(is_purchase, F.array(line, F.lit(None))).otherwise(F.array(line))
     customers = (
         lines.dropna(subset=["customer_id", "invoice_date"])
-        .selectExpr(
-            "customer_id",
-            "invoice_no",
-            f"explode(if({is_purchase}, array(line_no, NULL), array(line_no))) AS line_no",
-            f"if({is_purchase}, invoice_date, NULL) AS purchased_at",
-            "net_revenue_gbp",
-        )
-        .dropDuplicates(["customer_id", "invoice_no", "line_no"])
+        .select("customer_id", "invoice_no", F.inline(events))
+        .transform(_first_deliveries, ["customer_id", "invoice_no", "line_no"])
         .groupBy("customer_id")
         .agg(
             F.count_if(F.isnull("line_no")).alias("order_count"),
             F.min("purchased_at").alias("first_purchase_at"),
             F.max("purchased_at").alias("last_purchase_at"),
-            money(total(F.expr("if(line_no IS NULL, NULL, net_revenue_gbp)"))).alias("lifetime_value_gbp"),
+            money(total("net_revenue_gbp")).alias("lifetime_value_gbp"),
         )
         .withColumn("loyalty_tier", loyalty_tier("lifetime_value_gbp"))
     )
@@ -69,6 +67,20 @@ def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date
     return stored.withColumn("bought_recently", bought_recently("last_purchase_at", run_date))
 
 
+def _first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key through once, ever. Rows with equal keys must be copies.
+
+    A stream's deduplication shuffles every row. Dropping copies within each Arrow batch first keeps
+    a flood of them, or the order events of one huge invoice, from landing on a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates(list(keys))
+
+
 def _upsert_changes(totals: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Run a streaming aggregation, upserting the rows that each batch changes."""
     spark = totals.sparkSession
