@@ -6,6 +6,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfmark.model_names import CHURN, FORECAST, INVENTORY, SEGMENTATION
 from shelfmark.sources import files
 from shelfmark.sources.sinks import Stored, write_parquet
 from shelfmark.sources.tables import small_table
@@ -22,12 +23,6 @@ class Feature(NamedTuple):
     source: str
 
 
-FORECAST = "demand_forecast"
-SEGMENTATION = "customer_segmentation"
-CHURN = "churn_prediction"
-INVENTORY = "inventory_scoring"
-TRENDS = "trend_detection"
-
 # The registered features: type, risk of leaking the target, refresh cadence, consuming models, source.
 REGISTRY = (
     Feature("total_units_sold_12m", "numeric", "none", "monthly", [FORECAST, INVENTORY], "invoice_lines"),

@@ -16,15 +16,19 @@ class ModelFolder:
         self._path = f"{output_dir}/models/{model_name}"
 
     def save_table(self, name: str, table: DataFrame) -> Stored:
+        """Replace one of the model's Parquet tables."""
         return write_parquet(table, f"{self._path}/{name}")
 
     def load_table(self, name: str) -> DataFrame:
+        """Read one of the model's Parquet tables."""
         return self._spark.read.parquet(f"{self._path}/{name}")
 
     def save_document(self, name: str, content: Any) -> None:
+        """Replace one of the model's JSON documents."""
         files.write_document(self._spark, f"{self._path}/{name}.json", content)
 
     def load_document(self, name: str) -> Any:
+        """Read one of the model's JSON documents; raise ``LookupError`` if there is none."""
         content = files.read_document(self._spark, f"{self._path}/{name}.json")
         if content is None:
             raise LookupError(f"No {name} has been saved in {self._path}")

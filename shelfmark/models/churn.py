@@ -5,8 +5,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.features.store import CHURN
 from shelfmark.functions.columns import band_below, rows_literal
+from shelfmark.model_names import CHURN
 from shelfmark.models import churn_data, logistic, scaling
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.models.metrics import classifier_quality

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.features.demand import LAGS, LONG_WINDOW, SHORT_WINDOW, selling_weeks
-from shelfmark.features.store import FORECAST
 from shelfmark.functions.numbers import denoise
+from shelfmark.model_names import FORECAST
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.models.metrics import mape
 from shelfmark.operators.concurrency import run_together
@@ -148,6 +148,7 @@ def load(spark: SparkSession, output_dir: str) -> DataFrame:
 def _fit_batches(
     batches: Iterator[pa.RecordBatch], horizon: int, min_training_weeks: int | None
 ) -> Iterator[pa.RecordBatch]:
+    """Group each batch's SKUs by the length of their history, and fit each group as one matrix."""
     for batch in batches:
         lengths = batch["history_weeks"].to_numpy()
         for length in np.unique(lengths):

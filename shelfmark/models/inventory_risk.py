@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.features.store import INVENTORY
+from shelfmark.model_names import INVENTORY
 from shelfmark.models import isolation_forest
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.models.isolation_forest import IsolationForest
@@ -37,10 +37,13 @@ _SHORTFALL = "coalesce(reorder_point, 0) - coalesce(stock_on_hand, 0) + bigint(r
 
 
 def examples(stock: DataFrame, costs: DataFrame | None = None) -> DataFrame:
-    """Return the stock features with, if costs are given, each SKU's total cost and margin."""
+    """Return the stock features with, if costs are given, each SKU's total cost and margin.
+
+    Those two are worked out from the cost inputs unless the table has them already.
+    """
     if costs is not None:
-        margins = cost_stack(costs).select("stock_code", "total_cost_gbp", "gross_margin_pct")
-        stock = stock.join(margins, "stock_code", "left")
+        totals = costs if "total_cost_gbp" in costs.columns else cost_stack(costs)
+        stock = stock.join(totals.select("stock_code", "total_cost_gbp", "gross_margin_pct"), "stock_code", "left")
     return materialize(stock)
 
 

@@ -8,7 +8,6 @@ import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +62,7 @@ def fit(table: DataFrame, columns: Sequence[str], key: str, trees: int = TREES,
         .select("tree", "inputs", uniform(F.lit(seed), "tree", key).alias("draw"))
         .where(F.col("draw") * rows < 2 * ROWS_PER_TREE)
     )
-    grow = partial(_grow_tree, seed=seed)
-    grown = drawn.groupBy("tree").applyInArrow(lambda candidates: grow(candidates), _TREE_SCHEMA)
+    grown = drawn.groupBy("tree").applyInArrow(lambda candidates: _grow_tree(candidates, seed), _TREE_SCHEMA)
     return IsolationForest(fills, min(rows, ROWS_PER_TREE), grown.toArrow().sort_by("tree").to_pylist())
 
 
@@ -73,6 +71,7 @@ def _input_vector(fills: Mapping[str, float]) -> Column:
 
 
 def _grow_tree(candidates: pa.Table, seed: int) -> pa.Table:
+    """Split the rows with the smallest draws at random until they stand alone or the tree is full."""
     tree = candidates["tree"][0].as_py()
     chosen = candidates.sort_by("draw")["inputs"].combine_chunks()[:ROWS_PER_TREE]
     random = np.random.default_rng([seed, tree])

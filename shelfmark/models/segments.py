@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.features.customers import RFM_MEASURES
-from shelfmark.features.store import SEGMENTATION
+from shelfmark.model_names import SEGMENTATION
 from shelfmark.models import kmeans, scaling
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.operators.grouping import with_totals

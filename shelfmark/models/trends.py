@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.features import demand
-from shelfmark.features.store import TRENDS
 from shelfmark.functions.columns import first_match, is_true
 from shelfmark.functions.numbers import Moments, denoise, ratio, squared
+from shelfmark.model_names import TRENDS
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.operators.concurrency import run_together
 from shelfmark.sources.sinks import Stored

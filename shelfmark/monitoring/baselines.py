@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.features.store import CHURN, FORECAST
 from shelfmark.features.tables import CUSTOMER_FEATURES, PRODUCT_FEATURES
+from shelfmark.model_names import CHURN, FORECAST
 from shelfmark.monitoring.drift import is_numeric
 from shelfmark.operators.grouping import stack
 from shelfmark.sources import files

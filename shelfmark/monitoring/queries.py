@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark import settings
 from shelfmark.features import demand, tables
 from shelfmark.features.builders import customer_table, product_table
-from shelfmark.features.store import CHURN, FeatureStore
+from shelfmark.features.store import FeatureStore
 from shelfmark.models import forecast
 from shelfmark.monitoring import drift, runs
 from shelfmark.monitoring.baselines import BASELINE_MODELS, KEY_COLUMNS, BaselineStore
@@ -43,22 +44,22 @@ CATEGORICAL_CUSTOMER_FEATURES = (
 def numeric_feature_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline_end: date = settings.DRIFT_BASELINE_END
 ) -> DataFrame:
-    """Save the customer features as of ``baseline_end``, and test today's numbers against them."""
-    store = BaselineStore(spark, output_folder(spark, output_dir))
-    sales, profiles = read_sales(spark, data_dir), crm_profile(spark, data_dir)
+    """Save the numeric customer features of an earlier day, and test today's against them."""
+    store, name = BaselineStore(spark, output_folder(spark, output_dir)), f"customers_before_{baseline_end}"
+    sales, features = read_sales(spark, data_dir), partial(tables.customer_table, only=NUMERIC_CUSTOMER_FEATURES)
     _, current = run_together(
         spark,
-        lambda: store.save_snapshot(CHURN, tables.customer_table(sales_before(sales, baseline_end), profiles)),
-        lambda: tables.customer_table(sales),
+        lambda: store.save_snapshot(name, features(sales_before(sales, baseline_end))),
+        lambda: materialize(features(sales)),
     )
-    tested = drift.numeric_drift(store.load(CHURN), current, NUMERIC_CUSTOMER_FEATURES)
+    tested = drift.numeric_drift(store.load(name), current, NUMERIC_CUSTOMER_FEATURES)
     return tested.drop("baseline_count", "current_count")
 
 
 def categorical_feature_drift(
     spark: SparkSession, data_dir: str, baseline_end: date = settings.DRIFT_BASELINE_END
 ) -> DataFrame:
-    """Test whether recent buyers are a different mix of people than they were at ``baseline_end``."""
+    """Test whether recent buyers are a different mix of people than they were on an earlier day."""
     sales, profiles = read_sales(spark, data_dir), crm_profile(spark, data_dir)
     baseline, current = _then_and_now(sales, baseline_end, lambda lines: tables.customer_table(lines, profiles))
     return drift.categorical_drift(baseline, current, CATEGORICAL_CUSTOMER_FEATURES)
@@ -67,7 +68,7 @@ def categorical_feature_drift(
 def product_feature_drift(
     spark: SparkSession, data_dir: str, baseline_end: date = settings.DRIFT_BASELINE_END
 ) -> DataFrame:
-    """Test every sales-based product feature against its state at ``baseline_end``.
+    """Test every sales-based product feature against its state on an earlier day.
 
     Stock features are left out, because the stock master keeps no history.
     """
@@ -82,7 +83,7 @@ def product_feature_drift(
 
 
 def prediction_drift(spark: SparkSession, data_dir: str, baseline_end: date = settings.DRIFT_BASELINE_END) -> DataFrame:
-    """Test whether today's demand forecasts are distributed like those trained at ``baseline_end``."""
+    """Test whether today's demand forecasts are distributed like those of an earlier training run."""
     sales = read_sales(spark, data_dir)
 
     def predictions(lines: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def worst_status(status: ColumnLike = "status") -> Column:
 
 
 def age_status(age_hours: Column, max_age_hours: Column | float) -> Column:
-    """Judge an age against its limit; an unknown age fails."""
+    """Rate an age against its limit; an unknown age fails."""
     rules = [(age_hours <= max_age_hours, PASS), (age_hours <= FRESHNESS_GRACE * max_age_hours, WARN)]
     return first_match(rules, FAIL)
 
@@ -162,7 +162,7 @@ def date_continuity(column: str, max_gap_days: int = 7) -> Check:
 
 
 def freshness(column: str, max_age_hours: float, now: datetime) -> Check:
-    """Judge the age of a table's newest time against its limit."""
+    """Rate the age of a table's newest time against its limit."""
     name = "source_freshness"
 
     def check(table: DataFrame) -> Column:
@@ -200,7 +200,7 @@ def _row_rule(name: str, column: str, is_valid: Callable[[Column], Column], coun
 
 
 def _absent(name: str, column: str) -> Column:
-    return _finding(name, column, F.lit(0), f"Column {column} is absent; rows judged", verdict=F.lit(WARN))
+    return _finding(name, column, F.lit(0), f"Column {column} is absent. Values checked", verdict=F.lit(WARN))
 
 
 def _finding(

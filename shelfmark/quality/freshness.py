@@ -51,7 +51,7 @@ def file_deliveries(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def source_ages(deliveries: DataFrame, now: datetime, limits: Mapping[str, int] = MAX_AGE_HOURS) -> DataFrame:
-    """Judge each source of ``limits`` by its newest delivery: FRESH, STALE, or MISSING without any."""
+    """Rate each source of ``limits`` by its newest delivery: FRESH, STALE, or MISSING without any."""
     expected = small_table(deliveries.sparkSession, limits.items(), "source_name string, max_age_hours int")
     newest = (
         deliveries.where(F.col("source_name").isin(*limits))

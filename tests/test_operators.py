@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.operators import ordering
 from shelfmark.operators.concurrency import run_together
 from shelfmark.operators.grouping import first_per_key, last_per_key, most_frequent, stack
 from shelfmark.operators.joins import salted_join
 from shelfmark.operators.ordering import SLICE, with_running_totals, with_slice
 from shelfmark.operators.quantiles import exact_medians, exact_quantiles
+from shelfmark.sources.sinks import write_parquet
 from tests.support import column, frame, records, session_settings
 
 DECILES = [Fraction(step, 10) for step in range(11)]
@@ -39,6 +41,14 @@ def test_slices_follow_the_order_and_split_a_hot_value(spark):
     assert np.bincount(slices).max() < 0.15 * len(slices)
 
 
+def test_ranks_stay_exact_over_thousands_of_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1)
+    keys = spark.range(100_000).selectExpr("id", "lpad(string(id), 9, '0') AS key", "1 AS rank")
+    table = write_parquet(keys, tmp_path).read()
+    assert with_slice(table, ["key"]).select(SLICE).distinct().count() > 4_000
+    assert with_running_totals(table, ["key"], ["rank"]).where("running_rank = id + 1").count() == 100_000
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 11, 120_000])
 def test_quantiles_equal_numpy(spark, size):
     random = np.random.default_rng(size)
