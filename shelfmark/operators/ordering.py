@@ -15,7 +15,8 @@ from shelfmark.functions.columns import is_true
 
 SLICE = "_slice"
 
-ROWS_PER_SLICE = 1_000_000
+# Slices reach tasks by hash, so they have to be much smaller than a task for the load to even out.
+ROWS_PER_SLICE = 100_000
 MAX_SLICES = 2**16
 _SAMPLES_PER_SLICE = 20
 
@@ -74,7 +75,7 @@ def with_running_totals(
 
 
 def _sampled_bounds(keys: DataFrame) -> list[str]:
-    """Return ascending keys, as JSON, that cut a table into about two slices per shuffle partition."""
+    """Return ascending keys, as JSON, that cut a table into slices of similar size."""
     rows = keys.count()
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(max(2 * partitions, rows // ROWS_PER_SLICE), MAX_SLICES)
