@@ -12,8 +12,9 @@ class IncrementalTable:
     """Rewrites whole partitions under ``root/table`` and remembers how far the loads have come.
 
     Spark replaces a partition by deleting it and moving the new one in, and a stop in between
-    would lose it. So new partitions are first written in full to ``root/staged``, and opening
-    the table finishes a replacement that was cut short. One job writes at a time.
+    would lose it. So new partitions are first written in full to ``root/staged``. After such a stop,
+    readers take those partitions from there, and the next load finishes the replacement. One job
+    writes at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_column: str) -> None:
@@ -24,35 +25,49 @@ class IncrementalTable:
         self._staged_path = f"{root}/staged"
         self._state_path = f"{root}/state.json"
         state = files.read_document(spark, self._state_path) or {}
+        self._publishing = state.get("publishing", False)
         self.progress = state.get("progress")
-        if state.get("publishing"):
-            self._publish()
 
     def read(self) -> DataFrame:
-        """Return all stored rows; none before the first load."""
-        if not files.exists(self._spark, self._table_path):
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(self._table_path).select(*self._schema.names)
+        """Return all stored rows; none before the first load. Reading never writes."""
+        table = self._scan(self._table_path)
+        if not self._publishing:
+            return table
+        staged = self._scan(self._staged_path)
+        return staged.unionByName(table.where(~self._in_partitions_of(staged)))
 
     def partitions_touched_by(self, changes: DataFrame) -> DataFrame:
-        """Return the stored rows of the partitions in which ``changes`` has rows."""
-        touched = [value for (value,) in changes.select(self._partition_column).distinct().collect()]
-        return self.read().where(F.col(self._partition_column).isin(touched))
+        """Begin a load: return the stored rows of the partitions in which ``changes`` has rows."""
+        self._publish_staged()
+        return self.read().where(self._in_partitions_of(changes))
 
     def replace_partitions(self, rows: DataFrame, progress: str | None) -> None:
         """Make ``rows`` the whole content of their partitions, and record ``progress`` with them."""
+        self._publish_staged()
         write_parquet(rows.select(*self._schema.names), self._staged_path)
         self.progress = progress
         self._record(publishing=True)
-        self._publish()
+        self._publish_staged()
 
-    def _publish(self) -> None:
-        staged = self._spark.read.schema(self._schema).parquet(self._staged_path)
-        write_parquet(staged, self._table_path, [self._partition_column], keep_other_partitions=True)
-        self._record(publishing=False)
+    def _publish_staged(self) -> None:
+        if self._publishing:
+            staged = self._scan(self._staged_path)
+            write_parquet(staged, self._table_path, [self._partition_column], keep_other_partitions=True)
+            self._record(publishing=False)
 
     def _record(self, publishing: bool) -> None:
         files.write_document(self._spark, self._state_path, {"publishing": publishing, "progress": self.progress})
+        self._publishing = publishing
+
+    def _scan(self, path: str) -> DataFrame:
+        if not files.exists(self._spark, path):
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        """Return a filter that lets Spark skip the folders of all other partitions."""
+        values = [value for (value,) in rows.select(self._partition_column).distinct().collect()]
+        return F.col(self._partition_column).isin(values)
 
 
 def pending_loads(source: DataFrame, position: str, progress: str | None, loads: int) -> list[tuple[DataFrame, str]]:

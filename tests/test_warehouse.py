@@ -87,6 +87,23 @@ def test_a_stop_while_partitions_are_being_replaced_loses_nothing(spark, awkward
     assert_same_rows(records(job(spark, awkward_dir, str(tmp_path), loads=1)), expected(job.__name__, awkward_dir))
 
 
+def test_a_reader_sees_whole_partitions_after_a_stop_and_writes_nothing(spark, tmp_path, monkeypatch):
+    write = incremental.write_parquet
+
+    def stop_while_publishing(rows, path, *arguments, **options):
+        if not path.endswith("/table"):
+            return write(rows, path, *arguments, **options)
+        write(rows.limit(1), path, *arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "write_parquet", stop_while_publishing)
+        CustomerHistory(spark, str(tmp_path)).merge(moves(spark, (1, "2024-01-01", "LS6"), (2, "2024-03-01", "M1")))
+    before = data_files(tmp_path)
+    assert column(CustomerHistory(spark, str(tmp_path)).read(), "version_no") == [1, 2]
+    assert data_files(tmp_path) == before
+
+
 def test_loads_resume_at_the_recorded_position(spark):
     loads = incremental.pending_loads(spark.range(1, 11), "id", progress="4", loads=2)
     assert [(column(load, "id"), end) for load, end in loads] == [([4, 5, 6, 7], "7"), ([8, 9, 10], "10")]
