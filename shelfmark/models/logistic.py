@@ -26,7 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_NEWTON_INPUTS = 512
 
 _MAX_PASSES = 100
-_SETTLED_STEP = 1e-3
+
+# The fit ends when no weight's step could move any row's logit by this much. A limit on the step itself
+# would end it early, because a row with a huge input holds the first steps back.
+_SETTLED_LOGIT = 0.01
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -59,18 +62,22 @@ def _solve_by_newton(table: DataFrame, numbers: Sequence[str], levels: Levels, w
     """Take one Newton step per pass over the table, halving any step that makes the objective worse."""
     penalized = np.arange(width) > 0
     best, weights, step = np.inf, np.zeros(width), np.zeros(width)
+    largest_input = 0.0
     for _ in range(_MAX_PASSES):
         trial = weights - step
         per_task = partial(_loss_terms, numbers=numbers, levels=levels, weights=trial)
         sums = table.mapInArrow(per_task, "slot bigint, value double").groupBy("slot").sum("value")
         [loss], gradient, curvature = np.split(sums.toArrow().sort_by("slot").column(1).to_numpy(), [1, 1 + width])
+        curvature = curvature.reshape(width, width)
+        # At the start the diagonal is a quarter of each input's sum of squares, which bounds its values.
+        largest_input = largest_input or 2 * np.sqrt(curvature.diagonal().max())
         objective = loss + (penalized * trial) @ trial / 2
         if objective <= best:
             best, weights = objective, trial
-            step = np.linalg.solve(curvature.reshape(width, width) + np.diag(penalized), gradient + penalized * trial)
+            step = np.linalg.solve(curvature + np.diag(penalized), gradient + penalized * trial)
         else:
             step = step / 2
-        if np.abs(step).max() < _SETTLED_STEP:
+        if np.abs(step).max() * largest_input < _SETTLED_LOGIT:
             return weights - step
     raise ArithmeticError(f"The regression did not converge in {_MAX_PASSES} passes")
 

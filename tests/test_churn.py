@@ -170,6 +170,13 @@ def test_both_solvers_reach_the_optimum_with_an_outlier_and_one_class_per_partit
     assert found == pytest.approx(wanted, abs=0.002)
 
 
+def test_the_tiny_first_steps_that_a_huge_account_forces_do_not_end_the_fit(spark):
+    x = np.append(np.linspace(-0.01, 0.01, 2_000), 10_000)
+    table = frame(spark, "label boolean, x double", [(value > 0, value) for value in x.tolist()])
+    wanted = brute_force.logistic_weights(np.column_stack([np.ones(len(x)), x]), x > 0)
+    assert logistic.fit(table, ["x"], {}).weights["x"] == pytest.approx(wanted[1])
+
+
 def test_tied_scores_count_half_towards_the_area(spark):
     table = frame(spark, "label boolean, chance double", [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)])
     assert tuple(classifier_quality(table, "label", "chance").first()) == (4, 0.875, 0.75)
