@@ -1,5 +1,6 @@
 """Daily weather from responses that each cover a place and, as a rule, one month."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from shelfmark.functions.dates import month_label, month_start, parse_date, seas
 from shelfmark.operators.grouping import last_per_key
 from shelfmark.sources import files
 from shelfmark.sources.sinks import Stored, write_json_lines
+from shelfmark.sources.tables import read_folders
 from shelfmark.sources.workspace import materialize
 
 # The provider's parallel lists, and our name for an entry of each.
@@ -35,22 +37,27 @@ def daily_weather(responses: DataFrame) -> DataFrame:
 def land_weather(responses: DataFrame, path: str) -> Stored:
     """Write daily weather by month and place, touching only months that are new or refetched.
 
-    A log inside the folder names the response behind each landed month. It is extended after
-    the months are written, so a run that stops early leaves its months to the next one.
+    A log inside the folder notes each month before it is written, and its response afterwards. Months
+    that the log lacks are appended. Only those that it has, refetched or left half-written by a stop, are replaced.
     """
-    spark = responses.sparkSession
-    log_path = f"{path}/_log/months"
+    spark, log_path = responses.sparkSession, f"{path}/_log/months"
     months = _newest_per_month(responses)
-    if files.exists(spark, log_path):
-        landed = spark.read.schema(months.select(*_PLACE_MONTH, *_VERSION).schema).parquet(log_path)
-        versions = landed.groupBy(*_PLACE_MONTH).agg(F.max(F.struct(*_VERSION)).alias("landed"))
-        is_newer = F.isnull("landed") | (F.struct(*_VERSION) > F.col("landed"))
-        months = months.join(versions, _PLACE_MONTH, "left").where(is_newer)
-    pending = materialize(months)
-    days = _days(pending).withColumns({"place": _folder_name("location"), "month": month_label("weather_date")})
-    stored = write_json_lines(days, path, ["month", "place"], keep_other_partitions=True, tiny_partitions=True)
+    log_schema = months.select(*_PLACE_MONTH, *_VERSION).schema
+    logged = read_folders(spark, [log_path] if files.exists(spark, log_path) else [], log_schema)
+    versions = logged.groupBy(*_PLACE_MONTH).agg(F.max(F.struct(*_VERSION)).alias("logged"))
+    is_new = F.isnull("logged")
+    is_pending = is_new | (F.struct(*_VERSION) > F.col("logged"))
+    pending = materialize(months.join(versions, _PLACE_MONTH, "left").where(is_pending))
+
+    def write(chosen: DataFrame, **layout: bool) -> Stored:
+        days = _days(chosen).withColumns({"place": _folder_name("location"), "month": month_label("weather_date")})
+        return write_json_lines(days, path, ["month", "place"], tiny_partitions=True, **layout)
+
+    pending.where(is_new).select(*_PLACE_MONTH).write.mode("append").parquet(log_path)
+    added = write(pending.where(is_new), append=True)
+    replaced = write(pending.where(~is_new), keep_other_partitions=True)
     pending.select(*_PLACE_MONTH, *_VERSION).write.mode("append").parquet(log_path)
-    return stored
+    return replace(added, row_count=added.row_count + replaced.row_count)
 
 
 def missing_months(responses: DataFrame, first_month: date, run_date: date) -> DataFrame:

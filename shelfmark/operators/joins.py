@@ -1,4 +1,6 @@
-"""Joins that spread a hot key over many tasks."""
+"""Joins that spread a hot key over many tasks, or spare a large side its shuffle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfmark.sources.tables import small_table
 
 ROWS_PER_TASK = 500_000
+MAX_BROADCAST_ROWS = 200_000
 
+_MAX_LISTED_KEYS = 100
 _SAMPLE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1_000
 
@@ -45,3 +49,17 @@ def salted_join(
     dealt = large.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts))
     repeated = other.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_key_hash", "_parts", "_salt")
+
+
+def rows_with_keys(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows of ``large`` whose keys occur in ``wanted``, a stored or materialized table.
+
+    The range of the first key, or a short list of its values, is pushed down to the scan. The keys
+    are broadcast if a count shows them to be few, and otherwise joined as usual.
+    """
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    distinct, first_key = wanted.select(*keys).distinct(), F.col(keys[0])
+    if count <= _MAX_LISTED_KEYS:
+        large = large.where(first_key.isin([row[0] for row in distinct.collect()]))
+    lookup = F.broadcast(distinct) if count <= MAX_BROADCAST_ROWS else distinct
+    return large.where(first_key.between(lowest, highest)).join(lookup, list(keys), "left_semi").select(*large.columns)

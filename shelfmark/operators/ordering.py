@@ -17,19 +17,20 @@ SLICE = "_slice"
 
 # Slices reach tasks by hash, so they have to be much smaller than a task for the load to even out.
 ROWS_PER_SLICE = 100_000
+MIN_SLICES = 16
 MAX_SLICES = 2**16
 _SAMPLES_PER_SLICE = 20
 
 
-def with_slice(table: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def with_slice(table: DataFrame, order_by: Sequence[str], rows: int | None = None) -> DataFrame:
     """Add ``SLICE``, a number that never falls along the ascending order of ``order_by``.
 
     Slice bounds come from a sample of bounded size and are fixed in the plan, so every branch
     and every retried task agrees on them. They affect the balance of the work, never a result.
-    The table is scanned twice to find them; pass one that is cheap to read.
+    The table is scanned to find them, and once more unless its number of ``rows`` is given.
     """
     sliced = table.withColumns({"_key": F.struct(*order_by), SLICE: F.lit(0)})
-    bounds = _sampled_bounds(sliced.select("_key"))
+    bounds = _sampled_bounds(sliced.select("_key"), table.count() if rows is None else rows)
     list_type = ArrayType(sliced.schema["_key"].dataType)
     # A binary search with one compiled step per level, each adding one bit to the slice number.
     for stride in (2**level for level in range(len(bounds).bit_length(), 0, -1)):
@@ -74,11 +75,9 @@ def with_running_totals(
     )
 
 
-def _sampled_bounds(keys: DataFrame) -> list[str]:
+def _sampled_bounds(keys: DataFrame, rows: int) -> list[str]:
     """Return ascending keys, as JSON, that cut a table into slices of similar size."""
-    rows = keys.count()
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(2 * partitions, rows // ROWS_PER_SLICE), MAX_SLICES)
+    slices = min(max(MIN_SLICES, rows // ROWS_PER_SLICE), MAX_SLICES)
     sample = keys.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=1)
     spaced = f"filter(sort_array(collect_list(_key)), (key, place) -> place % {_SAMPLES_PER_SLICE} = 0)"
     return sample.selectExpr(f"transform({spaced}, key -> to_json(key))").first()[0]

@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +54,42 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+class Marker:
+    """A small document that says how far a table has come.
+
+    Two files take turns, so that a stop while one is being written leaves the other.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, initial: dict[str, Any]) -> None:
+        self._spark = spark
+        self._paths = [f"{folder}/marker_{turn}.json" for turn in (0, 1)]
+        written = [read_document(spark, path) or [-1, initial] for path in self._paths]
+        self._number, self.content = max(written, key=lambda numbered: numbered[0])
+
+    def move(self, content: dict[str, Any]) -> None:
+        """Make ``content`` the current one."""
+        number = self._number + 1
+        write_document(self._spark, self._paths[number % 2], [number, content])
+        self._number, self.content = number, content
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Return the size and UTC modification time of every data file under a path."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    modified = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
-    return listing.select("path", F.col("length").alias("size_bytes"), F.expr(modified).alias("modified_at"))
+    """Return the ``path``, ``size_bytes``, UTC time ``modified_at`` and ``content`` of every data file under a path.
+
+    No file is opened unless its content is used. Spark's scan leaves out files of no bytes, so those are looked up.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listing = scan.selectExpr("_metadata.file_path AS path", "length", "unix_millis(modificationTime) AS millis", "content")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    same_file = F.regexp_replace("uri", "/+", "/") == F.regexp_replace("path", "/+", "/")
+    empty = [uri for (uri,) in listed.join(listing, same_file, "left_anti").collect()]
+    if empty:
+        located = (_locate(spark, unquote(uri)) for uri in empty)
+        times = [file_system.getFileStatus(location).getModificationTime() for file_system, location in located]
+        found = spark.createDataFrame(pa.table({"path": empty, "millis": times}))
+        listing = listing.unionByName(found.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+    modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL '0.001' SECOND").alias("modified_at")
+    return listing.select("path", F.col("length").alias("size_bytes"), modified, "content")
 
 
 @contextmanager

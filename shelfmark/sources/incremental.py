@@ -1,73 +1,55 @@
 """A partitioned Parquet table that is changed load by load and survives a stop at any point."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.sources import files
 from shelfmark.sources.sinks import write_parquet
+from shelfmark.sources.tables import read_folders
+
+_COPY = "copy"
 
 
 class IncrementalTable:
     """Rewrites whole partitions under ``root/table`` and remembers how far the loads have come.
 
-    Spark replaces a partition by deleting it and moving the new one in, and a stop in between
-    would lose it. So new partitions are first written in full to ``root/staged``. After such a stop,
-    readers take those partitions from there, and the next load finishes the replacement. One job
-    writes at a time.
+    A partition has two folders, and a marker names the current one. A load writes each of its partitions
+    once, into the other folder, and then moves the marker. Until then readers see the earlier load.
+    Partition values are plain labels such as months. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_column: str) -> None:
         self._spark = spark
         self._schema = schema
         self._partition_column = partition_column
-        self._table_path = f"{root}/table"
-        self._staged_path = f"{root}/staged"
-        self._state_path = f"{root}/state.json"
-        state = files.read_document(spark, self._state_path) or {}
-        self._publishing = state.get("publishing", False)
-        self.progress = state.get("progress")
-
-    def read(self) -> DataFrame:
-        """Return all stored rows; none before the first load. Reading never writes."""
-        table = self._scan(self._table_path)
-        if not self._publishing:
-            return table
-        staged = self._scan(self._staged_path)
-        return staged.unionByName(table.where(~self._in_partitions_of(staged)))
-
-    def partitions_touched_by(self, changes: DataFrame) -> DataFrame:
-        """Begin a load: return the stored rows of the partitions in which ``changes`` has rows."""
-        self._publish_staged()
-        return self.read().where(self._in_partitions_of(changes))
-
-    def replace_partitions(self, rows: DataFrame, progress: str | None) -> None:
-        """Make ``rows`` the whole content of their partitions, and record ``progress`` with them."""
-        self._publish_staged()
-        write_parquet(rows.select(*self._schema.names), self._staged_path)
-        self.progress = progress
-        self._record(publishing=True)
-        self._publish_staged()
-
-    def _publish_staged(self) -> None:
-        if self._publishing:
-            staged = self._scan(self._staged_path)
-            write_parquet(staged, self._table_path, [self._partition_column], keep_other_partitions=True)
-            self._record(publishing=False)
-
-    def _record(self, publishing: bool) -> None:
-        files.write_document(self._spark, self._state_path, {"publishing": publishing, "progress": self.progress})
-        self._publishing = publishing
-
-    def _scan(self, path: str) -> DataFrame:
-        if not files.exists(self._spark, path):
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
-
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        """Return a filter that lets Spark skip the folders of all other partitions."""
-        values = [value for (value,) in rows.select(self._partition_column).distinct().collect()]
-        return F.col(self._partition_column).isin(values)
+        self._path = f"{root}/table"
+        self._marker = files.Marker(spark, root, {"copies": {}, "progress": None})
+
+    @property
+    def progress(self) -> str | None:
+        """Return what the last finished load recorded."""
+        return self._marker.content["progress"]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the rows of some partitions, or of all; none before the first load. Reading never writes."""
+        folders = [
+            f"{self._path}/{self._partition_column}={partition}/{_COPY}={copy}"
+            for partition, copy in self._marker.content["copies"].items()
+            if partitions is None or partition in partitions
+        ]
+        return read_folders(self._spark, folders, self._schema, basePath=self._path)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, progress: str | None) -> None:
+        """Make ``rows``, which has some in each of ``partitions``, their whole content, and record ``progress``."""
+        copies = self._marker.content["copies"]
+        turned = {partition: 1 - copies.get(partition, 1) for partition in partitions}
+        in_second = F.col(self._partition_column).isin([partition for partition, copy in turned.items() if copy])
+        placed = rows.select(*self._schema.names, in_second.cast("int").alias(_COPY))
+        write_parquet(placed, self._path, [self._partition_column, _COPY], keep_other_partitions=True)
+        self._marker.move({"copies": copies | turned, "progress": progress})
 
 
 def pending_loads(source: DataFrame, position: str, progress: str | None, loads: int) -> list[tuple[DataFrame, str]]:

@@ -52,9 +52,12 @@ def write_table(
     *,
     keep_other_partitions: bool = False,
     tiny_partitions: bool = False,
+    append: bool = False,
 ) -> Stored:
     """Replace a table or, with ``keep_other_partitions``, only the partitions that have rows here.
 
+    ``append`` is for partitions known to be new, and spares replacing their folders one by one.
+
     Partitions are rebalanced by size: a small one becomes one file, and a large one is split over
     many tasks. For ``tiny_partitions`` the cost lies in the number of files and not in their bytes,
     so those are dealt evenly to all cores instead.
@@ -67,7 +70,7 @@ def write_table(
     (
         table.observe(written, F.count("*").alias("rows"))
         .write.format(file_format)
-        .mode("overwrite")
+        .mode("append" if append else "overwrite")
         .options(partitionOverwriteMode="dynamic" if keep_other_partitions else "static", **options)
         .partitionBy(*partition_by)
         .save(str(path))

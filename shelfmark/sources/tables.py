@@ -1,13 +1,15 @@
 """Readers for the input tables, which lie in one data folder as ``NAME.parquet``."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.columns import rows_literal
 from shelfmark.sources import files
@@ -29,6 +31,10 @@ _SOURCE_FAULTS = (
 )
 
 
+class UnreadableSource(Exception):
+    """A source's files are missing, damaged or without rows."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Return where an input table lies."""
     return f"{data_dir}/{name}.parquet"
@@ -51,18 +57,32 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     return unless_unreadable(name, lambda: spark.read.parquet(path))
 
 
-def unless_unreadable(name: str, action: Callable[[], Result]) -> Result | None:
-    """Run an action that reads a source; log and return None if the source's files are at fault.
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """Read any number of Parquet folders, even none, as one table."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
 
-    Any other failure, such as a full disk or a lost cluster, is raised.
-    """
+
+@contextmanager
+def blaming_source() -> Iterator[None]:
+    """Raise ``UnreadableSource`` if the files being read are at fault; a full disk or lost cluster stays as it is."""
     try:
-        return action()
+        yield
     except (PySparkException, Py4JJavaError) as error:
         message = str(error)
         fault = next((condition for condition in _SOURCE_FAULTS if condition in message), None)
         if fault is None:
             raise
+        raise UnreadableSource(fault) from error
+
+
+def unless_unreadable(name: str, action: Callable[[], Result]) -> Result | None:
+    """Run an action that reads a source; log and return None if the source's files are at fault."""
+    try:
+        with blaming_source():
+            return action()
+    except UnreadableSource as fault:
         log.warning("Skipped %s, which is empty or unreadable: %s", name, fault)
         return None
 

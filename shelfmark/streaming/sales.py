@@ -1,90 +1,143 @@
 """Streams over invoice lines: weekly demand per SKU, and each customer's activity.
 
-A line may be delivered again, or for the first time, however late. No watermark could allow for
-that, so the keys of all lines stay in the state store, spread over it by invoice and line.
+A line may be delivered again, or for the first time, however late, which no watermark could allow
+for. So the stream itself keeps no state. The keys of counted lines are stored by invoice month, and a
+batch is checked against only the months that it touches. Its new lines are added to the stored totals.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark import settings
 from shelfmark.functions.columns import is_true
-from shelfmark.functions.dates import week_start
+from shelfmark.functions.dates import month_label, week_start
 from shelfmark.functions.numbers import money, total
+from shelfmark.operators.concurrency import run_together
+from shelfmark.operators.joins import rows_with_keys
 from shelfmark.rules.crm import bought_recently, loyalty_tier
-from shelfmark.streaming.keyed_table import KeyedTable
+from shelfmark.sources import files
+from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.tables import read_folders
+from shelfmark.sources.workspace import materialize
 from shelfmark.streaming.runner import catch_up
 
 LATE_HOURS = 24
 
+_LINE = ("invoice_no", "line_no")
+_ORDER = ("invoice_no", "customer_id")
+
+_WEEKS = """
+    stock_code string, week_start date, line_count bigint, units_sold bigint, units_returned bigint,
+    net_revenue_gbp decimal(18,2), late_lines bigint
+"""
+_CUSTOMERS = """
+    customer_id string, order_count bigint, first_purchase_at timestamp_ntz, last_purchase_at timestamp_ntz,
+    lifetime_value_gbp decimal(18,2)
+"""
+
 
 def maintain_weekly_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     """Add a stream of invoice lines to the stored SKU weeks, counting each line once."""
-    weeks = (
-        lines.dropna(subset=["stock_code", "invoice_date", "quantity"])
-        .select("invoice_no", "line_no", "stock_code", "invoice_date", "quantity", "net_revenue_gbp", "ingested_at")
-        .transform(_first_deliveries, ["invoice_no", "line_no"])
-        .groupBy("stock_code", week_start("invoice_date").alias("week_start"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.expr("sum(greatest(quantity, 0)) AS units_sold"),
-            F.expr("sum(greatest(-quantity, 0)) AS units_returned"),
-            money(total("net_revenue_gbp")).alias("net_revenue_gbp"),
-            F.expr(f"count_if(ingested_at - invoice_date > INTERVAL {LATE_HOURS} HOURS) AS late_lines"),
+    path = f"{output_dir}/streams/weekly_sales"
+
+    def additions(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _first_seen(batch, _LINE, month_label("invoice_date"), f"{path}/lines", batch_id).select(
+            "stock_code",
+            week_start("invoice_date").alias("week_start"),
+            F.lit(1).alias("line_count"),
+            F.expr("greatest(quantity, 0) AS units_sold"),
+            F.expr("greatest(-quantity, 0) AS units_returned"),
+            "net_revenue_gbp",
+            F.expr(f"int(ingested_at - invoice_date > INTERVAL {LATE_HOURS} HOURS) AS late_lines"),
         )
+
+    usable = lines.dropna(subset=["stock_code", "invoice_date", "quantity"]).select(
+        *_LINE, "stock_code", "invoice_date", "quantity", "net_revenue_gbp", "ingested_at"
     )
-    return _upsert_changes(weeks, ["stock_code", "week_start"], f"{output_dir}/streams/weekly_sales")
+    sums = {name: total(name) for name in ("line_count", "units_sold", "units_returned", "late_lines")}
+    table = KeyedTable(lines.sparkSession, f"{path}/table", StructType.fromDDL(_WEEKS), ["stock_code", "week_start"])
+    return _accumulate(usable, additions, sums | {"net_revenue_gbp": money(total("net_revenue_gbp"))}, table, path)
 
 
 def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date = settings.RUN_DATE) -> DataFrame:
     """Add a stream of invoice lines to each customer's stored orders, lifetime value and tier.
 
-    A stream cannot count distinct values. So each purchase line also yields an event for its order,
-    which has no line number, and one deduplication lets the first of each line and order through.
-    Whether a customer bought recently changes without new lines, and is worked out on reading.
+    An order counts with its first purchase line. An invoice's lines need not share a month, so the
+    keys of counted orders are stored together. Tier and recent activity are worked out on reading.
     """
+    path = f"{output_dir}/streams/customer_activity"
     is_purchase = ~is_true("is_return")
-    line = F.struct("line_no", F.when(is_purchase, F.col("invoice_date")).alias("purchased_at"), "net_revenue_gbp")
-    events = F.when(is_purchase, F.array(line, F.lit(None))).otherwise(F.array(line))
-    customers = (
-        lines.dropna(subset=["customer_id", "invoice_date"])
-        .select("customer_id", "invoice_no", F.inline(events))
-        .transform(_first_deliveries, ["customer_id", "invoice_no", "line_no"])
-        .groupBy("customer_id")
-        .agg(
-            F.count_if(F.isnull("line_no")).alias("order_count"),
-            F.min("purchased_at").alias("first_purchase_at"),
-            F.max("purchased_at").alias("last_purchase_at"),
-            money(total("net_revenue_gbp")).alias("lifetime_value_gbp"),
-        )
-        .withColumn("loyalty_tier", loyalty_tier("lifetime_value_gbp"))
+
+    def additions(batch: DataFrame, batch_id: int) -> DataFrame:
+        new_lines = _first_seen(batch, _LINE, month_label("invoice_date"), f"{path}/lines", batch_id)
+        orders = new_lines.where(is_purchase).select(*_ORDER)
+        new_orders = _first_seen(orders, _ORDER, F.lit("all"), f"{path}/orders", batch_id)
+        return new_lines.select(
+            "customer_id",
+            *[F.when(is_purchase, F.col("invoice_date")).alias(f"{end}_purchase_at") for end in ("first", "last")],
+            F.col("net_revenue_gbp").alias("lifetime_value_gbp"),
+        ).unionByName(new_orders.select("customer_id", F.lit(1).alias("order_count")), allowMissingColumns=True)
+
+    usable = lines.dropna(subset=["customer_id", "invoice_date"]).select(
+        *_LINE, "customer_id", "invoice_date", "is_return", "net_revenue_gbp"
+    )
+    combined = {
+        "order_count": total("order_count"),
+        "first_purchase_at": F.min("first_purchase_at"),
+        "last_purchase_at": F.max("last_purchase_at"),
+        "lifetime_value_gbp": money(total("lifetime_value_gbp")),
+    }
+    table = KeyedTable(lines.sparkSession, f"{path}/table", StructType.fromDDL(_CUSTOMERS), ["customer_id"])
+    return _accumulate(usable, additions, combined, table, path).withColumns(
+        {
+            "loyalty_tier": loyalty_tier("lifetime_value_gbp"),
+            "bought_recently": bought_recently("last_purchase_at", run_date),
+        }
     )
-    stored = _upsert_changes(customers, ["customer_id"], f"{output_dir}/streams/customer_activity")
-    return stored.withColumn("bought_recently", bought_recently("last_purchase_at", run_date))
 
 
-def _first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each key through once, ever. Rows with equal keys must be copies.
+def _first_seen(rows: DataFrame, keys: Sequence[str], period: Column, path: str, batch_id: int) -> DataFrame:
+    """Return one row for each key that no earlier batch had, and store those keys by ``period``.
 
-    A stream's deduplication shuffles every row. Dropping copies within each Arrow batch first keeps
-    a flood of them, or the order events of one huge invoice, from landing on a single task.
+    Rows with equal keys must be copies. Keys carry their batch, so a replay ignores what its first try stored.
     """
+    arrived = materialize(rows.dropDuplicates(list(keys)).withColumn("period", period))
+    marked = arrived.select(*keys, F.lit(batch_id).cast("bigint").alias("batch"), "period")
+    folders = [f"{path}/period={label}" for (label,) in arrived.select("period").distinct().collect()]
+    spark = rows.sparkSession
+    stored = [folder for folder in folders if files.exists(spark, folder)]
+    earlier = read_folders(spark, stored, marked.drop("period").schema).where(F.col("batch") < batch_id)
+
+    def new_rows() -> DataFrame:
+        return materialize(arrived.join(rows_with_keys(earlier, arrived, keys), list(keys), "left_anti"))
+
+    def store_keys() -> None:
+        in_order = marked.hint("rebalance", "period").sortWithinPartitions("period", *keys)
+        in_order.write.mode("append").partitionBy("period").parquet(path)
+
+    return run_together(spark, new_rows if stored else lambda: arrived, store_keys)[0]
+
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def _accumulate(
+    stream: DataFrame,
+    additions: Callable[[DataFrame, int], DataFrame],
+    combined: Mapping[str, Column],
+    table: KeyedTable,
+    path: str,
+) -> DataFrame:
+    """Run a stream that combines each batch's additions with the stored rows of the same keys."""
 
-    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates(list(keys))
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.keys).agg(*[value.alias(name) for name, value in combined.items()])
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(reduced(additions(batch, batch_id)))
+        table.upsert(reduced(added.unionByName(table.read(only=added, before_batch=batch_id))), batch_id)
 
-def _upsert_changes(totals: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-    """Run a streaming aggregation, upserting the rows that each batch changes."""
-    spark = totals.sparkSession
-    table = KeyedTable(spark, f"{path}/table", totals.schema, keys)
-    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
-    catch_up(spark, writer.option("checkpointLocation", f"{path}/checkpoint"))
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{path}/checkpoint")
+    catch_up(stream.sparkSession, writer)
     return table.read()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import first_match
 from shelfmark.operators.grouping import last_per_key
-from shelfmark.streaming.keyed_table import KeyedTable
+from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.workspace import materialize
 from shelfmark.streaming.runner import catch_up
 from shelfmark.warehouse.facts import is_overstock
 
@@ -47,9 +48,9 @@ def maintain_stock_alerts(snapshots: DataFrame, output_dir: str) -> DataFrame:
     alerts = KeyedTable(spark, f"{path}/table", positions(usable).schema, _POSITION)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert(last_per_key(batch, _COUNT, _RECOUNT_ORDER), batch_id)
-        changed = batch.select(*_POSITION).distinct()
-        alerts.upsert(positions(counts.read().join(changed, _POSITION, "left_semi")), batch_id)
+        changes = materialize(last_per_key(batch, _COUNT, _RECOUNT_ORDER))
+        counts.upsert(changes, batch_id)
+        alerts.upsert(positions(counts.read(only=changes.select(*_POSITION))), batch_id)
 
     catch_up(spark, usable.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{path}/checkpoint"))
     return alerts.read()

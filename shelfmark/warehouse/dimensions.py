@@ -17,13 +17,13 @@ CALENDAR_START = date(2010, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 OPEN_END = date(9999, 12, 31)
 
-# Sales channels: key, type, fee in percent, whether we sell directly, and whether it is in use.
+# Sales channels: key, id, name, type, fee in percent, whether we sell directly, and whether it is in use.
 CHANNELS = (
-    (1, "DTC", "2.90", True, True),
-    (2, "Marketplace", "12.80", False, True),
-    (3, "Marketplace", "15.45", False, True),
-    (4, "Physical", "0", True, True),
-    (5, "B2B", "0", True, False),
+    (1, "shopify_uk", "Shopify UK Store", "DTC", "2.90", True, True),
+    (2, "ebay_uk", "eBay UK", "Marketplace", "12.80", False, True),
+    (3, "amazon_uk", "Amazon UK", "Marketplace", "15.45", False, True),
+    (4, "store_uk", "Retail Store", "Physical", "0", True, True),
+    (5, "wholesale_uk", "Wholesale", "B2B", "0", True, False),
 )
 
 CUSTOMER_ATTRIBUTES = ("postcode_area", "age_band", "gender", "acquisition_channel")
@@ -89,7 +89,8 @@ def calendar_dimension(holidays: DataFrame, start: date = CALENDAR_START, end: d
 def channel_dimension(spark: SparkSession) -> DataFrame:
     """Return the five sales channels."""
     schema = """
-        channel_key int, channel_type string, marketplace_fee_pct decimal(5,2), is_direct boolean, is_active boolean
+        channel_key int, channel_id string, channel_name string, channel_type string,
+        marketplace_fee_pct decimal(5,2), is_direct boolean, is_active boolean
     """
     return small_table(spark, CHANNELS, schema)
 

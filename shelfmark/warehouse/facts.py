@@ -44,9 +44,9 @@ def is_sale() -> Column:
     return (F.col("quantity") > 0) & (F.col("price") > 0)
 
 
-def sales_fact(extract: DataFrame, customers: DataFrame) -> DataFrame:
-    """Return one fact row per clean export line that sold something at a price."""
-    return keyed_lines(extract.where(is_sale()), customers)
+def sales_fact(extract: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+    """Return one fact row per clean export line that sold something at a price, with any customer ``attributes``."""
+    return keyed_lines(extract.where(is_sale()), customers, *attributes)
 
 
 def keyed_lines(lines: DataFrame, customers: DataFrame, *extra: Column | str) -> DataFrame:
@@ -54,9 +54,8 @@ def keyed_lines(lines: DataFrame, customers: DataFrame, *extra: Column | str) ->
 
     The product dimension is built from these same lines, so its key is computed, not looked up.
     """
-    keys = customers.select("customer_id", "customer_key")
     gross = F.col("quantity") * F.col("price")
-    return salted_join(lines, keys, "customer_id", spread_by="row_id").select(
+    return salted_join(lines, customers, "customer_id", spread_by="row_id").select(
         "row_id",
         surrogate_key("invoice_no", "stock_code", "invoice_date").alias("transaction_key"),
         F.col("invoice_no").alias("order_id"),

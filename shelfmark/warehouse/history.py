@@ -8,27 +8,35 @@ from shelfmark.functions.dates import day_of
 from shelfmark.functions.keys import surrogate_key
 from shelfmark.operators.grouping import last_per_key
 from shelfmark.rules.crm import RECORD_ORDER
-from shelfmark.sources.incremental import IncrementalTable, pending_loads
+from shelfmark.sources.incremental import pending_loads
+from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.workspace import materialize
 from shelfmark.warehouse.dimensions import CUSTOMER_ATTRIBUTES, OPEN_END, geo_region
 
 # ``records`` lists the last CRM record of each day that a version covers. A late record can split
 # a version, and the next of these days is then where its second half begins.
 _SCHEMA = """
-    customer_key string, customer_id string, version_no int, postcode_area string, age_band string,
-    gender string, acquisition_channel string, geo_region string, valid_from date, valid_to date,
-    is_current boolean, records array<struct<updated_at: timestamp_ntz, record_id: bigint>>, key_prefix string
+    customer_id string,
+    versions array<struct<
+        version_no: int, postcode_area: string, age_band: string, gender: string, acquisition_channel: string,
+        geo_region: string, valid_from: date, valid_to: date, is_current: boolean,
+        records: array<struct<updated_at: timestamp_ntz, record_id: bigint>>
+    >>
 """
 
 
 class CustomerHistory:
-    """The stored dimension, split sixteen ways by the first digit of the customer key."""
+    """The stored dimension. A customer's versions form one row, so a load writes only the customers that it names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = IncrementalTable(spark, path, StructType.fromDDL(_SCHEMA), "key_prefix")
+        schema = StructType.fromDDL(_SCHEMA)
+        self._version_fields = schema["versions"].dataType.elementType.names
+        self._table = KeyedTable(spark, path, schema, ["customer_id"])
 
     def read(self) -> DataFrame:
         """Return the versions. ``valid_to`` is exclusive and equals the next ``valid_from``."""
-        return self._table.read().drop("records", "key_prefix")
+        key = surrogate_key("customer_id").alias("customer_key")
+        return self._table.read().select(key, "customer_id", F.inline("versions")).drop("records")
 
     def catch_up(self, crm: DataFrame, loads: int = 1) -> None:
         """Merge the records beyond the last finished load, in ``loads`` steps by ``record_id``."""
@@ -40,14 +48,13 @@ class CustomerHistory:
         self._merge(load, self._table.progress)
 
     def _merge(self, load: DataFrame, progress: str | None) -> None:
-        arrived = load.where(F.isnotnull("customer_id")).select("customer_id", *CUSTOMER_ATTRIBUTES, *RECORD_ORDER)
-        changed = arrived.select("customer_id").distinct()
-        stored = self._table.partitions_touched_by(_with_keys(arrived))
-        known = stored.join(changed, "customer_id", "left_semi").select(
-            "customer_id", *CUSTOMER_ATTRIBUTES, F.inline("records")
-        )
-        untouched = stored.join(changed, "customer_id", "left_anti")
-        self._table.replace_partitions(untouched.unionByName(versions(known.unionByName(arrived))), progress)
+        identified = load.where(F.isnotnull("customer_id"))
+        arrived = materialize(identified.select("customer_id", *CUSTOMER_ATTRIBUTES, *RECORD_ORDER))
+        stored = self._table.read(only=arrived).select("customer_id", F.inline("versions"))
+        known = stored.select("customer_id", *CUSTOMER_ATTRIBUTES, F.inline("records"))
+        # A customer has at most one version a day.
+        gathered = F.collect_list(F.struct(*self._version_fields)).alias("versions")
+        self._table.upsert(versions(known.unionByName(arrived)).groupBy("customer_id").agg(gathered), progress=progress)
 
 
 def versions(records: DataFrame) -> DataFrame:
@@ -72,10 +79,4 @@ def versions(records: DataFrame) -> DataFrame:
                 "is_current": next_start.isNull(),
             }
         )
-        .transform(_with_keys)
     )
-
-
-def _with_keys(table: DataFrame) -> DataFrame:
-    keyed = table.withColumn("customer_key", surrogate_key("customer_id"))
-    return keyed.withColumn("key_prefix", F.substring("customer_key", 1, 1))

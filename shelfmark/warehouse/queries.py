@@ -8,6 +8,7 @@ from shelfmark import settings
 from shelfmark.sources.tables import read_table
 from shelfmark.sources.workspace import materialize, output_folder
 from shelfmark.warehouse.history import CustomerHistory
+from shelfmark.warehouse.mart import DailySales
 from shelfmark.warehouse.star import Star, store_table
 from shelfmark.warehouse.upsert import SalesLedger
 
@@ -75,7 +76,21 @@ def fact_transaction_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = CATCH_UP_LOADS
 ) -> DataFrame:
     """Apply new export rows to the sales fact, so that each line stands once, as last corrected."""
-    customers = materialize(Star(spark, data_dir).dim_customer().select("customer_id", "customer_key"))
-    ledger = SalesLedger(spark, f"{output_folder(spark, output_dir)}/warehouse/fact_transaction_current", customers)
+    ledger = _ledger(Star(spark, data_dir), output_folder(spark, output_dir))
     ledger.catch_up(read_table(spark, data_dir, "retail_extract"), loads)
     return ledger.read()
+
+
+def daily_sales_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = CATCH_UP_LOADS
+) -> DataFrame:
+    """Keep daily sales per product and channel current as late and corrected export lines arrive."""
+    star, root = Star(spark, data_dir), output_folder(spark, output_dir)
+    mart = DailySales(spark, f"{root}/warehouse/daily_sales_mart", _ledger(star, root))
+    mart.catch_up(read_table(spark, data_dir, "retail_extract"), loads)
+    return mart.read(star.dim_product(), store_table("dim_channel", star.dim_channel(), root), star.dim_calendar())
+
+
+def _ledger(star: Star, output_dir: str) -> SalesLedger:
+    customers = materialize(star.dim_customer().select("customer_id", "customer_key"))
+    return SalesLedger(star.spark, f"{output_dir}/warehouse/fact_transaction_current", customers)

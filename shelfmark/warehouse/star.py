@@ -54,8 +54,8 @@ class Star:
         catalog, variants = self._feed(landing.CATALOG_PRODUCTS), self._feed(landing.SHOP_VARIANTS)
         return dimensions.product_dimension(self._extract(), catalog, variants, self.run_date)
 
-    def fact_transaction(self, customers: DataFrame) -> DataFrame:
-        return facts.sales_fact(self._extract(), customers)
+    def fact_transaction(self, customers: DataFrame, *attributes: str) -> DataFrame:
+        return facts.sales_fact(self._extract(), customers, *attributes)
 
     def fact_inventory_position(self, products: DataFrame) -> DataFrame:
         return facts.stock_fact(self._table("stock_snapshots"), products)

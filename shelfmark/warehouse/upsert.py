@@ -1,5 +1,7 @@
 """The sales fact kept current as late, repeated and corrected export lines arrive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,6 +9,7 @@ from shelfmark.functions.dates import month_label
 from shelfmark.ingest.extract import clean_extract
 from shelfmark.operators.grouping import last_per_key
 from shelfmark.sources.incremental import IncrementalTable, pending_loads
+from shelfmark.sources.workspace import materialize
 from shelfmark.warehouse.facts import is_sale, keyed_lines
 
 _SCHEMA = """
@@ -41,13 +44,19 @@ class SalesLedger:
         for load, last_ingested in pending_loads(extract, "ingested_at", self._table.progress, loads):
             self._apply(load, last_ingested)
 
-    def apply(self, load: DataFrame) -> None:
-        """Insert, update and delete lines for any batch of raw rows, rewriting only their months."""
-        self._apply(load, self._table.progress)
-
-    def _apply(self, load: DataFrame, progress: str | None) -> None:
-        lines = clean_extract(load).withColumn("invoice_month", month_label("invoice_date"))
-        is_deleted = (~is_sale()).alias("is_deleted")
-        changes = keyed_lines(lines, self._customers, "ingested_at", is_deleted, "invoice_month")
-        candidates = self._table.partitions_touched_by(lines).unionByName(changes)
-        self._table.replace_partitions(last_per_key(candidates, _LINE, _NEWEST_LAST), progress)
+    def entries(self, months: Collection[str]) -> DataFrame:
+        """Return all that is stored for some invoice months, deleted lines included."""
+        return self._table.read(months)
+
+    def apply(self, load: DataFrame) -> list[str]:
+        """Insert, update and delete lines for any batch of raw rows; return the months, the only ones rewritten."""
+        return self._apply(load, self._table.progress)
+
+    def _apply(self, load: DataFrame, progress: str | None) -> list[str]:
+        cleaned = clean_extract(load).drop("description", "discount_pct")
+        lines = materialize(cleaned.withColumn("invoice_month", month_label("invoice_date")))
+        months = [month for (month,) in lines.select("invoice_month").distinct().collect()]
+        changes = keyed_lines(lines, self._customers, "ingested_at", (~is_sale()).alias("is_deleted"), "invoice_month")
+        candidates = self._table.read(months).unionByName(changes)
+        self._table.replace(months, last_per_key(candidates, _LINE, _NEWEST_LAST), progress)
+        return months

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmark.streaming import extract, keyed_table, sales, stock
-from shelfmark.streaming.keyed_table import KeyedTable
+from shelfmark.sources import keyed_table
+from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.streaming import extract, sales, stock
 from shelfmark.streaming.runner import read_inbox
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, expected, frame, records

@@ -1,14 +1,18 @@
 """The stored star schema, and the tables that are changed load by load."""
 
+import itertools
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
 
 from shelfmark.plans.star_schema import star_schema_build
-from shelfmark.sources import incremental
+from shelfmark.sources import incremental, keyed_table
+from shelfmark.sources.sinks import write_parquet
 from shelfmark.sources.tables import read_table
 from shelfmark.warehouse.history import CustomerHistory
-from shelfmark.warehouse.queries import dim_customer_history, fact_transaction_upsert
+from shelfmark.warehouse.mart import DailySales
+from shelfmark.warehouse.queries import daily_sales_mart, dim_customer_history, fact_transaction_upsert
 from shelfmark.warehouse.star import FACT_DATES, KEY_COLUMNS, Star
 from shelfmark.warehouse.upsert import SalesLedger
 from tests.support import assert_same_rows, column, data_files, expected, frame, records
@@ -65,45 +69,58 @@ def test_a_correction_rewrites_only_its_month_and_a_deleted_line_stays_deleted(s
     before = data_files(tmp_path / "table")
     ledger.apply(export(spark, (4, "2024-02-05", 20), (5, "2024-03-05", 0), (6, "2024-01-05", 99_999)))
     assert column(ledger.read(), "quantity") == [1, 20]
-    assert [name.split("/")[0] for name in before & data_files(tmp_path / "table")] == ["invoice_month=2024-01"]
+    rewritten = sorted(name.split("/")[0] for name in data_files(tmp_path / "table") - before)
+    assert rewritten == ["invoice_month=2024-02", "invoice_month=2024-03"]
     ledger.apply(first)
     assert column(ledger.read(), "quantity") == [1, 20]
 
 
-@pytest.mark.parametrize("job", [dim_customer_history, fact_transaction_upsert])
-def test_a_stop_while_partitions_are_being_replaced_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
-    write, published = incremental.write_parquet, []
+@contextmanager
+def stopping_in_write(monkeypatch, number):
+    """Let the table write of this number, counted from 1, store one row and then stop the job."""
+    count = itertools.count(1)
 
-    def damage_the_second_load(rows, path, *arguments, **options):
-        published.extend([path] if path.endswith("/table") else [])
-        if len(published) == 2:
-            write(rows.limit(1), path, *arguments, **options)
-            raise InterruptedError
-        return write(rows, path, *arguments, **options)
+    def write(rows, path, *arguments, **options):
+        if next(count) != number:
+            return write_parquet(rows, path, *arguments, **options)
+        write_parquet(rows.limit(1), path, *arguments, **options)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "write_parquet", damage_the_second_load)
+        patch.setattr(incremental, "write_parquet", write)
+        patch.setattr(keyed_table, "write_parquet", write)
+        yield
+
+
+@pytest.mark.parametrize(("job", "write"), [(dim_customer_history, 2), (fact_transaction_upsert, 2), (daily_sales_mart, 4)])
+def test_a_stop_while_a_load_is_being_written_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, write):
+    with stopping_in_write(monkeypatch, write):
         job(spark, awkward_dir, str(tmp_path))
     assert_same_rows(records(job(spark, awkward_dir, str(tmp_path), loads=1)), expected(job.__name__, awkward_dir))
 
 
-def test_a_reader_sees_whole_partitions_after_a_stop_and_writes_nothing(spark, tmp_path, monkeypatch):
-    write = incremental.write_parquet
-
-    def stop_while_publishing(rows, path, *arguments, **options):
-        if not path.endswith("/table"):
-            return write(rows, path, *arguments, **options)
-        write(rows.limit(1), path, *arguments, **options)
-        raise InterruptedError
+def test_a_reader_sees_the_last_whole_load_after_a_stop_and_writes_nothing(spark, empty_dir, tmp_path, monkeypatch):
+    def ledger():
+        return SalesLedger(spark, str(tmp_path), Star(spark, empty_dir).dim_customer())
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "write_parquet", stop_while_publishing)
-        CustomerHistory(spark, str(tmp_path)).merge(moves(spark, (1, "2024-01-01", "LS6"), (2, "2024-03-01", "M1")))
+    ledger().apply(export(spark, (1, "2024-01-05", 1), (2, "2024-01-06", 2)))
+    with stopping_in_write(monkeypatch, 1):
+        ledger().apply(export(spark, (3, "2024-01-05", 30)))
     before = data_files(tmp_path)
-    assert column(CustomerHistory(spark, str(tmp_path)).read(), "version_no") == [1, 2]
+    assert column(ledger().read(), "quantity") == [1, 2]
     assert data_files(tmp_path) == before
 
 
+def test_a_day_leaves_the_mart_with_its_last_line(spark, empty_dir, tmp_path):
+    star = Star(spark, empty_dir)
+    mart = DailySales(spark, str(tmp_path / "mart"), SalesLedger(spark, str(tmp_path / "ledger"), star.dim_customer()))
+    lines = [(1, "2024-01-05", 1), (2, "2024-02-05", 2), (3, "2024-01-05", 0), (4, "2024-02-05", 5)]
+    for known, wanted in ((2, [(1, 1, "eBay UK"), (2, 2, "eBay UK")]), (4, [(2, 5, "eBay UK")])):
+        mart.catch_up(export(spark, *lines[:known]))
+        days = mart.read(star.dim_product(), star.dim_channel(), star.dim_calendar()).orderBy("sale_date")
+        assert days.selectExpr("month(sale_date)", "units_sold", "channel_name").collect() == wanted
+
+
 def test_loads_resume_at_the_recorded_position(spark):
     loads = incremental.pending_loads(spark.range(1, 11), "id", progress="4", loads=2)
     assert [(column(load, "id"), end) for load, end in loads] == [([4, 5, 6, 7], "7"), ([8, 9, 10], "10")]
