@@ -1,103 +1,166 @@
-"""Bronze tables for JSON files whose layout and fields are not known in advance."""
+"""Bronze tables for JSON files whose layout and fields are not known in advance.
 
+Every leaf of every record is stored under its path. As a rule each path becomes a column. For a
+source whose field names are data, such as search keywords, the caller asks for one map column instead.
+"""
+
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.bronze.lineage import LINEAGE_COLUMNS, with_lineage
-from shelfmark.functions.documents import object_fields
+from shelfmark.functions.columns import first_match, quoted
+from shelfmark.functions.documents import json_kind, leaves, object_fields
 from shelfmark.ingest.records import detect_layout, split_records
 from shelfmark.operators.concurrency import run_for_each, run_together
-from shelfmark.sources.sinks import write_parquet
+from shelfmark.operators.grouping import union_all
+from shelfmark.sources.sinks import Stored, write_parquet
 from shelfmark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Field names can be data, such as search keywords, so only the most used become columns. Objects
-# below the greatest depth stay JSON text. The ``record`` column always holds every field.
-MAX_FIELD_COLUMNS = 64
-MAX_DEPTH = 5
-
 RECORD_COLUMNS = ("file_id", "record_no", "source", "layout", "region", "field_count", "record")
-
-
-def flat_records(files: DataFrame) -> DataFrame:
-    """Return the records of (file_id, source, file_name, body) rows, as text and as leaf values."""
-    return (
-        split_records(detect_layout(files))
-        .withColumn("leaves", _leaves(F.lit(None).cast("string"), F.col("record"), MAX_DEPTH))
-        .withColumns(
-            {
-                "field_count": F.size(object_fields("record")),
-                "record": F.col("record").cast("string"),
-                "leaf_paths": F.col("leaves.path"),
-                "leaf_values": F.col("leaves.value"),
-            }
+FIELD_MAP = "fields"
+# The key of a column's metadata under which its path is noted.
+FIELD_PATH = "field_path"
+
+LOADED, EMPTY, UNREADABLE = "loaded", "empty", "unreadable"
+
+
+@dataclass(frozen=True)
+class JsonLoad:
+    """Parsed files, with one row per record or per file without any, and the table written for each source."""
+
+    parsed: DataFrame
+    tables: dict[str, Stored]
+
+    def records(self) -> DataFrame:
+        """Return the records of all sources."""
+        return self.parsed.where(F.col("status") == LOADED).select(*RECORD_COLUMNS)
+
+    def catalog(self) -> DataFrame:
+        """Describe each source's paths that have a value; raise if a stored table lacks any of those values."""
+        catalog = materialize(
+            self.parsed.select("source", "file_id", "landed_at", F.inline("leaves"))
+            .where(F.isnotnull("kind"))
+            .groupBy("source", F.col("path").alias(FIELD_PATH))
+            .agg(
+                F.count("*").alias("value_count"),
+                F.count_distinct("file_id").alias("file_count"),
+                F.sort_array(F.collect_set("kind")).alias("value_types"),
+                F.min("landed_at").alias("first_seen"),
+                F.max("landed_at").alias("last_seen"),
+            )
         )
-        .select(*RECORD_COLUMNS, "file_name", "leaf_paths", "leaf_values")
+        stored = [
+            stored_values(table.read()).select(F.lit(source).alias("source"), FIELD_PATH, F.lit(-1).alias("value_count"))
+            for source, table in self.tables.items()
+        ]
+        balance = union_all([catalog, *stored]).groupBy("source", FIELD_PATH).agg(F.sum("value_count").alias("lacking"))
+        if mismatch := balance.where("lacking <> 0").first():
+            raise ValueError(f"A bronze table does not hold the values that were read: {mismatch.asDict()}")
+        return catalog
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse rows of ``file_id``, ``source``, ``file_name`` and ``body`` once, logging each unreadable file.
+
+    A file's ``status`` is 'loaded' with any record, 'empty' if it is blank or an array or object
+    without records, and else 'unreadable'. Further columns are kept.
+    """
+
+    def described(leaf: Column) -> Column:
+        value = leaf["value"]
+        return F.struct(leaf["path"].alias("path"), value.try_cast("string").alias("text"), json_kind(value).alias("kind"))
+
+    is_blank = F.isnull("body") | ~F.col("body").rlike(r"[^ \t\r\n]")
+    rules = [(F.isnotnull("record_no"), LOADED), (F.col("is_blank") | F.isnotnull("layout"), EMPTY)]
+    flattened = {
+        "status": first_match(rules, UNREADABLE),
+        "field_count": F.size(object_fields("record")),
+        "leaves": F.transform(leaves("record"), described),
+        "record": F.col("record").cast("string"),
+    }
+    parsed = materialize(split_records(detect_layout(files.withColumn("is_blank", is_blank))).withColumns(flattened))
+    unreadable = parsed.where(F.col("status") == UNREADABLE).select("source", "file_name", "file_id")
+    for source, file_name, file_id in unreadable.hint("rebalance").toLocalIterator():
+        log.warning("Skipped unreadable file %s (%s) of source %s", file_name, file_id, source)
+    return parsed
+
+
+def load_json_feeds(files: DataFrame, bronze_dir: str, map_sources: Collection[str] = ()) -> JsonLoad:
+    """Replace the bronze table of each source that has records; the others keep their earlier tables.
+
+    The sources named in ``map_sources`` get the map column in place of a column per path.
+    """
+    parsed = parse_files(files)
+    records = parsed.where(F.col("status") == LOADED)
+
+    def write(source: str) -> Stored:
+        own_paths = None if source in map_sources else paths[source]
+        table = bronze_table(records.where(F.col("source") == source), own_paths)
+        return write_parquet(table, table_folder(bronze_dir, source))
+
+    spark = files.sparkSession
+    found, paths = run_together(
+        spark,
+        records.select("source").distinct().collect,
+        lambda: field_paths(records.where(~F.col("source").isin(*map_sources))),
     )
+    sources = [source for (source,) in found]
+    return JsonLoad(parsed, dict(zip(sources, run_for_each(spark, write, sources), strict=True)))
 
 
-def field_columns(records: DataFrame) -> dict[str, list[str]]:
-    """Return, per source, the most used leaf paths that can serve as column names."""
-    taken = [*RECORD_COLUMNS, *LINEAGE_COLUMNS, ""]
-    by_use = Window.partitionBy("source").orderBy(F.isnull("path"), F.desc("uses"), "path")
-    chosen = (
-        records.select("source", F.explode_outer("leaf_paths").alias("path"))
-        .withColumn("path", F.when(~F.lower("path").isin(taken), F.col("path")))
-        .groupBy("source", F.lower("path"))
-        .agg(F.min("path").alias("path"), F.count("*").alias("uses"))
-        .withColumn("rank", F.row_number().over(by_use))
-        .where(F.col("rank") <= MAX_FIELD_COLUMNS)
-        .groupBy("source")
-        .agg(F.sort_array(F.collect_list("path")))
-    )
-    return dict(chosen.collect())
+def table_folder(bronze_dir: str, source: str) -> str:
+    """Return where a source's records are stored."""
+    return f"{bronze_dir}/{quote(source, safe='')}_records"
+
 
+def field_paths(records: DataFrame) -> defaultdict[str, list[str]]:
+    """Return all leaf paths of each source, which are to be its table's columns."""
+    paths = defaultdict(list)
+    for source, path in sorted(records.select("source", F.explode("leaves.path")).distinct().collect()):
+        paths[source].append(path)
+    return paths
 
-def wide_table(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Return records with one text column per leaf path, and with lineage."""
+
+def bronze_table(records: DataFrame, paths: Sequence[str] | None) -> DataFrame:
+    """Return records with lineage and one text column per path or, without ``paths``, the map column."""
     traced = with_lineage(records, F.col("file_name"), F.col("source"), hashed=["region", "record"])
-    wanted = F.lit(list(paths)).cast("array<string>")
-    picked = F.transform(
-        wanted, lambda path: F.get("leaf_values", F.array_position("leaf_paths", path).cast("int") - 1)
-    )
-    return traced.withColumn("picked", picked).select(
-        *RECORD_COLUMNS, *[F.get("picked", no).alias(path) for no, path in enumerate(paths)], *LINEAGE_COLUMNS
-    )
+    mapped = traced.withColumn(FIELD_MAP, F.map_from_arrays("leaves.path", "leaves.text"))
+    if paths is None:
+        return mapped.select(*RECORD_COLUMNS, FIELD_MAP, *LINEAGE_COLUMNS)
+    columns = [F.col(FIELD_MAP)[path].alias(name, metadata={FIELD_PATH: path}) for path, name in column_names(paths)]
+    return mapped.select(*RECORD_COLUMNS, *columns, *LINEAGE_COLUMNS)
 
 
-def load_json_feeds(files: DataFrame, bronze_dir: str) -> DataFrame:
-    """Write one bronze table per source of a feed table, and return the records of them all."""
-    records = materialize(flat_records(files))
+def column_names(paths: Sequence[str]) -> list[tuple[str, str]]:
+    """Name each path by joining its parts with '_', and add a hash of the path where names would clash.
 
-    def count_skipped() -> list:
-        loaded = records.where("record_no = 1").select("file_id", "record_no")
-        per_file = files.select("source", "file_id").join(loaded, "file_id", "left")
-        return per_file.groupBy("source").agg(F.count_if(F.isnull("record_no"))).collect()
+    Spark ignores case, so such names clash too. A lower-case top-level field keeps its name.
+    """
+    plain = {path: path[1:].replace("/", "_").replace("~1", "/").replace("~0", "~") for path in paths}
+    uses = Counter(name.upper().lower() for name in plain.values())
 
-    def write(source: str, skipped: int) -> None:
-        if skipped:
-            log.warning("Skipped %d unreadable or empty files of source %s", skipped, source)
-        table = wide_table(records.where(F.col("source") == source), paths.get(source, []))
-        write_parquet(table, f"{bronze_dir}/{quote(source, safe='')}_records")
+    def distinct(path: str, name: str) -> str:
+        folded = name.upper().lower()
+        if folded not in ("", *RECORD_COLUMNS, *LINEAGE_COLUMNS) and (uses[folded] == 1 or path == f"/{folded}"):
+            return name
+        return f"{name}__{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
-    spark = files.sparkSession
-    sources, paths = run_together(spark, count_skipped, lambda: field_columns(records))
-    run_for_each(spark, lambda counted: write(*counted), sources)
-    return records.select(*RECORD_COLUMNS)
-
-
-def _leaves(path: Column, value: Column, depth: int) -> Column:
-    """List a value as (path, text) pairs, going into objects down to ``depth`` levels."""
-    itself = F.array(F.struct(path.alias("path"), value.try_cast("string").alias("value")))
-    if depth == 0:
-        return itself
-    fields = F.transform(
-        F.map_entries(object_fields(value)),
-        lambda field: _leaves(F.concat_ws("_", path, field["key"]), field["value"], depth - 1),
-    )
-    return F.coalesce(F.flatten(fields), itself)
+    return [(path, distinct(path, name)) for path, name in plain.items()]
+
+
+def stored_values(table: DataFrame) -> DataFrame:
+    """Return ``file_id``, ``record_no``, ``field_path`` and ``value`` for each value in a bronze table of either form."""
+    columns = {field.metadata[FIELD_PATH]: quoted(field.name) for field in table.schema if FIELD_PATH in field.metadata}
+    if columns or FIELD_MAP not in table.columns:
+        fields = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values())).cast("map<string,string>")
+        table = table.select("file_id", "record_no", fields.alias(FIELD_MAP))
+    return table.select("file_id", "record_no", F.explode(FIELD_MAP).alias(FIELD_PATH, "value")).dropna()

@@ -1,20 +1,26 @@
 """Loading of landed files into bronze tables, as a manifest lists them."""
 
 import logging
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.bronze import json_tables
+from shelfmark.bronze.folders import read_json_files
 from shelfmark.bronze.lineage import scanned_file_name, with_lineage
 from shelfmark.operators.concurrency import run_for_each
+from shelfmark.operators.grouping import union_all
 from shelfmark.sources import files
 from shelfmark.sources.sinks import Stored, write_parquet
-from shelfmark.sources.tables import small_table, unless_unreadable
-from shelfmark.sources.workspace import materialize
+from shelfmark.sources.tables import UnreadableSource, blaming_source, small_table
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +34,18 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Each source format's Spark format and default reader options.
+# Each tabular format's Spark format and default reader options.
 _READERS = {
     "parquet": ("parquet", {"mergeSchema": "true"}),
     "ndjson": ("json", {"mode": "FAILFAST"}),
-    "json": ("text", {"wholetext": "true"}),
     # An empty field is null anyway. A null marker that no file holds keeps "" as empty text.
-    # Columns are read by position, so a file whose header differs is refused.
+    # One scan reads columns by position, so it must refuse a file whose header differs.
     "csv": ("csv", {**CSV_DIALECT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "enforceSchema": "false"}),
 }
+FORMATS = (*_READERS, "json")
+
+_FILE = "_scanned_file"
+_CORRUPT = "_corrupt_record"
 
 
 @dataclass(frozen=True)
@@ -44,8 +53,9 @@ class Source:
     """One manifest entry.
 
     ``source_format`` is 'parquet', 'ndjson', 'csv', or 'json' for files of unknown layout. A
-    folder is the union of all files below it. Without ``schema``, the columns are those found in
-    the files. ``hashed`` names the columns of the row hash, by default all.
+    folder is the union, by column name, of all files below it. Without ``schema``, the columns are those
+    found in the files. ``hashed`` names the columns of the row hash, by default all. ``fields_as_map``
+    is for 'json' whose field names are data, and stores them in one map column.
     """
 
     table_name: str
@@ -55,10 +65,16 @@ class Source:
     schema: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     hashed: Sequence[str] = ()
+    fields_as_map: bool = False
 
     def __post_init__(self) -> None:
-        if self.source_format not in _READERS:
-            raise ValueError(f"Unknown format {self.source_format!r}; expected one of {sorted(_READERS)}")
+        if self.source_format not in FORMATS:
+            raise ValueError(f"Unknown format {self.source_format!r}; expected one of {sorted(FORMATS)}")
+
+    @property
+    def system(self) -> str:
+        """Name the system that the rows came from."""
+        return self.source_system or self.table_name
 
 
 def read_manifest(spark: SparkSession, path: str) -> list[Source]:
@@ -69,41 +85,36 @@ def read_manifest(spark: SparkSession, path: str) -> list[Source]:
     return [Source(**entry) for entry in entries]
 
 
-def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Read a source's files and add the lineage columns."""
-    spark_format, defaults = _READERS[source.source_format]
-    reader = spark.read.format(spark_format).options(**{"recursiveFileLookup": "true", **defaults, **source.options})
-    table = reader.load(source.path, schema=source.schema)
-    system = F.lit(source.source_system or source.table_name)
-    if source.source_format != "json":
-        return with_lineage(table, scanned_file_name(), system, source.hashed or table.columns)
-
-    bodies = table.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        system.alias("source"),
-        scanned_file_name().alias("file_name"),
-        F.col("value").alias("body"),
-    )
-    records = materialize(json_tables.flat_records(bodies))
-    return json_tables.wide_table(records, next(iter(json_tables.field_columns(records).values()), []))
-
-
 def load_source(spark: SparkSession, source: Source, bronze_dir: str) -> Stored:
-    """Replace a source's bronze table with the present content of its files.
+    """Replace a source's bronze table with the rows of its readable files, logging each file that is skipped.
 
-    Text files show their faults only as they are parsed. Where an earlier table exists they are
-    therefore read to the end first, so that a bad delivery leaves that table in place.
+    All files are first tried in one scan, and sorted out only if that fails. An earlier table is
+    replaced only once the new rows are known to be readable; without any, ``UnreadableSource`` is raised.
     """
-    path, table = f"{bronze_dir}/{source.table_name}", read_source(spark, source)
-    if source.source_format in ("csv", "ndjson") and files.exists(spark, path):
-        table = materialize(table)
-    return write_parquet(table, path)
+    path = f"{bronze_dir}/{source.table_name}"
+    has_earlier_table = files.is_complete(spark, path)
+
+    def write(table: DataFrame) -> Stored:
+        if has_earlier_table:
+            table.write.format("noop").mode("overwrite").save()
+            if table.isEmpty():
+                raise UnreadableSource("no file has a row")
+        return write_parquet(table, path)
+
+    if source.source_format == "json":
+        return write(_json_table(spark, source))
+    try:
+        with blaming_source():
+            return write(_traced([_reader(spark, source).load(source.path, schema=source.schema)], source))
+    except UnreadableSource:
+        with blaming_source():
+            return write(_traced(_readable_parts(spark, source), source))
 
 
 def load_manifest(spark: SparkSession, manifest: Sequence[Source], bronze_dir: str) -> DataFrame:
     """Load every source and report its status and row count.
 
-    A source that is missing, empty or unreadable is logged and skipped. Other failures, such as
+    A source that is missing or has no readable row is logged and skipped. Other failures, such as
     a full disk, stop the load.
     """
 
@@ -119,5 +130,99 @@ def _load_or_skip(spark: SparkSession, source: Source, bronze_dir: str) -> int:
     if not files.exists(spark, source.path):
         log.warning("Skipped %s: nothing has landed at %s", source.table_name, source.path)
         return 0
-    stored = unless_unreadable(source.table_name, lambda: load_source(spark, source, bronze_dir))
-    return 0 if stored is None else stored.row_count
+    try:
+        return load_source(spark, source, bronze_dir).row_count
+    except UnreadableSource as fault:
+        log.warning("Skipped %s: %s", source.table_name, fault)
+        return 0
+
+
+def _json_table(spark: SparkSession, source: Source) -> DataFrame:
+    parsed = json_tables.parse_files(read_json_files(spark, {source.system: source.path}))
+    records = parsed.where(F.col("status") == json_tables.LOADED)
+    paths = None if source.fields_as_map else json_tables.field_paths(records)[source.system]
+    return json_tables.bronze_table(records, paths)
+
+
+def _reader(spark: SparkSession, source: Source, **overrides: str) -> DataFrameReader:
+    spark_format, defaults = _READERS[source.source_format]
+    options = {"recursiveFileLookup": "true", **defaults, **source.options, **overrides}
+    return spark.read.format(spark_format).options(**options)
+
+
+def _traced(scans: Sequence[DataFrame], source: Source) -> DataFrame:
+    """Unite file scans by column name, in the declared order if there is one, and add lineage."""
+    if not scans:
+        raise UnreadableSource("no file is readable")
+    declared = [small_table(scans[0].sparkSession, [], source.schema).limit(0)] if source.schema else []
+    table = union_all([*declared, *(scan.withColumn(_FILE, scanned_file_name()) for scan in scans)])
+    fields = [name for name in table.columns if name != _FILE]
+    return with_lineage(table, F.col(_FILE), F.lit(source.system), source.hashed or fields).drop(_FILE)
+
+
+def _readable_parts(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """Return scans that together cover exactly the source's readable files."""
+    if source.source_format == "csv":
+        groups = _by_header(spark, source)
+    else:
+        groups = [_reader(spark, source).load(source.path, format="binaryFile").inputFiles()]
+    sort_out = _sound_parquet if source.source_format == "parquet" else _sound_text
+    return [scan for scans in run_for_each(spark, lambda uris: sort_out(spark, source, uris), groups) for scan in scans]
+
+
+def _by_header(spark: SparkSession, source: Source) -> list[list[str]]:
+    """Group CSV files by their first line, if that is a header."""
+    lines = _reader(spark, source).load(source.path, format="text").withColumn("place", F.monotonically_increasing_id())
+    headers = lines.groupBy("_metadata.file_path").agg(F.min_by(F.xxhash64("value"), "place"))
+    has_header = str(source.options.get("header", "true")).lower() == "true"
+    groups = defaultdict(list)
+    for uri, header in sorted(headers.collect()):
+        groups[header if has_header else None].append(uri)
+    return list(groups.values())
+
+
+def _sound_text(spark: SparkSession, source: Source, uris: Sequence[str]) -> list[DataFrame]:
+    """Find the files with a malformed row in one lenient pass, and scan the others."""
+    lenient = _reader(spark, source, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT)
+    schema = StructType.fromDDL(source.schema) if source.schema else StructType()
+    if uris and not schema:
+        schema = lenient.load(_paths(uris)).drop(_CORRUPT).schema
+    elif uris and source.source_format == "csv":
+        declared, found = {column.name: column for column in schema}, lenient.load(_paths(uris)).schema
+        if declared.keys() & set(found.names):
+            schema = StructType([declared.get(column.name, column) for column in found])
+
+    malformed_rows = dict.fromkeys(uris, 1)
+    if uris and schema:
+        rows = lenient.load(_paths(uris), schema=StructType([*schema, StructField(_CORRUPT, StringType())]))
+        # Only the columns that a plan uses are parsed, so the hash makes every one count.
+        checked = rows.groupBy("_metadata.file_path").agg(F.count(_CORRUPT), F.max(F.hash(F.to_json(F.struct("*")))))
+        with suppress(UnreadableSource), blaming_source():
+            malformed_rows = {uri: count for uri, count, _ in checked.collect()}
+    _log_skipped(source, [uri for uri, count in malformed_rows.items() if count])
+    sound = [uri for uri, count in malformed_rows.items() if not count]
+    return [_reader(spark, source).load(_paths(sound), schema=schema if source.schema else None)] if sound else []
+
+
+def _sound_parquet(spark: SparkSession, source: Source, uris: Sequence[str]) -> list[DataFrame]:
+    """Halve a set of files that cannot be read until the damaged ones stand alone."""
+    try:
+        with blaming_source():
+            scan = _reader(spark, source).load(_paths(uris), schema=source.schema)
+            scan.write.format("noop").mode("overwrite").save()
+            return [scan]
+    except UnreadableSource:
+        if len(uris) > 1:
+            return [scan for half in (uris[::2], uris[1::2]) for scan in _sound_parquet(spark, source, half)]
+    _log_skipped(source, uris)
+    return []
+
+
+def _log_skipped(source: Source, uris: Sequence[str]) -> None:
+    for uri in uris:
+        log.warning("Skipped unreadable file %s of source %s", unquote(uri), source.table_name)
+
+
+def _paths(uris: Sequence[str]) -> list[str]:
+    """Turn file addresses into paths that a reader takes literally, not as patterns."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]

@@ -9,9 +9,13 @@ from shelfmark.bronze import json_tables
 from shelfmark.bronze.loader import Source, load_manifest, load_source
 from shelfmark.ingest.landing import land_all
 from shelfmark.ingest.market import INDEX_SOURCES
+from shelfmark.sources.sinks import write_parquet
 from shelfmark.sources.tables import read_table
 from shelfmark.sources.workspace import output_folder
 
+# Sources whose field names are search keywords. They grow without end, and so go into one map column.
+KEYWORD_SOURCES = ("trends",)
+
 # The fields that the till system sends in its CSV export, after the loader's own row number.
 EXTRACT_FIELDS = {
     "invoice_no": "string",
@@ -37,8 +41,15 @@ def bronze_load(
 
 def bronze_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every record of the market data files in bronze, without knowing their layout."""
-    bronze_dir = f"{output_folder(spark, output_dir)}/bronze"
-    return json_tables.load_json_feeds(read_table(spark, data_dir, "market_feeds"), bronze_dir)
+    feeds, bronze_dir = read_table(spark, data_dir, "market_feeds"), f"{output_folder(spark, output_dir)}/bronze"
+    return json_tables.load_json_feeds(feeds, bronze_dir, KEYWORD_SOURCES).records()
+
+
+def bronze_field_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every field of the market data files, however deep or rare, and verify that bronze holds it all."""
+    feeds, bronze_dir = read_table(spark, data_dir, "market_feeds"), f"{output_folder(spark, output_dir)}/bronze"
+    catalog = json_tables.load_json_feeds(feeds, bronze_dir, KEYWORD_SOURCES).catalog()
+    return write_parquet(catalog, f"{bronze_dir}/field_catalog").read()
 
 
 def load_extract_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None, **options: str) -> DataFrame:

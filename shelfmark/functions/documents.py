@@ -2,27 +2,38 @@
 
 A variant keeps each value's JSON type, and casting it to a declared schema nulls only the
 fields that do not fit. One odd field therefore never costs the rest of a page.
+
+Spark's parsers stop after the first value and ignore what follows it. So a text is put in a
+list with its own hash behind it, and counts only if that hash comes out as the second element.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import ColumnLike, as_column
+from shelfmark.functions.columns import ColumnLike, as_column, translate
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_document(column: ColumnLike) -> Column:
-    """Parse text that is one valid JSON value as a whole; other text gives null.
+# How each of Spark's type names begins, and the kind of JSON value behind it.
+_KINDS = {"ARR": "array", "BOO": "boolean", "BIG": "number", "DEC": "number", "DOU": "number", "STR": "string"}
 
-    Spark's parsers stop after the first value and ignore what follows it. So the text is put
-    in a list with its own hash behind it, and counts only if that hash is the second element.
-    """
+
+def parse_document(column: ColumnLike) -> Column:
+    """Parse text that is one valid JSON value as a whole; other text, or over 128 MB, gives null."""
     text = as_column(column)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    sealed = F.try_parse_json(_sealed("[", text, ",", "]"))
+    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text))
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
+def is_valid_document(column: ColumnLike) -> Column:
+    """Tell whether text is one valid JSON value, by skipping over it, so at any size."""
+    text = as_column(column)
+    skipped = F.from_json(_sealed('[{"text":', text, '},{"seal":', "}]"), "array<struct<seal: bigint>>", _STRICT)
+    is_one_value = F.json_array_length(_sealed("[", text, ",", "]")).eqNullSafe(2)
+    return is_one_value & F.get(skipped, 1)["seal"].eqNullSafe(F.xxhash64(text))
+
+
 def object_fields(column: ColumnLike) -> Column:
     """Return a JSON object as a map from name to value; null for any other value."""
     return as_column(column).try_cast("map<string,variant>")
@@ -33,7 +44,50 @@ def list_elements(column: ColumnLike) -> Column:
     return as_column(column).try_cast("array<variant>")
 
 
+def json_kind(column: ColumnLike) -> Column:
+    """Name a JSON value 'array', 'boolean', 'number' or 'string'; null for null and for an object."""
+    return translate(F.substring(F.schema_of_variant(as_column(column)), 1, 3), _KINDS)
+
+
 def json_number(column: ColumnLike, data_type: str) -> Column:
     """Cast a JSON number; null for anything else, including digits in quotes."""
     value = as_column(column)
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(data_type))
+
+
+def json_text(column: ColumnLike) -> Column:
+    """Return a JSON value as text. A whole number becomes its digits, however it was spelt."""
+    text = as_column(column).try_cast("string")
+    is_whole_double = (F.schema_of_variant(as_column(column)) == "DOUBLE") & (text.try_cast("double") % 1 == 0)
+    return F.coalesce(F.when(is_whole_double, text.try_cast("decimal(38,0)").cast("string")), text)
+
+
+def leaves(column: ColumnLike) -> Column:
+    """List the ``path`` and ``value`` of all that is not an object inside a JSON object, at any depth.
+
+    Paths are JSON pointers (RFC 6901), so different ones never read alike. Lists are not opened.
+    """
+    document = as_column(column)
+
+    def opened(parent: Column) -> Column:
+        def child(field: Column) -> Column:
+            name = F.replace(F.replace(field["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+            return F.struct(F.concat(parent["path"], F.lit("/"), name).alias("path"), field["value"].alias("value"))
+
+        return F.transform(F.map_entries(object_fields(parent["value"])), child)
+
+    def descend(state: Column, _level: Column) -> Column:
+        ended = F.filter(state["open"], lambda entry: object_fields(entry["value"]).isNull())
+        below = F.flatten(F.array_compact(F.transform(state["open"], opened)))
+        deeper = F.struct(F.concat(state["done"], ended).alias("done"), below.alias("open"))
+        return F.when(F.size(state["open"]) > 0, deeper).otherwise(state)
+
+    # No document has more levels of objects than opening braces.
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(document), F.lit(r"\{")))
+    root = F.array(F.struct(F.lit("").alias("path"), document.alias("value")))
+    start = F.struct(F.slice(root, 1, 0).alias("done"), root.alias("open"))
+    return F.aggregate(levels, start, descend, lambda state: state["done"])
+
+
+def _sealed(before: str, text: Column, between: str, after: str) -> Column:
+    return F.concat(F.lit(before), text, F.lit(between), F.xxhash64(text).cast("string"), F.lit(after))

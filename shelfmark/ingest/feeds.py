@@ -12,6 +12,8 @@ from shelfmark.sources.sinks import Stored
 
 log = logging.getLogger(__name__)
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 
 @dataclass(frozen=True)
 class FeedLanding:
@@ -22,16 +24,23 @@ class FeedLanding:
     unreadable: int
 
 
+def bodies_of(feeds: DataFrame, *sources: str) -> DataFrame:
+    """Keep the rows of the given sources, or all, for parsing.
+
+    A repeated field name is valid JSON, but by default Spark rejects the whole body for it. Spark offers
+    only a session setting against that, which is turned on here unless the session has chosen a value.
+    """
+    if feeds.sparkSession.conf.get(_REPEATED_NAMES, None) is None:
+        feeds.sparkSession.conf.set(_REPEATED_NAMES, "true")
+    return feeds.where(F.col("source").isin(*sources)) if sources else feeds
+
+
 def parse_bodies(feeds: DataFrame, *sources: str) -> DataFrame:
     """Keep the rows of the given sources, or all, and add ``document``: the parsed body.
 
     The document is null for an unreadable body, one that is null or not valid JSON as a whole.
     """
-    # A repeated field name is valid JSON, but by default Spark rejects the whole body for it.
-    feeds.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    if sources:
-        feeds = feeds.where(F.col("source").isin(*sources))
-    return feeds.withColumn("document", parse_document("body"))
+    return bodies_of(feeds, *sources).withColumn("document", parse_document("body"))
 
 
 def land_feed(

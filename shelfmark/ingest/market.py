@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.dates import parse_date
-from shelfmark.functions.documents import json_number, object_fields
+from shelfmark.functions.documents import json_number, json_text, object_fields
 from shelfmark.ingest.records import split_records
 from shelfmark.operators.grouping import last_per_key
 
@@ -76,12 +76,12 @@ def trade_flows(files: DataFrame) -> DataFrame:
     amounts = ["trade_value_gbp", "net_quantity_kg"]
     return (
         split_records(files)
-        .where("layout <> 'keyed' OR region IS NOT NULL")
+        .where("record_no IS NOT NULL AND (layout <> 'keyed' OR region IS NOT NULL)")
         .withColumn("fields", object_fields("record"))
         .select(
             "file_id",
             "record_no",
-            *[field(name).try_cast("string").alias(name) for name in texts],
+            *[json_text(field(name)).alias(name) for name in texts],
             *[json_number(field(name), "double").alias(name) for name in amounts],
         )
     )

@@ -1,42 +1,54 @@
-"""Records from JSON files whose layout is not known in advance."""
+"""Records from JSON files whose layout is not known in advance.
+
+Each line or list element is parsed by itself, so a file may be larger than one variant can be.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import first_match
-from shelfmark.functions.documents import list_elements, object_fields, parse_document
-from shelfmark.ingest.feeds import parse_bodies
+from shelfmark.functions.documents import is_valid_document, list_elements, object_fields, parse_document
+from shelfmark.ingest.feeds import bodies_of
 
 # Fields under which providers wrap their list of records, in order of preference.
 WRAPPER_FIELDS = ("results", "data", "records", "items")
 
 
 def detect_layout(files: DataFrame, *sources: str) -> DataFrame:
-    """Add ``layout`` and ``document`` to the files of the given sources, or to all.
+    """Add ``layout`` and ``document``, the list of entries, to the files of the given sources, or to all.
 
-    The first layout that fits is taken: 'lines' (one object per non-blank line, which become a
-    list), 'array', 'wrapped' (an object with a list under a wrapper field) or 'keyed' (any other
-    object). The document is null for an unreadable file.
+    The first layout that fits is taken: 'lines' (one object per non-blank line), 'array', 'wrapped'
+    (an object with a list under a wrapper field) or 'keyed' (any other object). Both are null for
+    an unreadable file. A valid file with a part too large to hold raises an error.
     """
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"\S"))
     # Failed parses are slow, so only a file whose every line looks like an object is tried by line.
     braced = F.forall("_lines", lambda line: line.rlike(r"(?s)\A\s*\{.*\}\s*\z"))
     by_line = F.expr("size(_objects) > 0 AND forall(_objects, line -> line IS NOT NULL)")
-    split = (
-        parse_bodies(files, *sources)
+    opening = F.when(by_line, "lines").when(is_valid_document("body"), F.regexp_extract("body", r"\S", 0))
+    wrappers = F.from_json("body", ", ".join(f"{name} array<variant>" for name in WRAPPER_FIELDS))
+    wrapped = F.coalesce(*[f"_wrappers.{name}" for name in WRAPPER_FIELDS])
+    is_object = F.col("_opening") == "{"
+    layouts = [
+        (by_line, "lines", _entries(F.col("_objects"))),
+        (F.col("_opening") == "[", "array", _entries(_held(F.from_json("body", "array<variant>")))),
+        (wrapped.isNotNull(), "wrapped", _entries(wrapped)),
+        (is_object, "keyed", _keyed_entries()),
+    ]
+    return (
+        bodies_of(files, *sources)
         .withColumn("_lines", lines)
-        .withColumn("_objects", F.when(braced, F.transform("_lines", lambda line: parse_document(line))))
-        .withColumn("document", F.when(by_line, F.to_variant_object("_objects")).otherwise(F.col("document")))
-    )
-    layout = first_match(
-        [
-            (by_line, "lines"),
-            (list_elements("document").isNotNull(), "array"),
-            (_wrapped_list().isNotNull(), "wrapped"),
-            (object_fields("document").isNotNull(), "keyed"),
-        ]
+        .withColumn("_objects", F.when(braced, F.transform("_lines", _parsed_line)))
+        .withColumn("_opening", opening)
+        .withColumn("_wrappers", F.when(is_object, wrappers))
+        .withColumns(
+            {
+                "layout": first_match((fits, name) for fits, name, _ in layouts),
+                "document": first_match((fits, entries) for fits, _, entries in layouts),
+            }
+        )
+        .drop("_lines", "_objects", "_opening", "_wrappers")
     )
-    return split.withColumn("layout", layout).drop("_lines", "_objects")
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -44,35 +56,38 @@ def split_records(files: DataFrame) -> DataFrame:
 
     ``record_no`` counts from 1 within the file and ``record`` is the object, as a variant. In a
     keyed file a list field gives its elements, with the field's name as ``region``, and any
-    other field gives one record of ``_key`` and ``_value``.
+    other field gives one record of ``_key`` and ``_value``. A file without records keeps one row, of nulls.
     """
-    listed = F.transform(
-        F.coalesce(list_elements("document"), _wrapped_list()), lambda value: _entry(F.lit(None), value)
-    )
-    entries = F.when(F.col("layout") == "keyed", _keyed_entries()).otherwise(listed)
-    objects = F.filter(entries, lambda entry: object_fields(entry["record"]).isNotNull())
+    objects = F.filter("document", lambda entry: object_fields(entry["record"]).isNotNull())
     kept = [name for name in files.columns if name not in ("body", "document")]
-    return (
-        files.withColumn("_fields", object_fields("document"))
-        .select(*kept, F.posexplode(objects).alias("position", "entry"))
-        .selectExpr(*kept, "position + 1 AS record_no", "entry.*")
-    )
+    entries = files.select(*kept, F.posexplode_outer(objects).alias("position", "entry"))
+    return entries.selectExpr(*kept, "position + 1 AS record_no", "entry.*")
+
+
+def _parsed_line(line: Column) -> Column:
+    return F.coalesce(parse_document(line), F.when(is_valid_document(line), _too_large()))
+
+
+def _held(parsed: Column) -> Column:
+    return F.coalesce(parsed, _too_large())
 
 
-def _wrapped_list() -> Column:
-    return F.coalesce(*[F.try_variant_get("document", f"$.{name}", "array<variant>") for name in WRAPPER_FIELDS])
+def _too_large() -> Column:
+    return F.raise_error(F.format_string("File %s is valid JSON, but one of its parts is too large to hold", "file_id"))
 
 
 def _keyed_entries() -> Column:
-    def entries_of(name: Column) -> Column:
-        value = F.col("_fields")[name]
-        pair = F.to_variant_object(F.struct(name.alias("_key"), value.alias("_value")))
-        in_region = F.transform(list_elements(value), lambda element: _entry(name, element))
-        return F.coalesce(in_region, F.array(_entry(F.lit(None), pair)))
+    def entries_of(fields: Column, name: Column) -> Column:
+        pair = F.to_variant_object(F.struct(name.alias("_key"), fields[name].alias("_value")))
+        return F.coalesce(_entries(list_elements(fields[name]), name), _entries(F.array(pair)))
 
     # A variant sorts its fields by name, so their written order comes from the text.
-    return F.flatten(F.transform(F.array_distinct(F.json_object_keys("body")), entries_of))
+    names = F.array_distinct(F.json_object_keys("body"))
+    parsed = F.coalesce(object_fields(parse_document("body")), _held(F.from_json("body", "map<string,variant>")))
+    by_name = F.transform(F.array(parsed), lambda fields: F.transform(names, lambda name: entries_of(fields, name)))
+    return F.flatten(by_name[0])
 
 
-def _entry(region: Column, record: Column) -> Column:
-    return F.struct(region.cast("string").alias("region"), record.alias("record"))
+def _entries(values: Column, region: Column | None = None) -> Column:
+    named = F.lit(region).cast("string").alias("region")
+    return F.transform(values, lambda value: F.struct(named, value.alias("record")))

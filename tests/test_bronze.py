@@ -1,18 +1,22 @@
 """Bronze loading: formats, lineage, and sources that cannot be loaded."""
 
+import functools
 import hashlib
 import itertools
 import json
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.bronze import json_tables
+from shelfmark.bronze.folders import load_folders
 from shelfmark.bronze.lineage import LINEAGE_COLUMNS
 from shelfmark.bronze.loader import CSV_DIALECT, Source, load_manifest, load_source, read_manifest
-from shelfmark.bronze.queries import EXTRACT_FIELDS, load_extract_csv
-from tests.support import column, frame, keyed, records
+from shelfmark.bronze.queries import EXTRACT_FIELDS, bronze_field_catalog, load_extract_csv
+from shelfmark.ingest.records import detect_layout, split_records
+from tests.support import column, expected, frame, keyed, records
 
 
 def loaded(spark, tmp_path, source_format, contents, **options):
@@ -69,17 +73,77 @@ def test_json_of_unknown_layout_gets_path_named_columns(spark, tmp_path):
     ]
 
 
-def test_each_source_gets_its_own_table_of_bounded_width(spark, tmp_path):
-    wide = {f"keyword {no}": no for no in range(200)} | {"Source": 1, "KEYWORD 1": 2}
-    bodies = [(1, "wide", json.dumps(wide)), (2, "a/b", '{"x": 1}'), (3, "broken", "{")]
-    feeds = frame(spark, "market_feeds", [(no, source, "f.json", body, "2024-01-01") for no, source, body in bodies])
-    json_tables.load_json_feeds(feeds, str(tmp_path))
-    tables = {path.name: pq.read_table(path).to_pylist() for path in tmp_path.iterdir()}
-    sizes = {name: len(rows) for name, rows in tables.items()}
-    assert sizes == {"wide_records": 1, "a%2Fb_records": 1, "broken_records": 0}
-    [row] = tables["wide_records"]
-    assert len(row) == len(json_tables.RECORD_COLUMNS) + json_tables.MAX_FIELD_COLUMNS + len(LINEAGE_COLUMNS)
-    assert json.loads(row["record"]) == wide
+def feeds_of(spark, *bodies):
+    rows = [(no, source, f"{no}.json", body, "2024-01-01") for no, (source, body) in enumerate(bodies)]
+    return frame(spark, "market_feeds", rows)
+
+
+def plain_leaves(value, path=""):
+    if not isinstance(value, dict):
+        return {} if value is None else {path: value}
+    escaped = {name.replace("~", "~0").replace("/", "~1"): inner for name, inner in value.items()}
+    return {key: leaf for name, inner in escaped.items() for key, leaf in plain_leaves(inner, f"{path}/{name}").items()}
+
+
+@pytest.mark.parametrize("map_sources", [(), ("a/b",)])
+def test_every_leaf_is_stored_however_many_deep_or_alike(spark, tmp_path, map_sources):
+    deep = functools.reduce(lambda inner, level: {f"level{level}": inner}, range(40), "bottom")
+    alike = {"region": "north", "source": "pos", "Qty": 1, "qty": 2, "a": {"b": 3}, "a_b": 4, "a/b": 5, "a~1b": 6}
+    record = {f"keyword {no}": no for no in range(500)} | alike | {"fields": 7, "": 8, "x.`y`": 9, "deep": deep}
+    load = json_tables.load_json_feeds(feeds_of(spark, ("a/b", json.dumps(record))), str(tmp_path), map_sources)
+    table = spark.read.parquet(str(tmp_path / "a%2Fb_records")).drop("record")
+    stored = {row["field_path"]: row["value"] for row in records(json_tables.stored_values(table))}
+    assert stored == {path: str(value) for path, value in plain_leaves(record).items()}
+    assert column(load.catalog(), "field_path") == sorted(stored)
+    if not map_sources:
+        assert tuple(table.select("qty", "a_b", "keyword 499").first()) == ("2", "4", "499")
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_catalog_lists_the_leaves_of_all_records(spark, request, folder):
+    data_dir, found = request.getfixturevalue(folder), defaultdict(list)
+    landed = {row["file_id"]: row["landed_at"] for row in pq.read_table(f"{data_dir}/market_feeds.parquet").to_pylist()}
+    kinds = {list: "array", bool: "boolean", int: "number", float: "number", str: "string"}
+    for row in expected("json_records", data_dir):
+        for path, value in plain_leaves(json.loads(row["record"])).items():
+            found[row["source"], path].append((row["file_id"], kinds[type(value)], landed[row["file_id"]]))
+
+    def described(file_ids, types, times):
+        return len(file_ids), len(set(file_ids)), sorted(set(types)), min(times), max(times)
+
+    wanted = [(*key, *described(*zip(*leaves, strict=True))) for key, leaves in found.items()]
+    assert sorted(map(tuple, bronze_field_catalog(spark, data_dir).collect())) == sorted(wanted)
+
+
+def test_the_catalog_notices_a_table_that_lost_a_value(spark, tmp_path):
+    whole = json_tables.load_json_feeds(feeds_of(spark, ("s", '{"x": 1, "y": 2}')), str(tmp_path / "whole"))
+    lossy = json_tables.load_json_feeds(feeds_of(spark, ("s", '{"x": 1, "y": null}')), str(tmp_path / "lossy"))
+    with pytest.raises(ValueError, match="/y"):
+        json_tables.JsonLoad(whole.parsed, lossy.tables).catalog()
+
+
+@pytest.mark.parametrize(("layout", "opening", "closing"), [("array", "[", "]"), ("wrapped", '{"data":\\n[', "]}")])
+def test_a_file_larger_than_a_variant_gives_all_its_records(spark, layout, opening, closing):
+    record = """concat('{"text": "', repeat('x', 1000000 + int(id)), '"},')"""
+    body = f"concat('{opening}', repeat({record}, 140), '{{}}{closing}') AS body"
+    split = split_records(detect_layout(spark.range(1).selectExpr("id AS file_id", body)))
+    assert split.groupBy("layout").count().collect() == [(layout, 141)]
+
+
+def test_a_folder_load_skips_bad_files_alone_and_keeps_the_table_of_a_bad_delivery(spark, tmp_path, caplog):
+    def deliver(name, contents):
+        (tmp_path / name).mkdir()
+        for file_name, text in contents.items():
+            (tmp_path / name / file_name).write_text(text)
+        report = load_folders(spark, {"s": str(tmp_path / name), "gone": str(tmp_path / "gone")}, str(tmp_path))
+        return [tuple(row) for row in report.orderBy("size_bytes").select("status", "record_count", "folder_rows").collect()]
+
+    # The cut-off file is made up for the test.
+    first = deliver("first", {"1": "", "a b+c.json": "[]", "cut.json": '[{"x', "4": '{"x": 1}\n{"y": 2}'})
+    assert first == [("empty", 0, 2), ("empty", 0, 2), ("unreadable", 0, 2), ("loaded", 2, 2)]
+    assert "cut.json" in caplog.text
+    assert deliver("second", {"a b": "", "5": "<html>"}) == [("empty", 0, 2), ("unreadable", 0, 2)]
+    assert pq.read_table(tmp_path / "bronze" / "s_records")["_source_file"].to_pylist() == ["4", "4"]
 
 
 def test_bad_sources_are_skipped_and_a_rerun_gives_the_same_counts(spark, tmp_path):
@@ -101,12 +165,38 @@ def test_bad_sources_are_skipped_and_a_rerun_gives_the_same_counts(spark, tmp_pa
     assert pq.read_table(tmp_path / "bronze" / "good").num_rows == 2
 
 
-def test_a_csv_with_other_headers_is_refused_and_the_earlier_table_stays(spark, tmp_path):
-    loaded(spark, tmp_path, "csv", {"first.csv": "a,b\n1,x\n"})
-    (tmp_path / "landed" / "second.csv").write_text("b,a\ny,2\n")
-    report = load_manifest(spark, [Source("table", "csv", str(tmp_path / "landed"))], str(tmp_path / "bronze"))
-    assert column(report, "status") == ["skipped"]
-    assert pq.read_table(tmp_path / "bronze" / "table")["a"].to_pylist() == ["1"]
+@pytest.mark.parametrize("schema", [None, "a string, b string, c string"])
+def test_csv_files_unite_by_column_name(spark, tmp_path, schema):
+    contents = {"first.csv": "a,b\n1,x\n", "second one.csv": "b,a\ny,2\n", "third.csv": "c,a\nz,3\n"}
+    table = loaded(spark, tmp_path, "csv", contents, schema=schema)
+    assert table.orderBy("a").select("a", "b", "c").collect() == [("1", "x", None), ("2", "y", None), ("3", None, "z")]
+
+
+# Deliberately corrupted files, made up for the test.
+@pytest.mark.parametrize(
+    ("source_format", "good", "bad"),
+    [
+        ("ndjson", '{"x": "1"}', '{"x": "2", "y": 3}\n{"x'),
+        ("csv", "x\n1\n", "x\n2\n3,4\n"),
+        ("json", '[{"x": "1"}]', '[{"x": "2"}, {'),
+        ("parquet", None, "not Parquet"),
+    ],
+)
+def test_a_bad_file_is_skipped_alone_and_never_empties_the_table(spark, tmp_path, caplog, source_format, good, bad):
+    landed = tmp_path / "landed"
+    (landed / "later").mkdir(parents=True)
+    (landed / "later" / "bad file").write_text(bad)
+    for name in ("a", "b"):
+        if good is None:
+            pq.write_table(pa.table({"x": ["1"]}), landed / name)
+        else:
+            (landed / name).write_text(good)
+    for folder, outcome in ((landed, ("loaded", 2)), (landed / "later", ("skipped", 0))):
+        report = load_manifest(spark, [Source("table", source_format, str(folder))], str(tmp_path / "bronze"))
+        assert report.select("status", "row_count").collect() == [outcome]
+        stored = pq.read_table(tmp_path / "bronze" / "table").to_pydict()
+        assert stored["x"] == ["1", "1"] and "y" not in stored
+    assert "bad file" in caplog.text
 
 
 def test_an_unknown_format_is_refused():
