@@ -2,7 +2,7 @@
 
 A check turns a table into one aggregate expression, its finding, so ``run_checks`` answers all of
 a table's row-level checks in a single scan. Checks that need a grouping of their own, such as
-duplicates, bring it as a subquery. A missing column is a finding, never an error.
+date continuity, bring it as a subquery. A missing column is a finding, never an error.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -89,8 +89,7 @@ def duplicates(*keys: str) -> Check:
         present = [name for name in keys if name in table.columns]
         if not present:
             return _absent("duplicates", ", ".join(keys))
-        copies = table.groupBy(*map(quoted, present)).agg(F.count("*").alias("_copies"))
-        surplus = copies.agg(total(F.expr("_copies - 1"))).scalar()
+        surplus = F.count("*") - F.count_distinct(F.struct(*map(quoted, present)))
         return _finding("duplicates", None, surplus, f"Rows that repeat a key of {', '.join(present)}")
 
     return check

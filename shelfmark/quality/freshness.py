@@ -30,8 +30,8 @@ def feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = {
         "holiday_feeds": ("'holidays'", "landed_at"),
         "weather_feeds": ("'weather'", "landed_at"),
-        "market_feeds": ("source", "landed_at"),
-        "product_feeds": ("source", "landed_at"),
+        "market_feeds": ("if(source IN ('retail_index', 'trends'), source, NULL)", "landed_at"),
+        "product_feeds": ("if(source IN ('shop', 'listings'), source, NULL)", "landed_at"),
         "retail_extract": ("'retail_extract'", "ingested_at"),
     }
     return union_all(

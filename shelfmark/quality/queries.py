@@ -17,6 +17,9 @@ from shelfmark.sources.sinks import write_json_lines
 from shelfmark.sources.tables import read_table, table_path, unless_unreadable
 from shelfmark.sources.workspace import materialize, output_folder
 
+# The delivered tables. The stock history is an archive of one of them.
+SWEPT_TABLES = [name for name in SCHEMAS if name != "sku_inventory_history"]
+
 VALUE_RULES = {
     "shop_variants": [checks.gtin_format("barcode")],
     "sku_costs": [checks.gtin_format("barcode"), checks.value_range("markdown_pct", 0, 1)],
@@ -48,8 +51,9 @@ def quality_standard_suite(spark: SparkSession, data_dir: str, output_dir: str |
 
 def quality_full_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Look for empty tables and holes in time across all inputs, with no setup per table."""
-    tables = suites.readable_tables(spark, data_dir, list(SCHEMAS))
-    results = suites.run_suite(spark, tables, {name: suites.checks_for(table) for name, table in tables.items()})
+    tables = suites.readable_tables(spark, data_dir, SWEPT_TABLES)
+    suite = {name: suites.checks_for(table) for name, table in tables.items()}
+    results = suites.run_suite(spark, tables, suite, skip_unreadable=True)
     report = suites.save_report(results, output_folder(spark, output_dir), "full")
     overall = F.lit(report.overall_status).alias("overall_status")
     return report.stored.read().select("table_name", "check_name", "column_name", *_OUTCOME, overall)

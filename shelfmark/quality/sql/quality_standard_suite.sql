@@ -1,4 +1,4 @@
--- The CRM export has no loyalty_tier column, which counts as one null.
+-- The loyalty tier follows from the lifetime value, so a null there counts twice.
 WITH counted(table_name, check_name, rows_checked, rows_failed) AS (
     SELECT 'invoice_lines', unnest(['row_count_anomaly', 'nulls', 'duplicates', 'price_sanity']), count(*),
            unnest([(count(*) NOT BETWEEN 1000 AND 5000000)::INT,
@@ -15,7 +15,7 @@ WITH counted(table_name, check_name, rows_checked, rows_failed) AS (
     UNION ALL
     SELECT 'crm_customers', unnest(['row_count_anomaly', 'nulls', 'duplicates']), count(*),
            unnest([(count(*) NOT BETWEEN 100 AND 2000000)::INT,
-                   1 + 2 * count(*) - count(customer_id) - count(customer_lifetime_value_gbp),
+                   3 * count(*) - count(customer_id) - 2 * count(customer_lifetime_value_gbp),
                    count(*) - count(DISTINCT row(customer_id, updated_at))])
     FROM crm_customers
 )

@@ -1,17 +1,21 @@
 """Suites of checks over several tables, their stored report and their scorecard."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.columns import translate
 from shelfmark.operators.concurrency import run_for_each
 from shelfmark.operators.grouping import union_all
 from shelfmark.quality import checks
 from shelfmark.quality.checks import FAIL, PASS, WARN, Check
+from shelfmark.rules.crm import loyalty_tier
 from shelfmark.sources import files
+from shelfmark.sources.inputs import STANDARD_NAMES
+from shelfmark.sources.schemas import SCHEMAS
 from shelfmark.sources.sinks import Stored, write_json_lines
 from shelfmark.sources.tables import read_as_stored, unless_unreadable
 from shelfmark.sources.workspace import materialize
@@ -60,23 +64,39 @@ def readable_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return {name: table for name, table in zip(names, opened, strict=True) if table is not None}
 
 
-def run_suite(spark: SparkSession, tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """Run a suite's checks on those of its tables that are given; without any, report a warning.
+def run_suite(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    suite: Mapping[str, Sequence[Check]],
+    skip_unreadable: bool = False,
+) -> DataFrame:
+    """Run a suite's checks. Those of a table that is absent or unreadable fail, unless it is to be skipped.
 
-    Each table is checked by itself, so a corrupt file costs only that table's results.
+    Each table is checked by itself, so a corrupt file touches only that table's results. With nothing
+    to report, the result is one warning.
     """
 
     def check(name: str) -> DataFrame | None:
-        return unless_unreadable(name, lambda: materialize(checks.run_checks(name, tables[name], suite[name])))
-
-    outcomes = run_for_each(spark, check, [name for name in suite if name in tables])
-    results = [outcome for outcome in outcomes if outcome is not None]
+        if name in tables:
+            results = unless_unreadable(name, lambda: materialize(checks.run_checks(name, tables[name], suite[name])))
+            if results is not None:
+                return results
+        failure = {"status": F.lit(FAIL), "message": F.lit("The table is missing or unreadable")}
+        return None if skip_unreadable else checks.run_checks(name, spark.range(0), suite[name]).withColumns(failure)
+
+    results = [outcome for outcome in run_for_each(spark, check, suite) if outcome is not None]
     return union_all(results or [checks.run_checks("none", spark.range(0), [checks.no_data()])])
 
 
 def standard_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standard checks on a data folder's sales, inventory and customers."""
-    return run_suite(spark, readable_tables(spark, data_dir, list(STANDARD_CHECKS)), STANDARD_CHECKS)
+    """Run all the standard checks on a data folder's sales, inventory and customers."""
+    return standard_checks(spark, readable_tables(spark, data_dir, list(STANDARD_CHECKS)), STANDARD_CHECKS)
+
+
+def standard_checks(spark: SparkSession, tables: Mapping[str, DataFrame], names: Collection[str]) -> DataFrame:
+    """Run the standard checks of the named tables, whose columns may have source or standard names."""
+    suite = {name: own for name, own in STANDARD_CHECKS.items() if name in names}
+    return run_suite(spark, {name: _as_checked(name, tables[name]) for name in suite if name in tables}, suite)
 
 
 def checks_for(
@@ -121,3 +141,12 @@ def scorecard(results: DataFrame) -> DataFrame:
         .withColumn("overall_pass_rate_pct", 100 * F.sum("passed").over(all_tables) / F.sum("checks").over(all_tables))
         .drop("checks")
     )
+
+
+def _as_checked(name: str, table: DataFrame) -> DataFrame:
+    """Give a table the source names that the checks use, and a CRM export its loyalty tiers."""
+    own_names = set(StructType.fromDDL(SCHEMAS[name]).names) - set(table.columns)
+    table = table.withColumnsRenamed({standard: own for own, standard in STANDARD_NAMES.items() if own in own_names})
+    if "customer_lifetime_value_gbp" in table.columns and "loyalty_tier" not in table.columns:
+        return table.withColumn("loyalty_tier", loyalty_tier(F.col("customer_lifetime_value_gbp").try_cast("double")))
+    return table

@@ -6,14 +6,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.columns import quoted
 from shelfmark.functions.dates import time_literal
-from shelfmark.sources.tables import read_table
+from shelfmark.sources import files
+from shelfmark.sources.schemas import SCHEMAS
+from shelfmark.sources.tables import table_path
 
 # Source column names and the standard names that the features and models use.
 STANDARD_NAMES = {"sku_id": "stock_code", "category": "category_l1", "invoice_no": "invoice_id"}
 
+# The inputs, and the columns that each must have under its source or its standard name.
+REQUIRED_COLUMNS = {
+    "invoice_lines": ("stock_code", "invoice_date", "quantity"),
+    "sku_inventory": ("stock_code", "stock_on_hand", "lead_time_days"),
+    "sku_costs": ("stock_code", "unit_cost_gbp"),
+    "crm_customers": ("customer_id",),
+    "campaign_contacts": ("customer_id",),
+}
+REQUIRED_INPUTS = ("invoice_lines", "sku_inventory")
+
 _TIME_COLUMNS = ("invoice_date", "first_purchase_date", "last_purchase_date")
 
 # What stands in for a column that a sales table lacks. Later entries may use earlier ones.
@@ -26,7 +39,7 @@ _SALES_DEFAULTS = {
     "channel": "CAST(NULL AS string)",
     "is_return": "false",
     "unit_price_gbp": "CAST(NULL AS decimal(10,2))",
-    "discount_pct": "CAST(NULL AS decimal(5,4))",
+    "country": "CAST(NULL AS string)",
     "net_revenue_gbp": "CAST(quantity * unit_price_gbp AS decimal(18,2))",
     "gross_margin_gbp": "CAST(NULL AS decimal(12,2))",
 }
@@ -50,9 +63,34 @@ class Inputs:
 
     sales: DataFrame
     inventory: DataFrame
-    costs: DataFrame
-    crm: DataFrame
-    contacts: DataFrame
+    costs: DataFrame | None
+    crm: DataFrame | None
+    contacts: DataFrame | None
+
+    @classmethod
+    def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Inputs":
+        """Conform tables named as in ``REQUIRED_COLUMNS``. Costs, CRM and campaigns may each be absent."""
+        if not set(REQUIRED_INPUTS) <= tables.keys() <= REQUIRED_COLUMNS.keys():
+            raise ValueError(f"Expected {REQUIRED_INPUTS}, and at most {tuple(REQUIRED_COLUMNS)}; got {tuple(tables)}")
+        return cls(*[conform(tables[name], name) if name in tables else None for name in REQUIRED_COLUMNS])
+
+
+def conform(table: DataFrame, name: str) -> DataFrame:
+    """Give an input its standard names and declared types, and stand-ins for the columns that it lacks.
+
+    Raises ``ValueError`` if a required column is absent. A value that does not fit its type becomes null.
+    """
+    table = standardize(table)
+    if absent := [column for column in REQUIRED_COLUMNS.get(name, ()) if column not in table.columns]:
+        raise ValueError(f"Table {name} lacks the required columns {absent}")
+    stored = {field.name: field.dataType for field in table.schema}
+    declared = {STANDARD_NAMES.get(field.name, field.name): field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    differing = [column for column, data_type in declared.items() if stored.get(column, data_type) != data_type]
+    typed = table.withColumns({column: F.col(column).try_cast(declared[column]) for column in differing})
+    if name == "invoice_lines":
+        return standardize_sales(typed)
+    whole = typed.withColumns({column: F.lit(None).cast(declared[column]) for column in declared if column not in stored})
+    return standardize_inventory(whole) if name == "sku_inventory" else whole
 
 
 def standardize(table: DataFrame) -> DataFrame:
@@ -86,28 +124,24 @@ def standardize_inventory(inventory: DataFrame) -> DataFrame:
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the invoice lines under their standard names."""
-    return standardize_sales(read_table(spark, data_dir, "invoice_lines"))
+    return read_standard(spark, data_dir, "invoice_lines")
 
 
 def read_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stock master under its standard names."""
-    return standardize_inventory(read_table(spark, data_dir, "sku_inventory"))
+    return read_standard(spark, data_dir, "sku_inventory")
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Read all five inputs with their declared schemas and standard names."""
-    return Inputs(
-        sales=read_sales(spark, data_dir),
-        inventory=read_inventory(spark, data_dir),
-        costs=read_standard(spark, data_dir, "sku_costs"),
-        crm=read_standard(spark, data_dir, "crm_customers"),
-        contacts=read_standard(spark, data_dir, "campaign_contacts"),
-    )
+def read_standard(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table, stored under its source or its standard names, and conform it."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
-def read_standard(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table under its standard names."""
-    return standardize(read_table(spark, data_dir, name))
+def stored_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Open a folder's sales and stock master, and those of the other three inputs that it has, as stored."""
+    paths = {name: table_path(data_dir, name) for name in REQUIRED_COLUMNS}
+    present = [name for name, path in paths.items() if name in REQUIRED_INPUTS or files.exists(spark, path)]
+    return {name: spark.read.parquet(paths[name]) for name in present}
 
 
 def sales_before(sales: DataFrame, day: date) -> DataFrame:

@@ -19,6 +19,11 @@ SCHEMAS = {
         lead_time_days bigint, demand_std decimal(12,4), safety_stock bigint, reorder_point bigint,
         stock_on_hand bigint, supplier_id string, supplier_name string
     """,
+    "sku_inventory_history": """
+        history_id bigint, sku_id string, snapshot_date date, abc_class string, avg_daily_demand decimal(10,2),
+        lead_time_days bigint, demand_std decimal(12,4), safety_stock bigint, reorder_point bigint,
+        stock_on_hand bigint, ingested_at timestamp_ntz
+    """,
     "sku_costs": """
         sku_id string, category string, unit_cost_gbp decimal(10,2), unit_price_gbp decimal(10,2),
         weight_grams bigint, fulfilment_cost_gbp decimal(10,4), packaging_cost_gbp decimal(10,4),
