@@ -17,9 +17,9 @@ def sku_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_table(spark: SparkSession, data_dir: str, weeks: DataFrame | None = None) -> DataFrame:
-    """Return the stock features, from ``weeks`` if the caller has those already."""
-    classes = inventory.abc_xyz(sku_weeks(spark, data_dir) if weeks is None else weeks)
-    return inventory.stock_features(read_inventory(spark, data_dir), read_sales(spark, data_dir), classes)
+    """Return the stock features, from materialized ``weeks`` if the caller has those already."""
+    weeks = materialize(sku_weeks(spark, data_dir)) if weeks is None else weeks
+    return inventory.stock_features(read_inventory(spark, data_dir), weeks)
 
 
 def product_table(spark: SparkSession, data_dir: str) -> DataFrame:

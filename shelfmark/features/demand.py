@@ -1,18 +1,21 @@
-"""Demand over time, per SKU.
+"""Demand over time, per SKU or for any other group and measure.
 
-Lines are first reduced to SKU weeks or months. Every window below therefore holds at most one
+Lines are first reduced to weeks or months. Every window below therefore holds at most one
 row per calendar week, even for a SKU that has a third of all lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.features.calendar import cyclic
-from shelfmark.functions.dates import week_start
-from shelfmark.functions.numbers import money, pence, ratio, relative_change, total
-from shelfmark.operators.grouping import most_frequent
+from shelfmark.functions.dates import day_of, week_start
+from shelfmark.functions.numbers import denoise, money, pence, ratio, relative_change, squared, total
+from shelfmark.operators.grouping import most_frequent, union_all
+from shelfmark.sources.workspace import materialize
+
+SKU = ("stock_code",)
 
 MONTH_WEEKS = 4
 QUARTER_WEEKS = 13
@@ -24,26 +27,26 @@ LAGS = (1, 2, 4, 8)
 SHORT_WINDOW = 4
 LONG_WINDOW = 12
 
+_WIDE_AMOUNT = "decimal(24,2)"
+
 
 def weekly_totals(sales: DataFrame) -> DataFrame:
     """Return one row per SKU and week with a line; undated lines form a row with a null week.
 
-    ``quantity`` is net of returns. ``units_sold``, ``sold_gbp`` and ``avg_unit_price`` cover only
-    lines with a positive quantity, and are null without any.
+    ``quantity`` is net of returns. ``units_sold``, ``sold_gbp`` and ``avg_unit_price`` cover only lines
+    with a positive quantity, and are null without any. ``sold_lines`` counts those lines, and
+    ``sold_squares`` sums their squared quantities.
     """
+    return _with_mean_price(_weekly_sums(sales))
 
-    def if_sold(value: Column) -> Column:
-        return F.when(F.col("quantity") > 0, value)
 
-    price = if_sold(F.col("unit_price_gbp"))
-    return (
-        sales.where(F.isnotnull("stock_code"))
-        .groupBy("stock_code", week_start("invoice_date").alias("week_start"))
-        .agg(
-            total("quantity").alias("quantity"),
-            F.sum(if_sold(F.col("quantity"))).alias("units_sold"),
-            money(F.sum(F.col("quantity") * price)).alias("sold_gbp"),
-            ratio(F.sum(pence(price)), 100 * F.count(price)).alias("avg_unit_price"),
+def categorized_weeks(sales: DataFrame) -> DataFrame:
+    """Return ``weekly_totals`` with the ``category_l1`` of most of each week's sales, from the same one scan."""
+    parts = _weekly_sums(sales, "category_l1")
+    vote = "min(struct(-sold_lines, category_l1)) FILTER (WHERE sold_lines > 0 AND category_l1 IS NOT NULL)"
+    return _with_mean_price(
+        parts.groupBy("stock_code", "week_start").agg(
+            *[F.sum(name).alias(name) for name in parts.columns[3:]], F.expr(vote)["category_l1"].alias("category_l1")
         )
     )
 
@@ -58,75 +61,123 @@ def selling_weeks(weeks: DataFrame) -> DataFrame:
     return observed_weeks(weeks).where(F.isnotnull("units_sold"))
 
 
-def with_rolling_demand(observed: DataFrame) -> DataFrame:
+def with_rolling_demand(observed: DataFrame, group: Sequence[str] = SKU, measure: str = "quantity") -> DataFrame:
     """Add trailing sums and variability. Windows count observed weeks and skip empty ones."""
-    month, quarter = _last_weeks(MONTH_WEEKS), _last_weeks(QUARTER_WEEKS)
+    month, quarter = _last_weeks(MONTH_WEEKS, group), _last_weeks(QUARTER_WEEKS, group)
     return observed.withColumns(
         {
-            "rolling_7d_units": F.col("quantity"),
-            "rolling_28d_units": F.sum("quantity").over(month),
-            "rolling_90d_units": F.sum("quantity").over(quarter),
-            "rolling_28d_mean": F.avg("quantity").over(month),
-            "rolling_28d_std": F.coalesce(F.stddev_samp("quantity").over(month), F.lit(0.0)),
+            "rolling_7d_units": F.col(measure),
+            "rolling_28d_units": F.sum(measure).over(month),
+            "rolling_90d_units": F.sum(measure).over(quarter),
+            "rolling_28d_mean": ratio(F.sum(measure).over(month), F.count(measure).over(month)),
+            "rolling_28d_std": F.coalesce(F.stddev_samp(measure).over(month), F.lit(0.0)),
         }
     ).withColumn("rolling_28d_cv", ratio("rolling_28d_std", "rolling_28d_mean"))
 
 
-def with_trend_slope(observed: DataFrame, window_weeks: int = QUARTER_WEEKS) -> DataFrame:
-    """Add the least-squares slope of net units over the trailing observed weeks.
+def with_trend_slope(
+    observed: DataFrame, window_weeks: int = QUARTER_WEEKS, group: Sequence[str] = SKU, measure: str = "quantity"
+) -> DataFrame:
+    """Add the least-squares slope of the measure over the trailing observed weeks.
 
     For positions 0 to n-1 the slope is 6 * (2 * sum(i * y) - (n - 1) * sum(y)) / (n * (n^2 - 1)).
-    That is one division of whole numbers, so a slope that is exactly on a threshold stays on it.
+    That is one division of exact numbers, so a slope that is exactly on a threshold stays on it.
     """
-    window = _last_weeks(window_weeks)
-    count, units = F.count("*").over(window), F.sum("quantity").over(window)
-    weighted = F.sum(F.col("position") * F.col("quantity")).over(window) - (F.col("position") - count + 1) * units
+    window = _last_weeks(window_weeks, group)
+    count, units = F.count("*").over(window), F.sum(measure).over(window)
+    weighted = F.sum(F.col("position") * F.col(measure)).over(window) - (F.col("position") - count + 1) * units
     tilt = F.when(count >= MIN_TREND_WEEKS, 6 * (2 * weighted - (count - 1) * units))
     return (
-        observed.withColumn("position", F.row_number().over(_by_week()))
-        .withColumns({"tilt": tilt, "count": count, "units": units})
+        observed.withColumn("position", F.row_number().over(_by_week(group)))
+        .withColumns({"tilt": tilt.cast("double"), "count": count, "units": units})
         .withColumns(
             {
                 "trend_slope": F.expr("try_divide(tilt, count * (count * count - 1))"),
-                "relative_trend_slope": F.expr("coalesce(try_divide(tilt, units * (count * count - 1)), tilt * 0)"),
+                "relative_trend_slope": F.expr("coalesce(try_divide(tilt, units * (count * count - 1)), abs(tilt) * 0)"),
             }
         )
         .drop("position", "tilt", "count", "units")
     )
 
 
-def monthly_changes(sales: DataFrame) -> DataFrame:
-    """Return monthly net units with the change on the last observed month and on a year before."""
-    by_month = Window.partitionBy("stock_code").orderBy("month_no")
-    year_before = F.max("quantity").over(by_month.rangeBetween(-12, -12))
+def monthly_changes(
+    sales: DataFrame, group: Sequence[str] = SKU, measure: str = "quantity", time: str = "invoice_date"
+) -> DataFrame:
+    """Return monthly totals with the change on the last observed month and on a year before."""
+    by_month = Window.partitionBy(*group).orderBy("month_no")
+    year_before = F.max(measure).over(by_month.rangeBetween(-12, -12))
     return (
-        sales.where(F.isnotnull("stock_code") & F.isnotnull("invoice_date"))
-        .groupBy("stock_code", F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"))
-        .agg(total("quantity").alias("quantity"))
+        sales.dropna(subset=[*group, time])
+        .groupBy(*group, F.year(time).alias("year"), F.month(time).alias("month"))
+        .agg(total(measure).alias(measure))
         .withColumn("month_no", F.expr("12 * year + month"))
         .withColumns(
             {
-                "mom_change": relative_change("quantity", F.lag("quantity").over(by_month)),
-                "yoy_change": relative_change("quantity", year_before),
+                "mom_change": relative_change(measure, F.lag(measure).over(by_month)),
+                "yoy_change": relative_change(measure, year_before),
             }
         )
         .drop("month_no")
     )
 
 
-def sparsity(weeks: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
-    """Count each SKU's weeks without net sales among all weeks in which anything traded."""
+def sparsity(
+    weeks: DataFrame, threshold: float = SPARSE_SHARE, group: Sequence[str] = SKU, measure: str = "quantity"
+) -> DataFrame:
+    """Count each group's weeks without net sales among all weeks in which anything traded."""
     observed = observed_weeks(weeks)
     return (
-        observed.groupBy("stock_code")
-        .agg(F.count_if(F.col("quantity") != 0).alias("active_weeks"))
+        observed.groupBy(*group)
+        .agg(F.count_if(F.col(measure) != 0).alias("active_weeks"))
         .withColumn("total_weeks", observed.agg(F.count_distinct("week_start")).scalar())
-        .selectExpr("stock_code", "total_weeks", "total_weeks - active_weeks AS zero_weeks")
+        .select(*group, "total_weeks", F.expr("total_weeks - active_weeks AS zero_weeks"))
         .withColumn("zero_share", ratio("zero_weeks", "total_weeks"))
         .withColumn("is_sparse", F.col("zero_share") >= threshold)
     )
 
 
+def group_trends(lines: DataFrame, group: Sequence[str], measure: str, time: str = "invoice_date") -> DataFrame:
+    """Return each group's weekly totals of any measure, with all the demand features.
+
+    The monthly changes are those of the whole month in which a week starts. Null amounts count 0.
+    """
+    weeks = (
+        lines.dropna(subset=[*group, time])
+        .groupBy(*group, week_start(time).alias("week_start"))
+        .agg(total(measure).alias("week_total"))
+    )
+    rates = ("rolling_28d_cv", "trend_slope", "relative_trend_slope", "mom_change", "yoy_change")
+    return (
+        with_trend_slope(with_rolling_demand(weeks, group, "week_total"), group=group, measure="week_total")
+        .withColumns({"year": F.year("week_start"), "month": F.month("week_start")})
+        .join(monthly_changes(lines, group, measure, time).drop(measure), [*group, "year", "month"], "left")
+        .join(sparsity(weeks, group=group, measure="week_total"), list(group))
+        .select(
+            *group,
+            "week_start",
+            "week_total",
+            *[F.col(f"rolling_{days}d_units").alias(f"rolling_{days}d_total") for days in (28, 90)],
+            *[denoise(name).alias(name) for name in rates],
+            "is_sparse",
+        )
+    )
+
+
+def dimension_trends(sales: DataFrame, dimensions: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
+    """Stack the ``group_trends`` of several measures by several named columns, from one scan of the lines."""
+    members = [F.struct(F.lit(name).alias("dimension"), F.col(by).alias("member")) for name, by in dimensions.items()]
+    daily = materialize(
+        sales.select(F.inline(F.array(*members)), day_of("invoice_date").alias("day"), *measures)
+        .groupBy("dimension", "member", "day")
+        .agg(*[total(name).cast(_WIDE_AMOUNT).alias(name) for name in measures])
+    ).unpivot(["dimension", "member", "day"], list(measures), "measure", "amount")
+    stacked = union_all(
+        group_trends(daily.where(F.col("dimension") == name), ["dimension", "member", "measure"], "amount", "day")
+        for name in dimensions
+    )
+    return stacked.withColumns({name: F.col(name).cast(_WIDE_AMOUNT) for name in stacked.columns if "_total" in name})
+
+
 def usual_labels(sales: DataFrame, labels: Sequence[str] = ("category_l1", "brand")) -> DataFrame:
     """Return the category and brand that each SKU sold under in most of its selling weeks.
 
@@ -181,9 +232,32 @@ def lagged_features(history: DataFrame) -> DataFrame:
     )
 
 
-def _by_week() -> WindowSpec:
-    return Window.partitionBy("stock_code").orderBy("week_start")
+def _weekly_sums(sales: DataFrame, *further_keys: str) -> DataFrame:
+    sold = F.when(F.col("quantity") > 0, F.col("quantity"))
+    price = F.when(F.col("quantity") > 0, F.col("unit_price_gbp"))
+    return (
+        sales.where(F.isnotnull("stock_code"))
+        .groupBy("stock_code", week_start("invoice_date").alias("week_start"), *further_keys)
+        .agg(
+            total("quantity").alias("quantity"),
+            F.sum(sold).alias("units_sold"),
+            F.count(sold).alias("sold_lines"),
+            F.sum(squared(sold)).alias("sold_squares"),
+            F.sum(sold * price).alias("sold_gbp"),
+            F.sum(pence(price)).alias("price_pence"),
+            F.count(price).alias("priced_lines"),
+        )
+    )
+
+
+def _with_mean_price(sums: DataFrame) -> DataFrame:
+    figures = {"sold_gbp": money("sold_gbp"), "avg_unit_price": ratio("price_pence", 100 * F.col("priced_lines"))}
+    return sums.withColumns(figures).drop("price_pence", "priced_lines")
+
+
+def _by_week(group: Sequence[str] = SKU) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("week_start")
 
 
-def _last_weeks(count: int) -> WindowSpec:
-    return _by_week().rowsBetween(1 - count, 0)
+def _last_weeks(count: int, group: Sequence[str]) -> WindowSpec:
+    return _by_week(group).rowsBetween(1 - count, 0)

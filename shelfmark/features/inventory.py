@@ -59,35 +59,38 @@ def stockout_probability(stock: Column, mean: Column, deviation: Column) -> Colu
     return F.when(deviation > 0, uncertain).otherwise(is_true(stock < mean).cast("double"))
 
 
-def stock_features(inventory: DataFrame, sales: DataFrame, classes: DataFrame) -> DataFrame:
-    """Describe every stocked SKU, falling back on the planners' figures where it has no sales.
+def with_stockout_probability(stocked: DataFrame) -> DataFrame:
+    """Add ``stockout_probability`` to stock rows that have ``units_sold``, ``sold_lines`` and ``sold_squares``.
 
-    ``avg_daily_demand`` is the mean quantity of a sales line: each line counts as a day's demand.
-    It is carried as a ratio of whole numbers, so cover and ``weekly_demand`` are rounded only once.
+    Each sales line counts as a day's demand, and the planners' figures stand in where those sums are null.
+    The demand used is left as ``demand_std`` and as ``units`` per ``days``, a ratio of whole numbers.
     """
-    demand = (
-        sales.where(F.col("quantity") > 0)
-        .groupBy("stock_code")
-        .agg(F.sum("quantity").alias("sold"), F.count("*").alias("lines"), F.stddev_samp("quantity").alias("spread"))
-    )
-    computed = classes.selectExpr("stock_code", "abc_class AS revenue_class", "xyz_class AS steadiness_class")
+    spread = Moments(F.col("sold_lines"), F.col("units_sold"), F.col("sold_squares")).std()
+    deviation = F.when(F.isnull("units_sold"), F.col("demand_std").cast("double")).otherwise(spread)
+    demand = {
+        "units": F.expr("double(coalesce(units_sold, 100 * avg_daily_demand, 0))"),
+        "days": F.expr("if(units_sold IS NULL, 100, sold_lines)"),
+        "demand_std": F.coalesce(deviation, F.lit(0.0)),
+    }
+    lead_mean = F.expr("units * lead_time_days / days")
+    lead_std = F.expr("if(lead_time_days > 0, demand_std * sqrt(lead_time_days), 0)")
+    chance = stockout_probability(F.col("stock_on_hand"), F.col("lead_mean"), F.col("lead_std"))
+    over_lead_time = stocked.withColumns(demand).withColumns({"lead_mean": lead_mean, "lead_std": lead_std})
+    return over_lead_time.withColumn("stockout_probability", chance)
+
+
+def stock_features(inventory: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Describe every stocked SKU from stored or materialized ``demand.weekly_totals``.
+
+    ``avg_daily_demand`` is the mean quantity of a sales line. Cover and ``weekly_demand`` are rounded only once.
+    """
+    sums = [F.sum(name).alias(name) for name in ("units_sold", "sold_lines", "sold_squares")]
+    computed = abc_xyz(weeks).selectExpr("stock_code", "abc_class AS revenue_class", "xyz_class AS steadiness_class")
     stock = F.col("stock_on_hand")
     return (
-        inventory.join(demand, "stock_code", "left")
+        inventory.join(weeks.groupBy("stock_code").agg(*sums), "stock_code", "left")
         .join(computed, "stock_code", "left")
-        .withColumns(
-            {
-                "units": F.expr("double(coalesce(sold, 100 * avg_daily_demand, 0))"),
-                "days": F.expr("coalesce(lines, 100)"),
-                "demand_std": F.expr("coalesce(if(lines IS NULL, double(demand_std), spread), 0)"),
-            }
-        )
-        .withColumns(
-            {
-                "lead_mean": F.expr("units * lead_time_days / days"),
-                "lead_std": F.expr("if(lead_time_days > 0, demand_std * sqrt(lead_time_days), 0)"),
-            }
-        )
+        .transform(with_stockout_probability)
         .select(
             "stock_code",
             "stock_on_hand",
@@ -97,7 +100,7 @@ def stock_features(inventory: DataFrame, sales: DataFrame, classes: DataFrame) -
             F.expr("units / days AS avg_daily_demand"),
             "demand_std",
             days_cover(stock, F.col("units"), F.col("days")).alias("days_cover"),
-            stockout_probability(stock, F.col("lead_mean"), F.col("lead_std")).alias("stockout_probability"),
+            "stockout_probability",
             F.expr("coalesce(revenue_class, abc_class, 'C') AS abc_class"),
             F.expr("coalesce(steadiness_class, xyz_class, 'Z') AS xyz_class"),
             F.expr("7 * units / days AS weekly_demand"),

@@ -20,14 +20,16 @@ MIN_ELASTICITY_LINES = 4
 _TERMS = {"n": "int(x IS NOT NULL)", "sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y"}
 
 
-def price_profile(sales: DataFrame) -> DataFrame:
-    """Return each SKU's mean price and band, its elasticity, and its use of promotions."""
-    lines = sales.where(
-        "stock_code IS NOT NULL AND invoice_date IS NOT NULL AND quantity IS NOT NULL AND unit_price_gbp IS NOT NULL"
-    ).withColumn("price", pence("unit_price_gbp"))
+def price_profile(sales: DataFrame, line_count: int | None = None) -> DataFrame:
+    """Return each SKU's mean price and band, its elasticity, and its use of promotions.
+
+    Where sales have no ``discount_pct``, a promo line's discount is its percentage (25, not 0.25) below
+    the SKU's median price. ``line_count``, roughly the number of lines, saves a scan to count them.
+    """
+    lines = _priced_lines(sales)
     return (
-        _promotions(lines)
-        .join(_elasticity(lines), "stock_code")
+        _promotions(_price_points(lines))
+        .join(_elasticity(lines, line_count), "stock_code")
         .select(
             "stock_code",
             "avg_unit_price",
@@ -39,34 +41,49 @@ def price_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def _promotions(lines: DataFrame) -> DataFrame:
-    """Find promotions from a count of lines per price point, which also gives the exact median."""
-    points = lines.groupBy("stock_code", "price").agg(
-        F.count("*").alias("lines"),
-        F.sum("discount_pct").alias("discount"),
-        F.count("discount_pct").alias("discounts"),
-    )
+def regular_prices(sales: DataFrame) -> DataFrame:
+    """Return each SKU's median price as ``regular_price``, and the ``promo_limit`` under which it is on promotion."""
+    twice_median = F.max("twice_median")
+    limits = (twice_median / 200).alias("regular_price"), (PROMO_PERCENT * twice_median / 20_000).alias("promo_limit")
+    return _price_points(_priced_lines(sales)).groupBy("stock_code").agg(*limits)
+
+
+def _priced_lines(sales: DataFrame) -> DataFrame:
+    return sales.where(
+        "stock_code IS NOT NULL AND invoice_date IS NOT NULL AND quantity IS NOT NULL AND unit_price_gbp IS NOT NULL"
+    ).withColumn("price", pence("unit_price_gbp"))
+
+
+def _price_points(lines: DataFrame) -> DataFrame:
+    """Count lines and discounts per SKU and price, which also gives twice the exact median, in pence."""
+    has_discounts = "discount_pct" in lines.columns
+    booked = [F.sum("discount_pct").alias("discount"), F.count("discount_pct").alias("discounts")]
     ascending = Window.partitionBy("stock_code").orderBy("price")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower_middle = F.min(F.expr("if(2 * reached >= all_lines, price, NULL)")).over(whole)
     upper_middle = F.min(F.expr("if(2 * reached > all_lines, price, NULL)")).over(whole)
+    points = (
+        lines.groupBy("stock_code", "price")
+        .agg(F.count("*").alias("lines"), *(booked if has_discounts else []))
+        .withColumns({"reached": F.sum("lines").over(ascending), "all_lines": F.sum("lines").over(whole)})
+        .withColumn("twice_median", lower_middle + upper_middle)
+    )
+    depth = ratio(F.expr("100 * lines * (twice_median - 2 * price)"), "twice_median")
+    return points if has_discounts else points.withColumns({"discount": depth, "discounts": F.col("lines")})
+
 
+def _promotions(points: DataFrame) -> DataFrame:
     def promo_sum(name: str) -> Column:
-        return F.expr(f"sum(if(is_promo, {name}, 0))")
+        return F.expr(f"sum(if(200 * price < {PROMO_PERCENT} * twice_median, {name}, 0))")
 
-    return (
-        points.withColumns({"reached": F.sum("lines").over(ascending), "all_lines": F.sum("lines").over(whole)})
-        .withColumn("is_promo", 200 * F.col("price") < PROMO_PERCENT * (lower_middle + upper_middle))
-        .groupBy("stock_code")
-        .agg(
-            F.expr("sum(price * lines) / (100 * sum(lines)) AS avg_unit_price"),
-            F.coalesce(ratio(promo_sum("discount"), promo_sum("discounts")), F.lit(0.0)).alias("avg_discount_pct"),
-            (promo_sum("lines") / F.sum("lines")).alias("promo_frequency"),
-        )
+    return points.groupBy("stock_code").agg(
+        F.expr("sum(price * lines) / (100 * sum(lines)) AS avg_unit_price"),
+        F.coalesce(ratio(promo_sum("discount"), promo_sum("discounts")), F.lit(0.0)).alias("avg_discount_pct"),
+        (promo_sum("lines") / F.sum("lines")).alias("promo_frequency"),
     )
 
 
-def _elasticity(lines: DataFrame) -> DataFrame:
+def _elasticity(lines: DataFrame, line_count: int | None) -> DataFrame:
     """Regress the change in quantity from one line to the next on the change in price.
 
     This needs each SKU's lines in order, and a best seller has too many for one task. So the order
@@ -76,7 +93,7 @@ def _elasticity(lines: DataFrame) -> DataFrame:
     """
     order = ["invoice_date", "invoice_id", "line_no"]
     narrow = lines.select("stock_code", *order, "price", "quantity", F.spark_partition_id().alias("origin"))
-    sliced = with_slice(narrow, ["stock_code", *order, "origin"])
+    sliced = with_slice(narrow, ["stock_code", *order, "origin"], line_count)
     in_slice = Window.partitionBy(SLICE, "stock_code").orderBy(*order)
     slices = (
         sliced.withColumns(

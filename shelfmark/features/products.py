@@ -1,10 +1,14 @@
 """Each SKU's trading over the last twelve months."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.numbers import Moments, money, pence, ratio, squared, total
+from shelfmark.functions.dates import time_literal
+from shelfmark.functions.numbers import Moments, money, pence, ratio, squared
 from shelfmark.operators.grouping import most_frequent
+from shelfmark.sources.workspace import materialize
 
 LOOKBACK_MONTHS = 12
 
@@ -12,20 +16,25 @@ LOOKBACK_MONTHS = 12
 SEASONAL_CV = 0.3
 
 
-def recent_trading(sales: DataFrame, costs: DataFrame | None = None) -> DataFrame:
-    """Summarize volume, price, reach, returns, seasonality and margin of each recently traded SKU."""
-    start = sales.agg(F.expr(f"string(max(invoice_date) - INTERVAL {LOOKBACK_MONTHS} MONTHS)")).first()[0]
-    lines = sales.where(F.isnotnull("stock_code") & (F.col("invoice_date") >= F.lit(start).cast("timestamp_ntz")))
+def recent_trading(sales: DataFrame, costs: DataFrame | None = None, latest: datetime | None = None) -> DataFrame:
+    """Summarize volume, price, reach, returns, seasonality and margin of each recently traded SKU.
+
+    The lines are read twice, and once more for the time of the ``latest`` line unless that is given.
+    """
+    latest = latest or sales.agg(F.max("invoice_date")).first()[0] or datetime.max
+    start = time_literal(latest) - F.expr(f"INTERVAL {LOOKBACK_MONTHS} MONTHS")
+    lines = sales.where(F.isnotnull("stock_code") & (F.col("invoice_date") >= start))
     # Kept apart from the other figures, whose buffers would ride along with every distinct value.
     reach = lines.groupBy("stock_code").agg(
         F.count_distinct("invoice_date").alias("n_orders_12m"),
         F.count_distinct("customer_id").alias("n_distinct_customers_12m"),
     )
+    months = materialize(_labelled_months(lines))
     summary = (
-        _volume_and_price(lines)
+        _volume_and_price(months)
         .join(reach, "stock_code", "left")
-        .join(_seasonality(lines), "stock_code", "left")
-        .join(most_frequent(lines, ["stock_code"], ["category_l1", "brand"]), "stock_code", "left")
+        .join(_seasonality(months), "stock_code", "left")
+        .join(most_frequent(months, ["stock_code"], ["category_l1", "brand"], weight="lines"), "stock_code", "left")
     )
     if costs is None:
         summary = summary.withColumn("unit_cost_gbp", F.lit(None).cast("double"))
@@ -50,23 +59,40 @@ def recent_trading(sales: DataFrame, costs: DataFrame | None = None) -> DataFram
     )
 
 
-def _volume_and_price(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("stock_code").agg(
-        total(F.expr("greatest(quantity, 0)")).alias("total_units_sold_12m"),
-        money(total(F.expr("greatest(net_revenue_gbp, 0)"))).alias("total_revenue_12m"),
-        ratio(F.sum(pence("unit_price_gbp")), 100 * F.count("unit_price_gbp")).alias("avg_unit_price"),
-        F.stddev_samp("unit_price_gbp").alias("price_std"),
-        F.expr("avg(int(is_return)) AS return_rate"),
-        F.avg("line_no").alias("avg_basket_position"),
+def _labelled_months(lines: DataFrame) -> DataFrame:
+    """Return the sums, per SKU, month of the year and label, from which all figures but reach follow."""
+    price = pence("unit_price_gbp").cast("bigint")
+    return lines.groupBy("stock_code", F.month("invoice_date").alias("month"), "category_l1", "brand").agg(
+        F.count("*").alias("lines"),
+        F.expr("sum(greatest(quantity, 0)) AS units"),
+        F.expr("sum(greatest(net_revenue_gbp, 0)) AS revenue"),
+        F.count(price).alias("priced"),
+        F.sum(price).alias("pence"),
+        F.sum(squared(price)).alias("squares"),
+        F.count("is_return").alias("flagged"),
+        F.count_if("is_return").alias("returns"),
+        F.count("line_no").alias("placed"),
+        F.sum("line_no").alias("positions"),
+    )
+
+
+def _volume_and_price(months: DataFrame) -> DataFrame:
+    return months.groupBy("stock_code").agg(
+        F.sum("units").alias("total_units_sold_12m"),
+        money(F.sum("revenue")).alias("total_revenue_12m"),
+        ratio(F.sum("pence"), 100 * F.sum("priced")).alias("avg_unit_price"),
+        (Moments(F.sum("priced"), F.sum("pence"), F.sum("squares")).std() / 100).alias("price_std"),
+        ratio(F.sum("returns"), F.sum("flagged")).alias("return_rate"),
+        ratio(F.sum("positions"), F.sum("placed")).alias("avg_basket_position"),
     )
 
 
-def _seasonality(lines: DataFrame) -> DataFrame:
+def _seasonality(labelled: DataFrame) -> DataFrame:
     months = Moments(F.count("*"), F.sum("units"), F.sum(squared("units")))
     return (
-        lines.where(F.col("quantity") > 0)
-        .groupBy("stock_code", F.month("invoice_date").alias("month"))
-        .agg(F.sum("quantity").alias("units"))
+        labelled.where(F.col("units") > 0)
+        .groupBy("stock_code", "month")
+        .agg(F.sum("units").alias("units"))
         .groupBy("stock_code")
         .agg(
             (months.cv_excess(SEASONAL_CV) > 0).alias("is_seasonal"),

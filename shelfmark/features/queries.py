@@ -67,6 +67,12 @@ def sparse_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.sparsity(sku_weeks(spark, data_dir))
 
 
+def group_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the units and revenue of every category, channel and brand from week to week."""
+    dimensions = {"category": "category_l1", "channel": "channel", "brand": "brand"}
+    return demand.dimension_trends(read_sales(spark, data_dir), dimensions, ["quantity", "net_revenue_gbp"])
+
+
 def weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each SKU an unbroken weekly series of units and price, with its category and brand."""
     sales = read_sales(spark, data_dir)

@@ -22,6 +22,11 @@ class Feature(NamedTuple):
     consumers: list[str]
     source: str
 
+    def entry(self) -> dict[str, Any]:
+        """Return these facts with the feature's description and formula."""
+        description, formula = DEFINITIONS[self.name]
+        return {**self._asdict(), "description": description, "formula": formula}
+
 
 # The registered features: type, risk of leaking the target, refresh cadence, consuming models, source.
 REGISTRY = (
@@ -50,6 +55,33 @@ REGISTRY = (
     Feature("month_cos", "numeric", "none", "daily", [FORECAST], "calendar"),
 )
 
+# What each registered feature means, and how it is worked out.
+DEFINITIONS = {
+    "total_units_sold_12m": ("Units sold in the last twelve months", "sum(max(quantity, 0))"),
+    "total_revenue_12m": ("Revenue before returns in the last twelve months", "sum(max(net_revenue_gbp, 0))"),
+    "avg_unit_price": ("Mean price of a line in the last twelve months", "avg(unit_price_gbp)"),
+    "price_cv": ("How much the price varies, relative to its level", "stddev(unit_price_gbp) / avg_unit_price"),
+    "return_rate": ("Share of lines that are returns", "count_if(is_return) / count(is_return)"),
+    "is_seasonal": ("Whether sales differ much between months", "stddev(monthly units) / avg(monthly units) > 0.3"),
+    "rolling_28d_units": ("Net units of the last four trading weeks", "sum(weekly quantity) over 4 weeks"),
+    "rolling_28d_cv": ("How uneven those four weeks were", "stddev(weekly quantity) / avg(weekly quantity)"),
+    "abc_class": ("Rank of a SKU by revenue", "running revenue share: A up to 0.2, B up to 0.5, else C"),
+    "xyz_class": ("Rank of a SKU by steadiness", "variation of weekly units: X under 0.5, Y under 1, else Z"),
+    "days_cover": ("Days that the stock will last", "max(stock_on_hand / avg_daily_demand, 0)"),
+    "stockout_probability": ("Chance of running out before a delivery", "P(normal lead-time demand > stock_on_hand)"),
+    "recency_days": ("Whole days since the last purchase", "last trading day - max(invoice_date)"),
+    "frequency": ("Purchases in the last 365 days", "count(distinct invoice_date)"),
+    "monetary_value": ("Spend in the last 365 days", "sum(net_revenue_gbp)"),
+    "r_score": ("Recency from 1 to 5, the latest buyers highest", "6 - quintile of recency_days"),
+    "f_score": ("Frequency from 1 to 5", "quintile of frequency"),
+    "m_score": ("Spend from 1 to 5", "quintile of monetary_value"),
+    "days_between_orders": ("A customer's usual wait between orders", "avg(whole days from one order to the next)"),
+    "category_breadth": ("Number of categories ever bought", "count(distinct category_l1)"),
+    "price_band": ("Price level of a SKU", "mean price: Budget under 5, Mid under 20, Premium under 50, else Luxury"),
+    "month_sin": ("Month as a point on a circle, first coordinate", "sin(2 * pi * month / 12)"),
+    "month_cos": ("Month as a point on a circle, second coordinate", "cos(2 * pi * month / 12)"),
+}
+
 
 class FeatureStore:
     """Saves and reloads feature tables by name under ``output_dir/features``."""
@@ -70,7 +102,7 @@ class FeatureStore:
             "types": dict(table.dtypes),
             "schema": table.schema.jsonValue(),
             "created_at": datetime.now(UTC).isoformat(),
-            "registry": [feature._asdict() for feature in REGISTRY if feature.name in columns],
+            "registry": [feature.entry() for feature in REGISTRY if feature.name in columns],
         }
         files.write_document(self._spark, self._metadata_path(name), metadata)
         return stored
@@ -91,9 +123,9 @@ class FeatureStore:
         """Return the feature registry as a table."""
         schema = """
             name string, feature_type string, leakage_risk string, refresh_cadence string,
-            consumers array<string>, source string
+            consumers array<string>, source string, description string, formula string
         """
-        return small_table(self._spark, REGISTRY, schema)
+        return small_table(self._spark, [feature.entry().values() for feature in REGISTRY], schema)
 
     def _metadata_path(self, name: str) -> str:
         return f"{self._root}/{name}/_features.json"

@@ -1,7 +1,7 @@
 """The two feature tables: one row per recently traded SKU, and one per recent buyer."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +16,17 @@ _PRICE_COLUMNS = ("price_band", "price_elasticity_estimate", "promo_frequency",
 _STOCK_COLUMNS = ("days_cover", "stockout_probability", "abc_class", "xyz_class")
 
 
-def sales_features(sales: DataFrame, costs: DataFrame | None = None) -> DataFrame:
-    """Compute the product features that need the individual lines: recent trading and prices."""
+def sales_features(
+    sales: DataFrame, costs: DataFrame | None = None, line_count: int | None = None, latest: datetime | None = None
+) -> DataFrame:
+    """Compute the product features that need the individual lines: recent trading and prices.
+
+    A caller that knows the number of lines and the time of the latest saves a scan for each.
+    """
     trading, pricing = run_together(
-        sales.sparkSession, lambda: products.recent_trading(sales, costs), lambda: prices.price_profile(sales)
+        sales.sparkSession,
+        lambda: products.recent_trading(sales, costs, latest),
+        lambda: prices.price_profile(sales, line_count),
     )
     return materialize(trading.join(pricing.select("stock_code", *_PRICE_COLUMNS), "stock_code", "left"))
 

@@ -33,17 +33,19 @@ def is_numeric(table: DataFrame, column: str) -> bool:
 
 
 def feature_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Test each feature that both tables have, by the method that suits its type."""
+    """Test each feature that both tables have, by the method that suits its type.
+
+    Numeric features also show their PSI and each side's mean and deviation, and so which way they moved.
+    """
     shared = _shared(baseline, current, features)
     numbers = [name for name in shared if is_numeric(baseline, name)]
     by_method = {
         "ks_test": numeric_drift(baseline, current, numbers),
         "chi_squared": categorical_drift(baseline, current, [name for name in shared if name not in numbers]),
     }
-    return union_all(
-        result.select("feature_name", F.lit(method).alias("method"), "drift_score", "p_value", "drift_detected")
-        for method, result in by_method.items()
-    )
+    tested = union_all(result.withColumn("method", F.lit(method)) for method, result in by_method.items())
+    sides = [f"{side}_{figure}" for side in ("baseline", "current") for figure in ("count", "mean", "std")]
+    return tested.select("feature_name", "method", "drift_score", "p_value", "drift_detected", "psi", *sides)
 
 
 def numeric_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str], bins: int = PSI_BINS) -> DataFrame:

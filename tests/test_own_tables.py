@@ -30,14 +30,14 @@ def test_product_models(spark, lines):
     stocked = standardize_inventory(frame(spark, "sku_id int, stock_on_hand int, lead_time_days int", master))
     schema = "sku_id int, unit_cost_gbp double, total_cost_gbp double, gross_margin_pct double"
     costs = standardize(frame(spark, schema, [(0, 2.495, 3.0, float("nan"))]))
-    weeks = demand.weekly_totals(lines)
-    stock = inventory_risk.examples(inventory.stock_features(stocked, lines, inventory.abc_xyz(weeks)), costs)
+    weeks = demand.categorized_weeks(lines)
+    stock = inventory_risk.examples(inventory.stock_features(stocked, weeks), costs)
 
     products = keyed(tables.product_table(tables.sales_features(lines, costs), weeks, stock), "stock_code")
     assert (len(products), products[0]["price_band"]) == (SKUS, "Budget")
     assert products[0]["unit_margin_pct"] == pytest.approx(50)
     assert forecast.forecasts(forecast.fit(weeks, horizon=4)).count() == 4 * SKUS
-    assert set(column(trends.by_sku(lines, weeks), "trend_label")) <= set(trends.TREND_LABELS)
+    assert set(column(trends.by_sku(weeks), "trend_label")) <= set(trends.TREND_LABELS)
     risks = column(inventory_risk.scores(inventory_risk.fit(stock), stock), "stockout_risk_score", "stock_code")
     assert len(risks) == SKUS + 1 and risks[0] == max(risks)
 
