@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.features.builders import customer_columns, sku_weeks, stock_table
+from shelfmark.features.builders import customer_columns, stock_table
+from shelfmark.features.demand import categorized_weeks
 from shelfmark.models import churn, inventory_risk, segments, trends
 from shelfmark.operators.concurrency import run_together
 from shelfmark.sources.inputs import read_sales, read_standard
+from shelfmark.sources.workspace import materialize
 
 
 def risk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,7 @@ def scored_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detected_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the SKU trends."""
-    return trends.by_sku(read_sales(spark, data_dir), sku_weeks(spark, data_dir))
+    return trends.by_sku(materialize(categorized_weeks(read_sales(spark, data_dir))))
 
 
 def churn_examples(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:

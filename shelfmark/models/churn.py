@@ -1,11 +1,11 @@
 """Churn prediction: a logistic regression on purchases, CRM attributes and campaign response."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import band_below, rows_literal
+from shelfmark.functions.columns import band_below
 from shelfmark.model_names import CHURN
 from shelfmark.models import churn_data, logistic, scaling
 from shelfmark.models.artifacts import ModelFolder
@@ -35,48 +35,53 @@ BAND_LIMITS = {"Low": 0.4, "Medium": 0.7}
 TOP_BAND = "High"
 
 STRONGEST_INPUTS = 15
+RISK_FACTORS = 3
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted model: weights of the standardized numbers, and of each column's levels.
+    """A fitted model: weights of the standardized numbers, and a table with those of each factor's levels.
 
     ``only_class`` is set, and there are no weights, when training saw a single class.
     """
 
     scales: dict[str, scaling.Scale]
+    factors: list[str]
     intercept: float
     weights: dict[str, float]
-    level_weights: dict[str, dict[str, float]]
+    level_weights: DataFrame
     only_class: bool | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> "ChurnModel":
         """Reload the model that ``save`` stored."""
-        saved = ModelFolder(spark, output_dir, CHURN).load_document("model")
-        return cls(**{**saved, "scales": {name: scaling.Scale(*scale) for name, scale in saved["scales"].items()}})
+        folder = ModelFolder(spark, output_dir, CHURN)
+        saved = folder.load_document("model")
+        scales = {name: scaling.Scale(*scale) for name, scale in saved["scales"].items()}
+        return cls(**{**saved, "scales": scales, "level_weights": folder.load_table("level_weights")})
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add ``churn_probability`` and ``risk_band``. A level that training never saw adds nothing."""
-        scored = customers.withColumn("churn_probability", self._probability())
-        return scored.withColumn("risk_band", band_below("churn_probability", BAND_LIMITS, TOP_BAND))
+        """Add ``churn_probability`` and ``risk_band``, and replace each input by its term of the log odds.
+
+        A level that training never saw adds nothing.
+        """
+        named = customers.withColumns({name: _level(name) for name in self.factors})
+        inputs = scaling.standardized(self.scales)
+        terms = {name: weight * inputs[f"z_{name}"] for name, weight in self.weights.items()}
+        terms |= {name: F.coalesce(name, F.lit(0.0)) for name in self.factors}
+        chance = 1 / (1 + F.exp(-sum(map(F.col, terms), F.lit(self.intercept))))
+        return (
+            logistic.with_level_values(named, self.factors, self.level_weights, "weight")
+            .withColumns(terms)
+            .withColumn("churn_probability", chance if self.only_class is None else F.lit(float(self.only_class)))
+            .withColumn("risk_band", band_below("churn_probability", BAND_LIMITS, TOP_BAND))
+        )
 
     def strongest_inputs(self, count: int = STRONGEST_INPUTS) -> list[tuple[str, float]]:
         """Return the inputs with the largest absolute weights; a positive one points to churn."""
-        named = dict(self.weights)
-        for column, levels in self.level_weights.items():
-            named.update({f"{column}={level}": weight for level, weight in levels.items()})
-        return sorted(named.items(), key=lambda item: (-abs(item[1]), item[0]))[:count]
-
-    def _probability(self) -> Column:
-        if self.only_class is not None:
-            return F.lit(float(self.only_class))
-        inputs = scaling.standardized(self.scales)
-        terms = [weight * inputs[f"z_{name}"] for name, weight in self.weights.items()]
-        for column, levels in self.level_weights.items():
-            known = F.map_from_entries(rows_literal(levels.items(), "level string, weight double"))
-            terms.append(F.coalesce(F.try_element_at(known, _level(column)), F.lit(0.0)))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        named = self.level_weights.select(F.concat_ws("=", "factor", "level").alias("name"), "weight")
+        levels = named.orderBy(F.abs("weight").desc(), "name").limit(count).collect()
+        return sorted([*self.weights.items(), *map(tuple, levels)], key=lambda item: (-abs(item[1]), item[0]))[:count]
 
 
 def examples(customers: DataFrame, contacts: DataFrame | None = None) -> DataFrame:
@@ -92,16 +97,17 @@ def fit(labelled: DataFrame) -> ChurnModel:
     numeric = [name for name in (*scaling.CUSTOMER_INPUTS, *churn_data.RESPONSE_RATES) if name in labelled.columns]
     categorical = _categorical_inputs(labelled)
     training = labelled.where("NOT is_test").withColumns({name: _level(name) for name in categorical})
-    scales, (classes, *levels) = run_together(
+    scales, (classes,) = run_together(
         labelled.sparkSession,
         lambda: scaling.fit_scales(training, scaling.fill_values(labelled, numeric)),
-        training.agg(*[F.sort_array(F.collect_set(name)) for name in ("churned", *categorical)]).first,
+        training.agg(F.collect_set("churned")).first,
     )
     if len(classes) < 2:
-        return ChurnModel(scales, 0.0, {}, {}, only_class=any(classes))
+        no_levels = small_table(labelled.sparkSession, [], "factor string, level string, weight double")
+        return ChurnModel(scales, [], 0.0, {}, no_levels, only_class=any(classes))
     inputs = dict(zip(numeric, scaling.standardized(scales).values(), strict=True))
     prepared = training.withColumns({**inputs, "label": F.col("churned")})
-    return ChurnModel(scales, *logistic.fit(prepared, numeric, dict(zip(categorical, levels, strict=True))))
+    return ChurnModel(scales, categorical, *logistic.fit(prepared, numeric, categorical))
 
 
 def scores(model: ChurnModel, labelled: DataFrame) -> DataFrame:
@@ -109,6 +115,34 @@ def scores(model: ChurnModel, labelled: DataFrame) -> DataFrame:
     return model.score(labelled).select("customer_id", "churned", "is_test", "churn_probability", "risk_band")
 
 
+def risk_factors(model: ChurnModel, labelled: DataFrame, count: int = RISK_FACTORS) -> DataFrame:
+    """Return the ``count`` inputs that raise each customer's log odds most above the training customers' mean.
+
+    The base, these contributions and ``other_contribution`` add up to the customer's log odds. A model
+    that saw one class has no inputs, and gives no rows.
+    """
+    names = [*model.weights, *model.factors]
+    scored = materialize(model.score(labelled))
+    _, *means = scored.where("NOT is_test").agg(F.count("*"), *map(F.avg, names)).first()
+    shortfalls = [F.struct(mean - F.col(name), F.lit(name)) for name, mean in zip(names, means, strict=True)]
+    ranked = F.sort_array(F.array(*shortfalls).cast("array<struct<shortfall: double, factor: string>>"))
+    others = F.aggregate(F.slice("ranked.shortfall", count + 1, len(names)), F.lit(0.0), lambda rest, one: rest - one)
+    return (
+        scored.withColumn("ranked", ranked)
+        .withColumn("other_contribution", others)
+        .select("*", F.posexplode(F.slice("ranked", 1, count)).alias("place", "top"))
+        .select(
+            "customer_id",
+            (F.col("place") + 1).alias("factor_rank"),
+            "top.factor",
+            (0 - F.col("top.shortfall")).alias("contribution"),
+            "other_contribution",
+            F.lit(model.intercept + sum(means)).alias("base_log_odds"),
+            "churn_probability",
+        )
+    )
+
+
 def evaluation(scored: DataFrame) -> DataFrame:
     """Return the churn rate, and the ranking quality and accuracy on the held-out customers."""
     everyone = scored.selectExpr("count(*) AS customer_count", "coalesce(avg(int(churned)), 0) AS positive_rate")
@@ -135,7 +169,8 @@ def save(model: ChurnModel, labelled: DataFrame, output_dir: str) -> Stored:
     """Store the scores, the model, and a summary with held-out metrics and the strongest inputs."""
     folder = ModelFolder(labelled.sparkSession, output_dir, CHURN)
     stored = folder.save_table("scores", scores(model, labelled))
-    folder.save_document("model", asdict(model))
+    folder.save_table("level_weights", model.level_weights)
+    folder.save_document("model", {name: value for name, value in vars(model).items() if name != "level_weights"})
     folder.save_summary(evaluation(stored.read()), model_name=CHURN, strongest_inputs=dict(model.strongest_inputs()))
     return stored
 

@@ -26,6 +26,8 @@ TREES = 100
 ROWS_PER_TREE = 256
 SEED = 42
 
+_POOL_FACTOR = 4
+
 # A tree is three lists in heap order: node i has the children 2i + 1 and 2i + 2. A leaf has the
 # feature -1, and its path length includes the expected depth of the rows left in it.
 _TREE_SCHEMA = "tree int, feature array<bigint>, threshold array<double>, path_length array<double>"
@@ -56,11 +58,14 @@ class IsolationForest:
 def fit(table: DataFrame, columns: Sequence[str], key: str, trees: int = TREES, seed: int = SEED) -> IsolationForest:
     """Grow a forest on a stored or materialized table. Samples hash ``key``, so reruns agree."""
     rows, fills = table.count(), exact_medians(table, columns)
-    # Twice the rows that a tree needs pass the filter, which all but rules out having too few.
+    # Twice the rows that a tree needs pass the filters, which all but rules out having too few.
+    # The trees draw from a common pool of bounded size, so only its rows are repeated for each tree.
+    pool = min(rows, _POOL_FACTOR * trees * ROWS_PER_TREE)
     drawn = (
-        table.select(key, _input_vector(fills).alias("inputs"), F.expr(f"explode(sequence(1, {trees})) AS tree"))
+        table.where(uniform(F.lit(seed), key) * rows < pool)
+        .select(key, _input_vector(fills).alias("inputs"), F.expr(f"explode(sequence(1, {trees})) AS tree"))
         .select("tree", "inputs", uniform(F.lit(seed), "tree", key).alias("draw"))
-        .where(F.col("draw") * rows < 2 * ROWS_PER_TREE)
+        .where(F.col("draw") * pool < 2 * ROWS_PER_TREE)
     )
     grown = drawn.groupBy("tree").applyInArrow(lambda candidates: _grow_tree(candidates, seed), _TREE_SCHEMA)
     return IsolationForest(fills, min(rows, ROWS_PER_TREE), grown.toArrow().sort_by("tree").to_pylist())

@@ -1,44 +1,50 @@
-"""K-means in a handful of passes over the data.
+"""K-means with many restarts, all of them on every point.
 
-Restarting a distributed k-means ten times takes hundreds of passes. Here the restarts run on a
-weighted sample of bounded size that favours outlying points (a lightweight coreset: Bachem, Lucic
-and Krause, 2018). Lloyd's iterations then refine the best start on every point, as aggregations.
+Restarting a distributed k-means ten times takes hundreds of passes. Here all restarts advance
+together: each pass over the points draws their next starting centre, or makes one of Lloyd's moves.
+Only sums per restart and cluster leave the tasks.
 """
 
+import sys
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import rows_literal
 from shelfmark.functions.numbers import uniform
+from shelfmark.models.task_sums import Terms, summed
 from shelfmark.sources.workspace import materialize
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESTARTS = 20
-SAMPLE_SIZE = 2_000
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 
-# Refinement stops once no more than this share of the points would still change cluster.
+# A restart has settled once no more than this share of the points would still change cluster.
 SETTLED_SHARE = 0.005
 
+# A restart is given up when this many more moves like its last would not bring it level with the best.
+_PATIENCE = 10
+
 Centres = Sequence[Sequence[float]]
 
 
 def fit_centres(table: DataFrame, columns: Sequence[str], key: str, k: int, seed: int) -> list[list[float]]:
     """Return the centres of ``k`` non-empty clusters, or fewer if fewer distinct points exist.
 
-    ``columns`` must be centred on 0. Sampling hashes ``key``, so row order does not matter.
+    The restart with the least summed squared distance over all points wins. Draws hash ``key``, so
+    row order does not matter. Raises ``ArithmeticError`` if the clusters do not settle.
     """
-    points = materialize(
-        table.groupBy(*columns).agg(F.count("*").alias("weight"), F.min(F.xxhash64(key)).alias("identity"))
-    )
-    sample, weights = _weighted_sample(points, columns, seed)
-    if len(sample) == 0:
-        return []
-    random = np.random.default_rng(seed)
-    starts = [_cluster_sample(sample, weights, min(k, len(sample)), random) for _ in range(RESTARTS)]
-    _, centres = min(starts, key=lambda start: start[0])
-    return _refine(points, columns, centres.tolist())
+    point = F.array(*columns).cast("array<double>").alias("point")
+    points = materialize(table.groupBy(point).agg(F.count("*").alias("weight"), F.min(F.xxhash64(key)).alias("identity")))
+    starts = _spread_starts(points, k, seed)
+    return _best_settled(points.select("point", "weight"), np.array(starts)).tolist() if starts[0] else []
 
 
 def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
@@ -53,68 +59,84 @@ def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _weighted_sample(points: DataFrame, columns: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw about ``SAMPLE_SIZE`` points, a third each by presence, by weight and by spread."""
-    spread = F.expr(f"weight * ({' + '.join(f'{name} * {name}' for name in columns)})")
-    count, weight, all_spread = points.agg(F.count("*"), F.sum("weight"), F.sum(spread)).first()
-    if count == 0:
-        return np.empty((0, len(columns))), np.empty(0)
-    share = (1 / count + F.col("weight") / weight + spread / (all_spread or 1.0)) / 3
-    rows = (
-        points.withColumn("chance", F.least(SAMPLE_SIZE * share, F.lit(1.0)))
-        .where(uniform(F.lit(seed), "identity") < F.col("chance"))
-        .selectExpr("identity", "weight / chance", *columns)
-        .collect()
-    )
-    drawn = np.array([row[1:] for row in sorted(rows)])
-    return drawn[:, 1:], drawn[:, 0]
-
-
-def _cluster_sample(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Run k-means on the sample from a k-means++ start, and return its cost and centres."""
-    norms = (sample**2).sum(axis=1, keepdims=True)
-    centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
-    gaps = np.full(len(sample), np.inf)
-    while len(centres) < k:
-        gaps = np.minimum(gaps, weights * ((sample - centres[-1]) ** 2).sum(axis=1))
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-
-    best = (np.inf, centres)
-    for _ in range(MAX_ITERATIONS):
-        distances = norms - 2 * sample @ centres.T + (centres**2).sum(axis=1)
-        members = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
-        cost, sizes = weights @ distances.min(axis=1), members.sum(axis=1, keepdims=True)
-        if cost >= best[0] or not sizes.all():
-            break
-        best, centres = (cost, centres), members @ sample / sizes
-    return best
-
-
-def _refine(points: DataFrame, columns: Sequence[str], centres: list[list[float]]) -> list[list[float]]:
-    """Move centres to their clusters' means until the clusters hold still.
+def _spread_starts(points: DataFrame, k: int, seed: int) -> list[list[list[float]]]:
+    """Draw each restart's centres as k-means++ does: by weight times squared distance to those before.
 
-    Each pass also counts the points that the move reassigned. If those are few, the earlier centres
-    are returned: their clusters are then known to be stable around their own means.
+    Every point draws an exponential waiting time at that rate, and the shortest wins.
     """
-    earlier = None
-    means = [F.expr(f"sum(weight * {name}) / sum(weight)") for name in columns]
-    for _ in range(MAX_ITERATIONS):
-        nearest = nearest_centre(columns, centres)
-        was = nearest_centre(columns, earlier or [])["cluster"]
-        clusters = (
-            points.withColumns({"cluster": nearest["cluster"], "was": was})
-            .groupBy("cluster")
-            .agg(F.sum("weight").alias("size"), F.expr("sum(if(was = cluster, 0, weight)) AS moved"), *means)
+    starts = [[] for _ in range(RESTARTS)]
+    for number in range(k):
+        per_task = partial(_shortest_waits, starts=np.array(starts))
+        turns = rows_literal([(restart, number) for restart in range(RESTARTS)], "restart int, centre int")
+        draws = F.transform(turns, lambda turn: uniform(F.lit(seed), turn, "identity"))
+        winners = (
+            points.select("point", "weight", draws.alias("draws"))
+            .mapInArrow(partial(map, per_task), "restart bigint, wait double, point array<double>")
+            .groupBy("restart")
+            .agg(F.min(F.struct("wait", "point"))["point"])
             .collect()
         )
-        if len(clusters) < len(centres):
-            farthest = points.orderBy(nearest["distance"].desc(), "identity").select(*columns).first()
-            emptied = min(set(range(len(centres))) - {row.cluster for row in clusters})
-            earlier, centres[emptied] = None, list(farthest)
-        elif sum(row.moved for row in clusters) <= SETTLED_SHARE * sum(row.size for row in clusters):
+        if not winners:
             break
-        else:
-            earlier, centres = centres, [list(row[3:]) for row in sorted(clusters)]
-    return earlier or centres
+        for restart, centre in winners:
+            starts[restart].append(centre)
+    return starts
+
+
+def _best_settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move all restarts' centres to their clusters' means until each has settled or fallen behind.
+
+    Each pass also counts the points that the last move reassigned. If those are few, the centres before
+    that move are the restart's result: their clusters are then known to be stable around their own means.
+    """
+    earlier, earlier_costs = centres, np.full(len(centres), np.inf)
+    best, best_cost = None, np.inf
+    for iteration in range(MAX_ITERATIONS):
+        _, sums = summed(points, partial(_cluster_sums, centres=centres, earlier=earlier))
+        sizes, moved, spread, totals = np.split(sums.reshape(*centres.shape[:2], -1), [1, 2, 3], axis=2)
+        is_whole = sizes.all(axis=(1, 2))
+        costs = spread.sum(axis=(1, 2))
+        is_settled = is_whole & (iteration > 0) & (moved.sum(axis=(1, 2)) <= SETTLED_SHARE * sizes[0].sum())
+        for restart in np.flatnonzero(is_settled):
+            # Restarts that reach the same clusters differ by rounding only, and the first of them stays.
+            if costs[restart] < best_cost * (1 - 1e-9):
+                best, best_cost = earlier[restart], costs[restart]
+        can_win = costs - _PATIENCE * np.maximum(earlier_costs - costs, 0) <= costs[is_whole].min(initial=best_cost)
+        goes_on = is_whole & ~is_settled & can_win
+        if not goes_on.any():
+            if best is None:
+                raise ArithmeticError("Every restart of k-means lost a cluster")
+            return best
+        earlier, earlier_costs, centres = centres[goes_on], costs[goes_on], totals[goes_on] / sizes[goes_on]
+    raise ArithmeticError(f"K-means did not settle in {MAX_ITERATIONS} iterations")
+
+
+def _shortest_waits(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    points = _matrix(batch["point"])
+    gaps = np.array([_distances(points, own).min(axis=1) if len(own) else np.ones(len(points)) for own in starts])
+    rates = gaps * batch["weight"].to_numpy()
+    waits = np.divide(-np.log1p(-_matrix(batch["draws"]).T), rates, out=np.full_like(rates, np.inf), where=rates > 0)
+    restarts = np.flatnonzero(rates.any(axis=1))
+    winners = waits.argmin(axis=1)[restarts]
+    return pa.record_batch({"restart": restarts, "wait": waits[restarts, winners], "point": batch["point"].take(winners)})
+
+
+def _cluster_sums(batch: pa.RecordBatch, centres: np.ndarray, earlier: np.ndarray) -> Terms:
+    """Sum, per restart and cluster, the weight, the reassigned weight, the squared distance and the point."""
+    points, weights, sums = _matrix(batch["point"]), batch["weight"].to_numpy(), []
+    for own, before in zip(centres, earlier, strict=True):
+        distances = _distances(points, own)
+        clusters = distances.argmin(axis=1)
+        moved = clusters != _distances(points, before).argmin(axis=1)
+        members = (clusters == np.arange(len(own))[:, None]) * weights
+        sums.append(members @ np.column_stack([np.ones(len(points)), moved, distances.min(axis=1), points]))
+    return np.arange(np.size(sums)), np.ravel(sums)
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    differences = points[:, None] - centres
+    return np.einsum("pcd,pcd->pc", differences, differences)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

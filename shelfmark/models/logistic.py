@@ -2,113 +2,147 @@
 
 Next to millions of rows that penalty is tiny, and one huge account makes spend and frequency almost
 collinear. MLlib's optimizer then needs over a hundred passes. Newton's method needs a few: tasks add
-up gradient and curvature over their rows, and only those sums, of fixed size, leave them.
+up gradient and curvature over their rows, and only those sums leave them. The curvature is kept only
+for inputs that meet in some row, so the same solver serves any number of levels.
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.compute import index_in
 from pyspark import cloudpickle
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.models.task_sums import Terms, summed
+from shelfmark.operators.grouping import stack
+from shelfmark.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from shelfmark.operators.ordering import with_running_totals
+from shelfmark.sources.workspace import materialize
+
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The curvature has one entry per pair of inputs, so wider models are left to MLlib.
-MAX_NEWTON_INPUTS = 512
-
-_MAX_PASSES = 100
+MAX_PASSES = 100
 
 # The fit ends when no weight's step could move any row's logit by this much. A limit on the step itself
 # would end it early, because a row with a huge input holds the first steps back.
 _SETTLED_LOGIT = 0.01
-
-Levels = Mapping[str, Sequence[str]]
+_SOLVED_RESIDUAL = 1e-24
 
 
 class Fit(NamedTuple):
-    """The unpenalized intercept, the weight of each number, and that of each column's levels."""
+    """The unpenalized intercept, each number's weight, and a table of ``factor``, ``level`` and ``weight``."""
 
     intercept: float
     weights: dict[str, float]
-    level_weights: dict[str, dict[str, float]]
+    level_weights: DataFrame
 
 
-def fit(table: DataFrame, numbers: Sequence[str], levels: Levels) -> Fit:
+def fit(table: DataFrame, numbers: Sequence[str], factors: Sequence[str]) -> Fit:
     """Fit a table's 0/1 ``label``, which must have both values, on columns without nulls.
 
-    ``levels`` lists all values of each categorical column, and each gets a 0/1 input.
+    Each level of the text columns ``factors`` gets a 0/1 input. Raises ``ArithmeticError`` if the fit does not settle.
     """
-    table = table.select(F.col("label").cast("double"), *numbers, *levels)
-    width = 1 + len(numbers) + sum(map(len, levels.values()))
-    solve = partial(_solve_by_newton, width=width) if width <= MAX_NEWTON_INPUTS else _solve_by_mllib
-    solution = iter(solve(table, numbers, levels).tolist())
-    return Fit(
-        next(solution),
-        {name: next(solution) for name in numbers},
-        {column: {level: next(solution) for level in known} for column, known in levels.items()},
-    )
-
-
-def _solve_by_newton(table: DataFrame, numbers: Sequence[str], levels: Levels, width: int) -> np.ndarray:
+    table = table.select(F.col("label").cast("double"), *numbers, *factors)
+    found = materialize(stack(table, factors, "string", "factor").toDF("factor", "level").distinct())
+    ranked = with_running_totals(found.withColumn("one", F.lit(1)), ["factor", "level"], ["one"])
+    levels = materialize(ranked.select("factor", "level", (F.col("running_one") + len(numbers)).alias("input")))
+    encoded = materialize(with_level_values(table, factors, levels, "input"))
+
+    solution = _solve_by_newton(encoded, numbers, factors, width=1 + len(numbers) + levels.count())
+    by_input = table.sparkSession.createDataFrame(pa.table({"input": np.arange(len(solution)), "weight": solution}))
+    intercept, *weights = solution[: 1 + len(numbers)].tolist()
+    level_weights = materialize(levels.join(by_input, "input").drop("input"))
+    return Fit(intercept, dict(zip(numbers, weights, strict=True)), level_weights)
+
+
+def with_level_values(table: DataFrame, factors: Sequence[str], levels: DataFrame, value: str) -> DataFrame:
+    """Replace each factor's level by its ``value`` in a table of levels, or by null if it has none there.
+
+    A few levels are broadcast, once for all factors. Many are joined with salt, since one may be most rows'.
+    """
+    lookup = levels.select(F.struct("factor", "level").alias("_level"), F.col(value).alias("_value"))
+    is_small = levels.count() <= MAX_BROADCAST_ROWS
+    for factor in factors:
+        keyed = table.withColumn("_level", F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("level")))
+        if is_small:
+            joined = keyed.join(F.broadcast(lookup), "_level", "left")
+        else:
+            joined = materialize(salted_join(keyed.withColumn("_row", F.xxhash64("*")), lookup, "_level", "_row"))
+        table = joined.withColumn(factor, F.col("_value")).drop("_level", "_value", "_row")
+    return table
+
+
+def _solve_by_newton(table: DataFrame, numbers: Sequence[str], factors: Sequence[str], width: int) -> np.ndarray:
     """Take one Newton step per pass over the table, halving any step that makes the objective worse."""
     penalized = np.arange(width) > 0
     best, weights, step = np.inf, np.zeros(width), np.zeros(width)
     largest_input = 0.0
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         trial = weights - step
-        per_task = partial(_loss_terms, numbers=numbers, levels=levels, weights=trial)
-        sums = table.mapInArrow(per_task, "slot bigint, value double").groupBy("slot").sum("value")
-        [loss], gradient, curvature = np.split(sums.toArrow().sort_by("slot").column(1).to_numpy(), [1, 1 + width])
-        curvature = curvature.reshape(width, width)
+        slots, sums = summed(table, partial(_loss_terms, numbers=numbers, factors=factors, weights=trial))
+        [loss], gradient, curvature = np.split(sums, [1, 1 + width])
         # At the start the diagonal is a quarter of each input's sum of squares, which bounds its values.
-        largest_input = largest_input or 2 * np.sqrt(curvature.diagonal().max())
+        largest_input = largest_input or 2 * np.sqrt(curvature.max())
         objective = loss + (penalized * trial) @ trial / 2
         if objective <= best:
             best, weights = objective, trial
-            step = np.linalg.solve(curvature + np.diag(penalized), gradient + penalized * trial)
+            pairs = np.divmod(slots[1 + width :] - 1 - width, width)
+            step = _newton_step(*pairs, curvature, penalized, gradient + penalized * trial)
         else:
             step = step / 2
         if np.abs(step).max() * largest_input < _SETTLED_LOGIT:
             return weights - step
-    raise ArithmeticError(f"The regression did not converge in {_MAX_PASSES} passes")
-
-
-def _solve_by_mllib(table: DataFrame, numbers: Sequence[str], levels: Levels) -> np.ndarray:
-    names = [f"{column}={level}" for column, known in levels.items() for level in known]
-    named = table.withColumn("levels", F.array(*[F.concat(F.lit(f"{column}="), column) for column in levels]))
-    encoded = CountVectorizerModel.from_vocabulary(names, "levels", "one_hot").transform(named)
-    encoded = VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol="features").transform(encoded)
-    # MLlib averages the loss over the rows, so penalty and tolerance have to shrink with them.
-    rows = table.count()
-    settings = {"regParam": 1 / rows, "tol": 1e-6 / rows, "standardization": False, "maxIter": 2_000}
-    model = LogisticRegression(family="binomial", **settings).fit(encoded.select("features", "label"))
-    return np.concatenate([[model.intercept], model.coefficients.toArray()])
-
-
-def _loss_terms(
-    batches: Iterator[pa.RecordBatch], numbers: Sequence[str], levels: Levels, weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Sum a task's log loss, its gradient and its curvature, as numbered slots of one vector."""
-    sums = np.zeros(1 + len(weights) + len(weights) ** 2)
-    for batch in batches:
-        indicators = [
-            index_in(batch[column], pa.array(known)).to_numpy()[:, None] == np.arange(len(known))
-            for column, known in levels.items()
-        ]
-        design = np.column_stack([np.ones(len(batch)), *[batch[name].to_numpy() for name in numbers], *indicators])
-        labels, logits = batch["label"].to_numpy(), design @ weights
-        softplus = np.logaddexp(0, logits)
-        chances, deviations = np.exp(logits - softplus), np.exp(logits / 2 - softplus)
-        scaled = design * deviations[:, None]
-        loss = (softplus - labels * logits).sum()
-        sums += np.concatenate([[loss], design.T @ (chances - labels), (scaled.T @ scaled).ravel()])
-    yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
+    raise ArithmeticError(f"The regression did not converge in {MAX_PASSES} passes")
+
+
+def _newton_step(
+    rows: np.ndarray, columns: np.ndarray, curvature: np.ndarray, penalty: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    """Solve by conjugate gradients, given one triangle of a symmetric matrix and an addition to its diagonal."""
+    width = len(gradient)
+    mirrored = curvature * (rows != columns)
+    diagonal = np.bincount(rows, curvature - mirrored, width) + penalty
+    step, residual = np.zeros(width), gradient
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    for _ in range(100 * width):
+        if size <= _SOLVED_RESIDUAL * first_size:
+            return step
+        image = penalty * direction + np.bincount(rows, curvature * direction[columns], width)
+        image += np.bincount(columns, mirrored * direction[rows], width)
+        length = size / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+        earlier_size, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / earlier_size * direction
+    raise ArithmeticError("A Newton step of the regression could not be solved")
+
+
+def _loss_terms(batch: pa.RecordBatch, numbers: Sequence[str], factors: Sequence[str], weights: np.ndarray) -> Terms:
+    """Return a batch's log loss in slot 0, then its gradient, then its curvature by pair of inputs."""
+    labels, width, dense_width = batch["label"].to_numpy(), len(weights), 1 + len(numbers)
+    dense = np.column_stack([np.ones(len(labels)), *[batch[name].to_numpy() for name in numbers]])
+    active = [batch[name].to_numpy() for name in factors]
+    logits = dense @ weights[:dense_width] + sum(weights[inputs] for inputs in active)
+    softplus = np.logaddexp(0, logits)
+    errors, variances = np.exp(logits - softplus) - labels, np.exp(logits - 2 * softplus)
+    scaled = dense * variances[:, None]
+
+    def pair(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        return (1 + width + row * width + column).ravel()
+
+    upper = np.triu_indices(dense_width)
+    terms = [
+        ([0], [(softplus - labels * logits).sum()]),
+        (1 + np.arange(dense_width), dense.T @ errors),
+        (pair(*upper), (dense.T @ scaled)[upper]),
+    ]
+    for place, inputs in enumerate(active):
+        terms += [(1 + inputs, errors), (pair(np.arange(dense_width), inputs[:, None]), scaled.ravel())]
+        terms += [(pair(inputs, others), variances) for others in active[place:]]
+    slots, amounts = zip(*terms, strict=True)
+    return np.concatenate(slots), np.concatenate(amounts)

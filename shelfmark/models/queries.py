@@ -1,13 +1,18 @@
 """Entry points of the models. Those with an ``output_dir`` store their results under its ``models``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark import settings
 from shelfmark.features import customers
 from shelfmark.features.builders import customer_columns, sku_weeks
 from shelfmark.functions.numbers import denoise
-from shelfmark.models import churn, churn_data, forecast, inventory_risk, scaling, segments, trends
+from shelfmark.models import churn, churn_data, forecast, inventory_risk, scaling, segments, stock_backtest, trends
 from shelfmark.models.builders import churn_examples, detected_trends, risk_examples
+from shelfmark.models.sales_anomalies import outlet_days, with_anomalies
 from shelfmark.sources.inputs import read_sales, read_standard
+from shelfmark.sources.sinks import write_lookup_table, write_parquet
 from shelfmark.sources.workspace import output_folder
 
 
@@ -79,6 +84,26 @@ def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.ranked_inputs(spark, churn.fit(churn_examples(spark, data_dir)))
 
 
+def churn_risk_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store, for lookup by customer, the three inputs that raise each recent buyer's churn risk most."""
+    labelled = churn_examples(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/serving/churn_risk_factors"
+    return write_lookup_table(churn.risk_factors(churn.fit(labelled), labelled), path, "customer_id").read()
+
+
+def stock_risk_backtest(spark: SparkSession, data_dir: str, run_date: date = settings.RUN_DATE) -> DataFrame:
+    """Tell, for every past stock date, how often SKUs in each risk band really ran out."""
+    history = read_standard(spark, data_dir, "sku_inventory_history")
+    return stock_backtest.calibration(stock_backtest.cases(history, read_sales(spark, data_dir), run_date))
+
+
+def sales_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every trading day of every outlet for oddness, and store the oddest as alerts."""
+    scored = with_anomalies(outlet_days(read_sales(spark, data_dir)))
+    write_parquet(scored.where("is_anomaly"), f"{output_folder(spark, output_dir)}/alerts/sales_anomalies")
+    return scored
+
+
 def inventory_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell which SKUs may run out or never sell, and how much of each to order."""
     skus = risk_examples(spark, data_dir)

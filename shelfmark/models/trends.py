@@ -12,6 +12,7 @@ from shelfmark.functions.numbers import Moments, denoise, ratio, squared
 from shelfmark.model_names import TRENDS
 from shelfmark.models.artifacts import ModelFolder
 from shelfmark.operators.concurrency import run_together
+from shelfmark.operators.grouping import most_frequent
 from shelfmark.sources.sinks import Stored
 
 RECENT_WEEKS = 4
@@ -35,13 +36,13 @@ class SavedTrends:
     categories: Stored
 
 
-def by_sku(sales: DataFrame, weeks: DataFrame) -> DataFrame:
+def by_sku(weeks: DataFrame) -> DataFrame:
     """Label each SKU from its latest slope, and from how far its recent weeks stand out.
 
-    ``weeks`` is ``demand.weekly_totals`` of the same sales.
+    ``weeks`` are stored or materialized ``demand.categorized_weeks``.
     """
     latest = (
-        _with_selling_history(demand.observed_weeks(weeks))
+        _with_selling_history(demand.observed_weeks(weeks).drop("category_l1"))
         .where(F.col("age") <= demand.QUARTER_WEEKS)
         .transform(demand.with_trend_slope)
         .transform(demand.with_rolling_demand)
@@ -61,7 +62,7 @@ def by_sku(sales: DataFrame, weeks: DataFrame) -> DataFrame:
         (slope <= DECLINING_SLOPE, "declining"),
     ]
     return (
-        latest.join(demand.usual_labels(sales, ["category_l1"]), "stock_code", "left")
+        latest.join(most_frequent(demand.selling_weeks(weeks), ["stock_code"], ["category_l1"]), "stock_code", "left")
         .withColumn("is_spike", is_true(is_spike))
         .select(
             "stock_code",

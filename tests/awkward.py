@@ -50,6 +50,7 @@ def all_tables(seed: int, invoices: int = 450) -> dict[str, list[Record]]:
         "weather_feeds": _weather_feeds(dice),
         "holiday_feeds": _holiday_feeds(dice),
         "run_logs": _run_logs(dice),
+        "sku_inventory_history": _sku_inventory_history(dice),
     }
 
 
@@ -335,3 +336,21 @@ def _run_logs(dice: _Dice) -> list[Record]:
         ) | {"run_id": f"r{number}", "job_name": dice.choice(["daily"] * 9 + ["all", "Daily", ""]), "started_at": start}
 
     return [run(number) for number in range(50)]
+
+
+def _sku_inventory_history(dice: _Dice) -> list[Record]:
+    return [
+        {
+            "history_id": no,
+            "sku_id": dice.choice([*SKUS[:12], "never sold"]),
+            "snapshot_date": NOW.date() - timedelta(days=1 + 7 * dice.randrange(20)),
+            "ingested_at": dice.moment(2),
+        }
+        | dice.fields(
+            avg_daily_demand=["0", "1", "2.5"],
+            lead_time_days=[-1, 0, 6, 7, 8, 14, 15, 30, 10**12],
+            demand_std=["0", "0.5", "3"],
+            stock_on_hand=[-2, 0, 1, 7, 14, 35, 100, 10**9],
+        )
+        for no in range(400)
+    ]

@@ -81,7 +81,7 @@ def isolation_depths(points: np.ndarray, trees: int = 100) -> np.ndarray:
     size = min(256, len(points))
 
     def descend(sample: np.ndarray, members: np.ndarray, depth: int) -> None:
-        spread = np.flatnonzero(np.ptp(sample, axis=0))
+        spread = np.flatnonzero(np.ptp(sample, axis=0)) if len(sample) else []
         if depth >= math.log2(size) or not len(spread):
             depths[members] += depth + 2 * sum(1 / no for no in range(2, len(sample) + 1))
             return

@@ -9,7 +9,13 @@ import pytest
 from shelfmark.models import churn, churn_data, logistic
 from shelfmark.models.builders import churn_examples
 from shelfmark.models.metrics import classifier_quality
-from shelfmark.models.queries import churn_drivers, churn_evaluation, churn_labels_split, churn_scores
+from shelfmark.models.queries import (
+    churn_drivers,
+    churn_evaluation,
+    churn_labels_split,
+    churn_risk_factors,
+    churn_scores,
+)
 from tests import brute_force
 from tests.support import assert_same_rows, column, expected, frame, keyed, records
 
@@ -37,7 +43,7 @@ def scored(spark, data_dir, output_dir):
 
 @pytest.fixture(scope="module")
 def optimum(data_dir, scored):
-    """The best weights by name, and every customer's probability under them."""
+    """The best weights by name, every customer's probability under them, and the inputs by name."""
     known = {row["customer_id"]: {} for row in scored}
     for name in ("customer_feature_store", "customer_model_inputs", "campaign_engagement"):
         for row in expected(name, data_dir):
@@ -54,7 +60,7 @@ def optimum(data_dir, scored):
 
     design = np.column_stack([np.ones(len(customers)), *inputs.values()])
     weights = brute_force.logistic_weights(design[training], np.array([row["churned"] for row in scored])[training])
-    return dict(zip(inputs, weights[1:], strict=True)), 1 / (1 + np.exp(-design @ weights))
+    return dict(zip(inputs, weights[1:], strict=True)), 1 / (1 + np.exp(-design @ weights)), inputs
 
 
 def test_probabilities_are_those_of_the_optimum(scored, optimum):
@@ -72,6 +78,22 @@ def test_strongest_inputs_are_those_of_the_optimum(spark, data_dir, optimum):
     assert [abs(row["coefficient"]) for row in listed] == pytest.approx(largest, abs=1e-5)
 
 
+def test_risk_factors_are_the_largest_centred_terms_and_add_up(spark, data_dir, scored, optimum):
+    weights, _, inputs = optimum
+    training, terms = np.array([not row["is_test"] for row in scored]), Counter()
+    for name, values in inputs.items():
+        terms[name.split("=")[0]] += weights[name] * (values - values[training].mean())
+    found = {(row["customer_id"], row["factor_rank"]): row for row in records(churn_risk_factors(spark, data_dir))}
+    assert len(terms) == 20 and len(found) == 3 * len(scored)
+    for number, customer in enumerate(scored):
+        rows = [found[customer["customer_id"], rank] for rank in (1, 2, 3)]
+        listed = [row["contribution"] for row in rows]
+        assert listed == pytest.approx(sorted(term[number] for term in terms.values())[:-4:-1], abs=1e-4)
+        assert listed == pytest.approx([terms[row["factor"]][number] for row in rows], abs=1e-4)
+        log_odds = rows[0]["base_log_odds"] + sum(listed) + rows[0]["other_contribution"]
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(customer["churn_probability"])
+
+
 def test_evaluation_matches_a_count_over_all_pairs(spark, data_dir, scored):
     held_out = [row for row in scored if row["is_test"]]
     lost, kept = ([row["churn_probability"] for row in held_out if row["churned"] == side] for side in (True, False))
@@ -103,6 +125,7 @@ def test_the_saved_model_scores_as_the_fitted_one(spark, data_dir, output_dir, s
 
 def test_no_customers_give_no_scores_and_neutral_metrics(spark, empty_dir):
     assert churn_scores(spark, empty_dir).count() == churn_drivers(spark, empty_dir).count() == 0
+    assert churn_risk_factors(spark, empty_dir).count() == 0
     assert tuple(churn_evaluation(spark, empty_dir).first()) == (0, 0.0, 0, 0.5, None)
 
 
@@ -141,7 +164,7 @@ def test_held_out_labels_and_levels_do_not_reach_the_fit(spark):
         return model, keyed(churn.scores(model, table), "customer_id")
 
     (model, scores), (_, flipped) = fitted(True), fitted(False)
-    assert list(model.level_weights["channel_preference"]) == ["web"]
+    assert column(model.level_weights, "level") == ["web"]
     assert scores["new"]["churn_probability"] == pytest.approx(flipped["new"]["churn_probability"])
     assert scores["new"]["churn_probability"] == pytest.approx(scores["t5"]["churn_probability"])
 
@@ -152,29 +175,37 @@ def test_a_single_training_class_is_predicted_for_everyone(spark, label):
     table = frame(spark, schema, [("a", label, False, 1, "F"), ("b", not label, True, 9, None)])
     model = churn.fit(table)
     assert column(churn.scores(model, table), "churn_probability") == [float(label)] * 2
-    assert model.strongest_inputs() == []
+    assert model.strongest_inputs() == churn.risk_factors(model, table).collect() == []
 
 
-@pytest.mark.parametrize("newton_limit", [logistic.MAX_NEWTON_INPUTS, 0])
-def test_both_solvers_reach_the_optimum_with_an_outlier_and_one_class_per_partition(spark, monkeypatch, newton_limit):
+@pytest.mark.parametrize(("levels", "broadcast_rows"), [(3, 1_000), (700, 1_000), (700, 10)])
+def test_any_width_reaches_the_optimum_with_an_outlier_and_one_class_per_partition(
+    spark, monkeypatch, levels, broadcast_rows
+):
     random = np.random.default_rng(2)
-    x, level = np.append(random.normal(size=2_000), 400), random.integers(0, 3, 2_001)
-    labels = np.append(random.random(2_000) < 1 / (1 + np.exp(-x[:-1] - level[:-1])), False)
-    rows = zip(labels.tolist(), x.tolist(), map(str, level), strict=True)
+    x, level = np.append(random.normal(size=2_000), 400), np.arange(2_001) % levels
+    labels = np.append(random.random(2_000) < 1 / (1 + np.exp(-x[:-1] - level[:-1] % 3)), False)
+    rows = zip(labels.tolist(), x.tolist(), (f"{number:03}" for number in level), strict=True)
     table = frame(spark, "label boolean, x double, level string", rows).repartition(4, "label")
 
-    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", newton_limit)
-    fitted = logistic.fit(table, ["x"], {"level": list("012")})
-    wanted = brute_force.logistic_weights(np.column_stack([np.ones(len(x)), x, np.eye(3)[level]]), labels)
-    found = [fitted.intercept, fitted.weights["x"], *fitted.level_weights["level"].values()]
-    assert found == pytest.approx(wanted, abs=0.002)
+    monkeypatch.setattr(logistic, "MAX_BROADCAST_ROWS", broadcast_rows)
+    fitted = logistic.fit(table, ["x"], ["level"])
+    wanted = brute_force.logistic_weights(np.column_stack([np.ones(len(x)), x, np.eye(levels)[level]]), labels)
+    found = [fitted.intercept, fitted.weights["x"], *column(fitted.level_weights, "weight", "level")]
+    assert found == pytest.approx(wanted, abs=1e-5)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        logistic.fit(frame(spark, "label boolean, x double", [(True, 1.0), (False, -1.0)]), ["x"], [])
 
 
 def test_the_tiny_first_steps_that_a_huge_account_forces_do_not_end_the_fit(spark):
     x = np.append(np.linspace(-0.01, 0.01, 2_000), 10_000)
     table = frame(spark, "label boolean, x double", [(value > 0, value) for value in x.tolist()])
     wanted = brute_force.logistic_weights(np.column_stack([np.ones(len(x)), x]), x > 0)
-    assert logistic.fit(table, ["x"], {}).weights["x"] == pytest.approx(wanted[1])
+    assert logistic.fit(table, ["x"], []).weights["x"] == pytest.approx(wanted[1])
 
 
 def test_tied_scores_count_half_towards_the_area(spark):

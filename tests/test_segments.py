@@ -42,7 +42,7 @@ def test_segments_are_a_converged_clustering_of_low_cost(sample_dir, assigned):
     assert_good_clustering(np.array([list(row.values()) for row in inputs]), labels, 5)
 
 
-def test_clusters_are_refined_on_all_points_when_the_sample_is_a_small_part(spark):
+def test_many_points_are_clustered_well_whatever_their_partitions(spark):
     random = np.random.default_rng(3)
     points = np.vstack([random.lognormal(size=(30_000, 3)), [[900, 900, 900]]])
     points -= points.mean(axis=0)
@@ -125,3 +125,15 @@ def test_without_customers_only_the_empty_risk_bands_are_listed(spark, empty_dir
     assert customer_segments(spark, empty_dir).count() == 0
     found = sorted(tuple(row) for row in customer_mix(spark, empty_dir).collect())
     assert found == [("risk_band", band, 0, 0.0, 0, None, None) for band in ("High", "Low", "Medium")]
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        kmeans.fit_centres(spark.range(50).selectExpr("id", "double(id) AS x"), ["x"], "id", k=3, seed=1)
+
+
+def test_restarts_are_ranked_on_all_points(spark):
+    """Four small groups lie close to a huge one. Only a fit that sees them all gives each its own centre."""
+    table = spark.range(60_000).selectExpr("id", "if(id < 12, id % 4 + 1, 0) + id * 1e-9D AS x")
+    assert sorted(round(x) for [x] in kmeans.fit_centres(table, ["x"], "id", k=5, seed=1)) == [0, 1, 2, 3, 4]
