@@ -16,8 +16,9 @@ from shelfmark.models import churn, forecast, inventory_risk, segments, trends
 from shelfmark.models.builders import detected_trends, scored_stock, segments_and_churn
 from shelfmark.operators.concurrency import run_together
 from shelfmark.operators.grouping import union_all
-from shelfmark.reports import customers, diagnostics, products, trading
-from shelfmark.sources.inputs import read_sales, sales_before
+from shelfmark.reports import cohorts, customers, diagnostics, products, promotions, trading
+from shelfmark.rules.queries import crm_profile
+from shelfmark.sources.inputs import read_sales, read_standard, sales_before
 from shelfmark.sources.sinks import write_lookup_table
 from shelfmark.sources.workspace import materialize, output_folder
 from shelfmark.warehouse.star import Star
@@ -61,8 +62,18 @@ def month_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each channel sells and costs in fees, by quarter and customer region."""
     star = Star(spark, data_dir)
-    buyers = materialize(star.dim_customer().select("customer_id", "customer_key", "geo_region"))
-    return trading.channel_mart(star.fact_transaction(buyers), buyers, star.dim_channel())
+    buyers = star.dim_customer()
+    return trading.channel_mart(star.fact_transaction(buyers, "geo_region"), star.dim_channel())
+
+
+def promo_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every price promotion, and show its uplift, its return and what it took from its category."""
+    return promotions.effectiveness(read_sales(spark, data_dir), read_standard(spark, data_dir, "sku_costs"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, run_date: date = settings.RUN_DATE) -> DataFrame:
+    """Follow each month's new buyers, by acquisition channel: who comes back, and what they have spent."""
+    return cohorts.retention(read_sales(spark, data_dir), crm_profile(spark, data_dir), run_date)
 
 
 def weather_sales_response(spark: SparkSession, data_dir: str) -> DataFrame:

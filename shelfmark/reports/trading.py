@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import first_match
 from shelfmark.functions.dates import day_of, month_number, month_start, week_start, year_quarter
 from shelfmark.functions.numbers import money, ratio, relative_change, rounded_ratio, total
-from shelfmark.operators.joins import salted_join
 from shelfmark.sources.workspace import materialize
 
 TOP_CATEGORIES = 5
@@ -138,13 +137,11 @@ def months_by_category(sales: DataFrame) -> DataFrame:
     )
 
 
-def channel_mart(facts: DataFrame, customers: DataFrame, channels: DataFrame) -> DataFrame:
-    """Roll the sales fact up by quarter, channel and customer region, with the channel's fees."""
-    regions = customers.select("customer_key", "geo_region")
+def channel_mart(facts: DataFrame, channels: DataFrame) -> DataFrame:
+    """Roll the sales fact up by quarter, channel and its customers' ``geo_region``, with the channel's fees."""
     fee = rounded_ratio(F.col("gross_sales_gbp") * F.col("marketplace_fee_pct"), F.lit(100), 2)
     return (
-        salted_join(facts, regions, "customer_key", spread_by="row_id")
-        .fillna({"geo_region": "Unknown"})
+        facts.fillna({"geo_region": "Unknown"})
         .groupBy(year_quarter("invoice_date").alias("year_quarter"), "channel_key", "geo_region")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
