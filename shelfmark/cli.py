@@ -10,12 +10,14 @@ from datetime import UTC, date, datetime, time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark import catalog, settings
+from shelfmark import catalog
+from shelfmark.bronze.folders import MAX_AGE_HOURS, load_folders
 from shelfmark.bronze.loader import load_manifest, read_manifest
 from shelfmark.monitoring import runs
 from shelfmark.monitoring.queries import drift_since_training
 from shelfmark.monitoring.run_log import read_run_logs
 from shelfmark.plans.refresh import SCHEDULES, refresh
+from shelfmark.quality.freshness import file_deliveries, source_ages
 from shelfmark.session import build_session, local_session
 from shelfmark.sources.sinks import write_parquet
 from shelfmark.streaming import extract, sales, stock
@@ -59,13 +61,23 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return refresh(spark, options.data_dir, options.schedule, options.output_dir, options.run_date)
+    return refresh(spark, options.data_dir, options.schedule, options.output_dir, _now(options).date())
 
 
 def _run_manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_manifest(spark, read_manifest(spark, options.manifest), f"{options.output_dir}/bronze")
 
 
+def _run_folders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folders = dict(options.source)
+    return load_folders(spark, folders, options.output_dir, _now(options), options.max_age_hours, options.as_map)
+
+
+def _show_freshness(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    deliveries = file_deliveries(spark, {name: path for name, path, _ in options.source})
+    return source_ages(deliveries, _now(options), {name: int(hours) for name, _, hours in options.source})
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table_name, job = STREAMS[options.stream]
     return job(read_inbox(spark, options.inbox, table_name, options.files_per_batch), **_accepted_by(job, options))
@@ -76,14 +88,18 @@ def _show_drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _show_health(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    now = datetime.now(UTC).replace(tzinfo=None)
-    return runs.health(read_run_logs(spark, options.output_dir), now, expected_jobs=SCHEDULES["both"])
+    return runs.health(read_run_logs(spark, options.output_dir), _now(options), expected_jobs=SCHEDULES["both"])
+
+
+def _now(options: argparse.Namespace) -> datetime:
+    """Return the start of the given run date or, without one, the present time in UTC."""
+    return datetime.combine(options.run_date, time.min) if options.run_date else datetime.now(UTC).replace(tzinfo=None)
 
 
 def _accepted_by(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, object]:
     """Return those of the common options that a job has parameters for."""
-    now = datetime.combine(options.run_date, time.min)
-    offered = {"output_dir": options.output_dir, "run_date": options.run_date, "now": now}
+    now = _now(options)
+    offered = {"output_dir": options.output_dir, "run_date": now.date(), "now": now}
     return {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
 
 
@@ -91,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--local", action="store_true", help="size the session for this machine")
     common.add_argument("--rows", type=int, default=20, help="result rows to show")
-    common.add_argument("--run-date", type=date.fromisoformat, default=settings.RUN_DATE, metavar="YYYY-MM-DD")
+    common.add_argument("--run-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help="by default today")
 
     parser = argparse.ArgumentParser(prog="shelfmark", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -114,6 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--output-dir", required=True)
     bronze.set_defaults(action=_run_manifest)
 
+    folders = commands.add_parser("folders", parents=[common], help="load folders of JSON files and report on each")
+    folders.add_argument("--source", nargs=2, action="append", required=True, metavar=("NAME", "PATH"))
+    folders.add_argument("--as-map", action="append", default=[], metavar="NAME", help="its field names are data")
+    folders.add_argument("--max-age-hours", type=int, default=MAX_AGE_HOURS)
+    folders.add_argument("--output-dir", required=True)
+    folders.set_defaults(action=_run_folders)
+
+    freshness = commands.add_parser("freshness", parents=[common], help="rate landed files by their age")
+    freshness.add_argument("--source", nargs=3, action="append", required=True, metavar=("NAME", "PATH", "HOURS"))
+    freshness.set_defaults(action=_show_freshness)
+
     stream = commands.add_parser("stream", parents=[common], help="work off the new files in an inbox")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import first_match, is_true
 from shelfmark.functions.dates import parse_time
+from shelfmark.operators.joins import salted_join
+from shelfmark.operators.ordering import with_running_totals
 from shelfmark.sources.sinks import Stored, write_parquet
+from shelfmark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +53,16 @@ def with_outcome(extract: DataFrame) -> DataFrame:
     return extract.withColumn("outcome", first_match(broken, CLEAN))
 
 
+def as_sales_lines(clean: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Compute sales lines from the clean export, numbered within each invoice and labelled from the stock master."""
+    kept = "row_id", "stock_code", "quantity", "invoice_date"
+    renamed = "invoice_no AS invoice_id", "CAST(price AS decimal(10,2)) AS unit_price_gbp"
+    lines = materialize(clean.selectExpr(*kept, *renamed, "nullif(customer_id, '') AS customer_id", "1 AS line"))
+    numbered = with_running_totals(lines, ["row_id"], ["line"], partition_by=["invoice_id"])
+    labelled = salted_join(numbered, inventory.select("stock_code", "category_l1", "brand"), "stock_code", "row_id")
+    return materialize(labelled.withColumnRenamed("running_line", "line_no").drop("row_id", "line", "total_line"))
+
+
 def land_extract(extract: DataFrame, path: str) -> ExtractLanding:
     """Write the clean rows by invoice year, replacing only the years that this export holds."""
     stored = write_parquet(clean_extract(extract), path, ["invoice_year"], keep_other_partitions=True)

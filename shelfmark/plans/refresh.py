@@ -1,21 +1,29 @@
 """The daily and weekly refresh of features and models."""
 
 from collections import Counter
-from datetime import date
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark import settings
 from shelfmark.features import demand, inventory, tables
 from shelfmark.features.store import FeatureStore
+from shelfmark.functions.dates import time_literal
+from shelfmark.functions.numbers import total
+from shelfmark.ingest.extract import as_sales_lines
+from shelfmark.ingest.landing import read_clean_extract
 from shelfmark.models import churn, forecast, inventory_risk, segments, trends
 from shelfmark.monitoring.baselines import BASELINE_MODELS, BaselineStore
 from shelfmark.monitoring.run_log import RunLog, Step
 from shelfmark.operators.concurrency import run_together
+from shelfmark.operators.grouping import union_all
 from shelfmark.quality import suites
 from shelfmark.rules.crm import customer_profiles
 from shelfmark.sources import files
-from shelfmark.sources.inputs import Inputs, read_inputs
+from shelfmark.sources.inputs import Inputs, read_inventory, stored_inputs
 from shelfmark.sources.sinks import Stored
 from shelfmark.sources.tables import small_table
 from shelfmark.sources.workspace import materialize, output_folder
@@ -23,97 +31,153 @@ from shelfmark.sources.workspace import materialize, output_folder
 DAILY, WEEKLY = "daily", "weekly"
 SCHEDULES = {DAILY: [DAILY], WEEKLY: [WEEKLY], "both": [DAILY, WEEKLY]}
 
+# The outputs and columns whose totals let two runs be reconciled.
+CONTROL_COLUMNS = (
+    ("product_feature_store", "total_revenue_12m"),
+    ("product_feature_store", "avg_discount_pct"),
+    ("customer_feature_store", "monetary_value"),
+    ("demand_forecast", "forecast_units"),
+    ("customer_segments", "frequency"),
+    ("churn_scores", "churned"),
+    ("inventory_risk_scores", "reorder_quantity_suggestion"),
+    ("sku_trends", "rolling_28d_units"),
+)
+
+# A data folder, or tables under the names that they would have in one.
+Data = str | Mapping[str, DataFrame]
+
 
 def refresh(
-    spark: SparkSession,
-    data_dir: str,
-    schedule: str,
-    output_dir: str | None = None,
-    run_date: date = settings.RUN_DATE,
+    spark: SparkSession, data: Data, schedule: str, output_dir: str | None = None, run_date: date = settings.RUN_DATE
 ) -> DataFrame:
     """Run the 'daily' job, the 'weekly' job or 'both', and return the last one's outputs.
 
+    ``data`` must hold ``invoice_lines`` and ``sku_inventory``, with source or standard column names.
+    ``sku_costs``, ``crm_customers`` and ``campaign_contacts`` are each optional.
+
     Every output replaces its predecessor, so a run that stopped is repaired by running it again.
     A failed quality check is reported; it neither stops the run nor removes rows.
     """
     if schedule not in SCHEDULES:
         raise ValueError(f"Unknown schedule {schedule!r}; expected one of {list(SCHEDULES)}")
     root = output_folder(spark, output_dir)
-    return [_Refresh(spark, data_dir, root, job_name, run_date).run() for job_name in SCHEDULES[schedule]][-1]
+    return [_Refresh(spark, data, root, job_name, run_date).run() for job_name in SCHEDULES[schedule]][-1]
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = settings.RUN_DATE
+) -> DataFrame:
     """Check the inputs, rebuild both feature tables, and rescore stock risk, churn and trends."""
-    return refresh(spark, data_dir, DAILY, output_dir)
+    return refresh(spark, data_dir, DAILY, output_dir, run_date)
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = settings.RUN_DATE
+) -> DataFrame:
     """Do the daily work, and also retrain the forecast and the segments and save drift baselines."""
-    return refresh(spark, data_dir, WEEKLY, output_dir)
+    return refresh(spark, data_dir, WEEKLY, output_dir, run_date)
+
+
+def extract_model_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = settings.RUN_DATE
+) -> DataFrame:
+    """Run the weekly job on just the sales export and the stock master, and return its control totals."""
+    stock = read_inventory(spark, data_dir)
+    given = {"invoice_lines": as_sales_lines(read_clean_extract(spark, data_dir), stock), "sku_inventory": stock}
+    job = _Refresh(spark, given, output_folder(spark, output_dir), WEEKLY, run_date)
+    job.run()
+
+    def control_total(output: str, column: str) -> DataFrame:
+        table = job.results[output]()
+        amount = F.col(column).cast("int") if dict(table.dtypes)[column] == "boolean" else F.col(column)
+        names = F.lit(output).alias("output_name"), F.lit(column).alias("column_name")
+        return table.agg(*names, F.count("*").alias("row_count"), total(amount).cast("double").alias("control_total"))
+
+    return union_all(control_total(*entry) for entry in CONTROL_COLUMNS)
+
+
+@dataclass(frozen=True)
+class _Trading:
+    """What the first pass over the lines gives all later steps."""
+
+    weeks: DataFrame
+    line_count: int
+    latest: datetime
 
 
 class _Refresh:
     """One run. Quality, products and customers do not depend on each other, and run side by side."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, job_name: str, run_date: date) -> None:
+    def __init__(self, spark: SparkSession, data: Data, output_dir: str, job_name: str, run_date: date) -> None:
         self._spark = spark
-        self._data_dir = data_dir
+        self._data = data
         self._output_dir = output_dir
         self._job_name = job_name
         self._run_date = run_date
         self._log = RunLog(spark, output_dir, job_name)
         self._outputs: list[tuple[str, Stored]] = []
+        # How to read each output, without any rounding for storage.
+        self.results: dict[str, Callable[[], DataFrame]] = {}
 
     def run(self) -> DataFrame:
         with self._log:
             with self._log.step("load") as step:
-                inputs = read_inputs(self._spark, self._data_dir)
-                step.row_count = inputs.sales.count()
+                given = self._data if isinstance(self._data, Mapping) else stored_inputs(self._spark, self._data)
+                inputs = Inputs.from_tables(given)
+                trading = self._first_pass(inputs.sales)
+                step.row_count = trading.line_count
             quality, _, _ = run_together(
                 self._spark,
-                self._check_quality,
-                lambda: self._refresh_products(inputs),
-                lambda: self._refresh_customers(inputs),
+                lambda: self._check_quality(given),
+                lambda: self._refresh_products(inputs, trading),
+                lambda: self._refresh_customers(inputs, trading.latest.date()),
             )
             row_counts = self._summarize(quality)
         rows = [(name, count, quality, "completed") for name, count in sorted(row_counts.items())]
         schema = "output_name string, row_count bigint, data_quality_status string, run_status string"
         return small_table(self._spark, rows, schema)
 
-    def _check_quality(self) -> str:
+    def _first_pass(self, sales: DataFrame) -> _Trading:
+        latest = F.coalesce(F.max("invoice_date"), time_literal(self._run_date)).cast("string")
+        figures, seen = [F.count("*").alias("lines"), latest.alias("latest")], Observation()
+        weeks = materialize(demand.categorized_weeks(sales.observe(seen, *figures)))
+        # Spark drops a stage that yields no rows from its plan, and that stage's metrics with it.
+        found = sales.agg(*figures).first() if weeks.isEmpty() else seen.get
+        return _Trading(weeks, found["lines"], datetime.fromisoformat(found["latest"]))
+
+    def _check_quality(self, given: Mapping[str, DataFrame]) -> str:
         with self._log.step("quality") as step:
-            results = suites.standard_suite(self._spark, self._data_dir)
-            report = suites.save_report(results, self._output_dir, "standard")
+            report = suites.save_report(suites.standard_checks(self._spark, given, given), self._output_dir, "standard")
             self._note(step, quality_standard_suite=report.stored)
         return report.overall_status
 
-    def _refresh_products(self, inputs: Inputs) -> None:
-        traded, (weeks, stock) = run_together(
-            self._spark, lambda: self._describe_sales(inputs), lambda: self._describe_stock(inputs)
-        )
-        steps = [
-            lambda: self._store_product_features(traded, weeks, stock),
-            lambda: self._score_stock(stock),
-            lambda: self._detect_trends(inputs.sales, weeks),
-        ]
+    def _refresh_products(self, inputs: Inputs, trading: _Trading) -> None:
+        steps = [lambda: self._refresh_stock(inputs, trading), lambda: self._detect_trends(trading.weeks)]
         if self._job_name == WEEKLY:
-            steps.append(lambda: self._forecast_demand(weeks))
+            steps.append(lambda: self._forecast_demand(trading.weeks))
         run_together(self._spark, *steps)
 
-    def _describe_sales(self, inputs: Inputs) -> DataFrame:
+    def _refresh_stock(self, inputs: Inputs, trading: _Trading) -> None:
+        traded, stock = run_together(
+            self._spark, lambda: self._describe_sales(inputs, trading), lambda: self._describe_stock(inputs, trading)
+        )
+        run_together(
+            self._spark,
+            lambda: self._store_product_features(traded, trading.weeks, stock),
+            lambda: self._score_stock(stock),
+        )
+
+    def _describe_sales(self, inputs: Inputs, trading: _Trading) -> DataFrame:
         with self._log.step("sales_features") as step:
-            traded = tables.sales_features(inputs.sales, inputs.costs)
+            traded = tables.sales_features(inputs.sales, inputs.costs, trading.line_count, trading.latest)
             step.row_count = traded.count()
         return traded
 
-    def _describe_stock(self, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-        """Return the SKU weeks, which the later product steps share, and the stock features."""
+    def _describe_stock(self, inputs: Inputs, trading: _Trading) -> DataFrame:
         with self._log.step("stock_features") as step:
-            weeks = materialize(demand.weekly_totals(inputs.sales))
-            stock = inventory.stock_features(inputs.inventory, inputs.sales, inventory.abc_xyz(weeks))
-            stock = inventory_risk.examples(stock, inputs.costs)
+            stock = inventory_risk.examples(inventory.stock_features(inputs.inventory, trading.weeks), inputs.costs)
             step.row_count = stock.count()
-        return weeks, stock
+        return stock
 
     def _store_product_features(self, traded: DataFrame, weeks: DataFrame, stock: DataFrame) -> None:
         with self._log.step("product_features") as step:
@@ -126,26 +190,28 @@ class _Refresh:
             stored = inventory_risk.save(inventory_risk.fit(skus), skus, self._output_dir)
             self._note(step, inventory_risk_scores=stored)
 
-    def _detect_trends(self, sales: DataFrame, weeks: DataFrame) -> None:
+    def _detect_trends(self, weeks: DataFrame) -> None:
         with self._log.step("trends") as step:
-            saved = trends.save(trends.by_sku(sales, weeks), self._output_dir)
+            saved = trends.save(trends.by_sku(weeks), self._output_dir)
             self._note(step, sku_trends=saved.skus, category_trends=saved.categories)
 
     def _forecast_demand(self, weeks: DataFrame) -> None:
         with self._log.step("forecast") as step:
             saved = forecast.save(forecast.fit(weeks), self._output_dir)
             self._note(step, demand_forecast=saved.forecasts, forecast_backtest=saved.metrics)
+            self.results["demand_forecast"] = lambda: forecast.forecasts(saved.fitted)
 
-    def _refresh_customers(self, inputs: Inputs) -> None:
+    def _refresh_customers(self, inputs: Inputs, last_day: date) -> None:
         with self._log.step("customer_features") as step:
-            table = tables.customer_table(inputs.sales, customer_profiles(inputs.crm, self._run_date))
+            profiles = None if inputs.crm is None else customer_profiles(inputs.crm, self._run_date)
+            table = tables.customer_table(inputs.sales, profiles, last_day)
             table = self._store_features(step, tables.CUSTOMER_FEATURES, table)
         steps = [lambda: self._score_churn(table, inputs.contacts)]
         if self._job_name == WEEKLY:
             steps += [lambda: self._segment(table), lambda: self._save_baseline(tables.CUSTOMER_FEATURES, table)]
         run_together(self._spark, *steps)
 
-    def _score_churn(self, customers: DataFrame, contacts: DataFrame) -> None:
+    def _score_churn(self, customers: DataFrame, contacts: DataFrame | None) -> None:
         with self._log.step("churn") as step:
             labelled = churn.examples(customers, contacts)
             self._note(step, churn_scores=churn.save(churn.fit(labelled), labelled, self._output_dir))
@@ -184,3 +250,4 @@ class _Refresh:
         """Count stored outputs towards a step and towards the run's summary."""
         step.row_count = sum(stored.row_count for stored in outputs.values())
         self._outputs.extend(outputs.items())
+        self.results.update({name: stored.read for name, stored in outputs.items()})

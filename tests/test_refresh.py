@@ -1,7 +1,11 @@
 """The refresh jobs and the command line, end to end."""
 
 import json
+import statistics
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmark import catalog, cli
@@ -9,9 +13,11 @@ from shelfmark.models import trends
 from shelfmark.monitoring.baselines import BaselineStore
 from shelfmark.monitoring.queries import drift_since_training
 from shelfmark.monitoring.run_log import read_run_logs
-from shelfmark.plans.refresh import refresh
+from shelfmark.plans.refresh import extract_model_refresh, refresh
 from shelfmark.reports.queries import model_summaries
-from tests.support import assert_same_rows, expected, keyed, records
+from shelfmark.sources.inputs import REQUIRED_COLUMNS, STANDARD_NAMES
+from tests.awkward import write_tables
+from tests.support import assert_same_rows, expected, frame, keyed, records
 
 STORED_OUTPUTS = {
     "product_feature_store": "features/product_feature_store",
@@ -77,6 +83,65 @@ def test_nothing_has_drifted_straight_after_the_weekly_job(spark, output_dir, ou
     assert {(row["drift_score"], row["drift_detected"]) for row in tested} == {(0, False)}
 
 
+def test_stored_standard_names_give_the_same_outputs_and_the_run_date_is_kept(spark, awkward_dir, tmp_path):
+    for name in REQUIRED_COLUMNS:
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        renamed = table.rename_columns([STANDARD_NAMES.get(column, column) for column in table.column_names])
+        pq.write_table(renamed, tmp_path / f"{name}.parquet")
+    out = tmp_path / "out"
+    cli.main(["run", "daily_refresh", "--data-dir", str(tmp_path), "--output-dir", str(out), "--run-date", "2024-09-03"])
+
+    assert json.loads((out / "daily_summary.json").read_text())["run_date"] == "2024-09-03"
+    for name in ("product_feature_store", "customer_feature_store", "category_trends"):
+        assert_same_rows(records(spark.read.parquet(str(out / STORED_OUTPUTS[name]))), expected(name, awkward_dir))
+    wanted = expected("quality_standard_suite", awkward_dir)
+    assert_same_rows(records(spark.read.json(str(out / "quality/standard/results")).select(*wanted[0])), wanted)
+
+
+def test_a_missing_required_table_or_column_is_refused(spark):
+    given = {"invoice_lines": frame(spark, "invoice_lines", []).drop("quantity")}
+    with pytest.raises(ValueError, match="sku_inventory"):
+        refresh(spark, given, "daily")
+    with pytest.raises(ValueError, match="quantity"):
+        refresh(spark, given | {"sku_inventory": frame(spark, "sku_inventory", [])}, "daily")
+
+
+def test_a_refresh_of_the_bare_export_falls_back_on_prices_and_recency(spark, sample_dir, tmp_path):
+    lines, prices = [], defaultdict(list)
+    for row in expected("ingest_retail_extract", sample_dir):
+        price = row["price"].quantize(Decimal("0.01"), ROUND_HALF_UP)
+        derived = {"unit_price_gbp": price, "net_revenue_gbp": price * row["quantity"], "line_no": row["row_id"]}
+        lines.append({name: row[name] for name in ("invoice_no", "stock_code", "quantity", "invoice_date")} | derived)
+        lines[-1]["customer_id"] = row["customer_id"] or None
+        prices[row["stock_code"]].append(price)
+    plain_dir = write_tables(tmp_path, {"invoice_lines": lines})
+    products, buyers, skus = (expected(name, plain_dir) for name in ("product_features", "customer_rfm", "sku_trends"))
+
+    def discount(own):
+        median = statistics.median(own)
+        return statistics.mean([100 * (1 - price / median) for price in own if 10 * price < 9 * median] or [0])
+
+    wanted = {
+        "total_revenue_12m": [row["total_revenue_12m"] for row in products],
+        "avg_discount_pct": [discount(prices[row["stock_code"]]) for row in products],
+        "monetary_value": [row["monetary_value"] for row in buyers],
+        "frequency": [row["frequency"] for row in buyers],
+        "churned": [row["recency_days"] > 180 for row in buyers],
+        "rolling_28d_units": [row["rolling_28d_units"] for row in skus],
+    }
+    totals = keyed(extract_model_refresh(spark, sample_dir), "column_name")
+    assert totals.keys() == {*wanted, "forecast_units", "reorder_quantity_suggestion"}
+    for name, values in wanted.items():
+        assert (totals[name]["row_count"], totals[name]["control_total"]) == (len(values), pytest.approx(float(sum(values))))
+
+
+def test_the_command_line_rates_landed_files(spark, tmp_path, capsys):
+    (tmp_path / "just landed").touch()
+    cli.main(["freshness", "--source", "here", str(tmp_path), "1", "--source", "gone", str(tmp_path / "gone"), "1"])
+    shown = capsys.readouterr().out
+    assert shown.count("|FRESH") == shown.count("|MISSING") == 1
+
+
 def test_an_unknown_schedule_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="hourly"):
         refresh(spark, tiny_dir, "hourly")
