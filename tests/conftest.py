@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Europe/London",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -26,12 +27,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,9 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
