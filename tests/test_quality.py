@@ -8,7 +8,12 @@ from datetime import UTC, datetime
 import pytest
 
 from shelfmark.quality import checks, freshness, suites
-from shelfmark.quality.queries import input_table_registry, quality_full_suite, quality_standard_suite
+from shelfmark.quality.queries import (
+    input_table_registry,
+    quality_full_suite,
+    quality_standard_suite,
+    quality_value_rules,
+)
 from tests.support import column, frame, keyed, records
 
 NOW = datetime(2024, 9, 1)
@@ -69,7 +74,8 @@ def test_the_report_is_stored_by_table_with_details_and_counts(spark, tiny_dir,
     folder = tmp_path / "quality" / "standard"
     lines = "".join(path.read_text() for path in folder.glob("results/table_name=crm_customers/part-*")).splitlines()
     [nulls] = [result for result in map(json.loads, lines) if result["check_name"] == "nulls"]
-    assert nulls["details"]["loyalty_tier"] == "absent" and nulls["message"] and nulls["checked_at"]
+    assert nulls["details"]["loyalty_tier"] == nulls["details"]["customer_lifetime_value_gbp"] != "0"
+    assert nulls["message"] and nulls["checked_at"]
     counts = {status: statuses.count(status) for status in ("PASS", "WARN", "FAIL")}
     assert json.loads((folder / "summary.json").read_text()) == {"overall_status": "FAIL"} | counts
 
@@ -89,6 +95,11 @@ def test_one_corrupt_file_costs_only_its_own_table(spark, tiny_dir, tmp_path):
     (tmp_path / "invoice_lines.parquet" / "b.parquet").write_text("corrupt")
     assert column(quality_full_suite(spark, str(tmp_path)), "table_name") == ["sku_inventory"]
     assert column(input_table_registry(spark, str(tmp_path)).where("row_count > 0"), "table_name") == ["sku_inventory"]
+    shutil.copy(f"{tiny_dir}/product_feeds.parquet", tmp_path)
+    for suite, size, of_sales in ((quality_standard_suite, 10, 4), (quality_value_rules, 6, 1)):
+        results = suite(spark, str(tmp_path))
+        assert results.count() == size
+        assert column(results.where("table_name = 'invoice_lines'"), "status") == ["FAIL"] * of_sales
 
 
 def test_the_stored_registry_has_each_sources_size(spark, tiny_dir, tmp_path):
