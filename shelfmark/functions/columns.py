@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -21,6 +21,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(table: DataFrame, name: str) -> str:
+    """Return a lower-case column name that the table does not use."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """Return the value of the first (condition, value) rule that holds, else ``default``."""
     first, *others = rules

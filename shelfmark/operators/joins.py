@@ -43,12 +43,13 @@ def salted_join(
     if not hot_keys:
         return large.join(other, key, how)
 
-    hot = F.broadcast(small_table(large.sparkSession, hot_keys, "_key_hash bigint, _parts bigint"))
-    is_hot = F.xxhash64(key) == F.col("_key_hash")
-    parts = F.expr("coalesce(_parts, 1)")
-    dealt = large.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts))
-    repeated = other.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_key_hash", "_parts", "_salt")
+    key_hash, part_count, salt = (spare_name(large, name) for name in ("_key_hash", "_parts", "_salt"))
+    hot = F.broadcast(small_table(large.sparkSession, hot_keys, f"{key_hash} bigint, {part_count} bigint"))
+    is_hot = F.xxhash64(key) == F.col(key_hash)
+    parts = F.coalesce(part_count, F.lit(1))
+    dealt = large.join(hot, is_hot, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), parts))
+    repeated = other.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(repeated, [key, salt], how).drop(key_hash, part_count, salt)
 
 
 def rows_with_keys(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
