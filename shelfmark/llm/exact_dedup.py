@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import spare_name
 from shelfmark.llm.groups import shuffle_partitions, with_group_totals
-from shelfmark.llm.rows import SPACES, document_key, join_results, keep_documents, spare_name, whole_text
+from shelfmark.llm.rows import SPACES, document_key, join_results, keep_documents, whole_text
 from shelfmark.sources.workspace import materialize
 
 BLOCK_BYTES = 1024

@@ -10,9 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import first_match
+from shelfmark.functions.columns import first_match, spare_name
 from shelfmark.llm.groups import with_prefix_sums
-from shelfmark.llm.rows import NON_SPACE, SPACE, document_key, join_results, spare_name, whole_text, word_count
+from shelfmark.llm.rows import NON_SPACE, SPACE, document_key, join_results, whole_text, word_count
 from shelfmark.operators.ordering import with_running_totals
 from shelfmark.sources.workspace import materialize
 

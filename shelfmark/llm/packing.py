@@ -16,9 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import spare_name
 from shelfmark.llm.bin_plan import SLOTS_SCHEMA, plan_layouts, slots_of
 from shelfmark.llm.groups import with_prefix_sums
-from shelfmark.llm.rows import spare_name, whole_text, with_fields
+from shelfmark.llm.rows import whole_text, with_fields
 from shelfmark.llm.tokenizing import ID_TYPE, BatchTokenizer
 from shelfmark.llm.words import batches, binary_array, expand_ranges, offsets_of
 from shelfmark.sources.tables import small_table

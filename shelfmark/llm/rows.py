@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import quoted
+from shelfmark.functions.columns import quoted, spare_name
 
 SPACES = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]"
@@ -32,14 +32,6 @@ def document_key(*further: str) -> Column:
     )
 
 
-def spare_name(table: DataFrame, name: str) -> str:
-    """Return a column name that the table does not use."""
-    taken = {column.lower() for column in table.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(table: DataFrame, struct: Column) -> DataFrame:
     """Evaluate a struct once per row and add its fields as columns."""
     name = spare_name(table, "fields")

@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import first_match
+from shelfmark.functions.columns import first_match, spare_name
 from shelfmark.llm.expressions import let
 from shelfmark.llm.path_templates import TemplateSettings, learn_templates, path_outline
-from shelfmark.llm.rows import spare_name, with_fields, word_count
+from shelfmark.llm.rows import with_fields, word_count
 from shelfmark.operators.joins import salted_join
 from shelfmark.sources.workspace import materialize
 
