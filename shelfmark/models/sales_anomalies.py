@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import day_of
-from shelfmark.functions.numbers import denoise, money, pence, ratio, total
+from shelfmark.functions.numbers import Moments, denoise, money, pence, ratio, squared, total
 from shelfmark.models import isolation_forest
 from shelfmark.operators.quantiles import exact_quantiles
 from shelfmark.sources.workspace import materialize
@@ -37,21 +37,25 @@ def outlet_days(sales: DataFrame) -> DataFrame:
         .withColumn("sale_date", F.explode(F.sequence("traded_on", "until")))
         .select(*OUTLET, "sale_date", money(F.expr("if(sale_date = traded_on, revenue_gbp, 0)")).alias("revenue_gbp"))
     )
-    revenue = pence("revenue_gbp")
+    revenue = pence("revenue_gbp").cast("bigint")
 
-    def over_mean(value: Column, window: WindowSpec) -> Column:
-        return denoise(F.coalesce(ratio(value, F.avg(revenue).over(window)), F.lit(0.0)))
+    # Each input is one division of whole numbers. Days that are alike thus get equal
+    # values, and the trees spend no splits on rounding noise.
+    def over_mean(window: WindowSpec) -> Column:
+        return ratio(revenue * F.count("*").over(window), F.sum(revenue).over(window))
 
     def variability(length: int) -> Column:
         window = Window.partitionBy(*OUTLET).orderBy("sale_date").rowsBetween(1 - length, 0)
-        return over_mean(F.stddev_samp(revenue).over(window), window)
+        recent = Moments(*[figure.over(window) for figure in (F.count("*"), F.sum(revenue), F.sum(squared(revenue)))])
+        return F.signum(recent.total) * recent.cv()
 
-    inputs = (
-        over_mean(revenue, Window.partitionBy(*OUTLET, F.weekday("sale_date"))),
-        over_mean(revenue, Window.partitionBy("country", "sale_date")),
+    ratios = (
+        over_mean(Window.partitionBy(*OUTLET, F.weekday("sale_date"))),
+        over_mean(Window.partitionBy("country", "sale_date")),
         variability(7),
         variability(28),
     )
+    inputs = [denoise(F.coalesce(value, F.lit(0.0))) for value in ratios]
     return materialize(days.withColumns(dict(zip(INPUTS, inputs, strict=True))))
 
 

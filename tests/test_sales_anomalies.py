@@ -33,6 +33,7 @@ def test_awkward_and_empty_tables(spark, awkward_dir, empty_dir):
 
 def test_a_till_error_and_an_outage_are_flagged(spark):
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(400)]
-    rows = [(str(day), "web", "UK", 9_000 if day == days[300] else 100 + day.day % 5) for day in days if day != days[100]]
+    revenues = {day: 100 + day.day % 5 for day in days if day != days[100]} | {days[300]: 9_000}
+    rows = [(str(day), "web", "UK", revenue) for day, revenue in revenues.items()]
     flagged = with_anomalies(outlet_days(sales(spark, "invoice_date channel country net_revenue_gbp", rows)))
     assert {days[100], days[300]} <= set(column(flagged.where("is_anomaly"), "sale_date"))
