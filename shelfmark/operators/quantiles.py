@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here a sketch first
 narrows each quantile to a range that is certain to hold it, and only the distinct values in that
-range, a few ten-thousandths of the rows, are sorted.
+range, a few ten-thousandths of the rows, are sorted, in slices if they could outgrow a task.
 """
 
 import math
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import quoted, rows_literal
+from shelfmark.operators import ordering
+from shelfmark.sources.workspace import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -59,7 +61,8 @@ def exact_quantiles(
             searches.append((column_no, fraction_no, low, high, math.floor(position), math.ceil(position)))
 
     quantiles: dict[str, list[float]] = {}
-    for column_no, fraction_no, lower, upper in sorted(_values_at_ranks(numbers, searches)):
+    most_in_range = 3 * margin * max(count for count, _ in sketches)
+    for column_no, fraction_no, lower, upper in sorted(_values_at_ranks(numbers, searches, most_in_range)):
         weight = positions[column_no, fraction_no] % 1
         quantiles.setdefault(columns[column_no], []).append(_interpolate(lower, upper, weight))
     return quantiles
@@ -71,7 +74,7 @@ def exact_medians(table: DataFrame, columns: Sequence[str], default: float = 0.0
     return {name: found.get(name, [default])[0] for name in columns}
 
 
-def _values_at_ranks(numbers: DataFrame, searches: Sequence[tuple]) -> list[Row]:
+def _values_at_ranks(numbers: DataFrame, searches: Sequence[tuple], most_in_range: float) -> list[Row]:
     """Return, for each search, the values at its two ranks.
 
     Everything below a search's range collapses to one count before the shuffle, as does
@@ -91,13 +94,15 @@ def _values_at_ranks(numbers: DataFrame, searches: Sequence[tuple]) -> list[Row]
         )
         .agg(F.count("value").alias("copies"), F.expr("if(side < 0, max(value), min(value))").alias("value"))
     )
-    rank = F.sum("copies").over(Window.partitionBy(*search).orderBy("value"))
+    if most_in_range <= ordering.ROWS_PER_SLICE:
+        ranked = counts.withColumn("running_copies", F.sum("copies").over(Window.partitionBy(*search).orderBy("value")))
+    else:
+        ranked = ordering.with_running_totals(materialize(counts), ["value"], ["copies"], search)
     return (
-        counts.withColumn("last_rank", rank)
-        .groupBy(*search)
+        ranked.groupBy(*search)
         .agg(
-            F.expr("min(value) FILTER (WHERE last_rank >= lower_rank)"),
-            F.expr("min(value) FILTER (WHERE last_rank >= upper_rank)"),
+            F.expr("min(value) FILTER (WHERE running_copies >= lower_rank)"),
+            F.expr("min(value) FILTER (WHERE running_copies >= upper_rank)"),
         )
         .collect()
     )

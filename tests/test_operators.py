@@ -102,3 +102,10 @@ def test_a_failing_action_is_raised_after_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_quantiles_stay_exact_when_their_ranges_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 5)
+    table = spark.range(200_001).selectExpr("nullif(id * id, 0) AS square")
+    wanted = np.quantile(np.arange(1, 200_001) ** 2, [0, 0.25, 1])
+    assert exact_quantiles(table, ["square"], [Fraction(0), Fraction(1, 4), Fraction(1)]) == {"square": list(wanted)}
