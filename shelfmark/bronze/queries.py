@@ -1,15 +1,17 @@
 """Entry points of the bronze layer. Tables go to ``output_dir/bronze``."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfmark import settings
 from shelfmark.bronze import json_tables
 from shelfmark.bronze.loader import Source, load_manifest, load_source
 from shelfmark.ingest.landing import land_all
 from shelfmark.ingest.market import INDEX_SOURCES
-from shelfmark.sources.sinks import write_parquet
+from shelfmark.sources.sinks import Stored, write_parquet
 from shelfmark.sources.tables import read_table
 from shelfmark.sources.workspace import output_folder
 
@@ -35,8 +37,8 @@ def bronze_load(
 ) -> DataFrame:
     """Land every source, load each into its bronze table, and report what was loaded or skipped."""
     root = output_folder(spark, output_dir)
-    land_all(spark, data_dir, f"{root}/raw")
-    return load_manifest(spark, standard_manifest(f"{root}/raw", run_date), f"{root}/bronze")
+    landed = land_all(spark, data_dir, f"{root}/raw")
+    return load_manifest(spark, standard_manifest(landed, run_date), f"{root}/bronze")
 
 
 def bronze_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,25 +64,25 @@ def load_extract_csv(spark: SparkSession, csv_path: str, output_dir: str | None
     return load_source(spark, source, f"{output_folder(spark, output_dir)}/bronze").read()
 
 
-def standard_manifest(raw_dir: str, run_date: date) -> list[Source]:
-    """List the sources that ``land_all`` writes, with one table per year of the sales export."""
-    years = range(settings.FIRST_BRONZE_YEAR, run_date.year + 1)
+def standard_manifest(landed: Mapping[str, Stored], run_date: date) -> list[Source]:
+    """List the sources that ``land_all`` wrote, with one table per year of the sales export.
+
+    JSON lines are read with the schema that they were written with, which saves a pass to infer it.
+    """
+
+    def json_lines(table_name: str, stored: Stored, **partition: str) -> Source:
+        path = "/".join([stored.path, *(f"{column}={value}" for column, value in partition.items())])
+        fields = StructType([field for field in stored.schema if field.name not in partition])
+        return Source(table_name, "ndjson", path, schema=fields.toNullable().toDDL())
+
+    years, extract = range(settings.FIRST_BRONZE_YEAR, run_date.year + 1), landed["retail_extract"].path
     return [
-        Source("bank_holidays", "ndjson", f"{raw_dir}/bank_holidays"),
-        Source("weather", "ndjson", f"{raw_dir}/weather_snapshot"),
-        *[Source(name, "ndjson", f"{raw_dir}/sales_indices/source={name}") for name in INDEX_SOURCES],
-        Source("search_trends", "ndjson", f"{raw_dir}/search_trends"),
-        Source("catalog_products", "ndjson", f"{raw_dir}/catalog_products"),
-        Source("shop_variants", "parquet", f"{raw_dir}/shop_variants"),
-        Source("market_listings", "parquet", f"{raw_dir}/market_listings"),
-        Source("trade_flows", "parquet", f"{raw_dir}/trade_flows"),
+        json_lines("weather", landed["weather_snapshot"]),
+        *[json_lines(name, landed["sales_indices"], source=name) for name in INDEX_SOURCES],
+        *[json_lines(name, landed[name]) for name in ("bank_holidays", "search_trends", "catalog_products")],
+        *[Source(name, "parquet", landed[name].path) for name in ("shop_variants", "market_listings", "trade_flows")],
         *[
-            Source(
-                f"retail_extract_{year}",
-                "parquet",
-                f"{raw_dir}/retail_extract/invoice_year={year}",
-                source_system="retail_extract",
-            )
+            Source(f"retail_extract_{year}", "parquet", f"{extract}/invoice_year={year}", "retail_extract")
             for year in years
         ],
     ]

@@ -67,8 +67,8 @@ def read_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.daily_weather(read_table(spark, data_dir, "weather_feeds"))
 
 
-def land_all(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
-    """Land a full snapshot of every source under ``raw_dir``, as the bronze load expects it.
+def land_all(spark: SparkSession, data_dir: str, raw_dir: str) -> dict[str, Stored]:
+    """Land a full snapshot of every source under ``raw_dir`` for the bronze load, and return each by folder name.
 
     A snapshot rewrites all weather anyway, so it is split by month only. The folder per place
     and month, which an incremental load needs, would multiply the number of files.
@@ -78,9 +78,11 @@ def land_all(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
         days = read_daily_weather(spark, data_dir).withColumn("month", month_label("weather_date"))
         return write_json_lines(days, f"{raw_dir}/weather_snapshot", ["month"])
 
-    run_together(
+    snapshot, *landings = run_together(
         spark,
         land_weather_snapshot,
         lambda: extract.land_extract(read_table(spark, data_dir, "retail_extract"), f"{raw_dir}/retail_extract"),
         *[partial(feed.land, spark, data_dir, raw_dir) for feed in FEEDS],
     )
+    written = [snapshot, *(landing.stored for landing in landings)]
+    return {stored.path.removeprefix(f"{raw_dir}/"): stored for stored in written}
