@@ -16,7 +16,7 @@ from shelfmark.sources.tables import small_table
 
 MAX_AGE_HOURS = 168
 
-_FILE_SCHEMA = "source string, file_id bigint, file_name string, size_bytes bigint, landed_at timestamp_ntz, body string"
+_FILE_SCHEMA = "source string, file_id long, file_name string, size_bytes long, landed_at timestamp_ntz, body string"
 
 
 def read_json_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:

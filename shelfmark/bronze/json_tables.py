@@ -59,7 +59,7 @@ class JsonLoad:
             )
         )
         stored = [
-            stored_values(table.read()).select(F.lit(source).alias("source"), FIELD_PATH, F.lit(-1).alias("value_count"))
+            stored_values(table.read()).withColumns({"source": F.lit(source), "value_count": F.lit(-1)})
             for source, table in self.tables.items()
         ]
         balance = union_all([catalog, *stored]).groupBy("source", FIELD_PATH).agg(F.sum("value_count").alias("lacking"))
@@ -76,8 +76,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
 
     def described(leaf: Column) -> Column:
-        value = leaf["value"]
-        return F.struct(leaf["path"].alias("path"), value.try_cast("string").alias("text"), json_kind(value).alias("kind"))
+        text, kind = leaf["value"].try_cast("string"), json_kind(leaf["value"])
+        return F.struct(leaf["path"].alias("path"), text.alias("text"), kind.alias("kind"))
 
     is_blank = F.isnull("body") | ~F.col("body").rlike(r"[^ \t\r\n]")
     rules = [(F.isnotnull("record_no"), LOADED), (F.col("is_blank") | F.isnotnull("layout"), EMPTY)]
@@ -158,7 +158,7 @@ def column_names(paths: Sequence[str]) -> list[tuple[str, str]]:
 
 
 def stored_values(table: DataFrame) -> DataFrame:
-    """Return ``file_id``, ``record_no``, ``field_path`` and ``value`` for each value in a bronze table of either form."""
+    """Return ``file_id``, ``record_no``, ``field_path`` and ``value`` of all values in either form of table."""
     columns = {field.metadata[FIELD_PATH]: quoted(field.name) for field in table.schema if FIELD_PATH in field.metadata}
     if columns or FIELD_MAP not in table.columns:
         fields = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values())).cast("map<string,string>")

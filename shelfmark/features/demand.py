@@ -6,7 +6,7 @@ row per calendar week, even for a SKU that has a third of all lines.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.features.calendar import cyclic
@@ -93,7 +93,7 @@ def with_trend_slope(
         .withColumns(
             {
                 "trend_slope": F.expr("try_divide(tilt, count * (count * count - 1))"),
-                "relative_trend_slope": F.expr("coalesce(try_divide(tilt, units * (count * count - 1)), abs(tilt) * 0)"),
+                "relative_trend_slope": F.expr("nvl(try_divide(tilt, units * (count * count - 1)), abs(tilt) * 0)"),
             }
         )
         .drop("position", "tilt", "count", "units")

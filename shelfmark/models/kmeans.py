@@ -42,7 +42,8 @@ def fit_centres(table: DataFrame, columns: Sequence[str], key: str, k: int, seed
     row order does not matter. Raises ``ArithmeticError`` if the clusters do not settle.
     """
     point = F.array(*columns).cast("array<double>").alias("point")
-    points = materialize(table.groupBy(point).agg(F.count("*").alias("weight"), F.min(F.xxhash64(key)).alias("identity")))
+    identity = F.min(F.xxhash64(key)).alias("identity")
+    points = materialize(table.groupBy(point).agg(F.count("*").alias("weight"), identity))
     starts = _spread_starts(points, k, seed)
     return _best_settled(points.select("point", "weight"), np.array(starts)).tolist() if starts[0] else []
 
@@ -118,7 +119,8 @@ def _shortest_waits(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch
     waits = np.divide(-np.log1p(-_matrix(batch["draws"]).T), rates, out=np.full_like(rates, np.inf), where=rates > 0)
     restarts = np.flatnonzero(rates.any(axis=1))
     winners = waits.argmin(axis=1)[restarts]
-    return pa.record_batch({"restart": restarts, "wait": waits[restarts, winners], "point": batch["point"].take(winners)})
+    columns = [restarts, waits[restarts, winners], batch["point"].take(winners)]
+    return pa.record_batch(columns, ["restart", "wait", "point"])
 
 
 def _cluster_sums(batch: pa.RecordBatch, centres: np.ndarray, earlier: np.ndarray) -> Terms:

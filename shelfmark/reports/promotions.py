@@ -58,7 +58,8 @@ def effectiveness(sales: DataFrame, costs: DataFrame) -> DataFrame:
 def _selling_weeks(sales: DataFrame) -> DataFrame:
     """Return each SKU's selling weeks with its regular price, and the units of the rest of its category."""
     weeks = materialize(demand.selling_weeks(demand.categorized_weeks(sales)))
-    skus = prices.regular_prices(sales).join(most_frequent(weeks, ["stock_code"], ["category_l1"]), "stock_code", "right")
+    labels = most_frequent(weeks, ["stock_code"], ["category_l1"])
+    skus = labels.join(prices.regular_prices(sales), "stock_code", "left")
     described = materialize(demand.gap_free_history(weeks).where("units_sold > 0").join(skus, "stock_code"))
     categories = described.groupBy("category_l1", "week_start").agg(F.sum("units_sold").alias("category_units"))
     return described.join(categories, ["category_l1", "week_start"], "left").withColumns(

@@ -79,7 +79,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     No file is opened unless its content is used. Spark's scan leaves out files of no bytes, so those are looked up.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    listing = scan.selectExpr("_metadata.file_path AS path", "length", "unix_millis(modificationTime) AS millis", "content")
+    millis = F.unix_millis("modificationTime").alias("millis")
+    listing = scan.select(F.col("_metadata.file_path").alias("path"), "length", millis, "content")
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     same_file = F.regexp_replace("uri", "/+", "/") == F.regexp_replace("path", "/+", "/")
     empty = [uri for (uri,) in listed.join(listing, same_file, "left_anti").collect()]

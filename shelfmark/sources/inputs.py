@@ -84,12 +84,14 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     if absent := [column for column in REQUIRED_COLUMNS.get(name, ()) if column not in table.columns]:
         raise ValueError(f"Table {name} lacks the required columns {absent}")
     stored = {field.name: field.dataType for field in table.schema}
-    declared = {STANDARD_NAMES.get(field.name, field.name): field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    fields = StructType.fromDDL(SCHEMAS[name])
+    declared = {STANDARD_NAMES.get(field.name, field.name): field.dataType for field in fields}
     differing = [column for column, data_type in declared.items() if stored.get(column, data_type) != data_type]
     typed = table.withColumns({column: F.col(column).try_cast(declared[column]) for column in differing})
     if name == "invoice_lines":
         return standardize_sales(typed)
-    whole = typed.withColumns({column: F.lit(None).cast(declared[column]) for column in declared if column not in stored})
+    lacking = [column for column in declared if column not in stored]
+    whole = typed.withColumns({column: F.lit(None).cast(declared[column]) for column in lacking})
     return standardize_inventory(whole) if name == "sku_inventory" else whole
 
 

@@ -45,8 +45,9 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         for node in _nodes(event.get("sparkPlanInfo")):
             work.operators.add(node["nodeName"])
-            counters = [metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == "number of output rows"]
-            locations |= dict.fromkeys(counters, node["metadata"].get("Location", ""))
+            for metric in node["metrics"]:
+                if metric["name"] == "number of output rows":
+                    locations[metric["accumulatorId"]] = node["metadata"].get("Location", "")
         if metrics := event.get("Task Metrics"):
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.written += metrics["Output Metrics"]["Records Written"]

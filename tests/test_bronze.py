@@ -136,7 +136,7 @@ def test_a_folder_load_skips_bad_files_alone_and_keeps_the_table_of_a_bad_delive
         for file_name, text in contents.items():
             (tmp_path / name / file_name).write_text(text)
         report = load_folders(spark, {"s": str(tmp_path / name), "gone": str(tmp_path / "gone")}, str(tmp_path))
-        return [tuple(row) for row in report.orderBy("size_bytes").select("status", "record_count", "folder_rows").collect()]
+        return report.orderBy("size_bytes").select("status", "record_count", "folder_rows").collect()
 
     # The cut-off file is made up for the test.
     first = deliver("first", {"1": "", "a b+c.json": "[]", "cut.json": '[{"x', "4": '{"x": 1}\n{"y": 2}'})

@@ -14,7 +14,6 @@ SHUFFLE_BUDGETS = {
     "calendar_features": 0,
     "landed_cost": 0,
     "replenishment_policy": 0,
-    "customer_rfm": 0,
     "crm_profile": 1,
     "missing_weather_months": 1,
     "job_health": 1,

@@ -89,7 +89,7 @@ def test_stored_standard_names_give_the_same_outputs_and_the_run_date_is_kept(sp
         renamed = table.rename_columns([STANDARD_NAMES.get(column, column) for column in table.column_names])
         pq.write_table(renamed, tmp_path / f"{name}.parquet")
     out = tmp_path / "out"
-    cli.main(["run", "daily_refresh", "--data-dir", str(tmp_path), "--output-dir", str(out), "--run-date", "2024-09-03"])
+    cli.main(["run", "daily_refresh", f"--data-dir={tmp_path}", f"--output-dir={out}", "--run-date=2024-09-03"])
 
     assert json.loads((out / "daily_summary.json").read_text())["run_date"] == "2024-09-03"
     for name in ("product_feature_store", "customer_feature_store", "category_trends"):
@@ -132,7 +132,8 @@ def test_a_refresh_of_the_bare_export_falls_back_on_prices_and_recency(spark, sa
     totals = keyed(extract_model_refresh(spark, sample_dir), "column_name")
     assert totals.keys() == {*wanted, "forecast_units", "reorder_quantity_suggestion"}
     for name, values in wanted.items():
-        assert (totals[name]["row_count"], totals[name]["control_total"]) == (len(values), pytest.approx(float(sum(values))))
+        assert totals[name]["row_count"] == len(values)
+        assert totals[name]["control_total"] == pytest.approx(float(sum(values)))
 
 
 def test_the_command_line_rates_landed_files(spark, tmp_path, capsys):

@@ -92,7 +92,9 @@ def stopping_in_write(monkeypatch, number):
         yield
 
 
-@pytest.mark.parametrize(("job", "write"), [(dim_customer_history, 2), (fact_transaction_upsert, 2), (daily_sales_mart, 4)])
+@pytest.mark.parametrize(
+    ("job", "write"), [(dim_customer_history, 2), (fact_transaction_upsert, 2), (daily_sales_mart, 4)]
+)
 def test_a_stop_while_a_load_is_being_written_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, write):
     with stopping_in_write(monkeypatch, write):
         job(spark, awkward_dir, str(tmp_path))

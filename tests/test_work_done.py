@@ -48,12 +48,13 @@ def test_merging_a_few_records_writes_only_their_customers(spark, tmp_path):
     with measured(spark, tmp_path) as work:
         history.merge(crm.where("record_id % 200 = 0").fillna({"gender": "F"}))
     assert work.written == 100 and work.shuffled < STORED_ROWS / 20
-    assert history.read().groupBy("gender").count().orderBy("count").collect() == [("F", 100), (None, STORED_ROWS - 100)]
+    assert dict(history.read().groupBy("gender").count().collect()) == {"F": 100, None: STORED_ROWS - 100}
 
 
 def test_a_correction_writes_its_month_once(spark, empty_dir, tmp_path):
     fixed = {"stock_code": "'A'", "description": "''", "quantity": "1", "price": "2"}
-    lines = generated(spark, "retail_extract", row_id="id", invoice_no="id", invoice_date=SOME_DAY, ingested_at=SOME_DAY, **fixed)
+    varying = {"row_id": "id", "invoice_no": "id", "invoice_date": SOME_DAY, "ingested_at": SOME_DAY}
+    lines = generated(spark, "retail_extract", **fixed, **varying)
     ledger = SalesLedger(spark, str(tmp_path / "ledger"), Star(spark, empty_dir).dim_customer())
     ledger.apply(lines)
     with measured(spark, tmp_path) as work:
@@ -61,7 +62,9 @@ def test_a_correction_writes_its_month_once(spark, empty_dir, tmp_path):
     assert work.written == ledger.entries(["2022-01"]).count() < STORED_ROWS / 15
 
 
-@pytest.mark.parametrize("job", [sales.maintain_weekly_sales, sales.maintain_customer_activity, stock.maintain_stock_alerts])
+@pytest.mark.parametrize(
+    "job", [sales.maintain_weekly_sales, sales.maintain_customer_activity, stock.maintain_stock_alerts]
+)
 def test_a_one_row_batch_moves_few_rows_and_none_through_python(spark, tmp_path, job):
     name = "stock_snapshots" if job is stock.maintain_stock_alerts else "invoice_lines"
     keys = dict.fromkeys(["invoice_no", "stock_code", "customer_id", "snapshot_id", "product_id", "warehouse_id"], "id")

@@ -107,7 +107,8 @@ def test_periods_compare_with_the_calendar_and_not_the_last_row(run):
         ("3", "2024-03-29", 30, "B"),
         quantity=1,
     )
-    found = run("period_kpis", "period_type period_start revenue_change revenue_yoy_change top_categories", invoice_lines=lines)
+    columns = "period_type period_start revenue_change revenue_yoy_change top_categories"
+    found = run("period_kpis", columns, invoice_lines=lines)
     assert [row[1:] for row in found if row[0] == "monthly"] == [
         ("2023-03-01", None, None, ["a"]),
         ("2024-02-01", None, None, []),
@@ -118,23 +119,24 @@ def test_periods_compare_with_the_calendar_and_not_the_last_row(run):
 
 def test_weather_flags_use_unrounded_readings(run):
     days = weather(("X", "2024-01-01", 19.96, 10.14, 5.004, 67), ("X", "2024-01-02", 20.0, None, 5.0, 68))
-    columns = "weather_date temp_max_c temp_avg_c is_warm_day is_rainy_day heating_degree_days weather_description weather_key"
-    first, second = run("fact_weather", columns, weather_feeds=days)
-    assert (float(first[1]), float(first[2]), *first[3:5], float(first[5])) == (20, 15.1, False, True, pytest.approx(2.95))
-    assert first[6:] == ("Rainy", hashlib.md5(b"2024-01-01-x").hexdigest())
-    assert second[2:7] == (None, True, False, None, "Overcast")
+    columns = "weather_date temp_max_c temp_avg_c heating_degree_days is_warm_day is_rainy_day weather_description"
+    first, second = run("fact_weather", f"{columns} weather_key", weather_feeds=days)
+    assert list(map(float, first[1:4])) == pytest.approx([20, 15.1, 2.95])
+    assert first[4:] == (False, True, "Rainy", hashlib.md5(b"2024-01-01-x").hexdigest())
+    assert second[2:7] == (None, None, True, False, "Overcast")
 
 
 def test_index_growth_uses_the_last_usable_revision(run):
-    def file(**values):
+    def body(values):
         entries = [
-            {"dimensions": {"time": {"id": month[1:].replace("_", "-")}, "series": {"label": "s"}}, "observation": value}
+            {"dimensions": {"time": {"id": month}, "series": {"label": "s"}}, "observation": value}
             for month, value in values.items()
         ]
         return (json.dumps({"observations": entries}),)
 
-    bodies = file(m2023_01="3", m2023_12="0", m2024_01="9", m2024_02="5"), file(m2024_01="4", m2024_02="n/a", m2024_04="1")
-    feeds = table("body", *bodies, source="retail_index")
+    first = {"2023-01": "3", "2023-12": "0", "2024-01": "9", "2024-02": "5"}
+    revised = {"2024-01": "4", "2024-02": "n/a", "2024-04": "1"}
+    feeds = table("body", body(first), body(revised), source="retail_index")
     found = run("index_growth", "period sales_index mom_change_pct yoy_change_pct", market_feeds=feeds)
     assert [(row[0], *(value and float(value) for value in row[1:])) for row in found[2:]] == [
         ("2024-01", 4, None, 33.3333),
@@ -150,7 +152,8 @@ def test_audiences_start_at_the_tier_limit_and_fall_back_on_everyone(run):
         ("b", "150", None, None),
     )
     contacts = table("campaign_id target_segment", ("1", "Gold+"), ("2", "active"), ("3", "Makeup"), ("4", None))
-    found = run("campaign_audience", "campaign_id customer_id is_fallback", crm_customers=crm, campaign_contacts=contacts)
+    columns = "campaign_id customer_id is_fallback"
+    found = run("campaign_audience", columns, crm_customers=crm, campaign_contacts=contacts)
     assert found == [("1", "b", False), ("2", "a", False), ("3", "a", True), ("3", "b", True)]
 
 
@@ -191,7 +194,8 @@ def test_a_tied_vote_of_places_is_not_a_warm_day(run):
     )
     sold = [("2024-07-01", "sun", 1), ("2024-07-02", "sun", 3), ("2024-07-01", "bath", 2), ("2024-07-03", "sun", 99)]
     lines = table("invoice_date category quantity", *sold)
-    found = run("weather_sales_response", "category is_warm units_sold sales_index", invoice_lines=lines, weather_feeds=days)
+    columns = "category is_warm units_sold sales_index"
+    found = run("weather_sales_response", columns, invoice_lines=lines, weather_feeds=days)
     assert found == [("bath", False, 2, 2), ("bath", True, 0, 0), ("sun", False, 1, 0.5), ("sun", True, 3, 1.5)]
 
 
@@ -209,7 +213,8 @@ def test_whole_trade_codes_become_digits_however_they_are_spelt(run):
 
 def test_a_week_at_exactly_nine_tenths_of_the_price_is_no_promotion(run):
     own = [("01", 10, 2), ("02", 10, 2), ("03", 10, 2), ("04", 10, 2), ("08", 9, 4), ("15", 8, 10), ("22", 5, 20)]
-    rows = [*(("A", f"2024-01-{day}", *rest) for day, *rest in own), ("B", "2024-01-01", 3, 8), ("B", "2024-01-15", 3, 2)]
+    rows = [("A", f"2024-01-{day}", *rest) for day, *rest in own]
+    rows += [("B", "2024-01-01", 3, 8), ("B", "2024-01-15", 3, 2)]
     lines = table("stock_code invoice_date unit_price_gbp quantity", *rows, category="c")
     columns = "start_week promo_weeks expected_units uplift_ratio markdown_gbp roi rest_of_category_ratio"
     found = run("promo_effectiveness", columns, invoice_lines=lines, sku_costs=table("sku_id unit_cost_gbp", ("A", 2)))
