@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import ColumnLike, as_column, translate
 
+_SURELY_HELD_BYTES = 2**20
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How each of Spark's type names begins, and the kind of JSON value behind it.
@@ -19,7 +20,19 @@ _KINDS = {"ARR": "array", "BOO": "boolean", "BIG": "number", "DEC": "number", "D
 
 
 def parse_document(column: ColumnLike) -> Column:
-    """Parse text that is one valid JSON value as a whole; other text, or over 128 MB, gives null."""
+    """Parse text that is one valid JSON value as a whole; other text gives null, and one too large an error."""
+    text = as_column(column)
+    is_too_large = F.when(F.octet_length(text) > _SURELY_HELD_BYTES, is_valid_document(text))
+    return F.coalesce(try_parse_document(text), F.when(is_too_large, too_large()))
+
+
+def too_large() -> Column:
+    """Raise the error for valid JSON that does not fit a variant, which must not pass for unreadable."""
+    return F.raise_error("A valid JSON value is too large to hold; the limit is 128 MB")
+
+
+def try_parse_document(column: ColumnLike) -> Column:
+    """Do as ``parse_document``, but give null for a value that is too large."""
     text = as_column(column)
     sealed = F.try_parse_json(_sealed("[", text, ",", "]"))
     intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text))

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import first_match
-from shelfmark.functions.documents import is_valid_document, list_elements, object_fields, parse_document
+from shelfmark.functions.documents import (
+    is_valid_document,
+    list_elements,
+    object_fields,
+    parse_document,
+    too_large,
+    try_parse_document,
+)
 from shelfmark.ingest.feeds import bodies_of
 
 # Fields under which providers wrap their list of records, in order of preference.
@@ -31,14 +38,14 @@ def detect_layout(files: DataFrame, *sources: str) -> DataFrame:
     is_object = F.col("_opening") == "{"
     layouts = [
         (by_line, "lines", _entries(F.col("_objects"))),
-        (F.col("_opening") == "[", "array", _entries(_held(F.from_json("body", "array<variant>")))),
+        (F.col("_opening") == "[", "array", _entries(_by_parts("array<variant>"))),
         (wrapped.isNotNull(), "wrapped", _entries(wrapped)),
         (is_object, "keyed", _keyed_entries()),
     ]
     return (
         bodies_of(files, *sources)
         .withColumn("_lines", lines)
-        .withColumn("_objects", F.when(braced, F.transform("_lines", _parsed_line)))
+        .withColumn("_objects", F.when(braced, F.transform("_lines", lambda line: parse_document(line))))
         .withColumn("_opening", opening)
         .withColumn("_wrappers", F.when(is_object, wrappers))
         .withColumns(
@@ -64,16 +71,8 @@ def split_records(files: DataFrame) -> DataFrame:
     return entries.selectExpr(*kept, "position + 1 AS record_no", "entry.*")
 
 
-def _parsed_line(line: Column) -> Column:
-    return F.coalesce(parse_document(line), F.when(is_valid_document(line), _too_large()))
-
-
-def _held(parsed: Column) -> Column:
-    return F.coalesce(parsed, _too_large())
-
-
-def _too_large() -> Column:
-    return F.raise_error(F.format_string("File %s is valid JSON, but one of its parts is too large to hold", "file_id"))
+def _by_parts(data_type: str) -> Column:
+    return F.coalesce(F.from_json("body", data_type), too_large())
 
 
 def _keyed_entries() -> Column:
@@ -83,7 +82,7 @@ def _keyed_entries() -> Column:
 
     # A variant sorts its fields by name, so their written order comes from the text.
     names = F.array_distinct(F.json_object_keys("body"))
-    parsed = F.coalesce(object_fields(parse_document("body")), _held(F.from_json("body", "map<string,variant>")))
+    parsed = F.coalesce(object_fields(try_parse_document("body")), _by_parts("map<string,variant>"))
     by_name = F.transform(F.array(parsed), lambda fields: F.transform(names, lambda name: entries_of(fields, name)))
     return F.flatten(by_name[0])
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from shelfmark.bronze import json_tables
 from shelfmark.bronze.folders import load_folders
@@ -130,6 +131,15 @@ def test_a_file_larger_than_a_variant_gives_all_its_records(spark, layout, openi
     assert split.groupBy("layout").count().collect() == [(layout, 141)]
 
 
+@pytest.mark.parametrize(
+    ("opening", "closing"), [("", ""), ("[{},", "]"), ('{"data":\\n[{},', "]}"), ('{"a": 1,\\n"b":', "}")]
+)
+def test_a_record_larger_than_a_variant_is_an_error_and_never_skipped(spark, opening, closing):
+    body = f"""concat('{opening}{{"text": "', repeat('x', 135000000 + int(id)), '"}}{closing}') AS body"""
+    with pytest.raises(SparkRuntimeException, match="too large to hold"):
+        split_records(detect_layout(spark.range(1).selectExpr(body))).groupBy("layout").count().collect()
+
+
 def test_a_folder_load_skips_bad_files_alone_and_keeps_the_table_of_a_bad_delivery(spark, tmp_path, caplog):
     def deliver(name, contents):
         (tmp_path / name).mkdir()
