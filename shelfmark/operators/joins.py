@@ -28,7 +28,8 @@ def salted_join(
     A sample names the keys with more than ``rows_per_task`` rows, null included. Their rows are
     dealt into that many parts by a hash of ``spread_by``, and their rows of ``other`` are repeated
     once per part. All remaining keys take the plain join, so the sample decides only how the work
-    is balanced. The list of hot keys has a fixed greatest length and is therefore broadcast.
+    is balanced. The list of hot keys has a fixed greatest length and is therefore broadcast; a key
+    beyond it holds under a thousandth of the rows, and is left to Spark's own handling of skew.
     """
     hot_keys = (
         large.select(F.xxhash64(key).alias("_key_hash"))

@@ -121,22 +121,24 @@ class _Refresh:
 
     def run(self) -> DataFrame:
         with self._log:
-            with self._log.step("load") as step:
-                given = self._data if isinstance(self._data, Mapping) else stored_inputs(self._spark, self._data)
-                inputs = Inputs.from_tables(given)
-                trading = self._first_pass(inputs.sales)
-                step.row_count = trading.line_count
-            quality, _, _ = run_together(
-                self._spark,
-                lambda: self._check_quality(given),
-                lambda: self._refresh_products(inputs, trading),
-                lambda: self._refresh_customers(inputs, trading.latest.date()),
-            )
+            given = self._data if isinstance(self._data, Mapping) else stored_inputs(self._spark, self._data)
+            inputs = Inputs.from_tables(given)
+            quality, _ = run_together(self._spark, lambda: self._check_quality(given), lambda: self._analyse(inputs))
             row_counts = self._summarize(quality)
         rows = [(name, count, quality, "completed") for name, count in sorted(row_counts.items())]
         schema = "output_name string, row_count bigint, data_quality_status string, run_status string"
         return small_table(self._spark, rows, schema)
 
+    def _analyse(self, inputs: Inputs) -> None:
+        with self._log.step("load") as step:
+            trading = self._first_pass(inputs.sales)
+            step.row_count = trading.line_count
+        run_together(
+            self._spark,
+            lambda: self._refresh_products(inputs, trading),
+            lambda: self._refresh_customers(inputs, trading.latest.date()),
+        )
+
     def _first_pass(self, sales: DataFrame) -> _Trading:
         latest = F.coalesce(F.max("invoice_date"), time_literal(self._run_date)).cast("string")
         figures, seen = [F.count("*").alias("lines"), latest.alias("latest")], Observation()
