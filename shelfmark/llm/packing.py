@@ -32,8 +32,8 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-# The larger a batch, the smaller its share of distinct words.
-_BATCH_BYTES = 2**24
+# Tokenizing takes about fifteen times a batch's size in working memory.
+_BATCH_BYTES = 2**22
 
 
 def cut_pieces(
@@ -47,20 +47,21 @@ def cut_pieces(
     ``tokenizers`` file on this machine, by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it the tokenizer that it has built.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for part in parts:
-            tokenizer = tokenizer or BatchTokenizer(definition.value)
+            if "tokenizer" not in shared.value:
+                shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"])
             done = 0
             for texts in batches(part["text"], _BATCH_BYTES):
-                ids, offsets = tokenizer.encode(texts)
+                ids, offsets = shared.value["tokenizer"].encode(texts)
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(part["doc_id"].slice(done, len(texts)), ended, np.diff(offsets) + 1, capacity)
                 done += len(texts)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text())).toDF("doc_id", "text")
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 

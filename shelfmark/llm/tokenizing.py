@@ -1,7 +1,7 @@
 """Token ids for large batches of text.
 
-Most words of a corpus are repeats. Where a tokenizer treats words independently, only the distinct
-words of a batch go through it, which gives the same ids about five times as fast.
+Most words of a corpus are repeats. Where a tokenizer treats words independently, only words that
+have not been met before go through it, which gives the same ids several times as fast.
 """
 
 import json
@@ -10,6 +10,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
@@ -20,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
+# The first words that a worker meets are remembered; the frequent ones are among them.
+_REMEMBERED_WORDS = 2**20
 # The next-to-last bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -31,6 +34,7 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._token_bytes = None
         if _splits_by_word(json.loads(definition)):
             # A byte-level vocabulary spells each byte with one character.
@@ -47,9 +51,22 @@ class BatchTokenizer:
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = binary_array(data, word_offsets).dictionary_encode()
-        id_bytes, id_offsets = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
+        id_bytes, id_offsets = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
         return id_bytes.view(ID_TYPE), id_offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct words, as bytes, from memory where possible."""
+        found = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known_words) + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        self._known_words = pa.concat_arrays([self._known_words, new_words])[:_REMEMBERED_WORDS]
+        self._known_ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Return each word's ids as bytes. Words go through together wherever they cannot fuse."""
         data, offsets = raw_bytes(words)

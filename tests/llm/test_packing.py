@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from shelfmark.llm import tokenizing
 from shelfmark.llm.bin_plan import plan_layouts
 from shelfmark.llm.packing import TOKENIZER_FILE, assemble_sequences, cut_pieces, place_pieces
 from shelfmark.llm.queries import packed_sequences
@@ -61,12 +62,13 @@ def sequence_sizes(placed):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_batches_tokenize_like_single_texts(name):
+def test_batches_tokenize_like_single_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 3_000)
     draw = random.Random(1)
     parts = [*"aZé9.,'!  \n\t\r\v\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000文😀", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(5_000)]
     plain, batched = Tokenizer.from_str(definition(name)), BatchTokenizer(definition(name))
-    for batch in (texts, [""], []):
+    for batch in (texts[:100], texts, [""], [], texts[::-1]):
         ids, offsets = batched.encode(pa.array(batch, pa.string()))
         found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:], strict=False)]
         assert found == [plain.encode(text, add_special_tokens=False).ids for text in batch]
