@@ -46,7 +46,7 @@ def with_prefix_sums(
     equal size without any sampling. Rows with equal keys take consecutive places. The columns of
     ``per_group``, which has one row per group, reach the rows through the ranges as well.
     """
-    range_bits = (4 * shuffle_partitions(table.sparkSession) - 1).bit_length()
+    range_bits = shuffle_partitions(table.sparkSession).bit_length()
     ranged = table.withColumn(_PART, F.shiftright(random_key, 64 - range_bits))
     earlier_ranges = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
