@@ -64,9 +64,10 @@ class Network:
             entries = _unpacked(received)
             entries = entries[:, _occurrences(entries[0])[1]]
             hashes, ranks, starts = entries[:, np.lexsort(entries[::-1])]
-            firsts = np.searchsorted(hashes, hashes)
-            later = np.flatnonzero(firsts != np.arange(len(hashes)))
-            columns = [ranks[later], starts[later], ranks[firsts[later]], starts[firsts[later]]]
+            later = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+            # Within a text a window links to its latest occurrence, so that periodic text gives one long stretch.
+            earlier = np.where(ranks[later - 1] == ranks[later], later - 1, np.searchsorted(hashes, hashes[later]))
+            columns = [ranks[later], starts[later], ranks[earlier], starts[earlier]]
             return pa.table(columns, ["rank", "start", "earlier_rank", "earlier_start"])
 
         for _ in range(self.hops - 1):
