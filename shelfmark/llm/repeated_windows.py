@@ -18,14 +18,14 @@ import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from shelfmark.llm.words import Words
+from shelfmark.llm.words import Words, offsets_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_FAN_OUT = 2**13
 # Hash bits left after routing. A chance match costs one comparison of texts, and is rare in a group.
 CHECK_BITS = 32
-BUNDLE_SCHEMA = "target long, hashes binary, rank_steps binary, starts binary"
+BUNDLE_SCHEMA = "target long, hashes binary, rank_steps binary, start_steps binary"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,14 +93,9 @@ class Network:
             byte_planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
             return compressor.compress(byte_planes.tobytes())
 
-        return pa.table(
-            {
-                "target": list(bundles),
-                "hashes": [pack(bundle[0]) for bundle in bundles.values()],
-                "rank_steps": [pack(np.diff(bundle[1], prepend=0)) for bundle in bundles.values()],
-                "starts": [pack(bundle[2]) for bundle in bundles.values()],
-            }
-        )
+        packed = [list(map(pack, _as_steps(*bundle))) for bundle in bundles.values()]
+        columns = [list(bundles), *map(list, zip(*packed, strict=True))]
+        return pa.table(columns, ["target", "hashes", "rank_steps", "start_steps"])
 
 
 def window_hashes(words: Words, starts: np.ndarray, width: int) -> np.ndarray:
@@ -120,12 +115,24 @@ def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0, np.bincount(codes)[codes] > 1
 
 
+def _as_steps(hashes: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Give places as small numbers, which compress well: the step from the entry before, or from a text's start."""
+    rank_steps = np.diff(ranks, prepend=0)
+    return hashes, rank_steps, np.where(rank_steps, starts, np.diff(starts, prepend=0))
+
+
+def _from_steps(hashes: np.ndarray, rank_steps: np.ndarray, start_steps: np.ndarray) -> tuple[np.ndarray, ...]:
+    walked = offsets_of(start_steps)
+    first_of_text = np.maximum.accumulate(np.where(rank_steps, np.arange(len(hashes)), 0))
+    return hashes, np.cumsum(rank_steps), walked[1:] - walked[first_of_text]
+
+
 def _unpacked(bundles: pa.Table) -> np.ndarray:
     decompressor = zstandard.ZstdDecompressor()
 
-    def unpack(column: str) -> list[np.ndarray]:
-        planes = (np.frombuffer(decompressor.decompress(packed), np.uint8) for packed in bundles[column].to_pylist())
-        return [np.frombuffer(bytes_.reshape(8, -1).T.tobytes(), "<i8") for bytes_ in planes]
+    def unpack(packed: bytes) -> np.ndarray:
+        byte_planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(8, -1)
+        return np.frombuffer(byte_planes.T.tobytes(), "<i8")
 
-    ranks = [np.cumsum(steps) for steps in unpack("rank_steps")]
-    return np.stack([np.concatenate(parts) for parts in (unpack("hashes"), ranks, unpack("starts"))])
+    rows = zip(*bundles.drop_columns("target").to_pydict().values(), strict=True)
+    return np.concatenate([_from_steps(*map(unpack, row)) for row in rows], axis=1)
