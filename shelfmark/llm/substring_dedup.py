@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOW_WORDS = 20
 SHARD_BYTES = 2**22
 
+_ROW_BYTES = 32
 _WORDS_PER_AUTOMATON = 2**18
 _MATCHES_PER_STEP = 2**20
 _CANDIDATE_SCHEMA = "passage binary, shard long, word long, length long, rank long, start long, occurrences long"
@@ -50,8 +51,8 @@ def remove_repeated_passages(
     the input. Null texts become empty, and texts shorter than a window stay. Rows that share an id are
     ordered by text, so of repeated rows only one keeps its words. Null ids come last. Other columns are not read.
     """
-    text_bytes = documents.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-    shard_count = max(math.ceil(text_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    total_bytes = documents.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 0
+    shard_count = max(math.ceil(total_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     network = Network.for_shards(shard_count)
     shard_of_rank = F.pmod(F.xxhash64("rank"), F.lit(shard_count))
     last_ranks = F.lit(2**63 - 1) - F.shiftrightunsigned(F.xxhash64("text"), 32)
