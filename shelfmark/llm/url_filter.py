@@ -66,21 +66,25 @@ def with_url_verdicts(
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL_PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_extract(url, _URL_PARTS, 2)
-    parts = host.alias("host"), path.alias("path"), path_outline(path).alias("outline")
-    learnt = learn_templates(pages.select(*parts, F.when(host != "", is_bad).alias("is_bad")), settings)
+    outlined = host.alias("host"), path_outline(path).alias("outline")
+    learnt = learn_templates(pages.select(*outlined, F.when(host != "", is_bad).alias("is_bad")), settings)
 
-    outline_key = F.struct("host", "outline").alias("outline_key")
-    located = pages.select(F.struct("*").alias("page"), *parts).select("page", "host", "path", outline_key)
-    templates = materialize(learnt.select(outline_key, "template", "purity"))
-    joined = salted_join(located, templates, "outline_key", spread_by="path").withColumn("fit", _longest_fit(rules))
-    verdict = F.coalesce("fit.verdict", F.when(F.col("purity") >= min_purity, BLOCK).otherwise(ALLOW))
-    name = spare_name(pages, "result")
-    result = F.struct("host", "path", "fit.rule", verdict.alias("verdict"), "template", "purity").alias(name)
-    return with_fields(joined.select("page.*", result), F.col(name)).drop(name)
+    key, name = spare_name(pages, "outline_key"), spare_name(pages, "result")
+    templates = learnt.select(F.struct("host", "outline").alias(key), F.struct("template", "purity").alias(name))
+    joined = salted_join(pages.withColumn(key, F.struct(*outlined)), materialize(templates), key, spread_by="url")
+    template = F.col(name)
 
+    def result(own_host: Column, own_path: Column) -> Column:
+        fit = _longest_fit(rules, own_host, own_path)
+        verdict = F.coalesce(fit.verdict, F.when(template.purity >= min_purity, BLOCK).otherwise(ALLOW))
+        fields = {"host": own_host, "path": own_path, "rule": fit.rule, "verdict": verdict}
+        fields |= {"template": template.template, "purity": template.purity}
+        return F.struct(*[value.alias(field) for field, value in fields.items()])
 
-def _longest_fit(rules: Sequence[Rule]) -> Column:
-    host, path = F.col("host"), F.col("path")
+    return with_fields(joined, let(path, lambda own_path: result(F.col(key).host, own_path))).drop(key, name)
+
+
+def _longest_fit(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     cases = [
         (
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
