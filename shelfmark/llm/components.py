@@ -23,7 +23,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
         def store(table: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            table.coalesce(2 * spark.sparkContext.defaultParallelism).write.parquet(path)
+            table.write.parquet(path)
             return spark.read.schema(table.schema).parquet(path)
 
         yield store

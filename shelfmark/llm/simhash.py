@@ -79,8 +79,8 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     firsts = expand_ranges(words.first[:-1], shingles)
     owners = words.owner[firsts]
     joined, offsets = words.spaced()
-    starts = offsets[firsts].tolist()
-    ends = (offsets[np.minimum(firsts + shingle_words, words.first[owners + 1])] - 1).tolist()
+    starts = memoryview(offsets[firsts])
+    ends = memoryview(offsets[np.minimum(firsts + shingle_words, words.first[owners + 1])] - 1)
     pieces = map(joined.lower().__getitem__, map(slice, starts, ends))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(HASH_SEED)), "<u8", len(starts))
 
