@@ -68,7 +68,10 @@ def learn_lexicon(
 
 
 def _typical_terms(examples: DataFrame, toxic_texts: int, clean_texts: int, max_terms: int) -> list[str]:
-    """Return the words and stems that toxic texts hold far more often than clean ones, clearest first."""
+    """Return the words and stems that toxic texts hold far more often than clean ones, clearest first.
+
+    Of terms that stand for the very same words, only the most specific is offered.
+    """
 
     def count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder()
@@ -86,15 +89,18 @@ def _typical_terms(examples: DataFrame, toxic_texts: int, clean_texts: int, max_
         for length in STEM_LENGTHS
     ]
     lift = (F.col("toxic") / toxic_texts) / ((F.col("clean") + 0.5) / clean_texts)
+    specificity = F.length("term") - 1.5 * F.col("term").endswith(STEM_MARK).cast("int")
     chosen = (
         examples.mapInArrow(count_words, "word string, clean long, toxic long")
         .groupBy("word")
         .agg(*sums)
-        .select(F.explode(F.array("word", *stems)).alias("term"), "clean", "toxic")
+        .select(F.explode(F.array("word", *stems)).alias("term"), "*")
         .dropna()
         .groupBy("term")
-        .agg(*sums)
+        .agg(*sums, F.bit_xor(F.xxhash64("word")).alias("words"))
         .where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (lift >= _MIN_LIFT))
+        .groupBy("words", "clean", "toxic")
+        .agg(F.max_by("term", specificity).alias("term"))
         .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
         .limit(max_terms)
     )
