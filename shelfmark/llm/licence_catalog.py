@@ -1,7 +1,8 @@
 """The known licence sentences, and the rules that turn sequences of them into licences.
 
 Sentence patterns apply to normalised text: lower case, American spelling, and single spaces between
-runs of letters and digits, so that "Version 2.0" reads "version 2 0". Licences carry their SPDX names.
+runs of letters and digits, so that "Version 2.0" reads "version 2 0". Licences carry their SPDX names,
+without a version for Creative Commons and where a notice gives none.
 """
 
 _GRANT = (

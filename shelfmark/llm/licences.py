@@ -40,7 +40,8 @@ def with_licences(
         known = F.array_remove(sequence, _UNKNOWN)
         categories = [(F.arrays_overlap(licences, F.lit(list(names))), name) for name, names in CATEGORIES.items()]
         category = first_match([*categories, (F.size(known) > 0, "unrecognised")], "none")
-        return F.struct(licences.alias("licences"), category.alias("licence_category"), known.alias("licence_sentences"))
+        fields = {"licences": licences, "licence_category": category, "licence_sentences": known}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     def scan(sequence: Column) -> Column:
         return let(_matched_rules(sequence, rules, max_gap), lambda licences: result(sequence, licences))

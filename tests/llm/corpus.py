@@ -83,6 +83,7 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 
 
 def write_corpus(folder: Path, documents: Sequence = (), labels: Sequence = (), pages: Sequence = ()) -> str:
-    for name, schema, rows in (("documents", DOCUMENTS, documents), ("labels", LABELS, labels), ("pages", PAGES, pages)):
+    tables = {"documents": (DOCUMENTS, documents), "labels": (LABELS, labels), "pages": (PAGES, pages)}
+    for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
     return str(folder)

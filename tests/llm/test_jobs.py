@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm import queries
+from shelfmark.llm.__main__ import main
 from shelfmark.llm.exact_dedup import mark_exact_duplicates
 from shelfmark.llm.licences import with_licences
 from shelfmark.llm.markov import fit_randomness_model, self_labelled_samples
@@ -98,3 +99,14 @@ def test_scans_read_two_columns_and_shuffle_nothing(spark, tiny_dir, job, capsys
     job(spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_url_verdicts_leave_the_pages_where_they_are(spark, tiny_dir, capsys):
+    queries.url_verdicts(spark, tiny_dir).explain("formatted")
+    assert "ReadSchema: struct<page_id:bigint,url:string>" in capsys.readouterr().out
+
+
+def test_the_command_line_stores_a_jobs_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, [{"doc_id": 1, "text": "Released under the MIT License."}])
+    main(["licence_findings", "--data-dir", folder, "--output-dir", folder])
+    assert spark.read.parquet(f"{folder}/results/licence_findings").first().licences == ["MIT"]

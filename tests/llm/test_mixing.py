@@ -58,7 +58,8 @@ def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark):
-    documents = frame(spark, SCHEMA, [(number, prose(number, 1 + number % 9), "ab"[number % 2]) for number in range(300)])
+    rows = [(number, prose(number, 1 + number % 9), "ab"[number % 2]) for number in range(300)]
+    documents = frame(spark, SCHEMA, rows)
 
     def taken(table, seed):
         return tuples(plan_mix(table, repeating_weights([1]), total_share=0.5, seed=seed), "doc_id", "taken")

@@ -19,7 +19,8 @@ def test_documents_pass_through_all_stages(spark, tmp_path):
     clean, exact, near, mixed, _ = (spark.read.parquet(str(tmp_path / "out/corpus" / name)) for name in STAGE_NAMES)
 
     others = list(range(4, 24))
-    assert [column(table, "doc_id") for table in (clean, exact, near)] == [[0, 1, 2, *others], [1, 2, *others], [1, *others]]
+    for table, copies_left in ((clean, [0, 1, 2]), (exact, [1, 2]), (near, [1])):
+        assert column(table, "doc_id") == copies_left + others
     assert all(table.dtypes == frame(spark, DOCUMENTS, []).dtypes for table in (clean, exact, near, mixed))
     words = Counter(row["source"] for row in records(mixed) for _ in words_of(row["text"]))
     assert words == {"a": 2_000, "b": 5_500}

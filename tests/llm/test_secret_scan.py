@@ -1,4 +1,7 @@
-"""Known shapes are located exactly, and the Markov models add random tokens. All credentials are made up for the test."""
+"""Known shapes are located exactly, and the Markov models add random tokens.
+
+All credentials are made up for the test.
+"""
 
 import hashlib
 import random
@@ -40,8 +43,8 @@ def test_known_shapes_in_odd_and_tangled_texts(spark):
     draw = random.Random(1)
     parts = ["token", "Api_Key", "ſecret", "AKIA", "ABC123", "0123abcd" * 2, "f", "😀", "é", "\n", *"=:'\"  "]
     tangled = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
-    edges = ["token=1234567 token=12345678", "AKIA" + "A" * 11, "AKIA" + "A" * 12, "a" * 31, "é passwd:abcdefgh" * 20_000]
-    rows = [*odd_texts(), *enumerate(tangled + edges, 100)]
+    edges = ["token=1234567 token=12345678", "AKIA" + "A" * 11, "AKIA" + "A" * 12, "a" * 31]
+    rows = [*odd_texts(), (99, "é passwd:abcdefgh" * 20_000), *enumerate(tangled + edges, 100)]
     found = records(with_secrets(texts_frame(spark, rows), fit_randomness_model(frame(spark, SAMPLES, []))))
     wanted = Counter((doc_id, *plain_spans(text)) for doc_id, text in rows)
     assert Counter((row["doc_id"], *spans_of(row)) for row in found) == wanted

@@ -1,6 +1,7 @@
 """Rules decide first, and learnt templates decide the rest. All hosts and pages are made up."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def learnt(spark):
         ("http://new.test/f/00112233445566778899aabbccddeeff.pdf", None),
     ]
     judged = keyed(with_url_verdicts(frame(spark, SCHEMA, rows), F.col("spam")), "url")
-    return {url.removeprefix("http://"): (row["template"], row["verdict"], row["purity"]) for url, row in judged.items()}
+    outcome = itemgetter("template", "verdict", "purity")
+    return {url.removeprefix("http://"): outcome(row) for url, row in judged.items()}
 
 
 def test_similar_branches_merge_and_unlabelled_urls_follow_their_template(learnt):
