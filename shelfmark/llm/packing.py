@@ -32,8 +32,6 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-# Tokenizing takes about fifteen times a batch's size in working memory.
-_BATCH_BYTES = 2**22
 
 
 def cut_pieces(
@@ -55,11 +53,12 @@ def cut_pieces(
             if "tokenizer" not in shared.value:
                 shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"])
             done = 0
-            for texts in batches(part["text"], _BATCH_BYTES):
+            for texts in batches(part["text"]):
                 ids, offsets = shared.value["tokenizer"].encode(texts)
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(part["doc_id"].slice(done, len(texts)), ended, np.diff(offsets) + 1, capacity)
                 done += len(texts)
+                pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text())).toDF("doc_id", "text")
     return texts.mapInArrow(cut, _PIECE_SCHEMA)

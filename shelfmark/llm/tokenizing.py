@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
 # The first words that a worker meets are remembered; the frequent ones are among them.
-_REMEMBERED_WORDS = 2**20
+_REMEMBERED_WORDS = 2**19
 # The next-to-last bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
