@@ -21,9 +21,7 @@ SKETCH_ACCURACY = 10_000
 # All tasks' sketches are merged in one task, so their number is limited.
 _MAX_SKETCHING_TASKS = 2_000
 
-_SEARCH_SCHEMA = """
-    column_no int, fraction_no int, low double, high double, lower_rank bigint, upper_rank bigint
-"""
+_RANGES_SCHEMA = "column_no int, lows array<double>, highs array<double>"
 
 
 def sketched_quantiles(table: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Row]:
@@ -51,21 +49,21 @@ def exact_quantiles(
     margin = 2 / SKETCH_ACCURACY
     probes = [min(max(float(share) + side, 0.0), 1.0) for share in fractions for side in (-margin, margin)]
     numbers = table.selectExpr(*[f"CAST({name} AS double) AS {name}" for name in map(quoted, columns)])
-    sketches = sketched_quantiles(numbers, columns, probes).values()
+    sketches = list(sketched_quantiles(numbers, columns, probes).values())
+
+    positions = [[1 + (count - 1) * share for share in fractions] for count, _ in sketches]
+    ranks = [[rounded(position) for position in own for rounded in (math.floor, math.ceil)] for own in positions]
+    most_in_ranges = 3 * margin * len(fractions) * max(count for count, _ in sketches)
+    found = _values_at_ranks(_steps(numbers, [ends for _, ends in sketches], len(fractions)), ranks, most_in_ranges)
 
-    positions, searches = {}, []
-    for column_no, (count, ends) in enumerate(sketches):
-        for fraction_no, share in enumerate(fractions if count else ()):
-            position = positions[column_no, fraction_no] = 1 + (count - 1) * share
-            low, high = ends[2 * fraction_no : 2 * fraction_no + 2]
-            searches.append((column_no, fraction_no, low, high, math.floor(position), math.ceil(position)))
+    def quantile(column_no: int, position: Fraction) -> float:
+        return _interpolate(found[column_no, math.floor(position)], found[column_no, math.ceil(position)], position % 1)
 
-    quantiles: dict[str, list[float]] = {}
-    most_in_range = 3 * margin * max(count for count, _ in sketches)
-    for column_no, fraction_no, lower, upper in sorted(_values_at_ranks(numbers, searches, most_in_range)):
-        weight = positions[column_no, fraction_no] % 1
-        quantiles.setdefault(columns[column_no], []).append(_interpolate(lower, upper, weight))
-    return quantiles
+    return {
+        name: [quantile(column_no, position) for position in positions[column_no]]
+        for column_no, name in enumerate(columns)
+        if sketches[column_no]["size"]
+    }
 
 
 def exact_medians(table: DataFrame, columns: Sequence[str], default: float = 0.0) -> dict[str, float]:
@@ -74,38 +72,42 @@ def exact_medians(table: DataFrame, columns: Sequence[str], default: float = 0.0
     return {name: found.get(name, [default])[0] for name in columns}
 
 
-def _values_at_ranks(numbers: DataFrame, searches: Sequence[tuple], most_in_range: float) -> list[Row]:
-    """Return, for each search, the values at its two ranks.
+def _steps(numbers: DataFrame, range_ends: Sequence[Sequence[float] | None], range_count: int) -> DataFrame:
+    """Reduce each column to steps of its order, each with its ``copies`` and its ``least`` and ``greatest`` value.
 
-    Everything below a search's range collapses to one count before the shuffle, as does
-    everything above. A wanted rank lies at most one place outside the range, so each of the
-    two keeps only its value nearest to the range.
+    A distinct value inside one of the column's ranges is a step. All that lies between two ranges
+    collapses to a single step before the shuffle.
     """
-    search = ["column_no", "fraction_no"]
-    counts = (
-        numbers.select(F.expr("array(*) AS values"), F.inline(rows_literal(searches, _SEARCH_SCHEMA)))
+    ranges = [(column_no, ends[::2], ends[1::2]) for column_no, ends in enumerate(range_ends) if ends]
+    begun = " + ".join(f"int(value >= lows[{no}])" for no in range(range_count))
+    ended = " + ".join(f"int(value > highs[{no}])" for no in range(range_count))
+    return (
+        numbers.select(F.expr("array(*) AS values"), F.inline(rows_literal(ranges, _RANGES_SCHEMA)))
         .withColumn("value", F.expr("values[column_no]"))
-        .groupBy(
-            *search,
-            "lower_rank",
-            "upper_rank",
-            F.expr("int(value > high) - int(value < low)").alias("side"),
-            F.expr("if(value >= low AND value <= high, value, NULL)").alias("inside"),
-        )
-        .agg(F.count("value").alias("copies"), F.expr("if(side < 0, max(value), min(value))").alias("value"))
+        .where("value IS NOT NULL")
+        .groupBy("column_no", F.expr(f"{ended} AS ended"), F.expr(f"if({begun} > {ended}, value, NULL) AS inside"))
+        .agg(F.count("*").alias("copies"), F.min("value").alias("least"), F.max("value").alias("greatest"))
     )
-    if most_in_range <= ordering.ROWS_PER_SLICE:
-        ranked = counts.withColumn("running_copies", F.sum("copies").over(Window.partitionBy(*search).orderBy("value")))
+
+
+def _values_at_ranks(
+    steps: DataFrame, ranks: Sequence[Sequence[int]], most_steps: float
+) -> dict[tuple[int, int], float]:
+    """Return the value at each of every column's ranks, by the column's number and the rank.
+
+    A wanted rank lies at most one place outside a range, so between two ranges it is first or last.
+    """
+    if most_steps <= ordering.ROWS_PER_SLICE:
+        in_order = Window.partitionBy("column_no").orderBy("least")
+        ranked = steps.withColumn("running_copies", F.sum("copies").over(in_order))
     else:
-        ranked = ordering.with_running_totals(materialize(counts), ["value"], ["copies"], search)
-    return (
-        ranked.groupBy(*search)
-        .agg(
-            F.expr("min(value) FILTER (WHERE running_copies >= lower_rank)"),
-            F.expr("min(value) FILTER (WHERE running_copies >= upper_rank)"),
-        )
-        .collect()
+        ranked = ordering.with_running_totals(materialize(steps), ["least"], ["copies"], ["column_no"])
+    wanted = rows_literal([(own,) for own in ranks], "ranks array<bigint>")[F.col("column_no")].ranks
+    held = F.filter(wanted, lambda rank: rank.between(F.expr("running_copies - copies + 1"), F.col("running_copies")))
+    values = ranked.withColumn("rank", F.explode(held)).selectExpr(
+        "column_no", "rank", "if(rank = running_copies, greatest, least)"
     )
+    return {(column_no, rank): value for column_no, rank, value in values.collect()}
 
 
 def _interpolate(lower: float, upper: float, weight: Fraction) -> float:

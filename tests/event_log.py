@@ -15,6 +15,8 @@ class Work:
     """Rows summed over all tasks. ``scanned`` is by the location of each Parquet scan."""
 
     shuffled: int = 0
+    shuffled_bytes: int = 0
+    generated: int = 0
     written: int = 0
     scanned: Counter = field(default_factory=Counter)
     operators: set = field(default_factory=set)
@@ -41,20 +43,24 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         context.removeSparkListener(listener)
         listener.stop()
 
-    locations, amounts = {}, Counter()
+    locations, generators, amounts = {}, set(), Counter()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         for node in _nodes(event.get("sparkPlanInfo")):
             work.operators.add(node["nodeName"])
             for metric in node["metrics"]:
                 if metric["name"] == "number of output rows":
                     locations[metric["accumulatorId"]] = node["metadata"].get("Location", "")
+                    if node["nodeName"] == "Generate":
+                        generators.add(metric["accumulatorId"])
         if metrics := event.get("Task Metrics"):
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             work.written += metrics["Output Metrics"]["Records Written"]
             updates = (entry for entry in event["Task Info"]["Accumulables"] if str(entry.get("Update")).isdigit())
             amounts.update({entry["ID"]: int(entry["Update"]) for entry in updates})
     for counter, location in locations.items():
         work.scanned[location] += amounts[counter]
+    work.generated = sum(amounts[counter] for counter in generators)
 
 
 def _nodes(plan: dict | None) -> Iterator[dict]:

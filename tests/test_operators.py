@@ -15,6 +15,7 @@ from shelfmark.operators.joins import salted_join
 from shelfmark.operators.ordering import SLICE, with_running_totals, with_slice
 from shelfmark.operators.quantiles import exact_medians, exact_quantiles
 from shelfmark.sources.sinks import write_parquet
+from tests.event_log import measured
 from tests.support import column, frame, records, session_settings
 
 DECILES = [Fraction(step, 10) for step in range(11)]
@@ -61,6 +62,14 @@ def test_quantiles_equal_numpy(spark, size):
     assert found["tied"] == pytest.approx(np.percentile(tied, range(0, 101, 10)), rel=1e-9)
 
 
+def test_more_quantiles_make_no_more_rows(spark, tmp_path):
+    table = spark.range(10_001).selectExpr("id AS up", "-id AS down")
+    with measured(spark, tmp_path) as work:
+        found = exact_quantiles(table, table.columns, DECILES[::-1])
+    assert found == {"up": list(range(10_000, -1, -1_000)), "down": list(range(0, -10_001, -1_000))}
+    assert 2 * 10_001 <= work.generated < 2 * 10_100
+
+
 def test_an_interpolated_quantile_is_the_exact_decimal(spark):
     table = frame(spark, "x double, y double", [(0.1, None), (0.2, None)])
     assert exact_medians(table, ["x", "y"]) == {"x": 0.15, "y": 0.0}
