@@ -85,15 +85,20 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettin
 
 
 def _with_shapes(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Add ``shape``: rare segments become wildcards, and so do all segments of a rare combination."""
-    sized = materialize(with_group_totals(outlines, ["host"], "outline", {"host_urls": (F.sum, "urls")}))
-    segments = sized.select("*", F.posexplode(F.split("outline", "/")).alias("depth", "segment"))
-    counted = with_group_totals(segments, ["host", "depth", "segment"], "outline", {"support": (F.sum, "urls")})
+    """Add ``shape``: rare segments become wildcards, and so do all segments of a rare combination.
+
+    Segments travel with their outline's number and not its text, so a path costs no more than its length.
+    """
+    totalled = with_group_totals(outlines, ["host"], "outline", {"host_urls": (F.sum, "urls")})
+    sized = materialize(totalled.withColumn("number", F.monotonically_increasing_id()))
+    steps = F.posexplode(F.split("outline", "/")).alias("depth", "segment")
+    segments = sized.select("number", "host", "urls", "host_urls", steps)
+    counted = with_group_totals(segments, ["host", "depth", "segment"], "number", {"support": (F.sum, "urls")})
     has_share = F.col("support") >= F.col("host_urls") * settings.min_share
     is_literal = (has_share & (F.col("support") >= settings.min_urls)) | (F.col("segment") == "")
     step = F.struct("depth", F.when(is_literal, F.col("segment")).otherwise(WILDCARD).alias("segment"))
     shape = F.array_join(F.sort_array(F.collect_list(step)).segment, "/")
-    shaped = materialize(counted.groupBy(*sized.columns).agg(shape.alias("shape")))
+    shaped = materialize(counted.groupBy("number").agg(shape.alias("shape")).join(sized, "number"))
     supported = with_group_totals(shaped, ["host", "shape"], "outline", {"support": (F.sum, "urls")})
     all_wildcards = F.regexp_replace("shape", "/[^/]*", f"/{WILDCARD}")
     return supported.withColumn("shape", F.when(has_share, F.col("shape")).otherwise(all_wildcards))

@@ -61,7 +61,8 @@ def with_url_verdicts(
     labels the pages, and is null where unknown; an unlabelled page takes its template's verdict.
 
     A null URL, or one without ``://``, has an empty host and path, and is allowed, since such pages have
-    nothing in common. Each of repeated rows counts as evidence and gets the same verdict.
+    nothing in common. Each of repeated rows counts as evidence and gets the same verdict. A ``page_id``
+    column, if there is one, lets the pages of a very common URL be spread over tasks.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL_PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -71,7 +72,8 @@ def with_url_verdicts(
 
     key, name = spare_name(pages, "outline_key"), spare_name(pages, "result")
     templates = learnt.select(F.struct("host", "outline").alias(key), F.struct("template", "purity").alias(name))
-    joined = salted_join(pages.withColumn(key, F.struct(*outlined)), materialize(templates), key, spread_by="url")
+    spread_by = "page_id" if "page_id" in pages.columns else "url"
+    joined = salted_join(pages.withColumn(key, F.struct(*outlined)), materialize(templates), key, spread_by)
     template = F.col(name)
 
     def result(own_host: Column, own_path: Column) -> Column:

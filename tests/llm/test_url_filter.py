@@ -1,18 +1,23 @@
 """Rules decide first, and learnt templates decide the rest. All hosts and pages are made up."""
 
 from collections import Counter
+from functools import partial
 from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.llm import url_filter
 from shelfmark.llm.path_templates import TemplateSettings
 from shelfmark.llm.queries import URL_RULES
 from shelfmark.llm.url_filter import looks_like_spam, with_url_verdicts
-from tests.llm.corpus import prose, tuples
-from tests.support import column, frame, keyed
+from shelfmark.operators.joins import salted_join
+from tests.event_log import measured
+from tests.llm.corpus import prose, tuples, words_of
+from tests.support import column, frame, keyed, session_settings
 
 SCHEMA = "url string, spam boolean"
+NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
 def slug(number):
@@ -81,6 +86,23 @@ def test_a_large_host_has_few_templates_that_count_every_url(spark):
     assert tuples(judged, "template", "verdict") == wanted
 
 
+def test_the_pages_of_one_url_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "salted_join", partial(salted_join, rows_per_task=500))
+    pages = spark.range(60_000).selectExpr("id AS page_id", "if(id % 2 = 0, 'http://a.test/home', NULL) AS url")
+    with session_settings(spark, NO_SHORTCUTS):
+        judged = with_url_verdicts(pages, F.lit(False))
+        sizes = column(judged.groupBy(F.spark_partition_id(), "verdict").count(), "count")
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000
+
+
+def test_a_deep_path_is_not_shuffled_once_per_segment(spark, tmp_path):
+    url = "http://deep.test/" + "/".join(words_of(prose(1, 2_000)))
+    with session_settings(spark, NO_SHORTCUTS), measured(spark, tmp_path) as work:
+        judged = with_url_verdicts(frame(spark, SCHEMA, [(url, False)]), F.col("spam"))
+        assert column(judged, "template") == ["/*" * 2_000]
+    assert work.shuffled_bytes < 50 * len(url)
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     pages = [None, "<p></p>", "<p>Casino night</p>", "<p>a$$$ b###</p>", "<script>casino</script>Tea &amp; cake", "a <"]
     labelled = frame(spark, "n int, html string", enumerate(pages)).withColumn("bad", looks_like_spam(F.col("html")))
