@@ -9,7 +9,7 @@ Documents are dealt into shards of a few megabytes, once, and each shard is read
    through them to locate every occurrence, and removes all but the corpus's first.
 
 An automaton thus stays small and a document meets only its own shard's, so the work grows in
-proportion to the corpus. A passage that is everywhere is confirmed from one row per shard.
+proportion to the corpus. A passage that is everywhere is confirmed in stages, and crowds no task.
 """
 
 import math
@@ -35,6 +35,7 @@ WINDOW_WORDS = 20
 SHARD_BYTES = 2**22
 
 _ROW_BYTES = 32
+_SHARDS_PER_REGION = 2**13
 _WORDS_PER_AUTOMATON = 2**18
 _MATCHES_PER_STEP = 2**20
 _CANDIDATE_SCHEMA = "passage binary, shard long, word long, length long, rank long, start long, occurrences long"
@@ -98,10 +99,19 @@ def _stretches(repeats: DataFrame) -> DataFrame:
 
 
 def _confirmed(candidates: DataFrame) -> DataFrame:
-    """Keep, with its first place in the corpus, each passage of which a shard holds a later occurrence."""
+    """Keep, with its first place in the corpus, each passage of which a shard holds a later occurrence.
+
+    Every shard may hold a passage, so its copies first meet within regions of shards. Only the earliest
+    of a region, its leader, takes the text on to meet the other leaders, and brings the answer back.
+    """
     place = F.struct("rank", "start")
+    region = F.expr(f"shard div {_SHARDS_PER_REGION}")
+    is_leader = place == F.col("leader")
     return (
-        candidates.withColumn("first", F.min(place).over(Window.partitionBy("passage")))
+        candidates.withColumn("leader", F.min(place).over(Window.partitionBy("passage", region)))
+        .withColumns({"passage": F.when(is_leader, F.col("passage")), "follows": F.when(~is_leader, F.col("leader"))})
+        .withColumn("first", F.min("leader").over(Window.partitionBy("passage", "follows")))
+        .withColumn("first", F.min("first").over(Window.partitionBy("leader", "length")))
         .where((F.col("occurrences") > 1) | (place != F.col("first")))
         .select("shard", "word", "length", "first.rank", "first.start")
     )

@@ -59,6 +59,13 @@ def test_several_hops_colliding_hashes_and_small_automata_change_nothing(spark,
     assert removal(spark, patchwork(9), 20, shard_bytes=4_000) == brute_force(patchwork(9), 20)
 
 
+@pytest.mark.parametrize("shards_per_region", [1, 3])
+def test_a_passage_in_every_region_keeps_only_its_first_occurrence(spark, monkeypatch, shards_per_region):
+    monkeypatch.setattr(substring_dedup, "_SHARDS_PER_REGION", shards_per_region)
+    rows = [(doc_id, f"{text} {prose(77, 90)}") for doc_id, text in patchwork(5)]
+    assert removal(spark, rows, 20, shard_bytes=4_000) == brute_force(rows, 20)
+
+
 def test_a_passage_does_not_match_across_two_documents(spark):
     rows = [(0, "a b c d"), *((number, ["a b c d", "a b", "c d"][number % 3]) for number in range(1, 300))]
     assert removal(spark, rows, 4) == brute_force(rows, 4)
