@@ -1,6 +1,6 @@
 """Removing repeated passages with sharded Aho-Corasick automata.
 
-Documents are dealt into shards of a few megabytes, once, and each shard is read three times:
+Documents are compressed and dealt into shards of a few megabytes, once, and each shard is read three times:
 
 1. Hashes of all word windows point out the stretches that look repeated.
 2. Those stretches are cut out and compared as text across the corpus. This confirms the recurring
@@ -21,8 +21,9 @@ from itertools import chain, islice
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.repeated_windows import BUNDLE_SCHEMA, Network, window_hashes
@@ -60,7 +61,7 @@ def remove_repeated_passages(
     shards = (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
         .withColumn("rank", F.coalesce("doc_id", last_ranks))
-        .withColumn("shard", shard_of_rank)
+        .select("doc_id", "rank", shard_of_rank.alias("shard"), _compressed(F.col("text")).alias("compressed"))
         .repartition("shard")
         .groupBy("shard")
     )
@@ -83,6 +84,17 @@ def remove_repeated_passages(
     return shards.cogroup(_confirmed(candidates).groupBy("shard")).applyInArrow(remove, _RESULT_SCHEMA)
 
 
+def _compressed(text: Column) -> Column:
+    """Pack a text with Zstandard, which makes prose a third smaller than Spark's default shuffle codec does."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return pa.array([compressor.compress(own.as_py()) for own in texts], pa.binary())
+
+    return compress(text.cast("binary"))
+
+
 def _stretches(repeats: DataFrame) -> DataFrame:
     """Join neighbouring repeats into a 64-bit mask of ``windows`` from a ``start``, for both their sides.
 
@@ -121,7 +133,10 @@ class _Shard:
     """The documents of one shard in order. A place is a document's rank and a word's start within it."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows.sort_by([("rank", "ascending"), ("text", "ascending")])
+        decompressor = zstandard.ZstdDecompressor()
+        texts = pa.array(map(decompressor.decompress, rows["compressed"].to_pylist()), pa.large_binary())
+        plain = rows.drop_columns("compressed").append_column("text", texts)
+        self.rows = plain.sort_by([("rank", "ascending"), ("text", "ascending")])
         self.ranks = self.rows["rank"].to_numpy()
         self.words = Words(self.rows["text"].combine_chunks())
 

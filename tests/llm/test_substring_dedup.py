@@ -7,6 +7,7 @@ import pytest
 
 from shelfmark.llm import repeated_windows, substring_dedup
 from shelfmark.llm.substring_dedup import remove_repeated_passages
+from tests.event_log import measured
 from tests.llm.corpus import id_order, odd_texts, prose, texts_frame, tuples, words_of
 from tests.support import records
 
@@ -71,6 +72,14 @@ def test_a_passage_does_not_match_across_two_documents(spark):
     assert removal(spark, rows, 4) == brute_force(rows, 4)
 
 
+def test_texts_are_read_once_for_their_size_and_once_for_all_three_passes(spark, tmp_path):
+    rows, path = patchwork(2), str(tmp_path / "documents")
+    texts_frame(spark, rows).write.parquet(path)
+    with measured(spark, tmp_path) as work:
+        records(remove_repeated_passages(spark.read.parquet(path)))
+    assert work.rows_read("documents") == 2 * len(rows)
+
+
 def test_what_is_left_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, "Title\n\na  b\tc\nThe end.\n")]
     result = remove_repeated_passages(texts_frame(spark, rows), window_words=3)
