@@ -21,7 +21,7 @@ from shelfmark.llm.toxicity import Lexicon, with_toxicity
 from shelfmark.llm.url_filter import with_url_verdicts
 from shelfmark.operators.concurrency import run_for_each
 from tests.llm.corpus import LABELS, prose, tuples, with_clashing_columns, write_corpus
-from tests.support import STATEMENTS, assert_same_table, frame
+from tests.support import STATEMENTS, assert_same_table, frame, session_settings
 
 JOBS = {
     queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
@@ -85,6 +85,20 @@ def test_jobs_keep_their_columns_on_empty_tables_and_rows_of_nulls(spark, tmp_pa
     assert run_for_each(spark, outline, JOBS) == [(columns, rows) for columns in JOBS.values()]
 
 
+def test_no_result_depends_on_row_order_or_partitioning(spark, sample_dir, tmp_path):
+    for name in ("documents", "labels", "pages"):
+        dealt = queries.read_corpus_table(spark, sample_dir, name).repartition(5).sortWithinPartitions(F.rand(1))
+        dealt.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def results(folder):
+        return run_for_each(spark, lambda job: Counter(map(repr, job(spark, folder).collect())), JOBS)
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        rearranged = results(str(tmp_path))
+    compared = zip(JOBS, results(sample_dir), rearranged, strict=True)
+    assert [job.__name__ for job, usual, other in compared if usual != other] == []
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_with_clashing_names_change_no_result(spark, name):
     rows = [(number, prose(number // 2, 30), "web", f"http://a.test/{number}") for number in range(1, 5)]
