@@ -70,6 +70,12 @@ def test_more_quantiles_make_no_more_rows(spark, tmp_path):
     assert 2 * 10_001 <= work.generated < 2 * 10_100
 
 
+def test_quantiles_may_coincide_or_be_infinite(spark):
+    table = frame(spark, "x double", [(value,) for value in (-np.inf, -0.0, 0.0, 3.0, np.inf)])
+    shares = [Fraction(step, 8) for step in (0, 2, 4, 4, 5, 8)]
+    assert exact_quantiles(table, ["x"], shares) == {"x": [-np.inf, 0, 0, 0, 1.5, np.inf]}
+
+
 def test_an_interpolated_quantile_is_the_exact_decimal(spark):
     table = frame(spark, "x double, y double", [(0.1, None), (0.2, None)])
     assert exact_medians(table, ["x", "y"]) == {"x": 0.15, "y": 0.0}
