@@ -1,21 +1,28 @@
 """Learning which URL path templates of each host lead to bad pages.
 
-Spark reduces URLs to shapes, in which numbers, identifiers and rare segments are wildcards. A host
-has a bounded number of shapes however many URLs it has, and every URL counts towards one. Each
+Spark reduces URLs to shapes, in which numbers, identifiers and rare segments are wildcards. Each
 host's shapes then form a tree. Sibling branches whose labels do not differ significantly are merged
 (as in Carrasco and Oncina, 1994), which pools their evidence, and each leaf is a template.
+
+A tree may have any size. Spark splits its large nodes level by level, with one row per branch, and
+a subtree that fits a task is finished there. Both merge by the same rule, so size changes no result.
 """
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmark.llm.groups import with_group_totals
 from shelfmark.operators.joins import salted_join
@@ -26,6 +33,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WILDCARD = "*"
 
 _IDENTIFIER = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+(?![A-Za-z])"
+_SHAPES_PER_TASK = 20_000
+_ROWS_PER_BATCH = 10_000
+_LISTED_SEGMENTS = 20
+
+# Labelled and bad pages of a branch by how the path goes on, and under None those of the whole branch.
+_Tally = dict[Hashable, tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -33,7 +46,6 @@ class TemplateSettings:
     """How far paths are generalised, and how much evidence it takes to tell branches apart.
 
     A segment stays literal if ``min_urls`` URLs and ``min_share`` of its host's have it at that depth.
-    A host thus has at most 1 / ``min_share`` shapes with a literal, plus one of wildcards per depth.
     Branches merge unless their shares of bad pages differ by over ``merge_z`` standard errors. A
     template's purity is its share of bad pages after adding ``smoothing`` pages at its host's share.
     """
@@ -58,102 +70,169 @@ def path_outline(path: Column) -> Column:
 def learn_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """Return ``template``, ``labelled`` and ``purity`` for each ``host`` and path ``outline`` of ``urls``.
 
-    ``urls.is_bad`` is the label, and null where unknown. A host without labels has purity 0.
+    ``urls.is_bad`` is the label, and null where unknown. A host without labels has purity 0. A template
+    lists merged segments, as in ``{de,en}``, or has a wildcard where they are many. Wildcards that stand
+    side by side for different segments are told apart as ``*``, ``*2`` and so on.
     """
     counts = F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
-    shaped = materialize(_with_shapes(materialize(urls.groupBy("host", "outline").agg(*counts)), settings))
-
-    @F.arrow_udf("array<struct<shape: string, template: string, labelled: long, purity: double>>")
-    def grow(hosts: pa.Array) -> pa.Array:
-        fields = {"shape": pa.string(), "template": pa.string(), "labelled": pa.int64(), "purity": pa.float64()}
-        trees = (
-            [_Shape(tuple(row["shape"].split("/")), row["labelled"], row["bad"]) for row in host.as_py()]
-            for host in hosts
-        )
-        return pa.array([list(_leaves(tree, settings)) for tree in trees], pa.list_(pa.struct(fields)))
-
-    leaves = (
-        shaped.groupBy("host", "shape")
-        .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("shape", "labelled", "bad"))).alias("shapes"))
-        .select("host", F.inline_outer(grow("shapes")))
-    )
+    shaped = materialize(_with_shapes(urls.groupBy("host", "outline").agg(*counts), settings))
+    leaves = _leaves(materialize(shaped.groupBy("host", "shape").agg(*_sums())), settings)
+
     leaf = F.struct("host", "shape").alias("leaf")
-    templates = materialize(leaves.select(leaf, "template", "labelled", "purity"))
+    purity = (F.col("bad") + settings.smoothing * F.col("host_share")) / (F.col("labelled") + settings.smoothing)
+    templates = materialize(leaves.select(leaf, "template", "labelled", purity.alias("purity")))
     return salted_join(shaped.select(leaf, "host", "outline"), templates, "leaf", spread_by="outline").drop("leaf")
 
 
 def _with_shapes(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Add ``shape``: rare segments become wildcards, and so do all segments of a rare combination.
+    """Add ``shape``, in which rare segments are wildcards.
 
     Segments travel with their outline's number and not its text, so a path costs no more than its length.
     """
-    totalled = with_group_totals(outlines, ["host"], "outline", {"host_urls": (F.sum, "urls")})
-    sized = materialize(totalled.withColumn("number", F.monotonically_increasing_id()))
+    totalled = with_group_totals(materialize(outlines), ["host"], "outline", {"host_urls": (F.sum, "urls")})
+    numbered = materialize(totalled.withColumn("number", F.monotonically_increasing_id()))
     steps = F.posexplode(F.split("outline", "/")).alias("depth", "segment")
-    segments = sized.select("number", "host", "urls", "host_urls", steps)
+    segments = numbered.select("number", "host", "urls", "host_urls", steps)
     counted = with_group_totals(segments, ["host", "depth", "segment"], "number", {"support": (F.sum, "urls")})
     has_share = F.col("support") >= F.col("host_urls") * settings.min_share
     is_literal = (has_share & (F.col("support") >= settings.min_urls)) | (F.col("segment") == "")
     step = F.struct("depth", F.when(is_literal, F.col("segment")).otherwise(WILDCARD).alias("segment"))
     shape = F.array_join(F.sort_array(F.collect_list(step)).segment, "/")
-    shaped = materialize(counted.groupBy("number").agg(shape.alias("shape")).join(sized, "number"))
-    supported = with_group_totals(shaped, ["host", "shape"], "outline", {"support": (F.sum, "urls")})
-    all_wildcards = F.regexp_replace("shape", "/[^/]*", f"/{WILDCARD}")
-    return supported.withColumn("shape", F.when(has_share, F.col("shape")).otherwise(all_wildcards))
+    return counted.groupBy("number").agg(shape.alias("shape")).join(numbered, "number")
+
 
+def _leaves(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Return each shape's ``template`` with its ``labelled`` and ``bad`` pages, and the ``host_share`` of bad ones.
 
-def _leaves(shapes: list[_Shape], settings: TemplateSettings) -> Iterator[tuple[str, str, int, float]]:
-    """Walk one host's tree from the root, merging similar siblings, and yield each shape's leaf."""
-    host_labelled, host_bad = _evidence(shapes)
-    host_share = host_bad / (host_labelled + settings.smoothing)
-    nodes = [((), shapes)]
+    On its way down a shape stands at a ``node``, which holds ``size`` shapes and has the template ``prefix``.
+    """
+    totals = {"size": (F.sum, F.lit(1)), "node_labelled": (F.sum, "labelled"), "node_bad": (F.sum, "bad")}
+    roots = shapes.withColumns({"node": F.col("host"), "prefix": F.array().cast("array<string>"), "ends": F.lit(False)})
+    host_share = F.col("node_bad") / (F.col("node_labelled") + settings.smoothing)
+    level = with_group_totals(roots, ["node"], "shape", totals).withColumn("host_share", host_share)
+    ending = "host", "host_share", "shape", F.array_join("prefix", "/"), "node_labelled", "node_bad"
+    fits, finished = F.col("size") <= _SHAPES_PER_TASK, []
+    while True:
+        level = materialize(level)
+        small, large = level.where(~F.col("ends") & fits), level.where(~F.col("ends") & ~fits)
+        finished += [_subtree_leaves(small, settings.merge_z), level.where("ends").select(*ending)]
+        if large.isEmpty():
+            return reduce(lambda left, right: left.union(right), finished)
+        children = materialize(_descend(large.drop(*totals), settings.merge_z))
+        level = with_group_totals(children, ["node", "ends"], "shape", totals)
+
+
+def _descend(shapes: DataFrame, merge_z: float) -> DataFrame:
+    """Move each shape to the child of its node that its branch is merged into, and mark if it ``ends`` there.
+
+    Only counts are streamed past the test: those of whole branches, and those of the continuations that
+    could tell two apart, because several branches share them and they hold both labels.
+    """
+    segments, depth = F.split("shape", "/"), F.size("prefix")
+    stepped = shapes.withColumn("segment", F.get(segments, depth))
+    rest = F.slice(segments, depth + 2, F.size(segments)).alias("rest")
+    labelled = stepped.where("labelled > 0").groupBy("node", "segment", rest).agg(*_sums())
+    totals = {"branches": (F.sum, F.lit(1)), "all_labelled": (F.sum, "labelled"), "all_bad": (F.sum, "bad")}
+    continuations = with_group_totals(labelled, ["node", "rest"], "segment", totals)
+    telling = continuations.where("branches > 1 AND all_bad > 0 AND all_bad < all_labelled").drop(*totals)
+    evidence = stepped.groupBy("node", "segment").agg(*_sums()).unionByName(telling, allowMissingColumns=True)
+    share = F.coalesce(F.try_divide(F.sum("bad"), F.sum("labelled")), F.lit(-1.0)).alias("share")
+    ranked = evidence.join(stepped.groupBy("node", "segment").agg(share), ["node", "segment"])
+
+    def tally(rows: Iterator[dict]) -> _Tally:
+        return {None if row["rest"] is None else tuple(row["rest"]): (row["labelled"], row["bad"]) for row in rows}
+
+    def merge(node: str, rows: Iterator[dict]) -> Iterator[tuple]:
+        branches = ((segment, tally(own)) for segment, own in groupby(rows, itemgetter("segment")))
+        return ((node, *branch) for branch in _named(_merged(branches, merge_z)))
+
+    children = _per_node(ranked, ["share", "segment"], merge, "node string, segment string, child long, name string")
+    moved = {
+        "node": F.concat_ws("/", "node", "child"),
+        "prefix": F.array_append("prefix", F.col("name")),
+        "ends": F.size(segments) == depth + 1,
+    }
+    return stepped.join(materialize(children), ["node", "segment"]).withColumns(moved).select(*shapes.columns)
+
+
+def _subtree_leaves(shapes: DataFrame, merge_z: float) -> DataFrame:
+    """Grow the whole subtree of each node within one task."""
+
+    def grow(_: str, rows: Iterator[dict]) -> Iterator[tuple]:
+        first = next(rows)
+        members = [_Shape(tuple(row["shape"].split("/")), row["labelled"], row["bad"]) for row in chain([first], rows)]
+        return ((first["host"], first["host_share"], *leaf) for leaf in _walk(first["prefix"], members, merge_z))
+
+    schema = "host string, host_share double, shape string, template string, labelled long, bad long"
+    return _per_node(shapes, [], grow, schema)
+
+
+def _per_node(
+    table: DataFrame, order: Sequence[str], function: Callable[[str, Iterator[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each node's rows, in order, through a function. Unlike a grouped map, this never holds them all."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes = groupby(chain.from_iterable(part.to_pylist() for part in parts), itemgetter("node"))
+        results = chain.from_iterable(function(node, rows) for node, rows in nodes)
+        while batch := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*batch, strict=True))), schema=fields)
+
+    return table.repartition("node").sortWithinPartitions("node", *order).mapInArrow(apply, schema)
+
+
+def _walk(prefix: Sequence[str], shapes: list[_Shape], merge_z: float) -> Iterator[tuple[str, str, int, int]]:
+    """Walk down from a node, merging similar siblings, and yield each shape's template with its evidence."""
+    nodes = [(prefix, shapes)]
     while nodes:
         template, members = nodes.pop()
         depth = len(template)
-        branches = defaultdict(list)
+        branches, children = defaultdict(list), defaultdict(list)
         for shape in members:
             branches[shape.segments[depth] if depth < len(shape.segments) else None].append(shape)
         ending = branches.pop(None, [])
         labelled, bad = _evidence(ending)
-        purity = (bad + settings.smoothing * host_share) / (labelled + settings.smoothing)
-        yield from (("/".join(shape.segments), "/".join(template), labelled, purity) for shape in ending)
-        for names, merged in _merged_branches(branches, depth, settings.merge_z):
-            nodes.append(((*template, names[0] if len(names) == 1 else f"{{{','.join(sorted(names))}}}"), merged))
-
-
-def _merged_branches(
-    branches: dict[str, list[_Shape]], depth: int, merge_z: float
-) -> list[tuple[list[str], list[_Shape]]]:
-    """Merge neighbours in order of their share of bad pages. Branches without labels stay apart."""
-
-    def share(name: str) -> float:
-        labelled, bad = _evidence(branches[name])
-        return bad / labelled if labelled else -1.0
-
-    groups = []
-    for name in sorted(branches, key=lambda name: (share(name), name)):
-        if groups and share(groups[-1][0][0]) >= 0 and _similar(groups[-1][1], branches[name], depth, merge_z):
-            groups[-1][0].append(name)
-            groups[-1][1].extend(branches[name])
-        else:
-            groups.append(([name], list(branches[name])))
-    return groups
+        yield from (("/".join(shape.segments), "/".join(template), labelled, bad) for shape in ending)
+        ranked = sorted(branches.items(), key=lambda branch: (_share(branch[1]), branch[0]))
+        tallies = ((segment, _tally(own, depth)) for segment, own in ranked)
+        for segment, child, name in _named(_merged(tallies, merge_z)):
+            children[child, name].extend(branches[segment])
+        nodes.extend(((*template, name), merged) for (_, name), merged in children.items())
+
 
+def _merged(branches: Iterable[tuple[str, _Tally]], merge_z: float) -> Iterator[tuple[int, str]]:
+    """Merge neighbours, given in order of their share of bad pages, and yield each one's child number and segment.
 
-def _similar(left: list[_Shape], right: list[_Shape], depth: int, merge_z: float) -> bool:
-    """Compare two branches as wholes, and on every continuation that they share."""
-    continuations = defaultdict(lambda: ([], []))
-    for side, shapes in enumerate((left, right)):
-        for shape in shapes:
-            continuations[shape.segments[depth + 1 :]][side].append(shape)
-    return not any(_differ(*sides, merge_z) for sides in [(left, right), *continuations.values()])
+    A branch is compared with those before it as a whole, and on every continuation that they share.
+    Branches without labels come first and stay apart.
+    """
+    child, pooled = 0, {None: (0, 0)}
+    for segment, tally in branches:
+        if not pooled[None][0] or any(_differ(pooled.get(rest, (0, 0)), own, merge_z) for rest, own in tally.items()):
+            child, pooled = child + 1, {}
+        for rest, (labelled, bad) in tally.items():
+            pooled_labelled, pooled_bad = pooled.get(rest, (0, 0))
+            pooled[rest] = pooled_labelled + labelled, pooled_bad + bad
+        yield child, segment
+
+
+def _named(merged: Iterator[tuple[int, str]]) -> Iterator[tuple[str, int, str]]:
+    """Yield each segment with its child's number and the name that the child has in templates."""
+    wildcards = chain([WILDCARD], (f"{WILDCARD}{number}" for number in count(2)))
+    for child, members in groupby(merged, itemgetter(0)):
+        segments = map(itemgetter(1), members)
+        first = list(islice(segments, _LISTED_SEGMENTS + 1))
+        if len(first) > _LISTED_SEGMENTS or first == [WILDCARD]:
+            name = next(wildcards)
+        else:
+            name = first[0] if len(first) == 1 else f"{{{','.join(sorted(first))}}}"
+        yield from ((segment, child, name) for segment in chain(first, segments))
 
 
-def _differ(left: list[_Shape], right: list[_Shape], merge_z: float) -> bool:
+def _differ(left: tuple[int, int], right: tuple[int, int], merge_z: float) -> bool:
     """Apply the two-proportion z-test."""
-    (left_labelled, left_bad), (right_labelled, right_bad) = _evidence(left), _evidence(right)
+    (left_labelled, left_bad), (right_labelled, right_bad) = left, right
     if not left_labelled or not right_labelled:
         return False
     pooled = (left_bad + right_bad) / (left_labelled + right_labelled)
@@ -161,5 +240,22 @@ def _differ(left: list[_Shape], right: list[_Shape], merge_z: float) -> bool:
     return (left_bad / left_labelled - right_bad / right_labelled) ** 2 > merge_z**2 * variance
 
 
+def _tally(shapes: list[_Shape], depth: int) -> _Tally:
+    tally = {None: _evidence(shapes)}
+    for shape in shapes:
+        labelled, bad = tally.get(rest := shape.segments[depth + 1 :], (0, 0))
+        tally[rest] = labelled + shape.labelled, bad + shape.bad
+    return tally
+
+
+def _share(shapes: list[_Shape]) -> float:
+    labelled, bad = _evidence(shapes)
+    return bad / labelled if labelled else -1.0
+
+
 def _evidence(shapes: list[_Shape]) -> tuple[int, int]:
     return sum(shape.labelled for shape in shapes), sum(shape.bad for shape in shapes)
+
+
+def _sums() -> tuple[Column, Column]:
+    return F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")

@@ -1,5 +1,6 @@
 """Rules decide first, and learnt templates decide the rest. All hosts and pages are made up."""
 
+import random
 from collections import Counter
 from functools import partial
 from operator import itemgetter
@@ -7,7 +8,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm import url_filter
+from shelfmark.llm import path_templates, url_filter
 from shelfmark.llm.path_templates import TemplateSettings
 from shelfmark.llm.queries import URL_RULES
 from shelfmark.llm.url_filter import looks_like_spam, with_url_verdicts
@@ -24,6 +25,10 @@ def slug(number):
     return "-".join(prose(number, 4).replace(",", "").replace(".", "").split())
 
 
+def lettered(number):
+    return f"translate(string({number}), '0123456789', 'ghijklmnop')"
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     deep = "/a" * 2_000
     cases = [
@@ -86,6 +91,29 @@ def test_a_large_host_has_few_templates_that_count_every_url(spark):
     assert tuples(judged, "template", "verdict") == wanted
 
 
+def test_a_host_with_thousands_of_shapes_keeps_the_segment_that_matters(spark):
+    section = f"if(id % 40 = 0, 'ads', {lettered('id % 40')})"
+    url = f"concat('http://wide.test/', {lettered('id div 40 % 50')}, '/', {section}, '/', id) AS url"
+    judged = with_url_verdicts(spark.range(100_000).selectExpr("id", url), F.col("id") % 40 == 0)
+    assert tuples(judged, "template", "verdict") == {("/*/ads/<n>", "block"): 2_500, ("/*/*/<n>", "allow"): 97_500}
+
+
+def test_splitting_large_nodes_over_tasks_changes_nothing(spark, monkeypatch):
+    draw = random.Random(1)
+    paths = [draw.choices(["", "a", "b", "é", "ads", slug(n)], k=draw.randint(0, 3)) for n in range(1_500)]
+    rows = [
+        ("/".join(["http://mixed.test", *path]), draw.choice([None, draw.random() < 0.2 + 0.7 * ("ads" in path)]))
+        for path in paths
+    ]
+    rows += [(f"http://flat.test/{slug(n)}", n % 2 == 0) for n in range(100)] * 3
+    judge = partial(with_url_verdicts, frame(spark, SCHEMA, rows), F.col("spam"))
+    whole = judge()
+    flat = tuples(whole.where("host = 'flat.test'"), "template", "verdict")
+    assert flat == {("/*", "allow"): 150, ("/*2", "block"): 150}
+    monkeypatch.setattr(path_templates, "_SHAPES_PER_TASK", 6)
+    assert tuples(judge()) == tuples(whole)
+
+
 def test_the_pages_of_one_url_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "salted_join", partial(salted_join, rows_per_task=500))
     pages = spark.range(60_000).selectExpr("id AS page_id", "if(id % 2 = 0, 'http://a.test/home', NULL) AS url")
