@@ -45,13 +45,12 @@ _Tally = dict[Hashable, tuple[int, int]]
 class TemplateSettings:
     """How far paths are generalised, and how much evidence it takes to tell branches apart.
 
-    A segment stays literal if ``min_urls`` URLs and ``min_share`` of its host's have it at that depth.
+    A segment stays literal if ``min_urls`` URLs of its host have it at that depth, however large the host.
     Branches merge unless their shares of bad pages differ by over ``merge_z`` standard errors. A
     template's purity is its share of bad pages after adding ``smoothing`` pages at its host's share.
     """
 
     min_urls: int = 2
-    min_share: float = 0.001
     merge_z: float = 2.0
     smoothing: float = 2.0
 
@@ -89,13 +88,11 @@ def _with_shapes(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
 
     Segments travel with their outline's number and not its text, so a path costs no more than its length.
     """
-    totalled = with_group_totals(materialize(outlines), ["host"], "outline", {"host_urls": (F.sum, "urls")})
-    numbered = materialize(totalled.withColumn("number", F.monotonically_increasing_id()))
+    numbered = materialize(outlines.withColumn("number", F.monotonically_increasing_id()))
     steps = F.posexplode(F.split("outline", "/")).alias("depth", "segment")
-    segments = numbered.select("number", "host", "urls", "host_urls", steps)
+    segments = numbered.select("number", "host", "urls", steps)
     counted = with_group_totals(segments, ["host", "depth", "segment"], "number", {"support": (F.sum, "urls")})
-    has_share = F.col("support") >= F.col("host_urls") * settings.min_share
-    is_literal = (has_share & (F.col("support") >= settings.min_urls)) | (F.col("segment") == "")
+    is_literal = (F.col("support") >= settings.min_urls) | (F.col("segment") == "")
     step = F.struct("depth", F.when(is_literal, F.col("segment")).otherwise(WILDCARD).alias("segment"))
     shape = F.array_join(F.sort_array(F.collect_list(step)).segment, "/")
     return counted.groupBy("number").agg(shape.alias("shape")).join(numbered, "number")

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm import path_templates, url_filter
-from shelfmark.llm.path_templates import TemplateSettings
 from shelfmark.llm.queries import URL_RULES
 from shelfmark.llm.url_filter import looks_like_spam, with_url_verdicts
 from shelfmark.operators.joins import salted_join
@@ -86,11 +85,20 @@ def test_branches_that_differ_only_further_down_stay_apart(learnt):
 
 def test_a_large_host_has_few_templates_that_count_every_url(spark):
     rows = [(f"http://big.test/user/{slug(n // 3)}/{'ads' if n % 3 else 'home'}", n % 3 > 0) for n in range(1_500)]
-    judged = with_url_verdicts(frame(spark, SCHEMA, rows), F.col("spam"), settings=TemplateSettings(min_share=0.05))
+    judged = with_url_verdicts(frame(spark, SCHEMA, rows), F.col("spam"))
     wanted = {("/user/*/ads", "block"): 1_000, ("/user/*/home", "allow"): 500}
     assert tuples(judged, "template", "verdict") == wanted
 
 
+@pytest.mark.parametrize(("is_spam", "own", "others"), [(True, "block", "allow"), (False, "allow", "block")])
+def test_a_small_section_of_a_huge_host_is_judged_by_its_own_labels(spark, is_spam, own, others):
+    section = f"CASE WHEN id < 900 THEN 'casino' WHEN id < 9000 THEN {lettered('id div 900')} ELSE 'news' END"
+    url = f"concat('http://huge.test/', {section}, '/', id) AS url"
+    judged = with_url_verdicts(spark.range(1_000_000).selectExpr("id", url), (F.col("id") < 900) == is_spam)
+    counts = judged.groupBy(F.col("template") == "/casino/<n>", "verdict").count()
+    assert set(map(tuple, counts.collect())) == {(True, own, 900), (False, others, 999_100)}
+
+
 def test_a_host_with_thousands_of_shapes_keeps_the_segment_that_matters(spark):
     section = f"if(id % 40 = 0, 'ads', {lettered('id % 40')})"
     url = f"concat('http://wide.test/', {lettered('id div 40 % 50')}, '/', {section}, '/', id) AS url"
