@@ -1,6 +1,6 @@
 """Learning a toxicity lexicon's terms and weights from labelled documents, in any language.
 
-Spark counts every word and word stem by label and keeps those most typical of toxic texts. Their
+Spark counts every word and word stem by label and keeps all that are typical of toxic texts. Their
 weights are then fitted together, so that a word which merely keeps company with insults ends at zero.
 """
 
@@ -26,7 +26,6 @@ from shelfmark.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = range(4, 9)
 
 _MIN_TOXIC_TEXTS = 3
@@ -41,9 +40,8 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Refit ``start`` to ``labels.toxic`` and add up to ``max_terms`` terms to it.
+    """Refit ``start`` to ``labels.toxic`` and add every typical term that earns a weight.
 
     At most ``max_examples`` labelled documents are used. Copies of a text count once, as toxic if any
     of them is. Unless both labels occur there is nothing to tell apart, and ``start`` is returned.
@@ -60,14 +58,14 @@ def learn_lexicon(
         " ".join(folder.words(term)) + STEM_MARK * term.endswith(STEM_MARK): weight
         for term, weight in start.weights.items()
     }
-    terms = list(dict.fromkeys([*priors, *_typical_terms(examples, sizes[1], sizes[0], max_terms)]))
+    terms = list(dict.fromkeys([*priors, *_typical_terms(examples, sizes[1], sizes[0])]))
     matches = _matches(examples, terms, start.exceptions).limit(max_examples).toArrow().sort_by("order")
     bias, *weights = _fit(matches, np.array([start.bias, *(priors.get(term, 0.0) for term in terms)])).tolist()
     learnt = {term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0}
     return replace(start, weights=learnt, bias=bias)
 
 
-def _typical_terms(examples: DataFrame, toxic_texts: int, clean_texts: int, max_terms: int) -> list[str]:
+def _typical_terms(examples: DataFrame, toxic_texts: int, clean_texts: int) -> list[str]:
     """Return the words and stems that toxic texts hold far more often than clean ones, clearest first.
 
     Of terms that stand for the very same words, only the most specific is offered.
@@ -102,7 +100,6 @@ def _typical_terms(examples: DataFrame, toxic_texts: int, clean_texts: int, max_
         .groupBy("words", "clean", "toxic")
         .agg(F.max_by("term", specificity).alias("term"))
         .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
-        .limit(max_terms)
     )
     return [row.term for row in chosen.collect()]
 

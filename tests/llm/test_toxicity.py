@@ -1,6 +1,7 @@
 """The lexicon sees through disguises, spares exceptions, and learns new words. All insults are made up for the test."""
 
 import math
+from itertools import product
 
 import pytest
 
@@ -61,6 +62,17 @@ def test_new_stems_are_learnt_but_not_the_other_words_of_a_much_copied_text(spar
     assert column(with_toxicity(texts_frame(spark, enumerate(unseen)), lexicon), "predicted", "doc_id") == [1, 0, 1]
 
 
+def test_a_rare_insult_is_learnt_behind_thousands_of_commoner_ones(spark):
+    common = ["".join(letters) for letters in product("bcdfghk", "aeou", "mnprstv", "aeou", "bdk")]
+    toxic = [" ".join(common[number % 12 :: 12]) + " " + prose(number, 5) for number in range(144)]
+    toxic += [prose(200 + number, 20) + " zwylx" for number in range(10)]
+    texts = toxic + [prose(300 + number, 20) for number in range(600)]
+    labels = [(doc_id, None, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    lexicon = learn_lexicon(texts_frame(spark, enumerate(texts)), frame(spark, LABELS, labels))
+    unseen = [prose(1_000, 20) + " zwylx", prose(1_000, 20)]
+    assert column(with_toxicity(texts_frame(spark, enumerate(unseen)), lexicon), "predicted", "doc_id") == [1, 0]
+
+
 def test_one_kind_of_label_teaches_nothing(spark):
     assert learn_lexicon(texts_frame(spark, odd_texts()), frame(spark, LABELS, [(4, 1, 0), (8, 1, None)])) == Lexicon()
 
