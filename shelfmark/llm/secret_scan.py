@@ -16,7 +16,7 @@ from shelfmark.llm.rows import whole_text
 
 
 class Shape(NamedTuple):
-    """A pattern whose one group, at its end, is the secret if it has at least ``min_length`` characters."""
+    """A pattern whose whole match is reported if its one group, the value, has ``min_length`` or more characters."""
 
     kind: str
     pattern: str
@@ -43,7 +43,8 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``secrets``, a list of ``kind``, ``start`` and ``end``, in code points from 0 with the end exclusive.
 
-    Each known shape is matched leftmost and without overlapping itself. A token of ``min_length`` or more
+    Each known shape is matched leftmost and without overlapping itself, and its span is the whole match:
+    that of an assignment runs from its keyword to the end of its value. A token of ``min_length`` or more
     characters, not digits alone, is of kind ``random`` if it scores at least ``min_log_ratio`` and no
     known shape already covers it. Spans are sorted by start, then by kind in the order of ``KNOWN_SHAPES``.
     A null or empty text has an empty list. Each row is scanned by itself, so repeated rows agree.
@@ -82,12 +83,11 @@ def _spans(text: Column, shape: Shape, order: int) -> Column:
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        values = F.transform(matches, lambda match: F.regexp_extract(match, shape.pattern, 1))
-        return F.zip_with(values, F.when(F.size(matches) > 0, ends).otherwise(F.array().cast("array<int>")), span)
+        return F.zip_with(matches, F.when(F.size(matches) > 0, ends).otherwise(F.array().cast("array<int>")), span)
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
+    def span(match: Column, end: Column) -> Column:
+        start, value = end - F.length(match), F.regexp_extract(match, shape.pattern, 1)
         return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), value.alias("value"))
 
     spans = let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), located)
-    return F.filter(spans, lambda found: found.end - found.start >= shape.min_length)
+    return F.filter(spans, lambda found: F.length(found.value) >= shape.min_length)

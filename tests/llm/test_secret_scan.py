@@ -27,7 +27,7 @@ PATTERNS = {
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -77,7 +77,16 @@ def test_unseen_keys_are_found_and_identifiers_left_alone(spark, tiny_dir):
     caught = [spans_of(found[number]) == [("random", 3, 3 + len(key))] for number, key in enumerate(keys)]
     assert sum(caught) / len(caught) >= 0.97
     assert [name for number, name in enumerate(names, len(keys)) if spans_of(found[number])] == []
-    assert spans_of(found[len(texts) - 1]) == [("assign", 8, 8 + len(keys[0]))]
+    assert spans_of(found[len(texts) - 1]) == [("assign", 0, 8 + len(keys[0]))]
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_length(spark, tmp_path):
+    texts = ["é Token: 'AKIA" + "B" * 12 + "'", "password = 1234567", "secret=" + "a" * 32]
+    texts_frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path))
+    wanted = ["assign:2:26,access:10:26", "", "assign:0:39,hex:7:39"]
+    assert column(found, "spans", "doc_id") == wanted
+    assert column(found, "base_sha256", "doc_id") == [hashlib.sha256(spans.encode()).hexdigest() for spans in wanted]
 
 
 def test_the_job_on_sample_documents(spark, sample_dir):
