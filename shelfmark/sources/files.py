@@ -30,6 +30,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Return the absolute path under which plain file calls reach ``path``; None on a store such as HDFS or S3."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write or replace one JSON document. Dates and decimals become text."""
     file_system, location = _locate(spark, path)

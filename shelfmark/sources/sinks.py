@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.columns import quoted
+from shelfmark.sources import files, small_files
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -21,9 +22,13 @@ class Stored:
     file_format: str
     schema: StructType
     row_count: int
+    partition_by: Sequence[str] = ()
+    small_files_folder: str | None = None
 
     def read(self) -> DataFrame:
         """Read the folder back with the columns and types that were written."""
+        if self.small_files_folder and small_files.are_many(self.small_files_folder):
+            return small_files.read_json_partitions(self.spark, self.small_files_folder, self.schema, self.partition_by)
         table = self.spark.read.format(self.file_format).schema(self.schema).load(self.path)
         return table.selectExpr(*map(quoted, self.schema.names))
 
@@ -60,19 +65,23 @@ def write_table(
 
     Partitions are rebalanced by size: a small one becomes one file, and a large one is split over
     many tasks. For ``tiny_partitions`` the cost lies in the number of files and not in their bytes,
-    so those are dealt evenly to all cores instead.
+    so those are dealt evenly to all cores instead. When they are added as JSON to a mounted folder, each task
+    puts its files straight into place, and only partitions that replace other data go through Spark's writer.
     """
     if tiny_partitions:
         table = table.repartition(table.sparkSession.sparkContext.defaultParallelism, *partition_by)
     elif partition_by:
         table = table.hint("rebalance", *partition_by)
     written = Observation()
+    rows = table.observe(written, F.count("*").alias("rows"))
+    folder = files.mounted_path(table.sparkSession, path) if tiny_partitions and file_format == "json" else None
+    if folder and (append or keep_other_partitions):
+        rows = small_files.write_json_partitions(rows, folder, partition_by, options)
     (
-        table.observe(written, F.count("*").alias("rows"))
-        .write.format(file_format)
+        rows.write.format(file_format)
         .mode("append" if append else "overwrite")
         .options(partitionOverwriteMode="dynamic" if keep_other_partitions else "static", **options)
         .partitionBy(*partition_by)
         .save(str(path))
     )
-    return Stored(table.sparkSession, str(path), file_format, table.schema, written.get["rows"])
+    return Stored(table.sparkSession, str(path), file_format, table.schema, written.get["rows"], partition_by, folder)

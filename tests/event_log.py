@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Work:
     """Rows summed over all tasks. ``scanned`` is by the location of each Parquet scan."""
 
+    tasks: int = 0
     shuffled: int = 0
     shuffled_bytes: int = 0
     generated: int = 0
@@ -53,6 +54,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
                     if node["nodeName"] == "Generate":
                         generators.add(metric["accumulatorId"])
         if metrics := event.get("Task Metrics"):
+            work.tasks += 1
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             work.written += metrics["Output Metrics"]["Records Written"]

@@ -10,7 +10,8 @@ from shelfmark.ingest.feeds import land_feed, parse_bodies
 from shelfmark.ingest.products import catalog_products, shop_variants
 from shelfmark.sources.sinks import write_json_lines
 from shelfmark.sources.tables import read_table
-from tests.support import assert_same_rows, column, data_files, expected, frame, records
+from tests.event_log import measured
+from tests.support import assert_same_rows, column, data_files, expected, frame, records, session_settings
 
 
 def export(spark, *times):
@@ -89,3 +90,40 @@ def test_weather_landed_in_pieces_and_after_a_stop_equals_one_load(spark, awkwar
         weather.land_weather(feeds, str(tmp_path))
     landed = weather.land_weather(feeds.where("response_id <= 12"), str(tmp_path)).read()
     assert_same_rows(records(landed.drop("place", "month")), expected("ingest_weather", awkward_dir))
+
+
+def test_many_weather_files_are_landed_and_read_without_a_task_for_each(spark, tmp_path):
+    daily = {"time": ["2024-01-31", "2024-02-01"], "temperature_2m_max": [float("inf"), 0.1], "weathercode": [2**62]}
+    places = ["", 'a/"b"\n', "é=%41+", *(f"Town {no}" for no in range(197))]
+    feeds = frame(spark, "weather_feeds", [(no, place, daily, "2024-03-01") for no, place in enumerate(places)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), measured(spark, tmp_path) as work:
+        stored = weather.land_weather(feeds, str(tmp_path / "wet + dry"))
+        landed = sorted(stored.read().collect())
+    assert work.tasks < len(data_files(tmp_path / "wet + dry")) == 400
+    assert [row[:-2] for row in landed] == sorted(weather.daily_weather(feeds).collect())
+    assert landed == sorted(spark.read.json(stored.path, stored.schema).select(*stored.schema.names).collect())
+
+
+def test_a_restart_keeps_the_weather_files_that_were_complete(spark, tmp_path, monkeypatch):
+    feeds = responses(spark, (1, "York", ["2024-01-01", "2024-02-01"]))
+
+    def write_january_then_stop(days, *arguments, **options):
+        write_json_lines(days.where("month = '2024-01'"), *arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(weather, "write_json_lines", write_january_then_stop)
+        weather.land_weather(feeds, str(tmp_path))
+    [january] = data_files(tmp_path)
+    assert column(weather.land_weather(feeds, str(tmp_path)).read(), "month") == ["2024-01", "2024-02"]
+    assert january in data_files(tmp_path)
+
+
+def test_tiny_partitions_replace_those_of_the_plain_writer_under_any_name(spark, tmp_path):
+    keys = [None, "a b+c%41/=é", *map(str, range(260))]
+    old = frame(spark, "key string, no int", [(key, 0) for key in keys[:4]])
+    new = frame(spark, "key string, no int", [(key, 1) for key in keys])
+    write_json_lines(old, tmp_path, ["key"])
+    stored = write_json_lines(new, tmp_path, ["key"], tiny_partitions=True, keep_other_partitions=True)
+    assert stored.row_count == len(keys)
+    assert_same_rows(records(stored.read()), records(new))
