@@ -16,6 +16,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.sources import small_files
 from shelfmark.sources.workspace import shared_folder
 
 
@@ -83,8 +84,21 @@ class Marker:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Return the ``path``, ``size_bytes``, UTC time ``modified_at`` and ``content`` of every data file under a path.
 
-    No file is opened unless its content is used. Spark's scan leaves out files of no bytes, so those are looked up.
+    No file is opened unless its content is used. A mounted folder of many files is listed and read in tasks.
     """
+    folder = mounted_path(spark, path)
+    if folder and small_files.are_many(folder):
+        # An empty file's path is spelt as its lookup spells it, so that it stays the same as the folder grows.
+        spelt = F.when(F.col("length") == 0, F.regexp_replace("path", "^file:", "file://")).otherwise(F.col("path"))
+        listing = small_files.scan(spark, folder).withColumn("path", spelt)
+    else:
+        listing = _scan(spark, path)
+    modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL '0.001' SECOND").alias("modified_at")
+    return listing.select("path", F.col("length").alias("size_bytes"), modified, "content")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """List files with Spark's own scan. That leaves out files of no bytes, so those are looked up."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     millis = F.unix_millis("modificationTime").alias("millis")
     listing = scan.select(F.col("_metadata.file_path").alias("path"), "length", millis, "content")
@@ -96,8 +110,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         times = [file_system.getFileStatus(location).getModificationTime() for file_system, location in located]
         found = spark.createDataFrame(pa.table({"path": empty, "millis": times}))
         listing = listing.unionByName(found.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
-    modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL '0.001' SECOND").alias("modified_at")
-    return listing.select("path", F.col("length").alias("size_bytes"), modified, "content")
+    return listing
 
 
 @contextmanager

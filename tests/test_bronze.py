@@ -17,7 +17,9 @@ from shelfmark.bronze.lineage import LINEAGE_COLUMNS
 from shelfmark.bronze.loader import CSV_DIALECT, Source, load_manifest, load_source, read_manifest
 from shelfmark.bronze.queries import EXTRACT_FIELDS, bronze_field_catalog, load_extract_csv
 from shelfmark.ingest.records import detect_layout, split_records
-from tests.support import column, expected, frame, keyed, records
+from shelfmark.sources import files, small_files
+from tests.event_log import measured
+from tests.support import column, expected, frame, keyed, records, session_settings
 
 
 def loaded(spark, tmp_path, source_format, contents, **options):
@@ -156,6 +158,33 @@ def test_a_folder_load_skips_bad_files_alone_and_keeps_the_table_of_a_bad_delive
     assert pq.read_table(tmp_path / "bronze" / "s_records")["_source_file"].to_pylist() == ["4", "4"]
 
 
+def test_a_folder_of_many_files_is_loaded_without_a_task_for_each(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    # The cut-off file is made up for the test.
+    for no, text in enumerate(["", '[{"x', *['{"x": 1}'] * 398]):
+        (tmp_path / "landed" / str(no)).write_text(text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}), measured(spark, tmp_path) as work:
+        report = load_folders(spark, {"s": str(tmp_path / "landed")}, str(tmp_path))
+    assert work.tasks < 400
+    assert column(report, "status", "file_id") == ["empty", "unreadable", *["loaded"] * 398]
+    names = pq.read_table(tmp_path / "bronze" / "s_records")["_source_file"].to_pylist()
+    assert sorted(map(int, names)) == list(range(2, 400))
+
+
+def test_files_are_listed_alike_among_few_and_among_many(spark, tmp_path):
+    hidden = ["_SUCCESS", ".draft", "_log/a", "b._COPYING_"]
+    for name in ["a b+c%20#?.json", "é\u00a0[1]{2}^|'\"&;=@~", "_k=v/a", "deep/er/and/deeper/a", *hidden]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"\xff" + name.encode())
+    (tmp_path / "no bytes").touch()
+    few = files.list_files(spark, str(tmp_path)).collect()
+    for no in range(small_files.FEW_FILES):
+        (tmp_path / f"{no}.more").write_text("{}")
+    many = files.list_files(spark, str(tmp_path)).collect()
+    assert (len(few), len(many)) == (5, 5 + small_files.FEW_FILES)
+    assert sorted(row for row in many if not row.path.endswith(".more")) == sorted(few)
+
+
 def test_bad_sources_are_skipped_and_a_rerun_gives_the_same_counts(spark, tmp_path):
     pq.write_table(pa.table({"x": [1, 1]}), tmp_path / "good.parquet")
     # Deliberately corrupted files, made up for the test.
