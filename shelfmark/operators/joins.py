stream_customer_activity: shuffle a batch once to find its new rows

Symptom: The stream shuffled 294 MB for 50 MB of invoice lines.
Evidence: Lines, and then orders, were shuffled to drop copies, to look up stored keys, to anti-join them and to store their keys. Hashing by line also scattered each invoice, so 265,000 orders of one batch crossed the network as 656,000 rows.
Fix: One shuffle now drops copies and meets the stored keys, and the keys are written from its result. Lines travel by invoice in pages of 64; a flood of copies still goes by the whole key and is combined first. stream_weekly_sales shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1187 -> 921 s, shuffle 3.69 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 285 -> 185 MB; at 6 GB of input CPU 4391 -> 3310 s, shuffle 21.86 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.76 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1160 -> 984 s, shuffle 3.73 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.31 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -54,15 +54,24 @@ def salted_join(
     return dealt.join(repeated, [key, salt], how).drop(key_hash, part_count, salt)
 
 
-def rows_with_keys(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def has_hot_key(table: DataFrame, keys: Sequence[str], most_rows: int) -> bool:
+    """Tell from a sample whether any key has more than about ``most_rows`` rows."""
+    counts = table.select(*keys).sample(fraction=_SAMPLE_FRACTION, seed=1).groupBy(*keys).count()
+    return not counts.where(F.col("count") > _SAMPLE_FRACTION * most_rows).isEmpty()
+
+
+def rows_with_keys(large: DataFrame, wanted: DataFrame, keys: Sequence[str], exact: bool = True) -> DataFrame:
     """Keep the rows of ``large`` whose keys occur in ``wanted``, a stored or materialized table.
 
     The range of the first key, or a short list of its values, is pushed down to the scan. The keys
-    are broadcast if a count shows them to be few, and otherwise joined as usual.
+    are broadcast if a count shows them to be few, and otherwise joined as usual. A caller that goes
+    on to join on the keys can turn ``exact`` off, to get the whole range in place of that shuffle.
     """
     count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
     distinct, first_key = wanted.select(*keys).distinct(), F.col(keys[0])
     if count <= _MAX_LISTED_KEYS:
         large = large.where(first_key.isin([row[0] for row in distinct.collect()]))
-    lookup = F.broadcast(distinct) if count <= MAX_BROADCAST_ROWS else distinct
-    return large.where(first_key.between(lowest, highest)).join(lookup, list(keys), "left_semi").select(*large.columns)
+    in_range, are_few = large.where(first_key.between(lowest, highest)), count <= MAX_BROADCAST_ROWS
+    if not (exact or are_few):
+        return in_range
+    return in_range.join(F.broadcast(distinct) if are_few else distinct, list(keys), "left_semi").select(*large.columns)

@@ -17,7 +17,8 @@ from shelfmark.functions.columns import is_true
 from shelfmark.functions.dates import month_label, week_start
 from shelfmark.functions.numbers import money, total
 from shelfmark.operators.concurrency import run_together
-from shelfmark.operators.joins import rows_with_keys
+from shelfmark.operators.joins import ROWS_PER_TASK, has_hot_key, rows_with_keys
+from shelfmark.operators.ordering import ROWS_PER_SLICE
 from shelfmark.rules.crm import bought_recently, loyalty_tier
 from shelfmark.sources import files
 from shelfmark.sources.keyed_table import KeyedTable
@@ -30,6 +31,9 @@ LATE_HOURS = 24
 _LINE = ("invoice_no", "line_no")
 _ORDER = ("invoice_no", "customer_id")
 
+# An invoice's lines travel together in pages of this many, so even a huge invoice spreads over tasks.
+_LINES_PER_PAGE = 64
+
 _WEEKS = """
     stock_code string, week_start date, line_count bigint, units_sold bigint, units_returned bigint,
     net_revenue_gbp decimal(18,2), late_lines bigint
@@ -45,7 +49,7 @@ def maintain_weekly_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     path = f"{output_dir}/streams/weekly_sales"
 
     def additions(batch: DataFrame, batch_id: int) -> DataFrame:
-        return _first_seen(batch, _LINE, month_label("invoice_date"), f"{path}/lines", batch_id).select(
+        return _new_lines(batch, path, batch_id).select(
             "stock_code",
             week_start("invoice_date").alias("week_start"),
             F.lit(1).alias("line_count"),
@@ -73,7 +77,7 @@ def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date
     is_purchase = ~is_true("is_return")
 
     def additions(batch: DataFrame, batch_id: int) -> DataFrame:
-        new_lines = _first_seen(batch, _LINE, month_label("invoice_date"), f"{path}/lines", batch_id)
+        new_lines = _new_lines(batch, path, batch_id)
         orders = new_lines.where(is_purchase).select(*_ORDER)
         new_orders = _first_seen(orders, _ORDER, F.lit("all"), f"{path}/orders", batch_id)
         return new_lines.select(
@@ -100,26 +104,56 @@ def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date
     )
 
 
-def _first_seen(rows: DataFrame, keys: Sequence[str], period: Column, path: str, batch_id: int) -> DataFrame:
-    """Return one row for each key that no earlier batch had, and store those keys by ``period``.
+def _new_lines(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Return one copy of each line that no earlier batch had."""
+    page = F.expr(f"line_no DIV {_LINES_PER_PAGE}")
+    return _first_seen(materialize(batch), _LINE, month_label("invoice_date"), f"{path}/lines", batch_id, page)
 
-    Rows with equal keys must be copies. Keys carry their batch, so a replay ignores what its first try stored.
-    """
-    arrived = materialize(rows.dropDuplicates(list(keys)).withColumn("period", period))
-    marked = arrived.select(*keys, F.lit(batch_id).cast("bigint").alias("batch"), "period")
-    folders = [f"{path}/period={label}" for (label,) in arrived.select("period").distinct().collect()]
-    spark = rows.sparkSession
-    stored = [folder for folder in folders if files.exists(spark, folder)]
-    earlier = read_folders(spark, stored, marked.drop("period").schema).where(F.col("batch") < batch_id)
 
-    def new_rows() -> DataFrame:
-        return materialize(arrived.join(rows_with_keys(earlier, arrived, keys), list(keys), "left_anti"))
+def _first_seen(
+    rows: DataFrame, keys: Sequence[str], period: Column, path: str, batch_id: int, page: Column | None = None
+) -> DataFrame:
+    """Return one row for each key that no earlier batch had, and store the batch's keys by ``period``.
 
-    def store_keys() -> None:
-        in_order = marked.hint("rebalance", "period").sortWithinPartitions("period", *keys)
-        in_order.write.mode("append").partitionBy("period").parquet(path)
+    ``rows`` are materialized, and those with equal keys must be copies. Keys carry their batch, so a replay
+    ignores what its first try stored.
 
-    return run_together(spark, new_rows if stored else lambda: arrived, store_keys)[0]
+    One shuffle serves both to drop copies and to meet the stored keys. Given a ``page``, which must follow from
+    the keys, it goes by invoice and page: such rows compress well, and later sums per order or customer shrink
+    before their own shuffle. A flood of copies would crowd one task that way, so then it goes by the whole key.
+    """
+    spark, invoice_page = rows.sparkSession, ["invoice_no", "page"]
+    batch = F.lit(batch_id).cast("bigint").alias("batch")
+    period_sizes = dict(rows.groupBy(period.alias("period")).count().collect())
+
+    def earlier_keys() -> DataFrame:
+        folders = [f"{path}/period={label}" for label in period_sizes]
+        stored = [folder for folder in folders if files.exists(spark, folder)]
+        found = read_folders(spark, stored, rows.select(*keys, batch).schema).where(F.col("batch") < batch_id)
+        return (rows_with_keys(found, rows, keys, exact=False) if stored else found).select(*keys)
+
+    def pages_fit_tasks() -> bool:
+        return page is not None and not has_hot_key(rows.withColumn("page", page), invoice_page, ROWS_PER_SLICE)
+
+    earlier, by_page = run_together(spark, earlier_keys, pages_fit_tasks)
+    if by_page:
+        # Lets a join reuse a shuffle by some of its keys. The session is the stream's own copy.
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        rows, earlier = rows.withColumn("page", page).repartition(*invoice_page), earlier.withColumn("page", page)
+    arrived = materialize(_marked_if_known(rows.dropDuplicates(earlier.columns), earlier).drop("page"))
+    # Each task writes a file per period, so small tasks are merged.
+    writers = 1 + sum(period_sizes.values()) // ROWS_PER_TASK
+    marked = arrived.select(*keys, batch, period.alias("period")).coalesce(writers)
+    marked.sortWithinPartitions("period", *keys).write.mode("append").partitionBy("period").parquet(path)
+    return arrived.where("NOT is_known").drop("is_known")
+
+
+def _marked_if_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``is_known``: whether a row of ``known`` equals this one in all of its columns. Nulls equal nothing."""
+    matches = known.alias("known")
+    for name in known.columns:
+        matches = matches.where(F.col(f"known.{name}") == F.col(f"arrived.{name}").outer())
+    return rows.alias("arrived").withColumn("is_known", matches.exists())
 
 
 def _accumulate(

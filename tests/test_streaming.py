@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmark.operators import joins
 from shelfmark.sources import keyed_table
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.streaming import extract, sales, stock
@@ -66,6 +67,18 @@ def test_an_invoice_split_over_batches_is_one_order(deliver):
     assert (after["first_purchase_at"].day, after["last_purchase_at"].day, after["bought_recently"]) == (1, 5, True)
 
 
+@pytest.mark.parametrize(("few_keys", "is_flooded"), [(joins.MAX_BROADCAST_ROWS, False), (0, False), (0, True)])
+def test_null_keys_reused_keys_and_empty_batches_count_alike_in_every_plan(deliver, monkeypatch, few_keys, is_flooded):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", few_keys)
+    monkeypatch.setattr(sales, "has_hot_key", lambda *_arguments: is_flooded)
+    unnumbered = [line("1", None, "2024-08-06", 1, 1), line(None, 1, "2024-08-06", 1, 10)]
+    august, july = (line("1", 5_000, day, 1, 100) for day in ("2024-08-06", "2024-07-06"))
+    for rows in ([*unnumbered * 2, august], [line("2", 1, None, 1, 1_000)], [*unnumbered, july], [july]):
+        stream = deliver("invoice_lines", rows)
+    [customer] = records(sales.maintain_customer_activity(*stream))
+    assert (customer["order_count"], customer["lifetime_value_gbp"], customer["first_purchase_at"].month) == (3, 122, 8)
+
+
 def test_late_counts_move_the_start_of_a_stockout_but_not_the_position(deliver):
     def position(*counts):
         row = stock.maintain_stock_alerts(*deliver("stock_snapshots", counts)).first()

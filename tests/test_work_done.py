@@ -4,13 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark import catalog
+from shelfmark.operators import joins
 from shelfmark.streaming import sales, stock
 from shelfmark.streaming.runner import read_inbox
 from shelfmark.warehouse.history import CustomerHistory
 from shelfmark.warehouse.star import Star
 from shelfmark.warehouse.upsert import SalesLedger
 from tests.event_log import measured
-from tests.support import frame
+from tests.support import frame, session_settings
 
 STORED_ROWS = 20_000
 SOME_DAY = "TIMESTAMP_NTZ '2022-01-01' + make_dt_interval(int(id % 600))"
@@ -81,3 +82,49 @@ def test_a_one_row_batch_moves_few_rows_and_none_through_python(spark, tmp_path,
         table = job(*stream)
     assert 0 < work.written <= 3 and work.shuffled < 50 and table.count() == STORED_ROWS
     assert not any(word in operator for operator in work.operators for word in ("Python", "Arrow", "Pandas"))
+
+
+@pytest.fixture
+def large_batch(spark, tmp_path, monkeypatch):
+    """Return a function that delivers lines as one batch, with nothing small enough to broadcast."""
+
+    def deliver(lines):
+        lines.write.mode("append").parquet(str(tmp_path / "inbox"))
+        return read_inbox(spark, tmp_path / "inbox", "invoice_lines"), str(tmp_path / "out")
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    at_size = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, at_size):
+        yield deliver
+
+
+def test_a_large_batch_shuffles_each_line_once_to_count_orders(spark, tmp_path, large_batch):
+    keys = {"invoice_no": "id DIV 20", "line_no": "id % 20", "customer_id": "id DIV 200"}
+    lines = generated(spark, "invoice_lines", invoice_date="'2024-08-06'", net_revenue_gbp="1", **keys)
+    sales.maintain_customer_activity(*large_batch(lines.where("line_no = 0")))
+    stream = large_batch(lines)
+    with measured(spark, tmp_path) as work:
+        table = sales.maintain_customer_activity(*stream)
+    assert work.shuffled < 1.4 * STORED_ROWS
+    assert table.groupBy("order_count", "lifetime_value_gbp").count().collect() == [(10, 200, 100)]
+    assert len(list(tmp_path.glob("out/streams/*/lines/*/part-*"))) == 2
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, tmp_path, large_batch, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_SLICE", STORED_ROWS // 10)
+    stream = large_batch(
+        generated(spark, "invoice_lines", invoice_no="1", line_no="1", customer_id="1", invoice_date="'2024-08-06'")
+    )
+    with measured(spark, tmp_path) as work:
+        table = sales.maintain_customer_activity(*stream)
+    assert work.shuffled < 100 and table.first().order_count == 1
+
+
+def test_a_huge_invoice_is_spread_over_tasks(spark, tmp_path, large_batch, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", STORED_ROWS // 10)
+    keys = {"invoice_no": "1", "line_no": "id", "customer_id": "1"}
+    lines = generated(spark, "invoice_lines", invoice_date="'2024-08-06'", **keys)
+    assert sales.maintain_customer_activity(*large_batch(lines)).first().order_count == 1
+    per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/streams/*/lines/*/part-*")]
+    assert sum(per_task) == STORED_ROWS and max(per_task) < STORED_ROWS / 3
