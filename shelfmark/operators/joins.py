stream_weekly_sales: merge new and stored totals without reshuffling

Symptom: The stream shuffled 321 MB for 50 MB of invoice lines.
Evidence: Each batch's SKU weeks, already grouped by key, were shuffled twice more to look up and add the stored rows, which with those rows made 45 MB. Reading the table back took 23 MB, as every row was wrapped in structs before its shuffle.
Fix: The batch's totals and the plain stored rows are each shuffled once by key and joined in place. Whether a batch has few keys is now told by a sketch of its distinct keys, so many lines on few keys still filter the table first. stream_customer_activity merges the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1092 -> 947 s, shuffle 3.97 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.28 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4082 -> 3713 s, shuffle 22.68 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.87 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1036 -> 1032 s, shuffle 3.76 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.27 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 218 MB.

@@ -64,10 +64,11 @@ def rows_with_keys(large: DataFrame, wanted: DataFrame, keys: Sequence[str], exa
     """Keep the rows of ``large`` whose keys occur in ``wanted``, a stored or materialized table.
 
     The range of the first key, or a short list of its values, is pushed down to the scan. The keys
-    are broadcast if a count shows them to be few, and otherwise joined as usual. A caller that goes
+    are broadcast if a sketch shows them to be few, and otherwise joined as usual. A caller that goes
     on to join on the keys can turn ``exact`` off, to get the whole range in place of that shuffle.
     """
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    key_count = F.least(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys)))
+    count, lowest, highest = wanted.agg(key_count, F.min(keys[0]), F.max(keys[0])).first()
     distinct, first_key = wanted.select(*keys).distinct(), F.col(keys[0])
     if count <= _MAX_LISTED_KEYS:
         large = large.where(first_key.isin([row[0] for row in distinct.collect()]))

@@ -60,15 +60,19 @@ class KeyedTable:
         write_parquet(rows.sortWithinPartitions(*self.keys), self._folder(batch_id))
         self._marker.move({"batches": batch_id + 1, "progress": progress})
 
-    def read(self, only: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None, before_batch: int | None = None, exact: bool = True) -> DataFrame:
         """Return the current row of every key, or that which stood before a batch.
 
         ``only``, a stored or materialized table with some or all key columns, picks the keys. It is applied
-        before anything is shuffled, so the cost follows its size and not the table's.
+        before anything is shuffled, so the cost follows its size and not the table's. Without ``exact``, other
+        keys may come along, as in ``rows_with_keys``.
         """
         versions = self._versions(self._marker.content["batches"] if before_batch is None else before_batch)
         if only is not None:
-            versions = rows_with_keys(versions, only, [key for key in self.keys if key in only.columns])
+            versions = rows_with_keys(versions, only, [key for key in self.keys if key in only.columns], exact)
+        if only is None or not exact:
+            # A key has one row per folder, so choosing before the shuffle would widen the rows and save few.
+            versions = versions.repartition(*self.keys)
         return last_per_key(versions, self.keys, self._order_by).drop(_BATCH)
 
     def _versions(self, batches: int) -> DataFrame:

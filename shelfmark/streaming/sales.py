@@ -6,6 +6,7 @@ batch is checked against only the months that it touches. Its new lines are adde
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,20 @@ _CUSTOMERS = """
 """
 
 
+@dataclass(frozen=True)
+class _Measure:
+    """How a column is reduced within a batch, and how that is merged with the stored value, if there is one."""
+
+    reduce: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+_SUM = _Measure(total, lambda added, stored: added + F.coalesce(stored, F.lit(0)))
+_MONEY_SUM = _Measure(total, lambda added, stored: money(_SUM.merge(added, stored)))
+_EARLIEST = _Measure(F.min, F.least)
+_LATEST = _Measure(F.max, F.greatest)
+
+
 def maintain_weekly_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     """Add a stream of invoice lines to the stored SKU weeks, counting each line once."""
     path = f"{output_dir}/streams/weekly_sales"
@@ -62,9 +77,9 @@ def maintain_weekly_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     usable = lines.dropna(subset=["stock_code", "invoice_date", "quantity"]).select(
         *_LINE, "stock_code", "invoice_date", "quantity", "net_revenue_gbp", "ingested_at"
     )
-    sums = {name: total(name) for name in ("line_count", "units_sold", "units_returned", "late_lines")}
+    sums = dict.fromkeys(["line_count", "units_sold", "units_returned", "late_lines"], _SUM)
     table = KeyedTable(lines.sparkSession, f"{path}/table", StructType.fromDDL(_WEEKS), ["stock_code", "week_start"])
-    return _accumulate(usable, additions, sums | {"net_revenue_gbp": money(total("net_revenue_gbp"))}, table, path)
+    return _accumulate(usable, additions, sums | {"net_revenue_gbp": _MONEY_SUM}, table, path)
 
 
 def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date = settings.RUN_DATE) -> DataFrame:
@@ -89,14 +104,14 @@ def maintain_customer_activity(lines: DataFrame, output_dir: str, run_date: date
     usable = lines.dropna(subset=["customer_id", "invoice_date"]).select(
         *_LINE, "customer_id", "invoice_date", "is_return", "net_revenue_gbp"
     )
-    combined = {
-        "order_count": total("order_count"),
-        "first_purchase_at": F.min("first_purchase_at"),
-        "last_purchase_at": F.max("last_purchase_at"),
-        "lifetime_value_gbp": money(total("lifetime_value_gbp")),
+    measures = {
+        "order_count": _SUM,
+        "first_purchase_at": _EARLIEST,
+        "last_purchase_at": _LATEST,
+        "lifetime_value_gbp": _MONEY_SUM,
     }
     table = KeyedTable(lines.sparkSession, f"{path}/table", StructType.fromDDL(_CUSTOMERS), ["customer_id"])
-    return _accumulate(usable, additions, combined, table, path).withColumns(
+    return _accumulate(usable, additions, measures, table, path).withColumns(
         {
             "loyalty_tier": loyalty_tier("lifetime_value_gbp"),
             "bought_recently": bought_recently("last_purchase_at", run_date),
@@ -159,18 +174,23 @@ def _marked_if_known(rows: DataFrame, known: DataFrame) -> DataFrame:
 def _accumulate(
     stream: DataFrame,
     additions: Callable[[DataFrame, int], DataFrame],
-    combined: Mapping[str, Column],
+    measures: Mapping[str, _Measure],
     table: KeyedTable,
     path: str,
 ) -> DataFrame:
-    """Run a stream that combines each batch's additions with the stored rows of the same keys."""
+    """Run a stream that combines each batch's additions with the stored rows of the same keys.
+
+    The reduced additions and the stored rows both come out partitioned by key, so joining them moves nothing.
+    """
 
     def reduced(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.keys).agg(*[value.alias(name) for name, value in combined.items()])
+        return rows.groupBy(*table.keys).agg(*[measure.reduce(name).alias(name) for name, measure in measures.items()])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        added = materialize(reduced(additions(batch, batch_id)))
-        table.upsert(reduced(added.unionByName(table.read(only=added, before_batch=batch_id))), batch_id)
+        rows = additions(batch, batch_id)
+        added, stored = reduced(rows), table.read(only=rows, before_batch=batch_id, exact=False)
+        merged = [measure.merge(added[name], stored[name]).alias(name) for name, measure in measures.items()]
+        table.upsert(added.join(stored, list(table.keys), "left").select(*table.keys, *merged), batch_id)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{path}/checkpoint")
     catch_up(stream.sparkSession, writer)

@@ -79,6 +79,19 @@ def test_null_keys_reused_keys_and_empty_batches_count_alike_in_every_plan(deliv
     assert (customer["order_count"], customer["lifetime_value_gbp"], customer["first_purchase_at"].month) == (3, 122, 8)
 
 
+def test_sku_weeks_are_merged_over_null_amounts_null_keys_and_empty_batches(deliver, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    unpriced, unnumbered = line("1", 1, "2024-08-06", 3, None, ingested_at=None), line("1", None, "2024-08-05", -1, -2)
+    unusable = [line("2", 1, "2024-08-06", 1, 1, stock_code=None), line("2", 2, "2024-08-06", None, 1)]
+    blank = line("3", 1, "2024-08-06", 0, None, stock_code="")
+    for rows in ([unpriced, unnumbered, unnumbered], unusable, [unpriced, unnumbered, blank]):
+        stream = deliver("invoice_lines", rows)
+    assert sorted(tuple(row) for row in sales.maintain_weekly_sales(*stream).collect()) == [
+        ("", date(2024, 8, 5), 1, 0, 0, 0, 0),
+        ("A", date(2024, 8, 5), 3, 3, 2, -4, 2),
+    ]
+
+
 def test_late_counts_move_the_start_of_a_stockout_but_not_the_position(deliver):
     def position(*counts):
         row = stock.maintain_stock_alerts(*deliver("stock_snapshots", counts)).first()

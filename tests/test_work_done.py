@@ -128,3 +128,15 @@ def test_a_huge_invoice_is_spread_over_tasks(spark, tmp_path, large_batch, monke
     assert sales.maintain_customer_activity(*large_batch(lines)).first().order_count == 1
     per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/streams/*/lines/*/part-*")]
     assert sum(per_task) == STORED_ROWS and max(per_task) < STORED_ROWS / 3
+
+
+def test_added_and_stored_sku_weeks_are_each_shuffled_once(spark, tmp_path, large_batch):
+    keys = {"invoice_no": "lpad(id, 5, '0')", "line_no": "1", "stock_code": f"id % {STORED_ROWS // 2}"}
+    lines = generated(spark, "invoice_lines", invoice_date="'2024-08-06'", quantity="3", **keys)
+    sales.maintain_weekly_sales(*large_batch(lines.where(f"invoice_no < {STORED_ROWS // 2}")))
+    stream = large_batch(lines.where(f"invoice_no >= {STORED_ROWS // 2} AND int(stock_code) % 2 = 0"))
+    with measured(spark, tmp_path) as work:
+        table = sales.maintain_weekly_sales(*stream)
+    stored, added = STORED_ROWS // 2, STORED_ROWS // 4
+    assert work.shuffled < 1.05 * (stored + 2 * added) and work.written == 2 * added
+    assert dict(table.groupBy("units_sold").count().collect()) == {6: added, 3: stored - added}
