@@ -41,8 +41,12 @@ def weekly_totals(sales: DataFrame) -> DataFrame:
 
 
 def categorized_weeks(sales: DataFrame) -> DataFrame:
-    """Return ``weekly_totals`` with the ``category_l1`` of most of each week's sales, from the same one scan."""
-    parts = _weekly_sums(sales, "category_l1")
+    """Return ``weekly_totals`` with the ``category_l1`` of most of each week's sales, from the same one scan.
+
+    The sums are gathered by SKU, which has one per week and category however much it sells. That serves the
+    vote, and lets later steps reduce a SKU to one row before their own shuffles.
+    """
+    parts = _weekly_sums(sales, "category_l1").repartition("stock_code")
     vote = "min(struct(-sold_lines, category_l1)) FILTER (WHERE sold_lines > 0 AND category_l1 IS NOT NULL)"
     return _with_mean_price(
         parts.groupBy("stock_code", "week_start").agg(

@@ -21,6 +21,25 @@ def weeks_of(spark, series):
     return demand.weekly_totals(sales(spark, "stock_code invoice_date quantity", rows))
 
 
+def test_a_weeks_category_is_voted_by_its_labelled_selling_lines(spark):
+    rows = [
+        *[("A", MONDAY, 1, category) for category in ("Toys", "Toys", "Home", None, None, None)],
+        *[("A", None, 2, category) for category in ("Toys", "Home")],
+        ("", MONDAY, -1, "Toys"),
+        ("B", MONDAY, None, "Toys"),
+        (None, MONDAY, 1, "Toys"),
+    ]
+    lines = sales(spark, "stock_code invoice_date quantity category", rows)
+    weeks = demand.categorized_weeks(lines).select("stock_code", "week_start", "quantity", "category_l1")
+    assert weeks.orderBy("stock_code", "week_start").collect() == [
+        ("", MONDAY.date(), -1, None),
+        ("A", None, 4, "Home"),
+        ("A", MONDAY.date(), 6, "Toys"),
+        ("B", MONDAY.date(), 0, None),
+    ]
+    assert demand.categorized_weeks(lines.limit(0)).isEmpty()
+
+
 def test_fiscal_periods_and_the_christmas_countdown(spark):
     days = sales(spark, "invoice_date", [("2024-03-31",), ("2024-04-01",), ("2024-12-23 00:00:01",), ("2024-12-26",)])
     found = calendar.with_calendar(days).select("fiscal_year", "fiscal_quarter", "days_to_christmas")

@@ -4,7 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark import catalog
+from shelfmark.features.demand import categorized_weeks
 from shelfmark.operators import joins
+from shelfmark.sources.inputs import standardize_sales
+from shelfmark.sources.workspace import materialize
 from shelfmark.streaming import sales, stock
 from shelfmark.streaming.runner import read_inbox
 from shelfmark.warehouse.history import CustomerHistory
@@ -140,3 +143,12 @@ def test_added_and_stored_sku_weeks_are_each_shuffled_once(spark, tmp_path, larg
     stored, added = STORED_ROWS // 2, STORED_ROWS // 4
     assert work.shuffled < 1.05 * (stored + 2 * added) and work.written == 2 * added
     assert dict(table.groupBy("units_sold").count().collect()) == {6: added, 3: stored - added}
+
+
+def test_sums_over_categorized_weeks_shuffle_one_row_per_sku(spark, tmp_path):
+    lines = generated(spark, "invoice_lines", stock_code="id % 101", invoice_date=SOME_DAY, quantity="1")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weeks = materialize(categorized_weeks(standardize_sales(lines)))
+    with measured(spark, tmp_path) as work:
+        units = dict(weeks.groupBy("stock_code").sum("units_sold").collect())
+    assert work.shuffled == len(units) == 101 and sum(units.values()) == STORED_ROWS
