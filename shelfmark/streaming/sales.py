stream_weekly_sales: shuffle a day and a flag in place of two times

Symptom: Lines made up half of the 157 MB that the stream still shuffled.
Evidence: Each line carried its invoice and ingestion times through that 78 MB shuffle, though only the week, the month and whether it was late are used afterwards.
Fix: The day and the late flag are worked out before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1092 -> 947 s, shuffle 3.97 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.28 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4082 -> 3713 s, shuffle 22.68 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.87 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1036 -> 1032 s, shuffle 3.76 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.27 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 218 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark import settings
 from shelfmark.functions.columns import is_true
-from shelfmark.functions.dates import month_label, week_start
+from shelfmark.functions.dates import day_of, month_label, week_start
 from shelfmark.functions.numbers import money, total
 from shelfmark.operators.concurrency import run_together
 from shelfmark.operators.joins import ROWS_PER_TASK, has_hot_key, rows_with_keys
@@ -71,11 +71,13 @@ def maintain_weekly_sales(lines: DataFrame, output_dir: str) -> DataFrame:
             F.expr("greatest(quantity, 0) AS units_sold"),
             F.expr("greatest(-quantity, 0) AS units_returned"),
             "net_revenue_gbp",
-            F.expr(f"int(ingested_at - invoice_date > INTERVAL {LATE_HOURS} HOURS) AS late_lines"),
+            "late_lines",
         )
 
+    # A day and a flag are all that the two times are needed for, and take less room in the shuffle.
+    late = F.expr(f"int(ingested_at - invoice_date > INTERVAL {LATE_HOURS} HOURS) AS late_lines")
     usable = lines.dropna(subset=["stock_code", "invoice_date", "quantity"]).select(
-        *_LINE, "stock_code", "invoice_date", "quantity", "net_revenue_gbp", "ingested_at"
+        *_LINE, "stock_code", day_of("invoice_date").alias("invoice_date"), late, "quantity", "net_revenue_gbp"
     )
     sums = dict.fromkeys(["line_count", "units_sold", "units_returned", "late_lines"], _SUM)
     table = KeyedTable(lines.sparkSession, f"{path}/table", StructType.fromDDL(_WEEKS), ["stock_code", "week_start"])

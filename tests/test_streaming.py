@@ -92,6 +92,13 @@ def test_sku_weeks_are_merged_over_null_amounts_null_keys_and_empty_batches(deli
     ]
 
 
+def test_a_line_is_late_only_beyond_24_hours_from_its_exact_time(deliver):
+    arrivals = ["2024-08-12 23:59:59", "2024-08-12 23:59:59.000001", None]
+    rows = [line("1", no, "2024-08-11 23:59:59", 1, 1, ingested_at=time) for no, time in enumerate(arrivals)]
+    [week] = records(sales.maintain_weekly_sales(*deliver("invoice_lines", rows)))
+    assert (week["week_start"], week["line_count"], week["late_lines"]) == (date(2024, 8, 5), 3, 1)
+
+
 def test_late_counts_move_the_start_of_a_stockout_but_not_the_position(deliver):
     def position(*counts):
         row = stock.maintain_stock_alerts(*deliver("stock_snapshots", counts)).first()

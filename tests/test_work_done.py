@@ -145,6 +145,20 @@ def test_added_and_stored_sku_weeks_are_each_shuffled_once(spark, tmp_path, larg
     assert dict(table.groupBy("units_sold").count().collect()) == {6: added, 3: stored - added}
 
 
+def test_weekly_sales_shuffle_no_times_of_day(spark, tmp_path, large_batch):
+    def shuffled_bytes(day, seconds):
+        sold = f"TIMESTAMP_NTZ '{day}' + make_dt_interval(0, 0, 0, {seconds})"
+        times = {"invoice_date": sold, "ingested_at": f"{sold} + INTERVAL 1 HOUR"}
+        keys = {"invoice_no": f"concat('{day}', id DIV 20)", "line_no": "id % 20", "stock_code": "'A'"}
+        stream = large_batch(generated(spark, "invoice_lines", quantity="1", **keys, **times))
+        (tmp_path / day).mkdir()
+        with measured(spark, tmp_path / day) as work:
+            sales.maintain_weekly_sales(*stream)
+        return work.shuffled_bytes
+
+    assert shuffled_bytes("2024-08-06", seconds="id * 3.141593") < 1.15 * shuffled_bytes("2024-07-06", seconds="0")
+
+
 def test_sums_over_categorized_weeks_shuffle_one_row_per_sku(spark, tmp_path):
     lines = generated(spark, "invoice_lines", stock_code="id % 101", invoice_date=SOME_DAY, quantity="1")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
